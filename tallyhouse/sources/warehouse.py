@@ -8,6 +8,7 @@ half-finished change. Nothing is overwritten or deleted, and one writer works at
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from tallyhouse.sources import files, schemas
 from tallyhouse.sources.literals import no_rows
 from tallyhouse.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
 AUDIT_COLUMN = "record_ts"
 
 
@@ -85,6 +88,11 @@ class Warehouse:
         """The same warehouse with whatever anybody has published since, for a new run."""
         return Warehouse(self.spark, self.folder, self._manifest["inputs"])
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of the tables published here."""
+        return sorted(self._manifest["tables"])
+
     def holds(self, name: str) -> bool:
         """Whether the table has been published here."""
         return name in self._manifest["tables"]
@@ -221,11 +229,12 @@ class Warehouse:
         return [f"{run}/{part}" for part in parts]
 
 
-def open_warehouse(
-    spark: SparkSession, data_dir: str, out_dir: str | None, run_at: datetime | None = None
-) -> Warehouse:
+def open_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
     """Where a job publishes. Without `out_dir` it is a trial run into scratch space."""
-    return Warehouse(spark, out_dir or scratch_path(spark), inputs=data_dir, run_at=run_at)
+    if out_dir is None:
+        out_dir = scratch_path(spark)
+        logger.info("trial run: tables go to %s and last as long as the application", out_dir)
+    return Warehouse(spark, out_dir, inputs=data_dir)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -237,3 +246,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     """Several tables of an input folder or a warehouse, all of the same version."""
     house = Warehouse(spark, data_dir)
     return [house.read(name) for name in names]
+
+
+def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
+    """Offer tables to SQL as temporary views of the same names.
+
+    The view of a plain input finds new files at every query. That of a published table shows
+    the current version until it is registered again.
+    """
+    house = Warehouse(spark, data_dir)
+    for name in names:
+        if house.home_of(name).holds(name):
+            house.read(name).createOrReplaceTempView(name)
+        else:
+            path = house.paths(name)[0].replace("`", "``")
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")

@@ -6,7 +6,6 @@ them by an ordinary job, which can split hot keys, and is published together wit
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,28 +13,23 @@ from tallyhouse.sources import files, schemas
 from tallyhouse.sources.literals import no_rows
 from tallyhouse.sources.warehouse import Warehouse
 
+FILES_PER_BATCH = "spark.tallyhouse.filesPerBatch"
+DEFAULT_FILES_PER_BATCH = 10_000
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream takes its input.
 
-    By default it works off the files that are there and stops. With `every`, such as
-    '30 seconds', it keeps looking for new ones until it is stopped.
-    """
-
-    every: str | None = None
-    files_per_batch: int = 10_000
-
-
-def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that land in its folder."""
     path = f"{data_dir}/{name}.parquet"
     if files.is_file(spark, path):
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schemas.INPUTS[name])
-    # By default Spark ignores a file whose timestamp is a week older than the newest one's.
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d").parquet(path)
+    return (
+        spark.readStream.schema(schemas.INPUTS[name])
+        .option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH, str(DEFAULT_FILES_PER_BATCH)))
+        # By default Spark ignores a file whose timestamp is a week older than the newest one's.
+        .option("maxFileAge", "36500d")
+        .parquet(path)
+    )
 
 
 def run_stream(
@@ -43,10 +37,13 @@ def run_stream(
     house: Warehouse,
     job: str,
     merge: Callable[[Warehouse, DataFrame], None],
-    pace: Pace,
+    every: str | None,
 ) -> Warehouse:
     """Hand each batch to `merge` until the stream stops, and return the warehouse as it is then.
 
+    Without `every` the stream works off the files that are there and stops. With it, such as
+    '30 seconds', it keeps looking for new ones at that interval.
+
     After a stop Spark replays the last batch if it was not confirmed. If that batch had been
     published by then, its number is on record and it is skipped.
     """
@@ -59,7 +56,7 @@ def run_stream(
                 merge(current, batch)
                 current.publish({}, marks={mark: batch_id})
 
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(merge_once)
         .option("checkpointLocation", f"{house.folder}/_streams/{job}")

@@ -13,7 +13,7 @@ from tallyhouse.plans.loading import Load, requests_of
 from tallyhouse.plans.summaries import merged_totals
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, open_warehouse
-from tallyhouse.streaming.batches import Pace, read_stream, run_stream
+from tallyhouse.streaming.batches import read_stream, run_stream
 
 _INGEST = "fuel_sale_ingest_stream"
 
@@ -32,15 +32,15 @@ def book_sales(house: Warehouse, app_requests: DataFrame) -> None:
 
 
 def fuel_sale_ingest_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Validate sale requests as they come and book each into `streamed_sales` exactly once.
 
     Returns every request so far with its outcome.
     """
-    stream = read_stream(spark, data_dir, "app_requests", pace)
+    stream = read_stream(spark, data_dir, "app_requests")
     house = open_warehouse(spark, data_dir, out_dir)
-    return Load(run_stream(stream, house, _INGEST, book_sales, pace), _INGEST).log()
+    return Load(run_stream(stream, house, _INGEST, book_sales, every), _INGEST).log()
 
 
 def update_prices(house: Warehouse, notices: DataFrame) -> None:
@@ -51,12 +51,12 @@ def update_prices(house: Warehouse, notices: DataFrame) -> None:
 
 
 def current_fuel_price_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `current_prices` up to date from price notices, whatever order they come in."""
-    stream = read_stream(spark, data_dir, "fuel_prices", pace)
+    stream = read_stream(spark, data_dir, "fuel_prices")
     house = open_warehouse(spark, data_dir, out_dir)
-    house = run_stream(stream, house, "current_fuel_price_stream", update_prices, pace)
+    house = run_stream(stream, house, "current_fuel_price_stream", update_prices, every)
     return house.read("current_prices")
 
 
@@ -83,10 +83,10 @@ def add_daily_sales(house: Warehouse, sales: DataFrame) -> None:
 
 
 def daily_fuel_sales_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `daily_sales` per station running from booked sales. Late ones count for their day."""
-    stream = read_stream(spark, data_dir, "fuel_sales", pace)
+    stream = read_stream(spark, data_dir, "fuel_sales")
     house = open_warehouse(spark, data_dir, out_dir)
-    house = run_stream(stream, house, "daily_fuel_sales_stream", add_daily_sales, pace)
+    house = run_stream(stream, house, "daily_fuel_sales_stream", add_daily_sales, every)
     return house.read("daily_sales").drop("sale_month")

@@ -11,7 +11,7 @@ from tallyhouse.plans.rental.revenue import CATEGORY_PATH, category_revenue_by_q
 from tallyhouse.plans.summaries import merged_totals
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, open_warehouse
-from tallyhouse.streaming.batches import Pace, read_stream, run_stream
+from tallyhouse.streaming.batches import read_stream, run_stream
 
 _RENTAL = ["rental_id", "customer_id", "rental_date"]
 _PAYMENT = ["payment_id", "rental_id", "payment_date", "amount"]
@@ -29,12 +29,12 @@ def add_category_revenue(house: Warehouse, payments: DataFrame) -> None:
 
 
 def category_revenue_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `category_revenue` per quarter live from payments. Late ones count for their quarter."""
-    stream = read_stream(spark, data_dir, "payments", pace)
+    stream = read_stream(spark, data_dir, "payments")
     house = open_warehouse(spark, data_dir, out_dir)
-    house = run_stream(stream, house, "category_revenue_stream", add_category_revenue, pace)
+    house = run_stream(stream, house, "category_revenue_stream", add_category_revenue, every)
     return house.read("category_revenue")
 
 
@@ -60,15 +60,15 @@ def match_payments(house: Warehouse, events: DataFrame) -> None:
 
 
 def checkout_payment_match_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Confirm in `paid_checkouts` each payment made within thirty minutes of its rental.
 
     Either of the two streams may be ahead of the other.
     """
-    rentals = read_stream(spark, data_dir, "rentals", pace).select(*_RENTAL)
-    payments = read_stream(spark, data_dir, "payments", pace).select(*_PAYMENT)
+    rentals = read_stream(spark, data_dir, "rentals").select(*_RENTAL)
+    payments = read_stream(spark, data_dir, "payments").select(*_PAYMENT)
     events = union_all([rentals, payments])
     house = open_warehouse(spark, data_dir, out_dir)
-    house = run_stream(events, house, "checkout_payment_match_stream", match_payments, pace)
+    house = run_stream(events, house, "checkout_payment_match_stream", match_payments, every)
     return house.read("paid_checkouts")

@@ -1,0 +1,29 @@
+"""Every job copes with tables that have no rows yet."""
+
+import pytest
+
+from tallyhouse.catalog import JOBS
+from tallyhouse.sources.schemas import INPUTS
+from tests.support import write_tables
+
+# The jobs that report on a fixed list of tables, fields, patterns or stages, and its length.
+FIXED_ROWS = {
+    "fuel_network_build": 12,
+    "recruitment_database_build": 15,
+    "rental_maintenance_run": 7,
+    "films_in_stock_by_title": 3,
+    "missing_value_audit": 24,
+    "table_storage_report": 8,
+    "bulk_table_lifecycle": 5,
+    "audit_column_backfill": 9,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUTS, []))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_rows_in_gives_no_findings_out(spark, empty_dir, name):
+    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
