@@ -27,6 +27,23 @@ def is_finite(number: ColumnOrName) -> Column:
     return F.abs(number) < float("inf")
 
 
+def to_cents(price: ColumnOrName) -> Column:
+    """A finite floating-point price in whole cents, which add up exactly and fast.
+
+    Rounding as the price is written, so that 2.675 gives 268, needs the slow way through a
+    decimal. It is taken only where the nearest cent is in any doubt.
+    """
+    scaled = as_column(price) * 100
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.25) & (F.abs(scaled) < 1e14)
+    as_written = (as_column(price).cast(MONEY) * 100).cast("bigint")
+    return F.when(is_clear, F.rint(scaled).cast("bigint")).otherwise(as_written)
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    """Whole cents as an amount of money."""
+    return (as_column(cents) * Decimal("0.01")).cast(MONEY)
+
+
 def rounded_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:
     """The quotient of two decimals, rounded once; null if the denominator is 0.
 

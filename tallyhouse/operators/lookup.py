@@ -31,6 +31,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Match, how: str = "left") -> D
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def relevant_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The part of `table` whose keys occur in `rows`.
+
+    Spark cannot broadcast the left side of an outer or anti join, so looking up a small batch
+    would shuffle the whole of a large table. Narrowed first, the table is only scanned.
+    """
+    return lookup(table, rows.select(*on).distinct(), on, "semi")
+
+
 def _lookup_grouped(
     rows: DataFrame, table: DataFrame, keys: Keys, table_keys: Keys | None, value: Column
 ) -> DataFrame:

@@ -4,7 +4,11 @@ These jobs shape what is handed to a reader. Keeping the reader away from the un
 is a matter for the storage system's permissions.
 """
 
-from tallyhouse.plans.access.accounts import password_hash_audit, staff_column_view
+from tallyhouse.plans.access.accounts import (
+    customer_column_view,
+    password_hash_audit,
+    staff_column_view,
+)
 from tallyhouse.plans.access.logins import (
     client_role_proposals,
     customer_row_visibility,
@@ -18,5 +22,6 @@ JOBS = (
     customer_row_visibility,
     row_visibility_check,
     staff_column_view,
+    customer_column_view,
     password_hash_audit,
 )

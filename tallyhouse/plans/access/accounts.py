@@ -47,6 +47,16 @@ def staff_column_view(
     return read_as(spark, data_dir, "staff", audience, columns)
 
 
+def customer_column_view(
+    spark: SparkSession,
+    data_dir: str,
+    audience: str = "customer_service",
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """The customers with only the columns on the audience's allow-list: no address and no card."""
+    return read_as(spark, data_dir, "patrons", audience, columns)
+
+
 def password_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff accounts whose password hash is weak in form or shared with another account.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import is_number, read_decimal, read_moment
 from tallyhouse.operators.changes import apply_defaults, apply_generated, update_from
 from tallyhouse.operators.dedupe import drop_copies
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, relevant_to
 from tallyhouse.operators.outcomes import first_outcome, outcome_is
 from tallyhouse.operators.rules import fits, passes
 from tallyhouse.plans.fuel import rules
@@ -48,7 +48,8 @@ def judge_corrections(requests: DataFrame, sales: DataFrame) -> DataFrame:
         overflow=~_for_column(in_range),
         rule_violation=~_for_column(lawful),
     )
-    booked = sales.select("sale_id", F.lit(True).alias("_is_booked"))
+    named = relevant_to(requests, sales, ["sale_id"])
+    booked = named.select("sale_id", F.lit(True).alias("_is_booked"))
     return (
         lookup(requests, booked, "sale_id")
         .withColumns({name: _for_column({name: value}) for name, value in values.items()})

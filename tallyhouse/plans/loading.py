@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.changes import insert_if_absent
 from tallyhouse.operators.dedupe import drop_copies
+from tallyhouse.operators.lookup import relevant_to
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.rules import Rule, broken
 from tallyhouse.sources.warehouse import Append, Changes, Warehouse
@@ -72,7 +73,7 @@ class Load:
         records = drop_copies(feed, id_column)
         if not self.house.holds(self.log_table):
             return records
-        return insert_if_absent(self.log(), records, [id_column])
+        return insert_if_absent(relevant_to(feed, self.log(), [id_column]), records, [id_column])
 
     def publish(
         self, changes: Changes, log: DataFrame | None = None, refused: Sequence[DataFrame] = ()

@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import midnight
@@ -20,7 +21,7 @@ from tallyhouse.sources.warehouse import Replace, Warehouse, open_warehouse
 logger = logging.getLogger(__name__)
 
 MODEL_MARK = "placement_likelihood.model"
-_SCORE_STEPS = 10_000
+_QUALITY = "placed_count bigint, unplaced_count bigint, auc double"
 
 
 def _features() -> dict[str, Column]:
@@ -83,22 +84,16 @@ def score(model: PipelineModel, applications: DataFrame) -> DataFrame:
     return model.transform(applications).select("intake_id", "placed", probability.alias("score"))
 
 
-def ranking_quality(scored: DataFrame) -> DataFrame:
+def ranking_quality(scored: DataFrame) -> dict[str, float | None]:
     """`auc`: the share of pairs in which a placed application outscores an unplaced one.
 
-    Ties count half. Scores are first counted on a fixed grid, which bounds the ordered pass.
+    Ties count half. Without both kinds of application there are no pairs, and it is None.
     """
-    steps = scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step")).agg(
-        F.count_if("placed").alias("placed"), F.count_if(~F.col("placed")).alias("unplaced")
-    )
-    beaten = F.sum("unplaced").over(Window.orderBy("step")) - F.col("unplaced") / 2
-    placed, unplaced = (F.coalesce(F.sum(name), F.lit(0)) for name in ("placed", "unplaced"))
-    pairs = placed.cast("double") * unplaced
-    return steps.withColumn("beaten", beaten).agg(
-        placed.alias("placed_count"),
-        unplaced.alias("unplaced_count"),
-        F.try_divide(F.sum(F.col("placed") * F.col("beaten")), pairs).alias("auc"),
-    )
+    placed, unplaced = scored.agg(F.count_if("placed"), F.count_if(~F.col("placed"))).first()
+    labelled = scored.withColumn("label", F.col("placed").cast("double"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    auc = evaluator.evaluate(labelled) if placed and unplaced else None
+    return {"placed_count": placed, "unplaced_count": unplaced, "auc": auc}
 
 
 def saved_model(house: Warehouse) -> PipelineModel:
@@ -122,11 +117,10 @@ def placement_likelihood(
     model = train(applications.where(is_earlier))
     model_folder = f"_models/placement/{uuid.uuid4().hex}"
     model.save(f"{house.folder}/{model_folder}")
-    scored = score(model, applications.where(~is_earlier))
-    changes = {
-        "placement_scores": Replace(scored),
-        "placement_ranking_quality": Replace(ranking_quality(scored)),
-    }
-    house.publish(changes, marks={MODEL_MARK: model_folder})
-    logger.info("placement model: %s", house.read("placement_ranking_quality").first().asDict())
+    with house.all_or_nothing():
+        house.publish({"placement_scores": Replace(score(model, applications.where(~is_earlier)))})
+        quality = ranking_quality(house.read("placement_scores"))
+        report = literal_rows(spark, [quality.values()], _QUALITY)
+        house.publish({"placement_ranking_quality": Replace(report)}, {MODEL_MARK: model_folder})
+    logger.info("placement model: %s", quality)
     return house.read("placement_scores")

@@ -20,6 +20,7 @@ from tallyhouse.plans.rental.films import (
     films_in_category,
     films_in_stock_by_title,
     genre_counts_by_year,
+    genre_counts_in_active_years,
     most_popular_film_by_country,
     top_rented_films_with_audience,
 )
@@ -32,12 +33,17 @@ from tallyhouse.plans.rental.revenue import (
     store_revenue_since,
     top_staff_with_last_store,
 )
-from tallyhouse.plans.rental.search import film_fulltext_lexemes, film_search_tokens
+from tallyhouse.plans.rental.search import (
+    film_fulltext_lexemes,
+    film_search_tokens,
+    film_text_search,
+)
 from tallyhouse.plans.rental.tagging import film_cast_load, film_category_link_load
 
 JOBS = (
     films_in_category,
     genre_counts_by_year,
+    genre_counts_in_active_years,
     top_rented_films_with_audience,
     most_popular_film_by_country,
     films_in_stock_by_title,
@@ -63,4 +69,5 @@ JOBS = (
     new_film_ingest,
     film_search_tokens,
     film_fulltext_lexemes,
+    film_text_search,
 )

@@ -114,17 +114,17 @@ def erase_histories(house: Warehouse) -> DataFrame:
     own_payments = payments.affected.select("payment_id", "customer_id", F.lit(DELETED))
     record = ("record_id", "customer_id", "outcome")
     erased = {"payment": own_payments.toDF(*record), "rental": own_rentals.toDF(*record)}
-    remaining = delete_by_key(rentals, own_rentals.where(outcome_is(DELETED)), "rental_id").table
+    gone = own_rentals.where(outcome_is(DELETED))
 
     with house.all_or_nothing():
         changes = {
             "payments": Replace(payments.table),
-            "rentals": Replace(remaining),
+            "rentals": Replace(delete_by_key(rentals, gone, "rental_id").table),
             ERASED: Append(stack("source_table", erased)),
         }
         load.publish(changes, log=judged, refused=[_unknown_customers(judged)])
-        gone = rentals.select("rental_id").join(house.read("rentals"), "rental_id", "anti")
-        if not lookup(house.read("payments"), gone, "rental_id", "semi").isEmpty():
+        still_paid = house.read("payments").select("rental_id").distinct()
+        if not still_paid.join(gone, "rental_id", "semi").isEmpty():
             raise IntegrityError("the erasure would leave payments without their rental")
     return house.read(ERASED)
 

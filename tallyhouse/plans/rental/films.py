@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.arguments import distinct_values
 from tallyhouse.functions.text import full_name, label_of
 from tallyhouse.operators.dedupe import first_per_key
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, relevant_to
 from tallyhouse.operators.numbering import number_within
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.rental.links import with_copy
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.warehouse import read_table, read_tables
 
+GENRES = ("Drama", "Travel", "Documentary")
 # The audience that each rating implies, and the answer to a search that finds nothing.
 AUDIENCE_AGES = {
     "G": "All ages (0+)",
@@ -51,7 +52,7 @@ def films_in_category(
 def genre_counts_by_year(
     spark: SparkSession,
     data_dir: str,
-    genres: Sequence[str] = ("Drama", "Travel", "Documentary"),
+    genres: Sequence[str] = GENRES,
     keep_empty_years: bool = True,
 ) -> DataFrame:
     """The number of films of each genre per release year, side by side.
@@ -73,18 +74,25 @@ def genre_counts_by_year(
     return years.orderBy(F.desc_nulls_first("release_year"))
 
 
+def genre_counts_in_active_years(
+    spark: SparkSession, data_dir: str, genres: Sequence[str] = GENRES
+) -> DataFrame:
+    """Like `genre_counts_by_year`, for only the years with a film of one of the genres."""
+    return genre_counts_by_year(spark, data_dir, genres, keep_empty_years=False)
+
+
 def top_rented_films_with_audience(
     spark: SparkSession, data_dir: str, top: int = 5, ages: Mapping[str, str] = AUDIENCE_AGES
 ) -> DataFrame:
     """The most rented films, with the audience age that their rating implies."""
     films, inventory, rentals = read_tables(spark, data_dir, "films", "inventory", "rentals")
-    counts = with_copy(rentals, inventory, "film_id").groupBy("film_id").count()
     return (
-        counts.join(films, "film_id")
-        .select(
-            *("film_id", "title", F.col("count").alias("rental_count"), "rating"),
-            label_of("rating", ages).alias("expected_age"),
-        )
+        with_copy(rentals.groupBy("inventory_id").count(), inventory, "film_id")
+        .groupBy("film_id")
+        .agg(F.sum("count").alias("rental_count"))
+        .join(films, "film_id")
+        .select("film_id", "title", "rental_count", "rating")
+        .withColumn("expected_age", label_of("rating", ages))
         .orderBy(F.desc("rental_count"), "title", "film_id")
         .limit(top)
     )
@@ -141,7 +149,7 @@ def films_in_stock_by_title(
     ).dropna(subset="title_pattern")
     copies = lookup(inventory.select("inventory_id", "film_id"), matching, "film_id", "inner")
 
-    loans = lookup(rentals, copies.select("inventory_id"), "inventory_id", "semi")
+    loans = relevant_to(copies, rentals, ["inventory_id"])
     histories = loans.groupBy("inventory_id").agg(
         F.bool_or(F.isnull("return_date")).alias("is_out"),
         F.max("rental_date").alias("rental_date"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import apply_defaults, update_from
-from tallyhouse.operators.lookup import flag_known, lookup, resolve
+from tallyhouse.operators.lookup import flag_known, lookup, relevant_to, resolve
 from tallyhouse.operators.numbering import assign_ids, highest_id
 from tallyhouse.operators.outcomes import first_outcome, only_if, outcome_is, refuse_repeats
 from tallyhouse.operators.rules import passes, required
@@ -41,7 +41,7 @@ def judge_checkouts(requests: DataFrame, house: Warehouse) -> DataFrame:
         F.min("inventory_id").alias("inventory_id"),
         F.min_by("rental_rate", "inventory_id").cast("decimal(5,2)").alias("amount"),
     )
-    visits = lookup(house.read("rentals"), requests.select(*_VISIT).distinct(), _VISIT, "semi")
+    visits = relevant_to(requests, house.read("rentals"), _VISIT)
     booked = lookup(visits, copies.select("inventory_id", *_SHELF), "inventory_id", "inner")
 
     judged = lookup(requests.withColumn("title_key", F.lower("film_title")), first_copies, _SHELF)
@@ -102,7 +102,9 @@ def rental_checkout(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def judge_returns(requests: DataFrame, rentals: DataFrame) -> DataFrame:
     """Add each return's `outcome`, and its rental's `final_return` once all are applied."""
-    loans = rentals.select("rental_id", "rental_date", F.col("return_date").alias("_returned"))
+    loans = relevant_to(requests, rentals, ["rental_id"]).select(
+        "rental_id", "rental_date", F.col("return_date").alias("_returned")
+    )
     outcome = first_outcome(
         CLOSED,
         unknown_rental=F.isnull("rental_date"),

@@ -31,11 +31,18 @@ def store_revenue_since(
     payments, rentals, inventory, outlets = read_tables(
         spark, data_dir, "payments", "rentals", "inventory", "outlets"
     )
-    recent = payments.where(F.col("payment_date") >= start)
+    # Summing before each join costs no extra shuffle and leaves the join one row per key.
+    subtotal = sum_money("amount").alias("amount")
     revenue = (
-        with_rented_copy(recent, rentals, inventory, "store_id")
+        payments.where(F.col("payment_date") >= start)
+        .groupBy("rental_id")
+        .agg(subtotal)
+        .join(rentals, "rental_id")
+        .groupBy("inventory_id")
+        .agg(subtotal)
+        .join(inventory, "inventory_id")
         .groupBy("store_id")
-        .agg(sum_money("amount").alias("revenue"))
+        .agg(subtotal.alias("revenue"))
     )
     address = F.concat_ws(", ", "address", blank_to_null(F.trim("address2")))
     stores = outlets.select(F.col("outlet_id").alias("store_id"), address.alias("full_address"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import search_words, words
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.stemming import with_stems
+from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.warehouse import Append, Changes, Replace, Warehouse, open_warehouse
 
 FULLTEXT = "film_fulltext"
@@ -44,6 +45,12 @@ def _fingerprinted(films: DataFrame) -> DataFrame:
     return films.select("film_id", F.xxhash64(_text()).alias("text_hash"), _text().alias("text"))
 
 
+def _lexemes(occurrences: DataFrame) -> DataFrame:
+    """Each distinct `word` that is no stop word, with its `lexeme`."""
+    vocabulary = occurrences.select("word").where(~F.col("word").isin(ENGLISH_STOP_WORDS))
+    return with_stems(vocabulary.distinct(), "word", "lexeme")
+
+
 def _index(texts: DataFrame) -> DataFrame:
     """The sorted `lexemes` of each text with their positions, counted from 1.
 
@@ -52,8 +59,7 @@ def _index(texts: DataFrame) -> DataFrame:
     occurrences = texts.select(
         "film_id", "text_hash", F.posexplode_outer(words("text")).alias("place", "word")
     )
-    vocabulary = occurrences.select("word").where(~F.col("word").isin(ENGLISH_STOP_WORDS))
-    stemmed = lookup(occurrences, with_stems(vocabulary.distinct(), "word", "lexeme"), "word")
+    stemmed = lookup(occurrences, _lexemes(occurrences), "word")
     entry = F.when(F.isnotnull("lexeme"), F.struct("lexeme", "positions"))
     return (
         stemmed.repartition("film_id")
@@ -91,6 +97,30 @@ def film_fulltext_lexemes(
     return house.read(FULLTEXT).select("film_id", "lexemes", fulltext.alias("fulltext"))
 
 
+def film_text_search(
+    spark: SparkSession, data_dir: str, query: str = "mending the harbors"
+) -> DataFrame:
+    """The films whose title or description has every word of `query`, in any of its forms.
+
+    Stop words are ignored, and the films with the most `hits` come first. A warehouse's stored
+    full-text field is used if there is one.
+    """
+    house = Warehouse(spark, data_dir)
+    films = house.read("films")
+    asked = literal_rows(spark, [(query,)], "text string").select(F.explode(words("text")))
+    wanted = sorted({row.lexeme for row in _lexemes(asked.toDF("word")).collect()})
+    if not wanted:
+        raise ValueError(f"query {query!r} holds no word to search for")
+    index = house.read(FULLTEXT) if house.holds(FULLTEXT) else _index(_fingerprinted(films))
+    return (
+        index.withColumn("found", F.filter("lexemes", lambda entry: entry.lexeme.isin(wanted)))
+        .where(F.size("found") == len(wanted))
+        .join(films, "film_id")
+        .select("film_id", "title", F.size(F.flatten("found.positions")).alias("hits"))
+        .orderBy(F.desc("hits"), "film_id")
+    )
+
+
 def film_additions(house: Warehouse, new_films: DataFrame) -> Changes:
     """The changes that add films and keep whatever search data the warehouse has fresh."""
     has_tokens = "tokens" in house.read("films").columns

@@ -50,7 +50,7 @@ def bulk_table_lifecycle(
     """
     house = open_warehouse(spark, data_dir, out_dir)
     texts = numbered_texts(spark, BULK_PREFIX, rows_per_sale * house.read("fuel_sales").count())
-    number = F.substr("col", F.lit(len(BULK_PREFIX) + 1)).cast("bigint")
+    number = F.replace("col", F.lit(BULK_PREFIX)).cast("bigint")
     report = []
 
     def run_stage(stage: str, rows: DataFrame) -> tuple[DataFrame, int]:
@@ -67,7 +67,9 @@ def bulk_table_lifecycle(
 
     table, _ = run_stage("created", texts)
     table, size = run_stage("deleted", delete_where(table, number % 3 == 0).table)
-    run_stage("compacted", table.coalesce(files_needed(size, DEFAULT_FILE_BYTES)))
+    # A table smaller than one file is still not left to one task: half of the cores stay at work.
+    files = max(files_needed(size, DEFAULT_FILE_BYTES), spark.sparkContext.defaultParallelism // 2)
+    run_stage("compacted", table.coalesce(files))
     table, _ = run_stage("recreated", texts)
     run_stage("truncated", table.limit(0))
     schema = """stage string, row_count bigint, number_sum decimal(38,0), size_bytes bigint,

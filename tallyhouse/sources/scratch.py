@@ -31,13 +31,13 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and continue from the written result.
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `rows` once, into scratch space or a new `path`, and continue from the result.
 
     This cuts lineage like a reliable checkpoint. Unlike one, it lets each reader prune columns
     and gives Spark the true size when it decides whether to broadcast.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import sum_money
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, relevant_to
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.rental.loans import payment_due
 from tallyhouse.plans.rental.revenue import CATEGORY_PATH, category_revenue_by_quarter
@@ -47,7 +47,7 @@ def match_payments(house: Warehouse, events: DataFrame) -> None:
     new_payments = events.where(F.isnotnull("payment_id")).select(*_PAYMENT)
     rentals = new_rentals.unionByName(house.read_or_empty("seen_rentals", new_rentals.schema))
     payments = new_payments.unionByName(house.read_or_empty("waiting_payments", new_payments.schema))
-    paired = stage(lookup(payments, rentals, "rental_id"))
+    paired = stage(lookup(payments, relevant_to(payments, rentals, ["rental_id"]), "rental_id"))
     in_time = paired.where(F.col("payment_date").between(F.col("rental_date"), payment_due()))
     confirmed = in_time.select("payment_id", *_RENTAL, "payment_date", "amount")
     house.publish(

@@ -84,7 +84,7 @@ def test_the_model_ranks_later_placements_and_can_be_reloaded(spark, data_root,
     auc = wins / (len(placed) * len(unplaced))
     house = Warehouse(spark, out_dir)
     assert auc >= 0.7
-    assert house.read("placement_ranking_quality").first().auc == pytest.approx(auc, abs=1e-3)
+    assert house.read("placement_ranking_quality").first().auc == pytest.approx(auc)
     applications = likelihood.describe_applications(house.read("applications"))
     assert not bag(scored) - bag(likelihood.score(likelihood.saved_model(house), applications))
 

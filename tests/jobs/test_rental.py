@@ -177,6 +177,23 @@ def test_the_full_text_field_stays_fresh(spark, tmp_path, out_dir):
     assert lexemes[3] == (("lone", (1,)), ("sky", (2,)))
 
 
+def test_text_search_finds_every_form_of_every_word(spark, inputs, out_dir):
+    data_dir = inputs(
+        films=[
+            {"film_id": 1, "title": "Harbor", "description": "mended"},
+            {"film_id": 2, "title": "HARBORS", "description": "A harbor that mends."},
+            {"film_id": 3, "title": "Harbor Harbor"},
+        ]
+    )
+    rental.film_fulltext_lexemes(spark, data_dir, out_dir)
+
+    for folder in (data_dir, out_dir):
+        found = rental.film_text_search(spark, folder, "mending the harbors")
+        assert rows(found) == [(2, "HARBORS", 3), (1, "Harbor", 2)]
+    with pytest.raises(ValueError):
+        rental.film_text_search(spark, data_dir, "of the")
+
+
 WATCHED = """SELECT DISTINCT customer_id, film_id
              FROM rentals JOIN inventory USING (inventory_id) JOIN films USING (film_id)
              JOIN patrons USING (customer_id)"""

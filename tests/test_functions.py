@@ -55,6 +55,13 @@ def test_formatted_halves_round_away_from_zero(value_of, amount, decimals, shown
     assert value_of(amounts.with_thousands(number(amount), decimals)) == shown
 
 
+def test_the_fast_way_to_cents_agrees_with_rounding_as_written(spark):
+    thousandths = F.xxhash64("id") % F.pow(10, F.col("id") % 17 + 1).cast("bigint")
+    prices = spark.range(200_000).select((thousandths / 1000).alias("price"))
+    as_written = F.col("price").cast(amounts.MONEY)
+    assert prices.where(amounts.from_cents(amounts.to_cents("price")) != as_written).isEmpty()
+
+
 @pytest.mark.parametrize(
     "part, whole, shown",
     [
