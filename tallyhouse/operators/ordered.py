@@ -1,12 +1,14 @@
 """Values from the earlier and later rows of a key, and the as-of join built on them.
 
-A window puts all rows of a key into one task. That is the cheapest plan while keys are small,
-so it is used if a count shows that they are. Otherwise the rows are cut into even slices by key
-and order; each slice gets its own window, and a summary per slice carries values across the cuts.
+A window puts all rows of a key into one task, which is the cheapest plan for small keys and
+fatal for huge ones. So the keys are first counted in a fixed number of hash buckets. The rows of
+any bucket that stands out are cut into even slices by key and order; each slice gets its own
+window, and a summary per slice carries values across the cuts.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tallyhouse.operators.reshape import union_all
 from tallyhouse.session import rows_per_task
 from tallyhouse.sources.scratch import stage
 
-_PROBE_BUCKETS = 4096
+_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -73,21 +75,25 @@ def next_after(column: ColumnOrName) -> Look:
     )
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key seems too large for one task. Shuffles only counts per hash bucket."""
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_PROBE_BUCKETS))).count()
-    excess = buckets.agg(F.max("count") - F.sum("count") / _PROBE_BUCKETS).first()[0]
-    return (excess or 0) > rows_per_task(rows.sparkSession)
+def hot_buckets(rows: DataFrame, bucket: Column) -> list[int]:
+    """The buckets that exceed a typical one by more rows than one task should take."""
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    typical = median(sizes.get(number, 0) for number in range(_BUCKETS))
+    limit = typical + rows_per_task(rows.sparkSession)
+    return sorted(number for number, size in sizes.items() if size > limit)
 
 
 def look_around(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **looks: Look
 ) -> DataFrame:
     """Add one column per look. `order` must tell the rows of a key apart."""
-    if has_hot_key(rows, keys):
-        return _look_across_slices(rows, keys, order, looks)
     window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: look.over(look.value, window) for name, look in looks.items()})
+    by_window = {name: look.over(look.value, window) for name, look in looks.items()}
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    if not (hot := hot_buckets(rows, bucket)):
+        return rows.withColumns(by_window)
+    sliced = _look_across_slices(rows.where(bucket.isin(hot)), keys, order, looks)
+    return rows.where(~bucket.isin(hot)).withColumns(by_window).unionByName(sliced)
 
 
 def _look_across_slices(

@@ -68,7 +68,10 @@ def principal_owner_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_row_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rentals and payments that each login may see. One without an owner sees none."""
+    """The rentals and payments that each login may see. One without an owner sees none.
+
+    `create_customer_views` offers the same restriction as views for a single login.
+    """
     house = Warehouse(spark, data_dir)
     rows = stack("source_table", _protected_rows(house))
     visible = rows_per_reader(rows, _grants(house), "customer_id")

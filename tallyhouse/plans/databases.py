@@ -67,6 +67,7 @@ def publish_database(
         house.publish(changes)
         report = integrity_report({name: house.read(name) for name in tables}, foreign_keys)
         by_table = {row.table_name: row for row in report.collect()}
-        if faulty := [row for row in by_table.values() if row.orphan_count or row.missing_record_ts]:
+        faulty = [row for row in by_table.values() if row.orphan_count or row.missing_record_ts]
+        if faulty:
             raise IntegrityError(f"{job} built inconsistent tables: {faulty}")
     return literal_rows(house.spark, [by_table[name] for name in tables], report.schema)

@@ -70,6 +70,7 @@ def latest_quarter_fuel_analytics(spark: SparkSession, data_dir: str) -> DataFra
     """Sales of the latest quarter on record per region, station and fuel.
 
     Gives counts, litres, revenue, the mean price over the sales and a count per payment method.
+    `create_latest_quarter_view` offers the same report as a view.
     """
     sales, outlets = read_tables(spark, data_dir, "fuel_sales", "outlets")
     return spark.sql(LATEST_QUARTER_REPORT, sales=sales, outlets=outlets)

@@ -74,8 +74,8 @@ def accepted_sales(judged: DataFrame, id_column: str) -> DataFrame:
         id_column,
         "station_id",
         F.col("catalogue_name").alias("fuel_type_name"),
-        *("employee_id", "customer_id", "sale_timestamp", "quantity_l", "price_per_litre"),
-        *("payment_method", "total_amount"),
+        "employee_id", "customer_id", "sale_timestamp", "quantity_l", "price_per_litre",
+        "payment_method", "total_amount",
     )
 
 
@@ -101,7 +101,7 @@ def fuel_sale_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     message = F.format_string(
         CONFIRMATION,
-        *("sale_id", "station_name", "fuel_type_name", "quantity_l", "total_amount"),
+        "sale_id", "station_name", "fuel_type_name", "quantity_l", "total_amount",
         "payment_method",
     )
     booked = only_if(ACCEPTED, "sale_id", *BOOKED_COLUMNS, "message")
@@ -131,8 +131,8 @@ def fuel_sale_bulk_load(
         where=outcome_is(ACCEPTED),
     )
     log = judged.select(
-        *("request_id", "station_id", "fuel", "employee_id", "customer_id", "sale_timestamp"),
-        *("total_amount", "payment_method", "outcome", "sale_id"),
+        "request_id", "station_id", "fuel", "employee_id", "customer_id", "sale_timestamp",
+        "total_amount", "payment_method", "outcome", "sale_id",
     )
     load.publish(
         {"loaded_sales": Append(accepted_sales(judged, "sale_id"))},

@@ -40,7 +40,8 @@ LAYOUT = {
     "stations": "station_id station_name address city region_id phone station_status opened_date",
     "customers": "customer_id first_name last_name phone email loyalty_card_number registered_at",
     "station_fuel": "station_id fuel_type_id tank_capacity_l stock_l",
-    "fuel_prices": "notice_id station_id fuel_type_id regular_price discounted_price effective_from",
+    "fuel_prices": """notice_id station_id fuel_type_id regular_price discounted_price
+        effective_from""",
     "employees": """employee_id first_name last_name role_id station_id hire_date phone email salary
         is_active""",
     "deliveries": "delivery_id station_id supplier_id delivery_date reference_no",

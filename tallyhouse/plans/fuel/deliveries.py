@@ -25,6 +25,7 @@ from tallyhouse.sources.warehouse import Append, open_warehouse
 
 HOME_COUNTRY = "Georgia"
 WAYBILL = ["reference_no"]
+ITEM_COLUMNS = ["delivery_id", "fuel", "quantity_l", "unit_cost"]
 
 
 def _supplier_entries(notes: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def delivery_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
     booked = notes.where(inserted)
     lines = stage(judge_lines(booked.select("note_id", "delivery_id", "fuel_lines"), outlets))
-    items = lines.where(inserted)
+    items = lines.where(inserted).select("note_id", *ITEM_COLUMNS)
 
     totals = items.groupBy("note_id").agg(
         F.count("*").cast("int").alias("item_count"),
@@ -109,10 +110,7 @@ def delivery_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "delivery_id", "note_id", "station_id", "supplier_name", "delivery_date", "reference_no"
     )
     load.publish(
-        {
-            "delivery_headers": Append(headers),
-            "delivery_items": Append(items.select("delivery_id", "fuel", "quantity_l", "unit_cost")),
-        },
+        {"delivery_headers": Append(headers), "delivery_items": Append(items.drop("note_id"))},
         log=apply_defaults(report, item_count=0, total_litres=0, total_cost=0),
         refused=[
             refusals(notes.where(~inserted), "delivery_headers", "note_id", rules.DELIVERY),

@@ -80,7 +80,7 @@ def forecast_demand(demand: DataFrame, first_day: date, start: date, end: date)
         *SERIES,
         F.col("day").alias("forecast_date"),
         F.col("litres").alias("actual_litres"),
-        F.greatest(trend * factor, F.lit(0.0)).alias("forecast_litres"),
+        F.round(F.greatest(trend * factor, F.lit(0.0)), 3).alias("forecast_litres"),
     )
 
 

@@ -51,7 +51,7 @@ def employee_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     hired = judged.where(inserted).select(
         F.col("station_id").alias("outlet_id"),
         F.col("role").alias("role_name"),
-        *("staff_id", "first_name", "last_name", "hire_date", "phone", "email", "salary"),
+        "staff_id", "first_name", "last_name", "hire_date", "phone", "email", "salary",
     )
     load.publish(
         {"staff": Append(apply_defaults(hired, is_active=True, last_update=house.run_at))},

@@ -85,7 +85,11 @@ PRICE = [
     since_books_opened("effective_from"),
 ]
 DELIVERY = [*required("supplier_name", "delivery_date"), since_books_opened("delivery_date")]
-DELIVERY_LINE = [*required("quantity_l", "unit_cost"), positive("quantity_l"), positive("unit_cost")]
+DELIVERY_LINE = [
+    *required("quantity_l", "unit_cost"),
+    positive("quantity_l"),
+    positive("unit_cost"),
+]
 SALE = [
     *required("quantity_l", "price_per_litre", "sale_timestamp", "payment_method"),
     positive("quantity_l"),

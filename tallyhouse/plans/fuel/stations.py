@@ -61,7 +61,7 @@ def station_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.col("station_id").alias("outlet_id"),
         F.lit("station").alias("kind"),
         F.col("known_region").alias("region_name"),
-        *("station_name", "address", "city", "phone", "station_status", "opened_date"),
+        "station_name", "address", "city", "phone", "station_status", "opened_date",
     )
     load.publish(
         {"outlets": Append(stations)},

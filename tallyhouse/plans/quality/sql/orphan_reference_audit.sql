@@ -1,4 +1,4 @@
--- The references without a parent row.
+-- Foreign keys without a parent row.
 WITH unmatched(table_name, column_name, record_id, missing_id) AS (
     SELECT 'staff', 'outlet_id', staff_id, outlet_id FROM staff
     WHERE outlet_id NOT IN (SELECT outlet_id FROM outlets)

@@ -1,11 +1,13 @@
 """The recruitment database: fifteen normalised tables whose references are ids."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import parse_date
 from tallyhouse.operators.changes import add_column
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import assign_ids
@@ -97,16 +99,20 @@ def _with_cities(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def recruitment_database_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date | str | None = None,
 ) -> DataFrame:
     """Normalise the intake forms into the fifteen tables and publish all of them or none.
 
     Invalid entries, and rows whose parent was not built, go to the quarantine. Ids follow the
-    order of intake, so a rebuild ends in the same tables; every row gets the run date. One table
-    shares its name with the forms, so `out_dir` should serve this job alone. Returns each
-    table's row count, and its counts of orphans and of undated rows, which must be 0.
+    order of intake, so a rebuild ends in the same tables; every row gets `run_date`, by default
+    today. One table shares its name with the forms, so `out_dir` should serve this job alone.
+    Returns each table's rows, and its orphans and undated rows, of which there must be none.
     """
     house = open_warehouse(spark, data_dir, out_dir)
+    stamp = F.lit(parse_date(run_date or house.run_at.date()))
     intake = read_table(spark, data_dir, "applications")
     tables, refused = {}, []
     for generation in GENERATIONS:
@@ -122,9 +128,8 @@ def recruitment_database_build(
     tables |= _with_cities(tables)
     history = forms.STATUS_HISTORY.table
     tables[history] = mark_current_status(tables[history])
-    run_date = F.lit(house.run_at.date())
     dated = {
-        name: add_column(tables[name].select(*columns.split()), AUDIT_COLUMN, run_date)
+        name: add_column(tables[name].select(*columns.split()), AUDIT_COLUMN, stamp)
         for name, columns in LAYOUT.items()
     }
     return publish_database(house, "recruitment_database_build", dated, FOREIGN_KEYS, refused)

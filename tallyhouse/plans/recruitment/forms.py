@@ -72,7 +72,7 @@ def _companies(forms: DataFrame) -> DataFrame:
 def _candidates(forms: DataFrame) -> DataFrame:
     people = forms.select(
         *keys("email_key"),
-        *("intake_id", "email", "first_name", "last_name", "phone", "date_of_birth", "summary"),
+        "intake_id", "email", "first_name", "last_name", "phone", "date_of_birth", "summary",
         *_optional_place("preferred_country", "preferred_city"),
     )
     return apply_generated(people, full_name=full_name())

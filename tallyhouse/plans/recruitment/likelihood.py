@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import midnight
+from tallyhouse.functions.dates import midnight, utc_date
 from tallyhouse.plans.recruitment.forms import APPLICATION_KEY, keys
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.scratch import stage
@@ -34,7 +34,8 @@ def _features() -> dict[str, Column]:
         return F.filter("skills.proficiency_level", lambda level: level.isin(*levels))
 
     def add_years(years: Column, job: Column) -> Column:
-        return years + F.greatest(F.datediff(job.end_date, job.start_date), F.lit(0)) / 365
+        end = F.coalesce(job.end_date, utc_date("job.posted_at"))
+        return years + F.greatest(F.datediff(end, job.start_date), F.lit(0)) / 365
 
     values = {
         "skills": count(F.col("skills")),
@@ -42,7 +43,7 @@ def _features() -> dict[str, Column]:
         "beginner_skills": count(at_level("beginner")),
         "technical_skills": count(F.filter("skills.category", lambda name: name == "technical")),
         "past_jobs": count(F.col("experience")),
-        "years_in_ended_jobs": F.sqrt(F.aggregate("experience", F.lit(0.0), add_years)),
+        "years_worked": F.sqrt(F.aggregate("experience", F.lit(0.0), add_years)),
         "is_employed": F.array_contains("experience.is_current", True),
         "is_full_time": F.col("job.employment_type") == "full_time",
         "is_remote": F.col("job.work_mode") == "remote",

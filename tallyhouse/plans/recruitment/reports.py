@@ -6,7 +6,7 @@ An application may come on several forms at different stages; what any of them s
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.arguments import distinct_values
@@ -107,18 +107,19 @@ def candidate_skill_search(
     skills = distinct_values("skills", skills)
     if min_level not in LEVELS:
         raise ValueError(f"min_level must be one of {LEVELS}, not {min_level!r}")
-    level = place_in("skill.proficiency_level", LEVELS)
-    best_levels = [
-        F.coalesce(F.max(F.when(F.upper("skill.skill_name") == F.upper(F.lit(name)), level)), F.lit(0))
-        for name in skills
-    ]
+
+    def best_level(name: str) -> Column:
+        is_wanted = F.upper("skill.skill_name") == F.upper(F.lit(name))
+        level = F.when(is_wanted, place_in("skill.proficiency_level", LEVELS))
+        return F.coalesce(F.max(level), F.lit(0))
+
     return (
         read_table(spark, data_dir, "applications")
         .where(F.isnotnull("email"))
         .select(*keys("email_key"), "intake_id", F.explode_outer("skills").alias("skill"))
         .groupBy("email_key")
         .agg(
-            F.array_min(F.array(*best_levels)).alias("weakest_level"),
+            F.array_min(F.array(*map(best_level, skills))).alias("weakest_level"),
             F.max("intake_id").alias("latest_intake_id"),
         )
         .where(F.col("weakest_level") > LEVELS.index(min_level))

@@ -4,15 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.plans.rental.links import appearances
-from tallyhouse.sources.warehouse import read_table
-
-ACTOR = ("actor_id", "first_name", "last_name")
+from tallyhouse.plans.rental.links import ACTOR, film_cast
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def _dated_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    films = read_table(spark, data_dir, "films")
-    return appearances(films.where(F.isnotnull("release_year")), "release_year")
+    return film_cast(Warehouse(spark, data_dir), "release_year").where(F.isnotnull("release_year"))
 
 
 def _by_name() -> list[Column]:

@@ -160,14 +160,16 @@ def new_film_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     completed = judged.withColumns(
         {name: F.lit(value).cast(films.schema[name].dataType) for name, value in unsent.items()}
     )
-    log = flag_known(completed, languages, "creates_language", ["request_id"])
+    log = flag_known(completed, languages, "creates_language", ["request_id"]).select(
+        "request_id", "outcome", *only_if(ACCEPTED, *fields, "creates_language")
+    )
     with house.all_or_nothing():
         if "tokens" not in films.columns:
             house.publish({"films": Replace(with_tokens(films))})
         new_films = completed.where(accepted).select(*fields, "description")
         load.publish(
             {**film_additions(house, new_films), "languages": Append(languages)},
-            log=log.select("request_id", "outcome", *only_if(ACCEPTED, *fields, "creates_language")),
+            log=log,
             refused=[refusals(judged.where(~accepted), "films", "request_id", [*TITLE, YEAR])],
         )
     return load.log()

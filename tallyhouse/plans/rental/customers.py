@@ -49,8 +49,8 @@ def _unknown_customers(judged: DataFrame) -> DataFrame:
 def update_profiles(house: Warehouse) -> DataFrame:
     """`customer_profile_update` on an open warehouse."""
     patrons = add_column(house.read("patrons"), "last_update", F.lit(None).cast("timestamp"))
-    sent = (f"person.{name}" for name in PROFILE)
-    requests = requests_of(house.read("app_requests"), "profile", "customer_id", "received_at", *sent)
+    sent = ["customer_id", "received_at", *(f"person.{name}" for name in PROFILE)]
+    requests = requests_of(house.read("app_requests"), "profile", *sent)
     judged = stage(_judge_by_customer(drop_copies(requests, "request_id"), patrons))
     patches = (
         judged.where(outcome_is(ACCEPTED))

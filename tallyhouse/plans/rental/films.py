@@ -11,9 +11,9 @@ from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.lookup import lookup, relevant_to
 from tallyhouse.operators.numbering import number_within
 from tallyhouse.operators.reshape import union_all
-from tallyhouse.plans.rental.links import with_copy
+from tallyhouse.plans.rental.links import films_with_categories, with_copy
 from tallyhouse.sources.literals import literal_rows
-from tallyhouse.sources.warehouse import read_table, read_tables
+from tallyhouse.sources.warehouse import Warehouse, read_tables
 
 GENRES = ("Drama", "Travel", "Documentary")
 # The audience that each rating implies, and the answer to a search that finds nothing.
@@ -41,7 +41,7 @@ def films_in_category(
 ) -> DataFrame:
     """The films of one category, released in a range of years, that cost more than a rate."""
     return (
-        read_table(spark, data_dir, "films")
+        films_with_categories(Warehouse(spark, data_dir))
         .where(F.col("release_year").between(year_from, year_to))
         .where((F.col("rental_rate") > rate_above) & _lists(category))
         .select("film_id", "title")
@@ -64,7 +64,7 @@ def genre_counts_by_year(
         for genre in distinct_values("genres", genres)
     }
     years = (
-        read_table(spark, data_dir, "films")
+        films_with_categories(Warehouse(spark, data_dir))
         .where(F.exists("categories", F.isnotnull))
         .groupBy("release_year")
         .agg(*(count.alias(name) for name, count in counts.items()))
@@ -118,9 +118,9 @@ def most_popular_film_by_country(
         .agg(F.count("*").alias("rental_count"))
     )
     described = counts.join(films, "film_id").select(
-        *("country", "film_id", "title", "rating"),
+        "country", "film_id", "title", "rating",
         F.trim("language_name").alias("language_name"),
-        *("length_min", "release_year", "rental_count"),
+        "length_min", "release_year", "rental_count",
     )
     favourites = first_per_key(described, ["country"], [-F.col("rental_count"), "film_id"])
     return favourites.orderBy("country")

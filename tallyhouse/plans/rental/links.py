@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.sources.warehouse import Warehouse
+
+ACTOR = ("actor_id", "first_name", "last_name")
 
 
 def with_copy(rows: DataFrame, inventory: DataFrame, column: str) -> DataFrame:
@@ -35,6 +38,24 @@ def appearances(films: DataFrame, *film_columns: str) -> DataFrame:
     return entries.dropna(subset="actor_id")
 
 
+def films_with_categories(house: Warehouse) -> DataFrame:
+    """`films`, with the categories of the link table once a load has published that."""
+    films = house.read("films")
+    if not house.holds("film_category"):
+        return films
+    linked = house.read("film_category").groupBy("film_id").agg(F.collect_set("category"))
+    return films.drop("categories").join(linked.toDF("film_id", "categories"), "film_id", "left")
+
+
+def film_cast(house: Warehouse, *film_columns: str) -> DataFrame:
+    """The films' `appearances`, from the link table once a load has published that."""
+    films = house.read("films")
+    if not house.holds("film_actor"):
+        return appearances(films, *film_columns)
+    named = lookup(house.read("film_actor"), house.read("actors"), "actor_id", "inner")
+    return lookup(named, films, "film_id", "inner").select(*film_columns, *ACTOR)
+
+
 def activity(rentals: DataFrame, payments: DataFrame) -> DataFrame:
     """Each customer's `rental_count` and `payment_count`.
 

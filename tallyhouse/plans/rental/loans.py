@@ -112,7 +112,9 @@ def judge_returns(requests: DataFrame, rentals: DataFrame) -> DataFrame:
         already_returned=F.isnotnull("_returned"),
     )
     judged = lookup(requests, loans, "rental_id").withColumn("outcome", outcome)
-    judged = stage(refuse_repeats(judged, ["rental_id"], ["request_id"], "already_returned", CLOSED))
+    judged = stage(
+        refuse_repeats(judged, ["rental_id"], ["request_id"], "already_returned", CLOSED)
+    )
     closing = judged.where(outcome_is(CLOSED))
     closed = resolve(judged, closing, "return_date", ["rental_id"], into="_closed")
     return closed.withColumn("final_return", F.coalesce("_returned", "_closed"))

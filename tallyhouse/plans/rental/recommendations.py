@@ -18,9 +18,9 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import number_within
 from tallyhouse.operators.ranking import top_ranked
 from tallyhouse.operators.reshape import union_all
-from tallyhouse.plans.rental.links import each_category, with_copy
+from tallyhouse.plans.rental.links import each_category, films_with_categories, with_copy
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import read_tables
+from tallyhouse.sources.warehouse import Warehouse
 
 # Categories are lower-cased, so this name cannot be one.
 WHOLE_CATALOGUE = "ALL"
@@ -84,14 +84,13 @@ def film_recommendations(spark: SparkSession, data_dir: str, top: int = 5) -> Da
     `because_of` names the category that earned a film its place; null means popularity alone.
     """
     require_positive("top", top)
-    rentals, inventory, films, patrons = read_tables(
-        spark, data_dir, "rentals", "inventory", "films", "patrons"
-    )
-    customers = patrons.select("customer_id")
-    rented = with_copy(rentals, inventory, "film_id").select("customer_id", "film_id").distinct()
-    watched = stage(lookup(rented, customers, "customer_id", "semi"))
-    suggested = recommend(watched, films, customers, top)
-    return lookup(suggested, films.select("film_id", "title"), "film_id").select(
-        *("customer_id", "rank", "film_id", "title", "score"),
+    house = Warehouse(spark, data_dir)
+    customers = house.read("patrons").select("customer_id")
+    rented = with_copy(house.read("rentals"), house.read("inventory"), "film_id")
+    pairs = rented.select("customer_id", "film_id").distinct()
+    watched = stage(lookup(pairs, customers, "customer_id", "semi"))
+    suggested = recommend(watched, films_with_categories(house), customers, top)
+    return lookup(suggested, house.read("films").select("film_id", "title"), "film_id").select(
+        "customer_id", "rank", "film_id", "title", "score",
         F.nullif("shelf", F.lit(WHOLE_CATALOGUE)).alias("because_of"),
     )

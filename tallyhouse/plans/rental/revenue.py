@@ -16,11 +16,9 @@ from tallyhouse.functions.amounts import sum_money
 from tallyhouse.functions.dates import in_quarter_of, midnight, parse_date, quarter_start, utc_date
 from tallyhouse.functions.text import blank_to_null
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.plans.rental.links import each_category, with_rented_copy
+from tallyhouse.plans.rental.links import each_category, films_with_categories, with_rented_copy
 from tallyhouse.sources.literals import literal_rows
-from tallyhouse.sources.warehouse import read_tables
-
-CATEGORY_PATH = ("rentals", "inventory", "films")
+from tallyhouse.sources.warehouse import Warehouse, read_tables
 
 
 def store_revenue_since(
@@ -68,8 +66,8 @@ def top_staff_with_last_store(
     last_payments = lookup(taken, totals, ["staff_id", "payment_date"], "inner")
     last_stores = (
         with_rented_copy(last_payments, rentals, inventory, "store_id")
-        .groupBy("staff_id")
-        .agg(F.max("total_revenue").alias("total_revenue"), F.min("store_id").alias("last_store_id"))
+        .groupBy("staff_id", "total_revenue")
+        .agg(F.min("store_id").alias("last_store_id"))
     )
     return (
         staff.select("staff_id", "first_name", "last_name")
@@ -79,20 +77,18 @@ def top_staff_with_last_store(
     )
 
 
-def category_revenue_by_quarter(
-    payments: DataFrame, rentals: DataFrame, inventory: DataFrame, films: DataFrame
-) -> DataFrame:
+def category_revenue_by_quarter(house: Warehouse, payments: DataFrame) -> DataFrame:
     """Payments and revenue per quarter and category; a payment counts for each of its film's.
 
     Payments are summed per film before they are multiplied out over the film's categories.
     """
     per_film = (
-        with_rented_copy(payments, rentals, inventory, "film_id")
+        with_rented_copy(payments, house.read("rentals"), house.read("inventory"), "film_id")
         .groupBy("film_id", quarter_start("payment_date").alias("quarter_start"))
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
     )
     return (
-        per_film.join(films.select("film_id", each_category()), "film_id")
+        per_film.join(films_with_categories(house).select("film_id", each_category()), "film_id")
         .groupBy("quarter_start", "category")
         .agg(
             F.sum("payments").alias("payment_count"),
@@ -104,11 +100,15 @@ def category_revenue_by_quarter(
 def current_quarter_category_revenue(
     spark: SparkSession, data_dir: str, today: date | str | None = "2017-05-15"
 ) -> DataFrame:
-    """Revenue per film category in the whole calendar quarter of `today`; None is the clock's."""
+    """Revenue per film category in the whole calendar quarter of `today`.
+
+    With `today` None the clock decides. `create_current_quarter_view` offers that as a view.
+    """
     day = utc_date(F.current_timestamp()) if today is None else F.lit(parse_date(today))
-    payments, *path = read_tables(spark, data_dir, "payments", *CATEGORY_PATH)
+    house = Warehouse(spark, data_dir)
+    payments = house.read("payments").where(in_quarter_of("payment_date", day))
     return (
-        category_revenue_by_quarter(payments.where(in_quarter_of("payment_date", day)), *path)
+        category_revenue_by_quarter(house, payments)
         .select("category", "total_sales_revenue")
         .orderBy(F.desc("total_sales_revenue"), "category")
     )
@@ -134,11 +134,11 @@ def category_revenue_for_dates(
     A quarter without payments gives no rows; a null or malformed date is a `ValueError`.
     """
     days = sorted({parse_date(day) for day in distinct_values("dates", dates)})
-    payments, *path = read_tables(spark, data_dir, "payments", *CATEGORY_PATH)
+    house = Warehouse(spark, data_dir)
     wanted = reduce(operator.or_, (in_quarter_of("payment_date", F.lit(day)) for day in days))
     asked = literal_rows(spark, [(day,) for day in days], "on_date date")
     return (
-        category_revenue_by_quarter(payments.where(wanted), *path)
+        category_revenue_by_quarter(house, house.read("payments").where(wanted))
         .join(asked, F.col("quarter_start") == F.trunc("on_date", "quarter"))
         .select("on_date", "category", "total_sales_revenue")
         .orderBy("on_date", F.desc("total_sales_revenue"), "category")

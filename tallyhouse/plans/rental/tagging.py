@@ -37,10 +37,10 @@ def _per_film(wishes: DataFrame, films: DataFrame) -> DataFrame:
 
 def _publish_links(load: Load, table: str, listed: DataFrame, judged: DataFrame) -> DataFrame:
     """Add the links that `films` lists and the wished ones, each pair once; log the new ones."""
-    stored = load.house.read_or_empty(table, listed.schema)
-    judged = stage(insert_if_absent(listed.unionByName(stored), judged, listed.columns))
+    pair, stored = listed.columns, load.house.read_or_empty(table, listed.schema)
+    judged = stage(insert_if_absent(listed.unionByName(stored), judged, pair))
     new = judged.where(outcome_is(INSERTED))
-    added = insert_if_absent(stored, listed, listed.columns).unionByName(new.select(*listed.columns))
+    added = insert_if_absent(stored, listed, pair).unionByName(new.select(*pair))
     load.publish(
         {table: Append(added.distinct())},
         log=new.drop("title", "outcome"),

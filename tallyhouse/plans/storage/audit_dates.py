@@ -16,6 +16,13 @@ from tallyhouse.sources.warehouse import AUDIT_COLUMN, Replace, Warehouse, open_
 AUDITED_TABLES = (*STORED, "applications")
 
 
+def _with_all_columns(house: Warehouse, name: str) -> DataFrame:
+    """An extract is read as it is, since its declared schema would hide an audit column."""
+    if house.home_of(name).holds(name):
+        return house.read(name)
+    return house.spark.read.parquet(*house.paths(name))
+
+
 def add_audit_dates(house: Warehouse, tables: Sequence[str], run_date: date) -> None:
     """Publish each table with the audit column, unless it is published with one already.
 
@@ -23,11 +30,9 @@ def add_audit_dates(house: Warehouse, tables: Sequence[str], run_date: date) ->
     """
     changes = {}
     for name in tables:
-        if house.holds(name) and AUDIT_COLUMN in house.read(name).columns:
-            continue
-        # Not read by the declared schema, which would hide an audit column that an extract has.
-        rows = house.spark.read.parquet(*house.paths(name))
-        changes[name] = Replace(add_column(rows, AUDIT_COLUMN, F.lit(run_date)))
+        rows = _with_all_columns(house, name)
+        if not (house.holds(name) and AUDIT_COLUMN in rows.columns):
+            changes[name] = Replace(add_column(rows, AUDIT_COLUMN, F.lit(run_date)))
     house.publish(changes)
 
 

@@ -34,7 +34,8 @@ def payment_monthly_partitions(
 ) -> DataFrame:
     """Store the payments by month as `payments_by_month`, and sum up what each month holds.
 
-    With `months`, such as ['2017-03'], only those are rewritten.
+    With `months`, such as ['2017-03'], only those are rewritten. `payments_between` reads a range
+    of days back from just its months.
     """
     house = open_warehouse(spark, data_dir, out_dir)
     payments = house.read("payments").withColumn(MONTH, month_label(utc_date("payment_date")))

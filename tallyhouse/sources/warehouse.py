@@ -39,7 +39,7 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Give a table new content, in one folder per value of `partition_by` if that is named.
+    """Give a table new content. A new table may get one folder per value of `partition_by`.
 
     With `only`, just those partitions are replaced and the files of the others stay untouched.
     """
@@ -193,7 +193,7 @@ class Warehouse:
         table = self._write(name, change.rows, change.partition_by)
         if change.only is None:
             return table
-        replaced = tuple(f"/{change.partition_by}={value}" for value in change.only)
+        replaced = tuple(f"/{table['partition_by']}={value}" for value in change.only)
         if strays := [part for part in table["folders"] if not part.endswith(replaced)]:
             raise ValueError(f"rows of {name} lie outside the partitions to replace: {strays}")
         stored = self._table(name)["folders"] if self.holds(name) else []
@@ -212,10 +212,12 @@ class Warehouse:
         if not self.holds(name):
             # The input is copied in once, so a later extract cannot alter what was published.
             return self._write(name, stored.unionByName(rows))
-        table = self._write(name, rows, self._table(name)["partition_by"])
+        table = self._write(name, rows)
         return table | {"folders": self._table(name)["folders"] + table["folders"]}
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> dict:
+        if self.holds(name):
+            partition_by = self._table(name)["partition_by"]
         run = f"run={uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{name}/{run}", partitionBy=partition_by)
         return {

@@ -7,7 +7,7 @@ from tallyhouse.functions.amounts import sum_money
 from tallyhouse.operators.lookup import lookup, relevant_to
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.rental.loans import payment_due
-from tallyhouse.plans.rental.revenue import CATEGORY_PATH, category_revenue_by_quarter
+from tallyhouse.plans.rental.revenue import category_revenue_by_quarter
 from tallyhouse.plans.summaries import merged_totals
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, open_warehouse
@@ -19,7 +19,7 @@ _PAYMENT = ["payment_id", "rental_id", "payment_date", "amount"]
 
 def add_category_revenue(house: Warehouse, payments: DataFrame) -> None:
     """Add a batch of payments to the revenue per quarter and category."""
-    batch = category_revenue_by_quarter(payments, *map(house.read, CATEGORY_PATH))
+    batch = category_revenue_by_quarter(house, payments)
     combine = {
         "payment_count": F.sum("payment_count"),
         "total_sales_revenue": sum_money("total_sales_revenue"),
@@ -46,7 +46,8 @@ def match_payments(house: Warehouse, events: DataFrame) -> None:
     new_rentals = events.where(F.isnull("payment_id")).select(*_RENTAL)
     new_payments = events.where(F.isnotnull("payment_id")).select(*_PAYMENT)
     rentals = new_rentals.unionByName(house.read_or_empty("seen_rentals", new_rentals.schema))
-    payments = new_payments.unionByName(house.read_or_empty("waiting_payments", new_payments.schema))
+    waiting = house.read_or_empty("waiting_payments", new_payments.schema)
+    payments = new_payments.unionByName(waiting)
     paired = stage(lookup(payments, relevant_to(payments, rentals, ["rental_id"]), "rental_id"))
     in_time = paired.where(F.col("payment_date").between(F.col("rental_date"), payment_due()))
     confirmed = in_time.select("payment_id", *_RENTAL, "payment_date", "amount")

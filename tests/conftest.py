@@ -11,6 +11,8 @@ from tallyhouse.sources import files
 from tests.odd_rows import odd_tables
 from tests.support import Stopped, write_tables
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.ui.retainedExecutions": "10",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

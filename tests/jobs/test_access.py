@@ -30,8 +30,9 @@ def test_each_audience_has_its_own_allow_list(spark, odd_dir):
 
 
 def test_customer_views_show_only_the_owners_rows(spark, inputs):
+    name = {"first_name": "Éva", "last_name": "Lund"}
     data_dir = inputs(
-        patrons=[{"customer_id": number, "first_name": "Éva", "last_name": "Lund"} for number in (2, 1)],
+        patrons=[{"customer_id": 2, **name}, {"customer_id": 1, **name}],
         rentals=[{"rental_id": 10, "customer_id": 1}, {"rental_id": 20, "customer_id": 2}],
         payments=[{"payment_id": 11, "customer_id": 1}, {"payment_id": 21, "customer_id": 2}],
     )

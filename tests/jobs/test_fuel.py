@@ -49,11 +49,10 @@ def till_dir(inputs):
         "price_per_litre": Decimal("2.45"),
         "payment_method": "Cash",
     }
+    cashier = {"first_name": "Ana", "last_name": "Žak", "is_active": True}
     return inputs(
         outlets=[STATION],
-        staff=[
-            {"staff_id": 7, "outlet_id": 1, "first_name": "Ana", "last_name": "Žak", "is_active": True}
-        ],
+        staff=[{"staff_id": 7, "outlet_id": 1, **cashier}],
         patrons=[],
         fuel_sales=[sale(40, utc("2026-01-05"))],
         app_requests=[
@@ -249,9 +248,9 @@ def test_quantile_estimates_are_real_quantities_near_their_rank(spark, request,
            FROM fuel_sales JOIN outlets ON outlet_id = station_id
            WHERE region_name IS NOT NULL GROUP BY ALL""",
     )
-    estimated = fuel.approx_fill_size_quantiles(spark, data_dir)
+    estimated = sorted(rows(fuel.approx_fill_size_quantiles(spark, data_dir)))
 
-    for found, (*group, count, litres) in zip(sorted(rows(estimated)), sorted(rows(exact)), strict=True):
+    for found, (*group, count, litres) in zip(estimated, sorted(rows(exact)), strict=True):
         assert found[:3] == (*group, count)
         slack = 0.005 * count + 1
         for share, value in zip((0.5, 0.9, 0.99), found[3:], strict=True):
@@ -269,10 +268,11 @@ def test_the_forecast_beats_the_mean_on_held_out_days(spark, data_root, out_dir)
 
 def test_the_forecast_learns_the_week_and_never_sees_the_test_days(spark, inputs):
     monday = utc("2026-01-05 12:00")
-    weeks = [sale(day, monday + timedelta(day), 30 if day % 7 == 4 else 10) for day in range(84)]
-    data_dir = inputs(outlets=[STATION], fuel_sales=[row for row in weeks if row["sale_id"] % 7 != 2])
+    week = [10, 10, 0, 10, 30, 10, 10]
+    sales = [sale(day, monday + timedelta(day), sold) for day, sold in enumerate(week * 12) if sold]
+    data_dir = inputs(outlets=[STATION], fuel_sales=sales)
     first = by_key(fuel.fuel_demand_forecast(spark, data_dir), "forecast_date", "forecast_litres")
-    assert [first[day] for day in sorted(first)] == pytest.approx([10, 10, 0, 10, 30, 10, 10] * 4)
+    assert [first[day] for day in sorted(first)] == pytest.approx(week * 4)
 
     inputs(fuel_sales=[sale(99, monday + timedelta(56), 5000)])
 

@@ -25,7 +25,9 @@ def test_each_record_is_stored_once_as_valid_or_invalid(spark, odd, odd_dir, out
     assert folders == ["is_valid=false", "is_valid=true"]
 
 
-@pytest.mark.parametrize("job", [quality.duplicate_sale_audit, quality.rental_payment_reconciliation])
+@pytest.mark.parametrize(
+    "job", [quality.duplicate_sale_audit, quality.rental_payment_reconciliation]
+)
 def test_findings_are_the_same_when_hot_keys_are_sliced(
     spark, odd_dir, configure, many_partitions, job
 ):

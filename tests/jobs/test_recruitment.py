@@ -91,8 +91,8 @@ def test_the_model_ranks_later_placements_and_can_be_reloaded(spark, data_root,
 
 def test_later_labels_do_not_affect_scores_even_without_any_earlier_placement(spark, inputs):
     later = {"applied_at": utc("2025-07-01"), "skills": [{}, None]}
-    data_dir = inputs(applications=[form(1, skills=[{}]), form(2, applied_at=None), form(3, **later)])
-    (before,) = recruitment.placement_likelihood(spark, data_dir).collect()
+    forms = [form(1, skills=[{}]), form(2, applied_at=None), form(3, **later)]
+    (before,) = recruitment.placement_likelihood(spark, inputs(applications=forms)).collect()
 
     hired = form(3, **later, placement={"start_date": date(2025, 9, 1)}) | {"intake_id": 4}
     (after,) = recruitment.placement_likelihood(spark, inputs(applications=[hired])).collect()

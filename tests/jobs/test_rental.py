@@ -42,9 +42,9 @@ def test_years_without_a_chosen_genre_can_be_dropped(spark, inputs):
 
 def test_without_a_date_reports_follow_the_clock(spark, inputs):
     now = datetime.now(timezone.utc)
-    film = {"film_id": 1, "release_year": 2000, "categories": ["Drama"], "actors": [{"actor_id": 1}]}
+    film = {"film_id": 1, "release_year": 2000, "categories": ["Drama"]}
     data_dir = inputs(
-        films=[film],
+        films=[film | {"actors": [{"actor_id": 1}]}],
         inventory=[{"inventory_id": 1, "film_id": 1}],
         rentals=[{"rental_id": 1, "inventory_id": 1}],
         payments=[
@@ -78,8 +78,9 @@ def test_a_later_wish_reuses_the_actor_and_repeats_no_link(spark, inputs, out_di
         return {"request_id": request_id, "kind": "catalog", "film": film}
 
     films = [{"film_id": 1, "title": "Fern"}, {"film_id": 2, "title": "Moss"}]
-    rental.film_cast_load(spark, inputs(films=films, app_requests=[wish(1, "fern", "Éva")]), out_dir)
-    data_dir = inputs(app_requests=[wish(2, "Fern", "ÉVA"), wish(3, "Moss", "éva")])
+    data_dir = inputs(films=films, app_requests=[wish(1, "fern", "Éva")])
+    rental.film_cast_load(spark, data_dir, out_dir)
+    inputs(app_requests=[wish(2, "Fern", "ÉVA"), wish(3, "Moss", "éva")])
 
     rental.film_cast_load(spark, data_dir, out_dir)
 
@@ -87,6 +88,23 @@ def test_a_later_wish_reuses_the_actor_and_repeats_no_link(spark, inputs, out_di
     assert sorted(rows(read_table(spark, out_dir, "film_actor"))) == [(1, 1), (2, 1)]
 
 
+def test_reports_on_a_warehouse_see_the_added_links(spark, inputs, out_dir):
+    actor = {"first_name": "A", "last_name": "B"}
+    film = {"title": "Moss", "categories": ["DRAMA"], "actors": [actor]}
+    data_dir = inputs(
+        films=[
+            {"film_id": 1, "title": "Fern", "release_year": 2020, "categories": ["Drama"]},
+            {"film_id": 2, "title": "Moss", "release_year": 2020},
+        ],
+        app_requests=[{"request_id": 1, "kind": "catalog", "film": film}],
+    )
+    rental.film_cast_load(spark, data_dir, out_dir)
+    rental.film_category_link_load(spark, data_dir, out_dir)
+
+    assert rows(rental.genre_counts_by_year(spark, out_dir, ["Drama"])) == [(2020, 2)]
+    assert rows(rental.top_actors_by_films(spark, out_dir)) == [(1, "A", "B", 1)]
+
+
 def test_a_refused_title_creates_neither_film_nor_language(spark, inputs, out_dir):
     def wish(request_id, **film):
         received = utc("2026-12-31 23:59")
@@ -94,7 +112,7 @@ def test_a_refused_title_creates_neither_film_nor_language(spark, inputs, out_di
 
     data_dir = inputs(
         films=[{"film_id": 5, "title": "Straße", "language_name": "Elvish  "}],
-        app_requests=[wish(1, title="STRASSE", language_name="Orcish"), wish(2, title=" The Reef ")],
+        app_requests=[wish(1, title="STRASSE", language_name="Orcish"), wish(2, title=" A Reef ")],
     )
     result = rental.new_film_ingest(spark, data_dir, out_dir)
 
@@ -232,11 +250,10 @@ def test_recommendations_equal_scoring_every_film_for_every_customer(spark, requ
 
 
 def test_recommendations_foresee_later_rentals_better_than_popularity(spark, sample_dir, inputs):
-    earlier = {"rentals": "rentals WHERE rental_date < '2017-10-01'"}
-    sources = {name: earlier.get(name, name) for name in ("rentals", "inventory", "films", "patrons")}
-    past_dir = inputs(
-        **{name: query(sample_dir, f"FROM {source}").to_pylist() for name, source in sources.items()}
-    )
+    for table in ("inventory", "films", "patrons"):
+        inputs(**{table: query(sample_dir, f"FROM {table}").to_pylist()})
+    earlier = query(sample_dir, "FROM rentals WHERE rental_date < '2017-10-01'")
+    past_dir = inputs(rentals=earlier.to_pylist())
     past = set(rows(query(past_dir, WATCHED)))
     later = set(rows(query(sample_dir, WATCHED))) - past
     chart = [film for film, _ in Counter(film for _, film in sorted(past)).most_common()]

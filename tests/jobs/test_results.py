@@ -1,24 +1,61 @@
-"""Every job whose result SQL can state, against that SQL in DuckDB."""
+"""Every job on sample, odd and empty tables, against its SQL in DuckDB where it has one."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.catalog import JOBS, expected_sql
-from tests.support import bag, expected, rows
+from tallyhouse.sources.schemas import INPUTS
+from tests.support import bag, expected, rows, write_tables
 
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
+# The jobs that report on a fixed list of tables, fields, patterns or stages, and its length.
+FIXED_ROWS = {
+    "fuel_network_build": 12,
+    "recruitment_database_build": 15,
+    "rental_maintenance_run": 7,
+    "films_in_stock_by_title": 3,
+    "missing_value_audit": 24,
+    "table_storage_report": 8,
+    "bulk_table_lifecycle": 5,
+    "audit_column_backfill": 9,
+}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, request, name, tables):
-    job, data_dir = JOBS[name], request.getfixturevalue(tables)
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUTS, []))
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def runs(spark, folders, request):
+    """The selected tests' jobs, run side by side, as on small tables each keeps one core busy."""
+
+    def run(name, tables):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-    result, wanted = job(spark, data_dir).toArrow(), expected(job, data_dir)
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_returns_what_its_sql_states(runs, folders, name, tables):
+    result, wanted = runs[name, tables].result(), expected(JOBS[name], folders[tables])
 
     assert wanted.num_rows > 0
     assert result.column_names == wanted.column_names
     assert bag(result) == bag(wanted)
-    if re.search("^ORDER BY", expected_sql(job), re.MULTILINE):
+    if re.search("^ORDER BY", expected_sql(JOBS[name]), re.MULTILINE):
         assert rows(result) == rows(wanted)
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_no_rows_in_gives_no_findings_out(runs, name, tables):
+    assert runs[name, tables].result().num_rows == FIXED_ROWS.get(name, 0)

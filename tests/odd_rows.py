@@ -6,6 +6,7 @@ common. Anything that the input tables allow to be null is sometimes null, lists
 and whole structs too. Feeds resend some of their rows, and some sales are booked again.
 """
 
+import math
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -70,15 +71,18 @@ def _around(*moments):
     return [utc(moment) + step * tick for moment in moments for step in (-1, 0, 0, 1)]
 
 
-_FIRST = ["Ana", "ANA", "Ana", "Éva", "éva", "Bo", "Bo ", "Jo_Ann", "", "x" * 80, "é" * 81, "y" * 101]
+_FIRST = ["Ana", "ANA", "Ana", "Éva", "éva", "Bo", "Bo ", "Jo_Ann", ""]
+_FIRST += ["x" * 80, "é" * 81, "y" * 101]
 _LAST = ["Žak", "žak", "ŽAK", "Lund", "Lund", ""]
 _EMAILS = ["a@b.example", "A@B.example", "é@c.example", "É@C.example", "@.", "a.b@c", "", "  "]
 _EMAILS += [f"p{n}@d.example" for n in range(12)] + ["e" * 146 + "@b.cd", "e" * 251 + "@b.cd"]
-_PHONES = [f"+{n}" for n in range(16)] + ["+", " +1", "555", "", " ", "+" + "1" * 20, "+" + "2" * 30]
+_PHONES = [f"+{n}" for n in range(16)]
+_PHONES += ["+", " +1", "555", "", " ", "+" + "1" * 20, "+" + "2" * 30]
 _CARDS = [f"LCD-{n:010}" for n in range(24)] + ["LCD-0000000001\n", "lcd-0000000002", "LCD-12", ""]
 _STATIONS = ["Nørd", "NØRD", "Süd", "süd", "East", "East ", "West"]
 _FUELS = ["Diesel", "DIESEL", "Diesel", "Gås", "gås", "Petrol", "Petrol "]
-_TITLES = ["Love", "LOVE", "Glove Élan", "love\nletter", " Love", "Zed", "zed ", "Éa", "Fern", "Moss"]
+_TITLES = ["Love", "LOVE", "Glove Élan", "love\nletter", " Love"]
+_TITLES += ["Zed", "zed ", "Éa", "Fern", "Moss"]
 _CITIES = ["Åby", "ÅBY", "Åby ", "Ost"]
 _COUNTRIES = ["Veldoria", "veldoria", "Zanmeré", "Zanmere", "Ostrany Isles"]
 _FUEL_TIMES = _around("2026-01-01", "2026-02-15", "2026-04-01", "2026-05-31 12:00", "2026-07-01")
@@ -87,18 +91,20 @@ _FORM_TIMES = [utc("1900-01-01"), *_around("2000-01-01", "2024-03-01", "2025-07-
 _DAYS = [date(1999, 12, 31), date(2000, 1, 1), date(2000, 1, 2), date(2026, 1, 1), date(2026, 1, 2)]
 _DAYS += [date(2025, month, day) for month in (2, 11) for day in (1, 2, 3, 20)]
 _AMOUNTS = ["-0.01", "0", "0.01", "100", "100", "2500.50", "900"]
+_PRICES = ["-1", "0", "0.005", "1.005", "2.45", "2.45", "2.451"]
+_NEW_TITLES = ["", "  ", "Néw", "NÉW", " Néw ", *(f"Part {n}" for n in range(5))]
 _NEW_VALUES = [
     *("41.5", " +7 ", "0.0005", "0.00049", "-0", "-3", "999.9994", "999.9995", "99999.9995"),
     *("-100000", "9" * 45, "0" * 45 + "2", "1." + "4" * 45, "1e3", ".5", "5.", "1,5", "5\n", "٥"),
-    *("Cash", "cash", "Cash ", "Loyalty", "", "NaN", "2026", "2026-03-01", "2026-03-01T10:00:00"),
+    "Cash", "cash", "Cash ", "Loyalty", "", "NaN", "2026", "2026-03-01", "2026-03-01T10:00:00",
     *("2026-03-01 10:00:00", " 2026-01-01 04:00:00+04 ", "2026-01-01 03:59:59+04"),
     *("2025-12-31 23:45:00-00:30", "2026-02-30 10:00:00", "2026-03-01 24:00:00"),
     *("2026-03-01 10:00:60", "2026-03-01 10:00:00 +04", "2026-03-01 10:00:00+04:75"),
     *("0000-01-01 00:00:00", "2026-03-01 10:00:00Z"),
 ]
 _KINDS = {
-    **{"sale": 120, "sale_fix": 120, "station": 24, "hire": 24, "signup": 24, "profile": 6},
-    **{"catalog": 16, "new_film": 16, "checkout": 60, "return": 60, "erase": 1, "access": 9},
+    "sale": 120, "sale_fix": 120, "station": 24, "hire": 24, "signup": 24, "profile": 6,
+    "catalog": 16, "new_film": 16, "checkout": 60, "return": 60, "erase": 1, "access": 9,
 }
 
 # The pool of each field, by 'table.field' where it differs between tables and else by field.
@@ -132,8 +138,8 @@ POOLS = {
     + [f"{n:040x}" for n in range(9)]
     + [f"salted${n}" for n in range(30)],
     "principal_name": [
-        *("client_ana_žak", "CLIENT_Ana_ŽAK", "x_ana_lund_y", "client_éva_lund", "client_bo _žak"),
-        *("client_jo_ann_lund", "client_ana", "client", "", "client_no_body"),
+        "client_ana_žak", "CLIENT_Ana_ŽAK", "x_ana_lund_y", "client_éva_lund", "client_bo _žak",
+        "client_jo_ann_lund", "client_ana", "client", "", "client_no_body",
     ],
     "station_status": ["Active", "Inactive", "Under Maintenance", "active"],
     "role_name": ["Cashier", "cashier", "MANAGER", "Security", "Janitor"],
@@ -143,7 +149,7 @@ POOLS = {
     "tank_capacity_l": ["-1", "0", "60", "60", "100", "100", "5000"],
     "stock_l": ["-0.01", "0", "10", "60", "60.01"],
     "quantity_l": ["-2", "0", "0.5", "1", "3", "10", "10", "33.33", "60"],
-    "price_per_litre regular_price unit_cost": ["-1", "0", "0.005", "1.005", "2.45", "2.45", "2.451"],
+    "price_per_litre regular_price unit_cost": _PRICES,
     "discounted_price": [None, None, None, "0", "1.005", "2.45"],
     "salary salary_min salary_max salary_agreed placement_fee price": _AMOUNTS,
     "amount": ["-1.99", "0", "1.99", "1.99", "999.99"],
@@ -158,7 +164,7 @@ POOLS = {
     + ["Quantity_L", "total_amount"],
     "new_value": _NEW_VALUES,
     "films.title": _TITLES,
-    "title film_title": [*_TITLES, "", "  ", "Néw", "NÉW", " Néw ", *(f"Part {n}" for n in range(5))],
+    "title film_title": _TITLES + _NEW_TITLES,
     "description": ["The well-known CAFÉ, 2nd_take ½ x² ٣", "a an and", "", "Über über ÜBER"],
     "films.language_name": ["Élvish", "Élvish   ", " Orcish"],
     "language_name": ["élvish", "ÉLVISH", "Élvish ", "Orcish", " orcish", "klingon", "Entish", " "],
@@ -180,7 +186,7 @@ POOLS = {
     "outcome": ["passed", "failed", "no_show", "pending", "ok"],
     "l_orderkey": _links("orders"),
     "l_partkey": _links("part"),
-    "l_extendedprice": [float("nan"), float("inf"), -1500.5, 0.0, 0.125, 2.675, 0.5, 1234.5, 1234.5],
+    "l_extendedprice": [math.nan, math.inf, -1500.5, 0.0, 0.125, 2.675, 0.5, 1234.5, 1234.5],
     "o_custkey": _links("customer"),
     "o_orderpriority": ["1-URGENT", "1-urgent", "5-LOW"],
     "o_orderdate": [datetime(year, 1, 1) for year in range(1998, 2003)]

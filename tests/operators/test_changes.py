@@ -68,8 +68,9 @@ def test_adding_a_column_twice_changes_nothing(table):
 def test_a_refused_request_claims_no_key(table):
     requests = table((1, "a"), (2, "a"), (3, "a"), (4, None), (5, None))
     outcome = outcomes.first_outcome("inserted", never=F.lit(None) == 1, early=F.col("id") == 1)
+    judged = requests.withColumn("outcome", outcome)
 
-    judged = outcomes.refuse_repeats(requests.withColumn("outcome", outcome), ["name"], ["id"], "twin")
+    judged = outcomes.refuse_repeats(judged, ["name"], ["id"], "twin")
 
     expected = {1: "early", 2: "inserted", 3: "twin", 4: "inserted", 5: "inserted"}
     assert by_key(judged, "id", "outcome") == expected

@@ -12,7 +12,7 @@ from tallyhouse.sources.literals import literal_rows
 from tests.support import by_key
 
 
-@pytest.fixture(params=[10**6, 5], ids=["windows", "slices"])
+@pytest.fixture(params=[10**6, 50, 5], ids=["windows", "both", "slices"])
 def either_plan(request, configure, many_partitions):
     configure({ROWS_PER_TASK: request.param})
 
@@ -27,9 +27,9 @@ def skewed_rows(count, seed):
 
 def test_hot_keys_are_noticed(spark, configure):
     configure({ROWS_PER_TASK: 100})
-    assert not ordered.has_hot_key(spark.range(20_000), ["id"])
-    assert not ordered.has_hot_key(spark.range(0), ["id"])
-    assert ordered.has_hot_key(spark.range(600).withColumn("id", F.col("id") % 3), ["id"])
+    assert ordered.hot_buckets(spark.range(10**6), F.col("id") % 4096) == []
+    assert ordered.hot_buckets(spark.range(0), F.col("id")) == []
+    assert ordered.hot_buckets(spark.range(600), F.least("id", F.lit(7))) == [7]
 
 
 def test_look_around(spark, either_plan):
@@ -60,7 +60,7 @@ def test_asof_join(spark, either_plan):
     joined = ordered.asof_join(
         literal_rows(spark, events, "id int, key string, at int"),
         literal_rows(spark, versions, "key string, since int, price int"),
-        *(["key"], "at", "since", "id"),
+        ["key"], "at", "since", "id",
     )
 
     def in_force(key, at):

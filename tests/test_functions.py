@@ -91,7 +91,8 @@ def test_readable_size(value_of, size, shown):
     + [(unreadable, None) for unreadable in ("1e2", ".5", "5.", "1,5", "5\n", "")],
 )
 def test_read_decimal(value_of, written, read):
-    assert value_of(parsing.read_decimal(F.lit(written), "decimal(6,3)")) == (read and Decimal(read))
+    value = value_of(parsing.read_decimal(F.lit(written), "decimal(6,3)"))
+    assert value == (read and Decimal(read))
 
 
 @pytest.mark.parametrize(
