@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.sources.literals import literal_rows
 
 Match = str | Sequence[str] | Mapping[str, ColumnOrName]
 Keys = Sequence[ColumnOrName]
 
+_TINY_ROWS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Match, how: str = "left") -> DataFrame:
     """Join `table` to `rows` in a way that lets Spark split the hot keys of `rows`.
@@ -40,6 +43,16 @@ def relevant_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return lookup(table, rows.select(*on).distinct(), on, "semi")
 
 
+def inlined_if_tiny(table: DataFrame) -> DataFrame:
+    """The table as a constant if it proves to have few rows, else as it is.
+
+    Spark takes a short list drawn from a large table for large. It would learn better in time
+    to broadcast it, but only after it has shuffled the other side of the join.
+    """
+    head = table.take(_TINY_ROWS + 1)
+    return table if len(head) > _TINY_ROWS else literal_rows(table.sparkSession, head, table.schema)
+
+
 def _lookup_grouped(
     rows: DataFrame, table: DataFrame, keys: Keys, table_keys: Keys | None, value: Column
 ) -> DataFrame:
@@ -72,6 +85,12 @@ def flag_known(
     return flagged.withColumn(into, F.col(into).isNotNull())
 
 
+def flag_parent(rows: DataFrame, parents: DataFrame, into: str, id_column: str) -> DataFrame:
+    """Like `flag_known` for an id that is unique among the parents, and so needs no grouping."""
+    flagged = lookup(rows, parents.select(id_column, F.lit(True).alias(into)), id_column)
+    return flagged.withColumn(into, F.col(into).isNotNull())
+
+
 def named_but_unknown(name: str, resolved_id: str) -> Column:
     """For an optional link: leaving the name out is fine, sending an unknown one is not."""
     return F.col(name).isNotNull() & F.col(resolved_id).isNull()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import inlined_if_tiny, lookup
 from tallyhouse.sources.scratch import stage
 
 # monotonically_increasing_id() keeps the partition above this bit and the row's place below it.
@@ -53,6 +53,6 @@ def number_within(
 ) -> DataFrame:
     """Like `row_number` over a non-null `group`, for groups too large for one task."""
     numbered = assign_ids(rows, {into: 0}, [group, *order])
-    starts = numbered.groupBy(group).agg(F.min(into).alias("_start"))
+    starts = inlined_if_tiny(numbered.groupBy(group).agg(F.min(into).alias("_start")))
     restarted = F.col(into) - F.col("_start") + 1
     return lookup(numbered, starts, group).withColumn(into, restarted).drop("_start")

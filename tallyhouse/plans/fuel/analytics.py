@@ -138,7 +138,7 @@ def quarterly_summary_refresh(
     cuts, last = sales.agg(F.percentile_approx("sale_id", shares, 100), F.max("sale_id")).first()
     if last is not None:
         for up_to in [*cuts[:-1], last]:
-            merge_into_summary(house, sales, up_to)
+            merge_into_summary(house, sales, min(up_to, last))
     return house.read_or_empty(SUMMARY, _summarize(sales).schema)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import is_number, read_decimal, read_moment
 from tallyhouse.operators.changes import apply_defaults, apply_generated, update_from
 from tallyhouse.operators.dedupe import drop_copies
-from tallyhouse.operators.lookup import lookup, relevant_to
+from tallyhouse.operators.lookup import flag_parent, lookup, relevant_to
 from tallyhouse.operators.outcomes import first_outcome, outcome_is
 from tallyhouse.operators.rules import fits, passes
 from tallyhouse.plans.fuel import rules
@@ -43,15 +43,13 @@ def judge_corrections(requests: DataFrame, sales: DataFrame) -> DataFrame:
     outcome = first_outcome(
         APPLIED,
         column_not_allowed=F.isnull("column_name") | ~F.col("column_name").isin(*CORRECTABLE),
-        unknown_sale=F.isnull("_is_booked"),
+        unknown_sale=~F.col("_is_booked"),
         malformed=text.isNull() | ~_for_column(readable),
         overflow=~_for_column(in_range),
         rule_violation=~_for_column(lawful),
     )
-    named = relevant_to(requests, sales, ["sale_id"])
-    booked = named.select("sale_id", F.lit(True).alias("_is_booked"))
     return (
-        lookup(requests, booked, "sale_id")
+        flag_parent(requests, relevant_to(requests, sales, ["sale_id"]), "_is_booked", "sale_id")
         .withColumns({name: _for_column({name: value}) for name, value in values.items()})
         .withColumn("outcome", outcome)
     )

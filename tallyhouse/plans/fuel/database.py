@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import apply_generated
 from tallyhouse.operators.dedupe import drop_copies, first_per_key, usual_spellings
-from tallyhouse.operators.lookup import lookup, named_but_unknown
+from tallyhouse.operators.lookup import flag_parent, lookup
 from tallyhouse.operators.numbering import assign_ids
 from tallyhouse.operators.outcomes import INSERTED, first_outcome, outcome_is, refuse_repeats
 from tallyhouse.operators.rules import passes, required
@@ -31,7 +31,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse, open_warehouse
 
-# Each table's columns, parents before children. The first column is the table's id.
+# Each table's columns, parents before children. A parent's id comes first, and then its name.
 LAYOUT = {
     "regions": "region_id region_name",
     "fuel_types": "fuel_type_id fuel_type_name",
@@ -88,23 +88,28 @@ def _judge(rows: DataFrame, table: str, **missing_parents: Column) -> DataFrame:
     return rows.withColumn("outcome", outcome)
 
 
-def _find(rows: DataFrame, parents: DataFrame, id_column: str) -> DataFrame:
-    """Add `_<id_column>`, which is null unless a parent has the row's id."""
-    return lookup(rows, parents.select(id_column, F.lit(True).alias(f"_{id_column}")), id_column)
+def _judge_staff(staff: DataFrame, stations: DataFrame) -> DataFrame:
+    # Logins are dropped first, so that no password hash can end up in the quarantine.
+    people = staff.drop("username", "password_hash").withColumnsRenamed(
+        {"staff_id": "employee_id", "outlet_id": "station_id"}
+    )
+    placed = flag_parent(people, stations, "_has_station", "station_id")
+    return _judge(placed, "employees", unknown_station=~F.col("_has_station"))
 
 
 def _judge_sales(
     sales: DataFrame, stations: DataFrame, employees: DataFrame, patrons: DataFrame
 ) -> DataFrame:
-    found = with_fuel(_find(sales, stations, "station_id"), stations)
-    found = _find(_find(found, employees, "employee_id"), patrons, "customer_id")
+    found = flag_parent(with_fuel(sales, stations), stations, "_has_station", "station_id")
+    found = flag_parent(found, employees, "_has_employee", "employee_id")
+    found = flag_parent(found, patrons, "_has_customer", "customer_id")
     return _judge(
         apply_generated(found, total_amount=sale_total()),
         "fuel_sales",
-        unknown_station=F.isnull("_station_id"),
+        unknown_station=~F.col("_has_station"),
         unknown_fuel=F.isnull("catalogue_name"),
-        unknown_employee=F.isnull("_employee_id"),
-        unknown_customer=named_but_unknown("customer_id", "_customer_id"),
+        unknown_employee=~F.col("_has_employee"),
+        unknown_customer=F.isnotnull("customer_id") & ~F.col("_has_customer"),
     )
 
 
@@ -113,11 +118,7 @@ def _judge_inputs(inputs: Warehouse) -> dict[str, DataFrame]:
     outlets = inputs.read("outlets").withColumn("station_id", F.col("outlet_id"))
     outlets = _judge(outlets, "stations", not_a_station=F.col("kind") != "station")
     stations = _kept(outlets)
-    staff = inputs.read("staff").drop("username", "password_hash")
-    staff = staff.withColumnsRenamed({"staff_id": "employee_id", "outlet_id": "station_id"})
-    staff = _judge(
-        _find(staff, stations, "station_id"), "employees", unknown_station=F.isnull("_station_id")
-    )
+    staff = _judge_staff(inputs.read("staff"), stations)
     tanks = _judge(tank_entries(stations), "station_fuel")
     notices = judge_notices(drop_copies(inputs.read("fuel_prices"), "notice_id"), stations)
     notes = drop_copies(inputs.read("deliveries"), "note_id")
@@ -156,6 +157,15 @@ def _name_tables(
     return concurrently(stations.sparkSession, numberings)
 
 
+def _with_name_ids(table: str, rows: DataFrame, named: dict[str, DataFrame]) -> DataFrame:
+    """Add the ids of those of the table's parents that its rows give by name."""
+    for id_column, parent in FOREIGN_KEYS[table].items():
+        if parent in named:
+            name = F.lower(_columns(parent)[1])
+            rows = lookup(rows, named[parent].select("name_key", id_column), {"name_key": name})
+    return rows
+
+
 def fuel_network_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the twelve tables afresh and publish all of them or none.
 
@@ -165,13 +175,9 @@ def fuel_network_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     inputs = Warehouse(spark, data_dir)
     judged = _judge_inputs(inputs)
-    tables = {table: _kept(rows) for table, rows in judged.items()}
-    named = _name_tables(tables["stations"], tables["employees"], inputs.read("deliveries"))
-    for table, parents in FOREIGN_KEYS.items():
-        for parent in sorted(named.keys() & parents.values()):
-            id_column, name_column = _columns(parent)[:2]
-            ids = named[parent].select("name_key", id_column)
-            tables[table] = lookup(tables[table], ids, {"name_key": F.lower(name_column)})
+    kept = {table: _kept(rows) for table, rows in judged.items()}
+    named = _name_tables(kept["stations"], kept["employees"], inputs.read("deliveries"))
+    tables = {table: _with_name_ids(table, rows, named) for table, rows in kept.items()}
     tables |= named | {"customers": inputs.read("patrons")}
     refused = [
         refusals(rows.where(~outcome_is(INSERTED)), table, _columns(table)[0], RULES[table])

@@ -23,6 +23,7 @@ from tallyhouse.plans.loading import Load, refusals
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Append, open_warehouse
 
+# The country of a supplier that names none.
 HOME_COUNTRY = "Georgia"
 WAYBILL = ["reference_no"]
 ITEM_COLUMNS = ["delivery_id", "fuel", "quantity_l", "unit_cost"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import lowered
 from tallyhouse.operators.changes import apply_defaults
 from tallyhouse.operators.dedupe import first_per_key, usual_spellings
-from tallyhouse.operators.lookup import lookup, resolve
+from tallyhouse.operators.lookup import inlined_if_tiny, lookup, resolve
 from tallyhouse.operators.reshape import unnest
 
 TANK_KEY = ["station_id", "fuel"]
@@ -30,12 +30,13 @@ def with_station(rows: DataFrame, outlets: DataFrame) -> DataFrame:
 def with_region(rows: DataFrame, outlets: DataFrame) -> DataFrame:
     """Add `known_region`: how the outlets spell the row's `region_name`, null if none has it."""
     regions = usual_spellings(outlets, "region_name", "region", "known_region")
-    return lookup(rows, regions, {"region": F.lower("region_name")})
+    return lookup(rows, inlined_if_tiny(regions), {"region": F.lower("region_name")})
 
 
 def fuel_catalogue(outlets: DataFrame) -> DataFrame:
     """Each `fuel` that some tank holds, with its most common spelling as `catalogue_name`."""
-    return usual_spellings(outlets, F.explode("tanks.fuel_type_name"), "fuel", "catalogue_name")
+    names = F.explode("tanks.fuel_type_name")
+    return inlined_if_tiny(usual_spellings(outlets, names, "fuel", "catalogue_name"))
 
 
 def with_fuel(rows: DataFrame, outlets: DataFrame) -> DataFrame:

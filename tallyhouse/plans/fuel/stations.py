@@ -23,6 +23,7 @@ from tallyhouse.plans.loading import Load, refusals, requests_of
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Append, open_warehouse
 
+# The status of a new station that names none.
 DEFAULT_STATUS = "Active"
 
 

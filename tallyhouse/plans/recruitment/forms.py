@@ -59,6 +59,14 @@ def _places(forms: DataFrame) -> DataFrame:
     return mentions.dropna(subset=PLACE_KEY)
 
 
+def _countries(forms: DataFrame) -> DataFrame:
+    return _places(forms).drop("city_key", "city_name")
+
+
+def _cities(forms: DataFrame) -> DataFrame:
+    return _places(forms).drop("country_name")
+
+
 def _optional_place(country: str, city: str) -> list[Column]:
     is_complete = F.isnotnull(country) & F.isnotnull(city)
     names = zip(PLACE_KEY, (country, city))
@@ -115,8 +123,8 @@ def _placements(forms: DataFrame) -> DataFrame:
     return hires.dropna(how="all", subset=forms.schema["placement"].dataType.names)
 
 
-COUNTRIES = Entity("countries", _places, ["country_key"], _BY_ENTRY, id_column="country_id")
-CITIES = Entity("cities", _places, PLACE_KEY, _BY_ENTRY, id_column="city_id", parents=[COUNTRIES])
+COUNTRIES = Entity("countries", _countries, ["country_key"], _BY_ENTRY, id_column="country_id")
+CITIES = Entity("cities", _cities, PLACE_KEY, _BY_ENTRY, id_column="city_id", parents=[COUNTRIES])
 SKILLS = Entity("skills", _skills, ["skill_key"], _BY_ENTRY, rules.SKILL, "skill_id")
 SERVICES = Entity("services", _services, ["service_key"], _BY_ENTRY, rules.SERVICE, "service_id")
 COMPANIES = Entity("companies", _companies, ["company_key"], _BY_FORM, id_column="company_id")

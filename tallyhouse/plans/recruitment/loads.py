@@ -6,6 +6,7 @@ each other: rows name their candidate and application by natural key.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,17 +32,9 @@ def _load_with_parent(house: Warehouse, job: str, entity: Entity) -> DataFrame:
     """Load an entity and its one parent together, and give each new row its parent's id."""
     intake = house.read("applications")
     (parent,) = entity.parents
-    new = concurrently(
-        house.spark,
-        {
-            parent.table: lambda: parent.new_rows(house, intake),
-            entity.table: lambda: entity.new_rows(house, intake),
-        },
-    )
-    own_keys = set(entity.keys) - set(parent.keys)
-    new_parents = new[parent.table].drop(*own_keys, *map(forms.KEY_FIELDS.get, own_keys))
+    steps = {each.table: partial(each.new_rows, house, intake) for each in (parent, entity)}
+    new_parents, children = concurrently(house.spark, steps).values()
     parents = house.read_or_empty(parent.table, new_parents.schema).unionByName(new_parents)
-    children = new[entity.table].drop(*map(forms.KEY_FIELDS.get, parent.keys))
     children = lookup(children, parents.select(*parent.keys, parent.id_column), parent.keys)
     Load(house, job).publish(
         {parent.table: Append(new_parents), entity.table: Append(children)},

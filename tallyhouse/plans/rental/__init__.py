@@ -26,7 +26,10 @@ from tallyhouse.plans.rental.films import (
 )
 from tallyhouse.plans.rental.loans import rental_checkout, rental_return_update
 from tallyhouse.plans.rental.maintenance import rental_maintenance_run
-from tallyhouse.plans.rental.recommendations import film_recommendations
+from tallyhouse.plans.rental.recommendations import (
+    film_recommendation_backtest,
+    film_recommendations,
+)
 from tallyhouse.plans.rental.revenue import (
     category_revenue_for_dates,
     current_quarter_category_revenue,
@@ -57,6 +60,7 @@ JOBS = (
     active_customer_candidates,
     customer_erasure_preview,
     film_recommendations,
+    film_recommendation_backtest,
     rental_maintenance_run,
     film_catalog_load,
     film_cast_load,

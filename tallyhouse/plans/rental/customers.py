@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import add_column, delete_by_key, update_from
 from tallyhouse.operators.dedupe import drop_copies
-from tallyhouse.operators.lookup import flag_known, lookup
+from tallyhouse.operators.lookup import flag_known, flag_parent
 from tallyhouse.operators.outcomes import ACCEPTED, first_outcome, outcome_is
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.databases import IntegrityError
@@ -37,9 +37,9 @@ def active_customer_candidates(
 
 
 def _judge_by_customer(requests: DataFrame, patrons: DataFrame) -> DataFrame:
-    known = patrons.select("customer_id", F.lit(True).alias("_is_patron"))
-    outcome = first_outcome(ACCEPTED, unknown_customer=F.isnull("_is_patron"))
-    return lookup(requests, known, "customer_id").withColumn("outcome", outcome).drop("_is_patron")
+    outcome = first_outcome(ACCEPTED, unknown_customer=~F.col("_is_patron"))
+    judged = flag_parent(requests, patrons, "_is_patron", "customer_id")
+    return judged.withColumn("outcome", outcome).drop("_is_patron")
 
 
 def _unknown_customers(judged: DataFrame) -> DataFrame:

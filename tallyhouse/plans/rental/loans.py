@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import apply_defaults, update_from
-from tallyhouse.operators.lookup import flag_known, lookup, relevant_to, resolve
+from tallyhouse.operators.lookup import flag_known, flag_parent, lookup, relevant_to, resolve
 from tallyhouse.operators.numbering import assign_ids, highest_id
 from tallyhouse.operators.outcomes import first_outcome, only_if, outcome_is, refuse_repeats
 from tallyhouse.operators.rules import passes, required
@@ -45,7 +45,7 @@ def judge_checkouts(requests: DataFrame, house: Warehouse) -> DataFrame:
     booked = lookup(visits, copies.select("inventory_id", *_SHELF), "inventory_id", "inner")
 
     judged = lookup(requests.withColumn("title_key", F.lower("film_title")), first_copies, _SHELF)
-    judged = flag_known(judged, house.read("patrons"), "_is_patron", ["customer_id"])
+    judged = flag_parent(judged, house.read("patrons"), "_is_patron", "customer_id")
     judged = resolve(judged, house.read("staff"), "staff_id", ["store_id"], ["outlet_id"])
     judged = flag_known(judged, booked, "_is_booked", [*_VISIT, *_SHELF])
     outcome = first_outcome(

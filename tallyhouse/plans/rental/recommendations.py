@@ -9,16 +9,21 @@ ones on each of their shelves that they have not rented. Scoring only those find
 of the list with work in proportion to the rentals, not to customers times films.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.arguments import require_positive
+from tallyhouse.functions.dates import midnight
 from tallyhouse.operators.dedupe import first_per_key
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import inlined_if_tiny, lookup
 from tallyhouse.operators.numbering import number_within
 from tallyhouse.operators.ranking import top_ranked
-from tallyhouse.operators.reshape import union_all
+from tallyhouse.operators.reshape import stack, union_all
 from tallyhouse.plans.rental.links import each_category, films_with_categories, with_copy
+from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -48,7 +53,7 @@ def _tastes(seen: DataFrame, shelves: DataFrame, customers: DataFrame) -> DataFr
     everyone = customers.withColumn("shelf", F.lit(WHOLE_CATALOGUE))
     counts = union_all([seen, everyone]).groupBy(*_TASTE).agg(F.count("place").alias("seen"))
     sizes = shelves.groupBy("shelf").agg(F.sum("popularity").alias("size"))
-    counts = stage(lookup(counts, sizes, "shelf", "inner"))
+    counts = stage(lookup(counts, inlined_if_tiny(sizes), "shelf", "inner"))
     is_whole = F.col("shelf") == WHOLE_CATALOGUE
     overall = counts.where(is_whole).select(
         "customer_id",
@@ -78,6 +83,13 @@ def recommend(watched: DataFrame, films: DataFrame, customers: DataFrame, top: i
     return top_ranked(best, ["customer_id"], F.struct(-F.col("score"), "film_id"), top, "rank")
 
 
+def _watched(house: Warehouse, customers: DataFrame) -> DataFrame:
+    """Each film that each customer has rented, with the moment they first did."""
+    rented = with_copy(house.read("rentals"), house.read("inventory"), "film_id")
+    pairs = rented.groupBy("customer_id", "film_id").agg(F.min("rental_date").alias("first_rented"))
+    return stage(lookup(pairs, customers, "customer_id", "semi"))
+
+
 def film_recommendations(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Suggest to each customer the `top` films that they have not rented yet.
 
@@ -86,11 +98,35 @@ def film_recommendations(spark: SparkSession, data_dir: str, top: int = 5) -> Da
     require_positive("top", top)
     house = Warehouse(spark, data_dir)
     customers = house.read("patrons").select("customer_id")
-    rented = with_copy(house.read("rentals"), house.read("inventory"), "film_id")
-    pairs = rented.select("customer_id", "film_id").distinct()
-    watched = stage(lookup(pairs, customers, "customer_id", "semi"))
+    watched = _watched(house, customers)
     suggested = recommend(watched, films_with_categories(house), customers, top)
     return lookup(suggested, house.read("films").select("film_id", "title"), "film_id").select(
         "customer_id", "rank", "film_id", "title", "score",
         F.nullif("shelf", F.lit(WHOLE_CATALOGUE)).alias("because_of"),
     )
+
+
+def film_recommendation_backtest(
+    spark: SparkSession, data_dir: str, as_of: date | str = "2017-10-01", top: int = 5
+) -> DataFrame:
+    """How many of the suggestions that would have been made on a past date were later rented.
+
+    The 'taste' row is the model of `film_recommendations`. The 'popularity' row suggests the
+    most rented films to everybody, and is what a campaign has to beat.
+    """
+    require_positive("top", top)
+    is_past = F.col("first_rented") < midnight(as_of)
+    house = Warehouse(spark, data_dir)
+    customers, films = house.read("patrons").select("customer_id"), films_with_categories(house)
+    watched = _watched(house, customers)
+    uncategorised = films.withColumn("categories", F.lit(None).cast("array<string>"))
+
+    def hits(catalogue: DataFrame) -> DataFrame:
+        suggested = recommend(watched.where(is_past), catalogue, customers, top)
+        return suggested.join(watched, ["customer_id", "film_id"], "left").agg(
+            F.count("*").alias("suggestion_count"), F.count("first_rented").alias("hit_count")
+        )
+
+    trials = {"taste": partial(hits, films), "popularity": partial(hits, uncategorised)}
+    hit_rate = F.try_divide("hit_count", "suggestion_count")
+    return stack("method", concurrently(spark, trials)).withColumn("hit_rate", hit_rate)

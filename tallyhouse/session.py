@@ -31,6 +31,8 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Beyond 2000 partitions Spark averages the sizes of shuffle blocks, which hides hot keys.
+        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
         # A database build compiles far more than the 100 classes that Spark keeps by default.
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

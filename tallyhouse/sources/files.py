@@ -3,29 +3,31 @@
 import uuid
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute, with the scheme of its file system."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file and not a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in `folder` without markers and checksums; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.isDirectory(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -34,7 +36,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -44,8 +46,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new small file appear whole or not at all; raises `FileExistsError` if it exists."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -58,7 +60,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder of a new name in `parent`; it alone is removed when the application ends."""
     folder = f"{parent}/tallyhouse-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder

@@ -2,12 +2,18 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
+def _as_text(value: object) -> str:
+    """A date, decimal or instant for JSON. Collected instants come in the machine's own zone."""
+    return value.astimezone(timezone.utc).isoformat() if isinstance(value, datetime) else str(value)
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str
 ) -> DataFrame:
@@ -15,7 +21,7 @@ def literal_rows(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     constant = F.from_json(
-        F.lit(json.dumps(records, default=str)), ArrayType(struct), {"mode": "FAILFAST"}
+        F.lit(json.dumps(records, default=_as_text)), ArrayType(struct), {"mode": "FAILFAST"}
     )
     return spark.range(1, numPartitions=1).select(F.inline(constant))
 

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from tallyhouse.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a one-machine session may go without one."""
@@ -21,14 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    return files.create_temporary_folder(spark, parent)
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused path on shared storage that lasts as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    parent = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, parent)
+    if owner not in _own_folders:
+        _own_folders[owner] = files.create_temporary_folder(spark, parent)
+    return f"{_own_folders[owner]}/{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -41,3 +43,14 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage` for the length of a block, so that an endless stream piles up no files."""
+    path = scratch_path(rows.sparkSession)
+    try:
+        yield stage(rows, path)
+    finally:
+        file_system, location = files.locate(rows.sparkSession, path)
+        file_system.delete(location, True)

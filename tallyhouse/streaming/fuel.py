@@ -11,7 +11,7 @@ from tallyhouse.plans.fuel.network import sale_total
 from tallyhouse.plans.fuel.prices import latest_prices, valid_notices
 from tallyhouse.plans.loading import Load, requests_of
 from tallyhouse.plans.summaries import merged_totals
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import staged_briefly
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, open_warehouse
 from tallyhouse.streaming.batches import read_stream, run_stream
 
@@ -23,12 +23,12 @@ def book_sales(house: Warehouse, app_requests: DataFrame) -> None:
     load = Load(house, _INGEST)
     requests = load.pending(requests_of(app_requests, "sale", "sale.*"))
     masters = map(house.read, ("outlets", "staff", "patrons"))
-    judged = stage(booking.judge_till_sales(requests, *masters))
-    load.publish(
-        {"streamed_sales": Append(booking.accepted_sales(judged, "request_id"))},
-        log=judged.select("request_id", "outcome", *only_if(ACCEPTED, *booking.BOOKED_COLUMNS)),
-        refused=[booking.refused_sales(judged, "streamed_sales")],
-    )
+    with staged_briefly(booking.judge_till_sales(requests, *masters)) as judged:
+        load.publish(
+            {"streamed_sales": Append(booking.accepted_sales(judged, "request_id"))},
+            log=judged.select("request_id", "outcome", *only_if(ACCEPTED, *booking.BOOKED_COLUMNS)),
+            refused=[booking.refused_sales(judged, "streamed_sales")],
+        )
 
 
 def fuel_sale_ingest_stream(

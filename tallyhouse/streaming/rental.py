@@ -9,7 +9,7 @@ from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.rental.loans import payment_due
 from tallyhouse.plans.rental.revenue import category_revenue_by_quarter
 from tallyhouse.plans.summaries import merged_totals
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import staged_briefly
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, open_warehouse
 from tallyhouse.streaming.batches import read_stream, run_stream
 
@@ -48,16 +48,16 @@ def match_payments(house: Warehouse, events: DataFrame) -> None:
     rentals = new_rentals.unionByName(house.read_or_empty("seen_rentals", new_rentals.schema))
     waiting = house.read_or_empty("waiting_payments", new_payments.schema)
     payments = new_payments.unionByName(waiting)
-    paired = stage(lookup(payments, relevant_to(payments, rentals, ["rental_id"]), "rental_id"))
-    in_time = paired.where(F.col("payment_date").between(F.col("rental_date"), payment_due()))
-    confirmed = in_time.select("payment_id", *_RENTAL, "payment_date", "amount")
-    house.publish(
-        {
+    wanted = relevant_to(payments, rentals, ["rental_id"])
+    with staged_briefly(lookup(payments, wanted, "rental_id")) as paired:
+        in_time = paired.where(F.col("payment_date").between(F.col("rental_date"), payment_due()))
+        confirmed = in_time.select("payment_id", *_RENTAL, "payment_date", "amount")
+        changes = {
             "paid_checkouts": Append(confirmed),
             "seen_rentals": Append(new_rentals),
             "waiting_payments": Replace(paired.where(F.isnull("rental_date")).select(*_PAYMENT)),
         }
-    )
+        house.publish(changes)
 
 
 def checkout_payment_match_stream(

@@ -14,8 +14,7 @@ from tallyhouse.plans.fuel import analytics, database
 from tallyhouse.plans.loading import refusals
 from tallyhouse.session import ROWS_PER_TASK
 from tallyhouse.sources.warehouse import Warehouse, read_table, register_tables
-from tests.operators.test_balance import replay
-from tests.support import Stopped, bag, by_key, expected, query, rows, snapshot, utc
+from tests.support import Stopped, bag, by_key, expected, query, replay, rows, snapshot, utc
 
 STATION = {
     "outlet_id": 1,

@@ -256,7 +256,7 @@ def test_recommendations_foresee_later_rentals_better_than_popularity(spark, sam
     past_dir = inputs(rentals=earlier.to_pylist())
     past = set(rows(query(past_dir, WATCHED)))
     later = set(rows(query(sample_dir, WATCHED))) - past
-    chart = [film for film, _ in Counter(film for _, film in sorted(past)).most_common()]
+    chart = [film for film, _ in Counter(sorted(film for _, film in past)).most_common()]
     by_popularity = {
         (customer, film)
         for customer in {customer for customer, _ in later}
@@ -266,3 +266,8 @@ def test_recommendations_foresee_later_rentals_better_than_popularity(spark, sam
     by_taste = set(rows(rental.film_recommendations(spark, past_dir), "customer_id", "film_id"))
 
     assert len(by_taste & later) > len(by_popularity & later) > 0
+    backtest = rental.film_recommendation_backtest(spark, sample_dir)
+    assert by_key(backtest, "method", "hit_count") == {
+        "taste": len(by_taste & later),
+        "popularity": len(by_popularity & later),
+    }

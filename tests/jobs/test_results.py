@@ -16,6 +16,7 @@ FIXED_ROWS = {
     "recruitment_database_build": 15,
     "rental_maintenance_run": 7,
     "films_in_stock_by_title": 3,
+    "film_recommendation_backtest": 2,
     "missing_value_audit": 24,
     "table_storage_report": 8,
     "bulk_table_lifecycle": 5,

@@ -4,10 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lowered
-from tallyhouse.operators.lookup import flag_known, lookup, named_but_unknown, resolve
+from tallyhouse.operators.lookup import (
+    flag_known,
+    inlined_if_tiny,
+    lookup,
+    named_but_unknown,
+    resolve,
+)
 from tallyhouse.session import prefer_settings
 from tallyhouse.sources.literals import literal_rows
-from tests.support import by_key, final_plan
+from tests.support import bag, by_key, final_plan
 
 
 @pytest.fixture
@@ -36,6 +42,14 @@ def test_flag_known_never_multiplies_rows(asked, names):
     assert by_key(flagged, "row", "known") == {1: True, 2: False, 3: False}
 
 
+@pytest.mark.parametrize("size, is_inlined", [(0, True), (1000, True), (1001, False)])
+def test_only_a_tiny_table_becomes_a_constant(spark, size, is_inlined):
+    table = spark.range(size)
+    result = inlined_if_tiny(table)
+    assert (result is not table) == is_inlined
+    assert bag(result) == bag(table)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, configure, how):
     prefer_settings(spark)

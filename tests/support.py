@@ -97,3 +97,16 @@ def final_plan(frame):
     """The physical plan as it was really run, after adaptive execution."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def replay(opening, ceiling, amounts):
+    """The final balance and the counts of applied, overflowing and overdrawing movements."""
+    held, overflowing, overdrawing = opening, 0, 0
+    for amount in amounts:
+        if amount > 0 and ceiling is not None and held + amount > ceiling:
+            overflowing += 1
+        elif amount < 0 and held + amount < 0:
+            overdrawing += 1
+        else:
+            held += amount
+    return held, len(amounts) - overflowing - overdrawing, overflowing, overdrawing

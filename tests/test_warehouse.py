@@ -121,6 +121,15 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in staged.inputFiles())
 
 
+def test_briefly_staged_rows_alone_are_removed_after_their_block(spark):
+    lasting = scratch.stage(spark.range(1))
+    with scratch.staged_briefly(spark.range(1)) as brief:
+        written = Path(brief.inputFiles()[0].removeprefix("file://"))
+        assert written.exists()
+    assert not written.parent.exists()
+    assert ids(lasting) == [0]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
