@@ -1,15 +1,16 @@
 """Publishing a freshly built set of tables only after checking what was written."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.loading import QUARANTINE
+from tallyhouse.sources import files
 from tallyhouse.sources.literals import literal_rows
-from tallyhouse.sources.warehouse import AUDIT_COLUMN, Replace, Warehouse
+from tallyhouse.sources.warehouse import AUDIT_COLUMN, Replace, Warehouse, open_warehouse
 
 # Per child table, the parent table of each foreign key. A parent's id is its first column.
 ForeignKeys = Mapping[str, Mapping[str, str]]
@@ -53,6 +54,20 @@ def integrity_report(tables: Mapping[str, DataFrame], foreign_keys: ForeignKeys)
     return union_all(parts).groupBy("table_name").agg(*totals)
 
 
+def open_database(
+    spark: SparkSession, data_dir: str, out_dir: str | None, tables: Collection[str]
+) -> Warehouse:
+    """The warehouse for a build, which must have it to itself.
+
+    Some built tables share their name with an input, and would hide it from other jobs.
+    """
+    house = open_warehouse(spark, data_dir, out_dir)
+    is_shared = house.tables and set(house.tables) != {*tables, QUARANTINE}
+    if is_shared or house.folder == files.qualified(spark, str(data_dir)):
+        raise ValueError(f"{out_dir} holds other tables; a database build needs its own folder")
+    return house
+
+
 def publish_database(
     house: Warehouse,
     job: str,

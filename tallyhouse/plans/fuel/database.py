@@ -15,7 +15,7 @@ from tallyhouse.operators.lookup import flag_parent, lookup
 from tallyhouse.operators.numbering import assign_ids
 from tallyhouse.operators.outcomes import INSERTED, first_outcome, outcome_is, refuse_repeats
 from tallyhouse.operators.rules import passes, required
-from tallyhouse.plans.databases import publish_database
+from tallyhouse.plans.databases import open_database, publish_database
 from tallyhouse.plans.fuel import rules
 from tallyhouse.plans.fuel.deliveries import SUPPLIERS, judge_lines, judge_notes
 from tallyhouse.plans.fuel.network import (
@@ -29,7 +29,7 @@ from tallyhouse.plans.fuel.prices import MOMENT, judge_notices
 from tallyhouse.plans.loading import refusals
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import Warehouse, open_warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 # Each table's columns, parents before children. A parent's id comes first, and then its name.
 LAYOUT = {
@@ -169,10 +169,10 @@ def _with_name_ids(table: str, rows: DataFrame, named: dict[str, DataFrame]) ->
 def fuel_network_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the twelve tables afresh and publish all of them or none.
 
-    Rows that break a rule or whose parent was not built go to the quarantine. Three tables
-    share their name with an input, so `out_dir` should serve this job alone. Returns each
-    table's row count and its count of references without a parent, which must be 0.
+    Rows that break a rule or whose parent was not built go to the quarantine. Returns each table's
+    row count and its count of references without a parent, which must be 0.
     """
+    house = open_database(spark, data_dir, out_dir, LAYOUT)
     inputs = Warehouse(spark, data_dir)
     judged = _judge_inputs(inputs)
     kept = {table: _kept(rows) for table, rows in judged.items()}
@@ -183,11 +183,6 @@ def fuel_network_build(spark: SparkSession, data_dir: str, out_dir: str | None =
         refusals(rows.where(~outcome_is(INSERTED)), table, _columns(table)[0], RULES[table])
         for table, rows in judged.items()
     ]
-    report = publish_database(
-        open_warehouse(spark, data_dir, out_dir),
-        "fuel_network_build",
-        {table: tables[table].select(*_columns(table)) for table in LAYOUT},
-        FOREIGN_KEYS,
-        refused,
-    )
+    built = {table: tables[table].select(*_columns(table)) for table in LAYOUT}
+    report = publish_database(house, "fuel_network_build", built, FOREIGN_KEYS, refused)
     return report.drop("missing_record_ts")

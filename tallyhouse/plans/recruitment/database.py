@@ -12,14 +12,14 @@ from tallyhouse.operators.changes import add_column
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import assign_ids
 from tallyhouse.operators.rules import Rule, passes, required, split
-from tallyhouse.plans.databases import publish_database
+from tallyhouse.plans.databases import open_database, publish_database
 from tallyhouse.plans.entities import Entity
 from tallyhouse.plans.loading import refusals
 from tallyhouse.plans.recruitment import forms
 from tallyhouse.plans.recruitment.loads import mark_current_status
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import AUDIT_COLUMN, open_warehouse, read_table
+from tallyhouse.sources.warehouse import AUDIT_COLUMN, read_table
 
 # Parents before children. The tables of one generation are built side by side.
 GENERATIONS = (
@@ -108,10 +108,9 @@ def recruitment_database_build(
 
     Invalid entries, and rows whose parent was not built, go to the quarantine. Ids follow the
     order of intake, so a rebuild ends in the same tables; every row gets `run_date`, by default
-    today. One table shares its name with the forms, so `out_dir` should serve this job alone.
-    Returns each table's rows, and its orphans and undated rows, of which there must be none.
+    today. Returns each table's rows, and its orphans and undated rows, of which there must be none.
     """
-    house = open_warehouse(spark, data_dir, out_dir)
+    house = open_database(spark, data_dir, out_dir, LAYOUT)
     stamp = F.lit(parse_date(run_date or house.run_at.date()))
     intake = read_table(spark, data_dir, "applications")
     tables, refused = {}, []

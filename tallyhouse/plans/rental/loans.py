@@ -15,9 +15,11 @@ from tallyhouse.sources.warehouse import Append, Replace, Warehouse, open_wareho
 
 RENTED = "rented"
 CLOSED = "closed"
-PAYMENT_MINUTES = 30
 CHECKOUT = required("rental_date", "staff_id")
+# How long after a checkout its payment is booked.
+PAYMENT_MINUTES = 30
 
+# All copies of one title at one store, and one customer at the counter at one moment.
 _SHELF = ["store_id", "title_key"]
 _VISIT = ["customer_id", "rental_date"]
 

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lowered
 from tallyhouse.operators.changes import insert_if_absent, insert_ignore
-from tallyhouse.operators.dedupe import first_per_key
-from tallyhouse.operators.lookup import flag_known, lookup, resolve
+from tallyhouse.operators.lookup import inlined_if_tiny, lookup, resolve
 from tallyhouse.operators.numbering import assign_ids, highest_id
-from tallyhouse.operators.outcomes import INSERTED, first_outcome, outcome_is
 from tallyhouse.plans.loading import Load, refusals, requests_of
-from tallyhouse.plans.rental.links import appearances, each_category
+from tallyhouse.plans.rental.links import ACTOR, appearances, each_category
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Append, Warehouse, open_warehouse
 
@@ -26,67 +24,65 @@ def _wishes(house: Warehouse, entries: Column) -> DataFrame:
     return requests_of(house.read("app_requests"), "catalog", title, entries)
 
 
+def _titles(films: DataFrame) -> DataFrame:
+    return films.select("film_id", F.lower("title").alias("title"))
+
+
 def _per_film(wishes: DataFrame, films: DataFrame) -> DataFrame:
-    """Each distinct wish once per film with its title; `film_id` is null if there is none."""
-    wished = [name for name in wishes.columns if name != "request_id"]
-    distinct = wishes.groupBy(*wished).agg(F.min("request_id").alias("request_id"))
-    titles = films.select("film_id", F.lower("title").alias("title"))
-    unknown = lookup(distinct, titles.select("title").distinct(), "title", "anti")
-    return lookup(distinct, titles, "title", "inner").unionByName(unknown, allowMissingColumns=True)
+    """Each distinct wish once for every film with its title."""
+    distinct = wishes.drop("request_id").distinct()
+    return lookup(distinct, _titles(films), "title", "inner").drop("title")
+
+
+def _unknown(column: str, wishes: DataFrame, known: DataFrame, table: str) -> DataFrame:
+    """Quarantine entries for the wishes whose title or category is not among the known ones."""
+    refused = lookup(wishes, known.select(column).distinct(), column, "anti").distinct()
+    return refusals(refused, table, "request_id", reason=f"unknown_{column}")
 
 
-def _publish_links(load: Load, table: str, listed: DataFrame, judged: DataFrame) -> DataFrame:
-    """Add the links that `films` lists and the wished ones, each pair once; log the new ones."""
+def _publish_links(
+    load: Load, table: str, listed: DataFrame, wished: DataFrame, refused: list[DataFrame]
+) -> None:
+    """Store the links that `films` lists and the wished ones, each pair once; log the new ones."""
     pair, stored = listed.columns, load.house.read_or_empty(table, listed.schema)
-    judged = stage(insert_if_absent(listed.unionByName(stored), judged, pair))
-    new = judged.where(outcome_is(INSERTED))
+    new = stage(insert_if_absent(listed.unionByName(stored), wished, pair))
     added = insert_if_absent(stored, listed, pair).unionByName(new.select(*pair))
-    load.publish(
-        {table: Append(added.distinct())},
-        log=new.drop("title", "outcome"),
-        refused=[refusals(judged.where(~outcome_is(INSERTED)), table, "request_id")],
-    )
-    return load.log()
+    load.publish({table: Append(added.distinct())}, log=new, refused=refused)
 
 
 def _add_actors(house: Warehouse, wishes: DataFrame) -> None:
-    """Extend `actors` by those in the films' lists and, with fresh ids, the unknown names."""
+    """Extend `actors` by those in the films' lists and, with fresh ids, by the unknown names."""
     listed = appearances(house.read("films"))
     stored = house.read_or_empty("actors", listed.schema)
-    known = listed.unionByName(stored)
-    names = wishes.select("request_id", *NAME, F.struct(*lowered(*NAME)).alias("name_key"))
-    names = first_per_key(names, ["name_key"], ["request_id", *NAME])
-    new = assign_ids(
-        flag_known(names, known, "is_known", lowered(*NAME)).where(~F.col("is_known")),
-        {"actor_id": highest_id(known, "actor_id")},
-        ["request_id", *NAME],
-    )
-    carried_over = insert_ignore(stored, listed, ["actor_id"], [*map(F.isnull, NAME), *NAME])
-    house.publish({"actors": Append(carried_over.unionByName(new.select(*listed.columns)))})
-
-
-def link_cast(house: Warehouse, wishes: DataFrame) -> DataFrame:
-    """Link the wished actors, all of whom are in `actors` by now, to the films of each title."""
-    films = house.read("films")
-    name = lowered(*NAME)
-    judged = _per_film(wishes.withColumns(dict(zip(NAME, name))), films)
-    judged = resolve(judged, appearances(films), "actor_id", name, into="existing_actor_id")
-    judged = resolve(judged, house.read("actors"), "actor_id", name).withColumns(
-        {
-            "actor_id": F.coalesce("existing_actor_id", "actor_id"),
-            "outcome": first_outcome(INSERTED, unknown_title=F.isnull("film_id")),
-        }
-    )
-    listed = appearances(films, "film_id").select("film_id", "actor_id")
-    log = _publish_links(Load(house, "film_cast_load"), "film_actor", listed, judged)
-    return log.select("film_id", *NAME, "existing_actor_id")
+    name_keys = dict(zip(("first_key", "last_key"), lowered(*NAME)))
+    known = listed.unionByName(stored).withColumns(name_keys)
+    first_asked = ["request_id", *NAME]
+    known_names = known.select(*name_keys).distinct()
+    unknown = insert_ignore(known_names, wishes.withColumns(name_keys), [*name_keys], first_asked)
+    new = assign_ids(unknown, {"actor_id": highest_id(known, "actor_id")}, first_asked)
+    complete_names_first = [*map(F.isnull, NAME), *NAME]
+    carried_over = insert_ignore(stored, listed, ["actor_id"], complete_names_first)
+    house.publish({"actors": Append(carried_over.unionByName(new.select(*ACTOR)))})
 
 
 def load_cast(house: Warehouse) -> DataFrame:
     """`film_cast_load` on an open warehouse."""
+    load, films = Load(house, "film_cast_load"), house.read("films")
     wishes = _wishes(house, F.inline("film.actors")).dropna(subset=NAME)
     _add_actors(house, wishes)
-    return link_cast(house, wishes)
+
+    name = lowered(*NAME)
+    wished = _per_film(wishes.withColumns(dict(zip(NAME, name))), films)
+    wished = resolve(wished, appearances(films), "actor_id", name, into="existing_actor_id")
+    wished = resolve(wished, house.read("actors"), "actor_id", name)
+    _publish_links(
+        load,
+        "film_actor",
+        listed=appearances(films, "film_id").select("film_id", "actor_id"),
+        wished=wished.withColumn("actor_id", F.coalesce("existing_actor_id", "actor_id")),
+        refused=[_unknown("title", wishes, _titles(films), "film_actor")],
+    )
+    return load.log().select("film_id", *NAME, "existing_actor_id")
 
 
 def film_cast_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,16 +96,21 @@ def film_cast_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def load_categories(house: Warehouse) -> DataFrame:
     """`film_category_link_load` on an open warehouse."""
-    films = house.read("films")
+    load, films = Load(house, "film_category_link_load"), house.read("films")
+    wishes = _wishes(house, each_category("film.categories"))
     listed = films.select("film_id", each_category())
-    wished = _per_film(_wishes(house, each_category("film.categories")), films)
-    outcome = first_outcome(
-        INSERTED, unknown_title=F.isnull("film_id"), unknown_category=~F.col("_is_in_use")
+    in_use = inlined_if_tiny(listed.select("category").distinct())
+    _publish_links(
+        load,
+        "film_category",
+        listed=listed,
+        wished=_per_film(lookup(wishes, in_use, "category", "semi"), films),
+        refused=[
+            _unknown("title", wishes, _titles(films), "film_category"),
+            _unknown("category", wishes, in_use, "film_category"),
+        ],
     )
-    judged = flag_known(wished, listed, "_is_in_use", ["category"]).withColumn("outcome", outcome)
-    load = Load(house, "film_category_link_load")
-    log = _publish_links(load, "film_category", listed, judged.drop("_is_in_use"))
-    return log.select("film_id", "category")
+    return load.log().select("film_id", "category")
 
 
 def film_category_link_load(

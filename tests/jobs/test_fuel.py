@@ -138,6 +138,13 @@ def test_a_stopped_build_publishes_nothing_and_ends_the_same(
     assert len(built["fuel_sales"]) + left_out == read_table(spark, odd_dir, "fuel_sales").count()
 
 
+def test_a_build_refuses_a_folder_that_holds_other_tables(spark, till_dir, out_dir):
+    fuel.fuel_sale_ingest(spark, till_dir, out_dir)
+    for shared in (till_dir, out_dir):
+        with pytest.raises(ValueError, match="own folder"):
+            fuel.fuel_network_build(spark, till_dir, shared)
+
+
 def test_tables_with_an_orphan_are_not_published(spark, out_dir):
     house = Warehouse(spark, out_dir)
     tables = {"parents": spark.range(2), "children": spark.range(3)}

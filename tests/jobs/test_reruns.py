@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.catalog import JOBS
 from tallyhouse.plans.loading import QUARANTINE
 from tallyhouse.sources.schemas import FEEDS, STORED, id_column
-from tests.support import bag, expected, file_states, snapshot
+from tests.support import bag, expected, file_states, side_by_side, snapshot, write_tables
 
 # Loads whose result does not depend on where the feed is cut.
 INCREMENTAL = """
@@ -24,28 +24,43 @@ REPEATABLE = """
 """.split()
 
 
-@pytest.mark.parametrize("name", INCREMENTAL)
-def test_a_feed_loaded_in_two_parts_gives_the_same_result(spark, odd, inputs, out_dir, name):
+@pytest.fixture(scope="module")
+def runs(spark, odd, request, tmp_path_factory):
+    """Per job, result and tables after a first run and after a second one on the whole feeds."""
+    folder = tmp_path_factory.mktemp("reruns")
     feeds = {feed: sorted(odd[feed], key=lambda row: row[id_column(feed)]) for feed in FEEDS}
-    data_dir = inputs(**{table: odd[table] for table in STORED})
-    inputs(**{feed: rows[: len(rows) // 3] for feed, rows in feeds.items()})
-    JOBS[name](spark, data_dir, out_dir)
 
-    inputs(**feeds)
-    result = JOBS[name](spark, data_dir, out_dir)
+    def run_twice(name):
+        data_dir, out_dir = folder / name / "in", folder / name / "out"
+
+        def run():
+            given = file_states(data_dir)
+            result = bag(JOBS[name](spark, data_dir, out_dir))
+            assert file_states(data_dir) == given, "the input was changed"
+            return result, snapshot(spark, out_dir)
+
+        parts = 3 if name in INCREMENTAL else 1
+        write_tables(data_dir, **{table: odd[table] for table in STORED})
+        write_tables(data_dir, **{feed: rows[: len(rows) // parts] for feed, rows in feeds.items()})
+        first = run()
+        write_tables(data_dir, **feeds)
+        return first, run()
+
+    yield from side_by_side(request, run_twice, "name")
 
-    assert bag(result) == bag(expected(JOBS[name], data_dir))
-    for table, content in snapshot(spark, out_dir).items():
+
+@pytest.mark.parametrize("name", INCREMENTAL)
+def test_a_feed_loaded_in_two_parts_gives_the_same_result(runs, odd_dir, name):
+    _, (result, tables) = runs[name].result()
+
+    assert result == bag(expected(JOBS[name], odd_dir))
+    for table, content in tables.items():
         assert set(content.values()) == {1}, f"{table} holds a row twice"
 
 
 @pytest.mark.parametrize("name", REPEATABLE)
-def test_a_rerun_changes_neither_output_nor_input(spark, odd_dir, out_dir, name):
-    given = file_states(odd_dir)
-    first_result = bag(JOBS[name](spark, odd_dir, out_dir))
-    first_tables = snapshot(spark, out_dir)
-
-    assert bag(JOBS[name](spark, odd_dir, out_dir)) == first_result
-    assert snapshot(spark, out_dir) == first_tables
-    assert set(first_tables) - {QUARANTINE}
-    assert file_states(odd_dir) == given
+def test_a_rerun_on_resent_feeds_changes_nothing(runs, name):
+    (result, tables), second = runs[name].result()
+
+    assert set(tables) - {QUARANTINE}
+    assert second == (result, tables)

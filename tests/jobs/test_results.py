@@ -1,15 +1,18 @@
 """Every job on sample, odd and empty tables, against its SQL in DuckDB where it has one."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.catalog import JOBS, expected_sql
 from tallyhouse.sources.schemas import INPUTS
-from tests.support import bag, expected, rows, write_tables
+from tests.support import bag, expected, rows, side_by_side, write_tables
 
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
+COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("columns.txt").read_text().splitlines()
+)
 # The jobs that report on a fixed list of tables, fields, patterns or stages, and its length.
 FIXED_ROWS = {
     "fuel_network_build": 12,
@@ -32,16 +35,12 @@ def folders(sample_dir, odd_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def runs(spark, folders, request):
-    """The selected tests' jobs, run side by side, as on small tables each keeps one core busy."""
-
     def run(name, tables):
-        return JOBS[name](spark, folders[tables]).toArrow()
+        result = JOBS[name](spark, folders[tables])
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+        return result.toArrow()
 
-    selected = (test for test in request.session.items if test.module is request.module)
-    cases = [test.callspec.params for test in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, run, "name", "tables")
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])

@@ -2,7 +2,9 @@
 
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -110,3 +112,15 @@ def replay(opening, ceiling, amounts):
         else:
             held += amount
     return held, len(amounts) - overflowing - overdrawing, overflowing, overdrawing
+
+
+def side_by_side(request, run, *parameters):
+    """For a fixture: start `run` for all selected tests of the module, and yield their futures.
+
+    On small tables a job keeps little more than one core busy.
+    """
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {itemgetter(*parameters)(case): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
