@@ -72,7 +72,7 @@ def _look_up(text: Column, table: Mapping[str, str]) -> Column:
 
 
 def _without_plural(stem: Column) -> Column:
-    plurals = "^(?:(.*ss)es|(.{2,}i)e[ds]|(.?ie)[ds]|(.*[aeiouy].*[^us])s)$"
+    plurals = "^(?:(.*ss)es|(.{2,}i)e[ds]|(.?ie)[ds]|([^aeiouy]*+[aeiouy].*[^us])s)$"
     return F.regexp_replace(stem, plurals, "$1$2$3$4")
 
 

@@ -69,6 +69,27 @@ def compact(
     logger.info("compaction: %s", entry)
 
 
+def table_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "payments",
+    order: Sequence[str] | None = None,
+    target_file_bytes: int = DEFAULT_FILE_BYTES,
+) -> DataFrame:
+    """Pack any table into even files, sorted by `order` or else by its id columns.
+
+    Every load and every stream batch adds a folder to the tables it appends to, so these need
+    packing from time to time. Returns files and bytes before and after.
+    """
+    house = open_warehouse(spark, data_dir, out_dir)
+    columns = house.read(table).columns
+    order = order or [name for name in columns if name.endswith("_id")] or columns
+    compact(house, table, F.lit(False), order, target_file_bytes)
+    log = Load(house, "compaction").log()
+    return log.where(F.col("compacted_at") == house.run_at).drop("compacted_at")
+
+
 def fuel_sales_compaction(
     spark: SparkSession,
     data_dir: str,

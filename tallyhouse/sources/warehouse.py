@@ -76,8 +76,8 @@ class Warehouse:
         if commits := files.list_names(spark, f"{self.folder}/_commits"):
             newest = f"{self.folder}/_commits/{commits[-1]}"
             self._manifest = json.loads(files.read_text(spark, newest))
-        if inputs is not None:
-            self._manifest["inputs"] = files.qualified(spark, str(inputs))
+        if inputs is not None and (source := files.qualified(spark, str(inputs))) != self.folder:
+            self._manifest["inputs"] = source
 
     @cached_property
     def _upstream(self) -> "Warehouse | None":

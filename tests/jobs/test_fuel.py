@@ -164,6 +164,19 @@ def test_price_results_are_the_same_when_hot_tanks_are_sliced(
     assert bag(job(spark, odd_dir)) == bag(expected(job, odd_dir))
 
 
+def test_the_mean_price_is_over_sales_and_not_over_litres(spark, inputs):
+    april = utc("2026-04-02")
+    sales = [
+        sale(1, utc("2026-03-31 23:59:59")),
+        sale(2, april, litres=55) | {"price_per_litre": Decimal("2.65"), "payment_method": "Card"},
+        sale(3, april, litres=10) | {"price_per_litre": Decimal("2.451"), "payment_method": "Cash"},
+    ]
+    report = fuel.latest_quarter_fuel_analytics(spark, inputs(outlets=[STATION], fuel_sales=sales))
+
+    figures = ("total_litres_sold", "total_revenue", "avg_price_per_litre", "card_sales")
+    assert rows(report, *figures) == [(65, Decimal("170.26"), Decimal("2.551"), 1)]
+
+
 def test_the_quarter_view_follows_new_sales(spark, inputs):
     data_dir = inputs(outlets=[STATION], fuel_sales=[sale(1, utc("2026-03-31 23:59"))])
     register_tables(spark, data_dir, "fuel_sales", "outlets")

@@ -23,6 +23,7 @@ FIXED_ROWS = {
     "missing_value_audit": 24,
     "table_storage_report": 8,
     "bulk_table_lifecycle": 5,
+    "table_compaction": 1,
     "audit_column_backfill": 9,
 }
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 from tallyhouse.plans import storage
 from tallyhouse.plans.storage import partitions, sizes
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Append, Warehouse
 from tests.support import bag, by_key, file_states, rows, utc
 
 
@@ -79,6 +79,17 @@ def test_compaction_keeps_the_rows_and_evens_out_the_files(spark, sample_dir, ou
     assert logged == [(1, len(lengths), sum(lengths))]
 
 
+def test_many_appends_are_packed_into_one_file(spark, out_dir):
+    house = Warehouse(spark, out_dir)
+    for number in range(3):
+        house.publish({"log": Append(spark.sql(f"SELECT {number} AS request_id"))})
+
+    report = storage.table_compaction(spark, out_dir, out_dir, table="log")
+
+    assert rows(report, "files_before", "files_after") == [(3, 1)]
+    assert rows(house.reopened().read("log")) == [(0,), (1,), (2,)]
+
+
 def test_an_extract_keeps_its_own_audit_dates_and_undeclared_columns(spark, inputs, out_dir):
     data_dir = inputs(staff=[{"staff_id": 1}])
     dated = spark.sql("SELECT 1L AS film_id, 'kept' AS extra, DATE '2020-02-02' AS record_ts")

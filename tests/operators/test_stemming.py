@@ -29,3 +29,8 @@ def test_stems(spark):
     expected = dict(pair.split(":") for pair in STEMS.split())
     words = literal_rows(spark, [(word,) for word in expected], "word string")
     assert by_key(with_stems(words, "word", "stem"), "word", "stem") == expected
+
+
+def test_an_enormous_word_takes_no_backtracking(spark):
+    words = spark.range(200_000, 200_001).selectExpr("repeat('ba', int(id)) || 'ting' AS word")
+    assert with_stems(words, "word", "stem").first().stem == "ba" * 199_999 + "b"

@@ -74,6 +74,7 @@ def test_an_input_is_carried_over_once_and_never_touched(spark, inputs, out_dir)
     inventory = read_table(spark, out_dir, "inventory")
     assert by_key(inventory, "inventory_id", "film_id") == {1: 5, 2: None, 3: None}
     assert ids(read_table(spark, out_dir, "films")) == [5]
+    assert ids(Warehouse(spark, out_dir, inputs=out_dir).read("films")) == [5]
     assert file_states(data_dir) == before
 
 
@@ -130,7 +131,7 @@ def test_briefly_staged_rows_alone_are_removed_after_their_block(spark):
     assert ids(lasting) == [0]
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
