@@ -35,7 +35,7 @@ class Rule:
 
     def holds(self) -> Column:
         """Whether a row keeps the rule; never null."""
-        return F.coalesce(self.test(*map(F.col, self.fields)), F.lit(True))
+        return passes([self])
 
 
 def required(*fields: str) -> list[Rule]:
@@ -135,7 +135,8 @@ def each(array: str, rules: Iterable[Rule]) -> list[Rule]:
 
 def passes(rules: Iterable[Rule]) -> Column:
     """Whether a row keeps every rule; never null."""
-    return reduce(operator.and_, (rule.holds() for rule in rules), F.lit(True))
+    tests = [rule.test(*map(F.col, rule.fields)) for rule in rules]
+    return F.coalesce(reduce(operator.and_, tests), F.lit(True)) if tests else F.lit(True)
 
 
 def broken(rules: Iterable[Rule], describe: Callable[[Rule], Column | str]) -> Column:

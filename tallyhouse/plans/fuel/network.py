@@ -8,6 +8,7 @@ from tallyhouse.operators.changes import apply_defaults
 from tallyhouse.operators.dedupe import first_per_key, usual_spellings
 from tallyhouse.operators.lookup import inlined_if_tiny, lookup, resolve
 from tallyhouse.operators.reshape import unnest
+from tallyhouse.sources.warehouse import Warehouse
 
 TANK_KEY = ["station_id", "fuel"]
 
@@ -62,6 +63,13 @@ def tanks_of(outlets: DataFrame) -> DataFrame:
     return first.select(*TANK_KEY, "tank_capacity_l", "stock_l")
 
 
+def current_tanks(house: Warehouse) -> DataFrame:
+    """The outlets' tanks, or the tank table once a load has published that with more of them."""
+    if house.holds("station_tanks"):
+        return house.read("station_tanks")
+    return tanks_of(house.read("outlets"))
+
+
 def delivered_lines(notes: DataFrame, outlets: DataFrame) -> DataFrame:
     """The fuel that really arrived: positive lines of dated notes for known stations.
 

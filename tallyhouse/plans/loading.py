@@ -86,6 +86,7 @@ class Load:
             entries = union_all(refused).select(F.lit(self.job).alias("job"), "*")
             if self.house.holds(QUARANTINE):
                 earlier = self.house.read(QUARANTINE).where(F.col("job") == self.job)
-                entries = insert_if_absent(earlier, entries, ["target_table", "record_id"])
+                key = ["target_table", "record_id"]
+                entries = insert_if_absent(relevant_to(entries, earlier, key), entries, key)
             changes[QUARANTINE] = Append(entries)
         self.house.publish(changes)

@@ -1,6 +1,6 @@
 """Audits of what no constraint prevents: double bookings, split customers, impossible loans."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import sum_money
@@ -13,12 +13,12 @@ from tallyhouse.operators.reshape import stack, unnest
 from tallyhouse.operators.rules import duplicate_keys
 from tallyhouse.plans.fuel.network import (
     TANK_KEY,
+    current_tanks,
     fuel_key,
     sale_total,
-    tank_entries,
     with_station,
 )
-from tallyhouse.sources.warehouse import read_table, read_tables
+from tallyhouse.sources.warehouse import Warehouse, read_table, read_tables
 
 # The columns in which two bookings of one sale agree.
 SALE_FACTS = [
@@ -36,32 +36,26 @@ _NEVER = 2**63 - 1
 
 def unstocked_fuel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuels that were priced, delivered or sold at a station which has no tank for them."""
-    outlets, notices, notes, sales = read_tables(
-        spark, data_dir, "outlets", "fuel_prices", "deliveries", "fuel_sales"
-    )
-    tanks = tank_entries(outlets).select(*TANK_KEY)
-
-    def tally(records: DataFrame) -> DataFrame:
-        return records.groupBy(*TANK_KEY).agg(
-            F.count("*").alias("record_count"), F.min("record_id").alias("first_record_id")
-        )
-
-    def mentions(rows: DataFrame, id_column: str) -> DataFrame:
-        return rows.select("station_id", fuel_key(), F.col(id_column).alias("record_id")).dropna()
-
-    def from_feed(rows: DataFrame, id_column: str) -> DataFrame:
-        placed = mentions(with_station(rows, outlets), id_column)
-        return tally(lookup(placed, tanks, TANK_KEY, "anti").distinct())
-
-    stocked = outlets.select("outlet_id", F.col("tanks.fuel_type_name").alias("stocked"))
-    has_tank = F.exists("stocked", lambda name: F.lower(name).eqNullSafe(F.col("fuel")))
-    sold = lookup(tally(mentions(sales, "sale_id")), stocked, {"outlet_id": "station_id"}, "inner")
-    found = {
-        "fuel_prices": from_feed(notices, "notice_id"),
-        "deliveries": from_feed(unnest(notes, "fuel_lines", "line_no"), "note_id"),
-        "fuel_sales": sold.where(F.isnull("stocked") | ~has_tank).drop("stocked"),
+    house = Warehouse(spark, data_dir)
+    outlets = house.read("outlets")
+
+    def tally(rows: DataFrame, station: Column, id_column: str, count: Column) -> DataFrame:
+        counts = count.alias("record_count"), F.min(id_column).alias("first_record_id")
+        return rows.groupBy(station, fuel_key()).agg(*counts).dropna()
+
+    def by_name(feed: DataFrame, id_column: str) -> DataFrame:
+        name = F.lower("station_name").alias("station_name")
+        placed = with_station(tally(feed, name, id_column, F.count_distinct(id_column)), outlets)
+        return placed.select(*TANK_KEY, "record_count", "first_record_id").dropna()
+
+    sold = tally(house.read("fuel_sales"), F.col("station_id"), "sale_id", F.count("*"))
+    mentioned = {
+        "fuel_prices": by_name(house.read("fuel_prices"), "notice_id"),
+        "deliveries": by_name(unnest(house.read("deliveries"), "fuel_lines", "line_no"), "note_id"),
+        "fuel_sales": lookup(sold, outlets, {"outlet_id": "station_id"}, "semi"),
     }
-    return stack("source_table", found)
+    tanks = current_tanks(house).select(*TANK_KEY)
+    return lookup(stack("source_table", mentioned), tanks, TANK_KEY, "anti")
 
 
 def duplicate_sale_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,24 +101,26 @@ class Warehouse:
         """A progress value that a job published together with its tables."""
         return self._manifest["marks"].get(name, default)
 
-    def home_of(self, name: str) -> "Warehouse":
-        """The warehouse, this one or one upstream, in whose folder the table lies."""
-        if self.holds(name):
-            return self
-        if name not in schemas.INPUTS:
-            raise KeyError(f"no table {name!r} in {self.folder}")
-        return self._upstream.home_of(name) if self._upstream else self
+    def is_plain_input(self, name: str) -> bool:
+        """Whether the table is still read as it was delivered, and from no published copy."""
+        return not self._home_of(name).holds(name)
+
+    def input_path(self, name: str) -> str:
+        """Where an input table's files arrive, whether or not a copy was published since."""
+        if self._upstream:
+            return self._upstream.input_path(name)
+        return f"{self.folder}/{name}.parquet"
 
     def paths(self, name: str) -> list[str]:
         """The files or folders that currently make up a table."""
-        home = self.home_of(name)
+        home = self._home_of(name)
         if not home.holds(name):
-            return [f"{home.folder}/{name}.parquet"]
+            return [self.input_path(name)]
         return [f"{home.folder}/{name}/{part}" for part in home._table(name)["folders"]]
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared or published schema."""
-        home = self.home_of(name)
+        home = self._home_of(name)
         if not home.holds(name):
             return self.spark.read.schema(schemas.INPUTS[name]).parquet(*home.paths(name))
         table = home._table(name)
@@ -179,6 +181,14 @@ class Warehouse:
                 unused += [f"{self.folder}/{name}/{part}" for part in folders if part not in used]
         return unused
 
+    def _home_of(self, name: str) -> "Warehouse":
+        """The warehouse, this one or one upstream, in whose folder the table lies."""
+        if self.holds(name):
+            return self
+        if name not in schemas.INPUTS:
+            raise KeyError(f"no table {name!r} in {self.folder}")
+        return self._upstream._home_of(name) if self._upstream else self
+
     def _table(self, name: str) -> dict:
         return self._manifest["tables"][name]
 
@@ -258,8 +268,8 @@ def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """
     house = Warehouse(spark, data_dir)
     for name in names:
-        if house.home_of(name).holds(name):
-            house.read(name).createOrReplaceTempView(name)
-        else:
-            path = house.paths(name)[0].replace("`", "``")
+        if house.is_plain_input(name):
+            path = house.input_path(name).replace("`", "``")
             spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")
+        else:
+            house.read(name).createOrReplaceTempView(name)

@@ -7,7 +7,7 @@ them by an ordinary job, which can split hot keys, and is published together wit
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.sources import files, schemas
 from tallyhouse.sources.literals import no_rows
@@ -17,12 +17,13 @@ FILES_PER_BATCH = "spark.tallyhouse.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(house: Warehouse, name: str) -> DataFrame:
     """An input table as a stream of the files that land in its folder."""
-    path = f"{data_dir}/{name}.parquet"
+    spark, path = house.spark, house.input_path(name)
     if files.is_file(spark, path):
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
+        folder, _, file_name = path.rpartition("/")
+        path = f"{folder}/{{{file_name}}}"
     return (
         spark.readStream.schema(schemas.INPUTS[name])
         .option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH, str(DEFAULT_FILES_PER_BATCH)))

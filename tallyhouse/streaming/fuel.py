@@ -38,8 +38,8 @@ def fuel_sale_ingest_stream(
 
     Returns every request so far with its outcome.
     """
-    stream = read_stream(spark, data_dir, "app_requests")
     house = open_warehouse(spark, data_dir, out_dir)
+    stream = read_stream(house, "app_requests")
     return Load(run_stream(stream, house, _INGEST, book_sales, every), _INGEST).log()
 
 
@@ -54,8 +54,8 @@ def current_fuel_price_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `current_prices` up to date from price notices, whatever order they come in."""
-    stream = read_stream(spark, data_dir, "fuel_prices")
     house = open_warehouse(spark, data_dir, out_dir)
+    stream = read_stream(house, "fuel_prices")
     house = run_stream(stream, house, "current_fuel_price_stream", update_prices, every)
     return house.read("current_prices")
 
@@ -86,7 +86,7 @@ def daily_fuel_sales_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `daily_sales` per station running from booked sales. Late ones count for their day."""
-    stream = read_stream(spark, data_dir, "fuel_sales")
     house = open_warehouse(spark, data_dir, out_dir)
+    stream = read_stream(house, "fuel_sales")
     house = run_stream(stream, house, "daily_fuel_sales_stream", add_daily_sales, every)
     return house.read("daily_sales").drop("sale_month")

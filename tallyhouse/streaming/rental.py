@@ -32,8 +32,8 @@ def category_revenue_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `category_revenue` per quarter live from payments. Late ones count for their quarter."""
-    stream = read_stream(spark, data_dir, "payments")
     house = open_warehouse(spark, data_dir, out_dir)
+    stream = read_stream(house, "payments")
     house = run_stream(stream, house, "category_revenue_stream", add_category_revenue, every)
     return house.read("category_revenue")
 
@@ -67,9 +67,9 @@ def checkout_payment_match_stream(
 
     Either of the two streams may be ahead of the other.
     """
-    rentals = read_stream(spark, data_dir, "rentals").select(*_RENTAL)
-    payments = read_stream(spark, data_dir, "payments").select(*_PAYMENT)
-    events = union_all([rentals, payments])
     house = open_warehouse(spark, data_dir, out_dir)
+    rentals = read_stream(house, "rentals").select(*_RENTAL)
+    payments = read_stream(house, "payments").select(*_PAYMENT)
+    events = union_all([rentals, payments])
     house = run_stream(events, house, "checkout_payment_match_stream", match_payments, every)
     return house.read("paid_checkouts")

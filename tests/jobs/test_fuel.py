@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans import fuel
+from tallyhouse.plans import fuel, quality
 from tallyhouse.plans.databases import IntegrityError, publish_database
 from tallyhouse.plans.fuel import analytics, database
 from tallyhouse.plans.loading import refusals
@@ -110,6 +110,23 @@ def test_stations_loaded_once_exist_for_the_next_warehouse(spark, odd_dir, out_d
     assert fuel.station_load(spark, out_dir).where("outcome = 'inserted'").isEmpty()
 
 
+def test_stock_and_audit_on_a_warehouse_know_the_added_tanks(spark, inputs, out_dir):
+    wish = {"station_name": "north", "tanks": [{"fuel_type_name": "Gas", "tank_capacity_l": 50}]}
+    data_dir = inputs(
+        outlets=[STATION, {"outlet_id": 2, "tanks": [{"fuel_type_name": "Gas"}]}],
+        app_requests=[{"request_id": 1, "kind": "station", "station": wish}],
+        fuel_sales=[sale(1, utc("2026-02-01")) | {"fuel_type_name": "GAS"}],
+        deliveries=[],
+        fuel_prices=[],
+    )
+    assert rows(quality.unstocked_fuel_audit(spark, data_dir), "fuel") == [("gas",)]
+
+    fuel.station_tank_load(spark, data_dir, out_dir)
+
+    assert quality.unstocked_fuel_audit(spark, out_dir).isEmpty()
+    assert rows(fuel.tank_daily_stock(spark, out_dir), "fuel", "closing_l") == [("gas", -10)]
+
+
 def test_delivery_items_refer_to_their_headers(spark, odd_dir, out_dir):
     report = fuel.delivery_load(spark, odd_dir, out_dir)
 

@@ -50,6 +50,12 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     assert streaming.daily_fuel_sales_stream(spark, tmp_path).isEmpty()
 
 
+def test_a_stream_on_a_warehouse_follows_that_warehouses_input(spark, odd_dir, out_dir):
+    job = streaming.current_fuel_price_stream
+    job(spark, odd_dir, out_dir)
+    assert bag(job(spark, out_dir)) == bag(expected(job, odd_dir))
+
+
 def test_a_running_stream_takes_up_new_files(spark, odd, inputs, out_dir):
     job = streaming.daily_fuel_sales_stream
     data_dir = inputs(fuel_sales=odd["fuel_sales"][::2])

@@ -1,5 +1,8 @@
 """The stemmer on words that exercise each step of the published algorithm."""
 
+from itertools import product
+
+from tallyhouse.operators import stemming
 from tallyhouse.operators.stemming import with_stems
 from tallyhouse.sources.literals import literal_rows
 from tests.support import by_key
@@ -23,6 +26,71 @@ STEMS = """
     skies:sky dying:die news:news early:earli innings:inning proceeds:proceed proceeding:proceed
     cafés:café 1990s:1990s
 """
+VOWELS = set("aeiouy")
+
+
+def ends_short(word):
+    pattern = [letter in VOWELS for letter in word[-3:]]
+    return pattern == [True, False] or (pattern == [False, True, False] and word[-1] not in "wxY")
+
+
+def split_off(word, suffixes):
+    suffix = max((end for end in suffixes if word.endswith(end)), key=len, default="")
+    return word.removesuffix(suffix), suffix
+
+
+def stem_letter_by_letter(written):
+    """The algorithm for regular words, without any regular expression."""
+    word = ""
+    for letter in written:
+        word += "Y" if letter == "y" and (not word or word[-1] in VOWELS) else letter
+    pairs = enumerate(zip(word, word[1:]), start=2)
+    ends = [end for end, (one, other) in pairs if one in VOWELS and other not in VOWELS]
+    if word.startswith(("gener", "commun", "arsen")):
+        ends = ends[1:]
+    r1, r2 = (ends + [len(word)] * 2)[:2]
+
+    head, suffix = split_off(word, ["sses", "ied", "ies", "us", "ss", "s"])
+    if suffix == "sses":
+        word = head + "ss"
+    elif suffix in ("ied", "ies"):
+        word = head + ("i" if len(head) > 1 else "ie")
+    elif suffix == "s" and VOWELS & set(head[:-1]):
+        word = head
+
+    head, suffix = split_off(word, ["eed", "eedly", "ed", "edly", "ing", "ingly"])
+    if suffix.startswith("eed"):
+        word = head + "ee" if len(head) >= r1 else word
+    elif suffix and VOWELS & set(head):
+        needs_e = head.endswith(("at", "bl", "iz")) or (len(head) <= r1 and ends_short(head))
+        is_doubled = head[-2:] in [2 * letter for letter in "bdfgmnprt"]
+        word = head + "e" if needs_e else head[:-1] if is_doubled else head
+    if len(word) > 2 and word[-1] in "yY" and word[-2] not in VOWELS:
+        word = word[:-1] + "i"
+
+    for table, region in ((stemming.STEP_2, r1), (stemming.STEP_3, r1), (stemming.STEP_4, r2)):
+        head, suffix = split_off(word, table)
+        may_follow = head[-1:] in stemming.ONLY_AFTER.get(suffix, head)
+        if suffix and may_follow and len(head) >= (r2 if suffix == "ative" else region):
+            word = head + table[suffix]
+
+    head = word[:-1]
+    in_r2, in_long_r1 = len(head) >= r2, len(head) >= r1 and not ends_short(head)
+    if (word.endswith("e") and (in_r2 or in_long_r1)) or (word.endswith("ll") and in_r2):
+        word = head
+    return word.replace("Y", "y")
+
+
+def test_every_suffix_on_many_roots_against_the_letter_by_letter_algorithm(spark):
+    roots = "t ow hop hopp fall play yell agr troubl geol adopt luxuriat gener commun".split()
+    derived = ["", *stemming.STEP_2, *stemming.STEP_3, *stemming.STEP_4]
+    endings = ["", "e", "s", "y", "ies", "ed", "eed", "ing", "ingly"]
+    made_up = {word for word in map("".join, product(roots, derived, endings)) if len(word) > 2}
+    words = literal_rows(spark, [(word,) for word in made_up], "word string")
+
+    stems = by_key(with_stems(words, "word", "stem"), "word", "stem")
+
+    assert stems == {word: stem_letter_by_letter(word) for word in made_up}
 
 
 def test_stems(spark):
