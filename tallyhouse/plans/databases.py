@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.loading import QUARANTINE
-from tallyhouse.sources import files
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.warehouse import AUDIT_COLUMN, Replace, Warehouse, open_warehouse
 
@@ -63,7 +62,7 @@ def open_database(
     """
     house = open_warehouse(spark, data_dir, out_dir)
     is_shared = house.tables and set(house.tables) != {*tables, QUARANTINE}
-    if is_shared or house.folder == files.qualified(spark, str(data_dir)):
+    if is_shared or house.inputs == house.folder:
         raise ValueError(f"{out_dir} holds other tables; a database build needs its own folder")
     return house
 

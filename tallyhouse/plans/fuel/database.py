@@ -113,24 +113,24 @@ def _judge_sales(
     )
 
 
-def _judge_inputs(inputs: Warehouse) -> dict[str, DataFrame]:
+def _judge_inputs(house: Warehouse) -> dict[str, DataFrame]:
     """For each table that takes only some of its input, all input rows with their `outcome`."""
-    outlets = inputs.read("outlets").withColumn("station_id", F.col("outlet_id"))
+    outlets = house.read_input("outlets").withColumn("station_id", F.col("outlet_id"))
     outlets = _judge(outlets, "stations", not_a_station=F.col("kind") != "station")
     stations = _kept(outlets)
-    staff = _judge_staff(inputs.read("staff"), stations)
+    staff = _judge_staff(house.read_input("staff"), stations)
     tanks = _judge(tank_entries(stations), "station_fuel")
-    notices = judge_notices(drop_copies(inputs.read("fuel_prices"), "notice_id"), stations)
-    notes = drop_copies(inputs.read("deliveries"), "note_id")
+    notices = judge_notices(drop_copies(house.read_input("fuel_prices"), "notice_id"), stations)
+    notes = drop_copies(house.read_input("deliveries"), "note_id")
     costly = {
         "station_fuel": refuse_repeats(tanks, TANK_KEY, ["tank_no"], "duplicate"),
         "fuel_prices": refuse_repeats(notices, MOMENT, ["notice_id"], "conflict"),
         "deliveries": judge_notes(notes, stations).withColumn("delivery_id", F.col("note_id")),
         "fuel_sales": _judge_sales(
-            inputs.read("fuel_sales"), stations, _kept(staff), inputs.read("patrons")
+            house.read_input("fuel_sales"), stations, _kept(staff), house.read_input("patrons")
         ),
     }
-    judged = concurrently(inputs.spark, {name: partial(stage, costly[name]) for name in costly})
+    judged = concurrently(house.spark, {name: partial(stage, costly[name]) for name in costly})
     booked = _kept(judged["deliveries"]).select("note_id", "delivery_id", "fuel_lines")
     lines = stage(judge_lines(booked, stations))
     return judged | {"stations": outlets, "employees": staff, "delivery_items": lines}
@@ -173,12 +173,11 @@ def fuel_network_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     row count and its count of references without a parent, which must be 0.
     """
     house = open_database(spark, data_dir, out_dir, LAYOUT)
-    inputs = Warehouse(spark, data_dir)
-    judged = _judge_inputs(inputs)
+    judged = _judge_inputs(house)
     kept = {table: _kept(rows) for table, rows in judged.items()}
-    named = _name_tables(kept["stations"], kept["employees"], inputs.read("deliveries"))
+    named = _name_tables(kept["stations"], kept["employees"], house.read_input("deliveries"))
     tables = {table: _with_name_ids(table, rows, named) for table, rows in kept.items()}
-    tables |= named | {"customers": inputs.read("patrons")}
+    tables |= named | {"customers": house.read_input("patrons")}
     refused = [
         refusals(rows.where(~outcome_is(INSERTED)), table, _columns(table)[0], RULES[table])
         for table, rows in judged.items()

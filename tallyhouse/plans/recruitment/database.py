@@ -19,7 +19,7 @@ from tallyhouse.plans.recruitment import forms
 from tallyhouse.plans.recruitment.loads import mark_current_status
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import AUDIT_COLUMN, read_table
+from tallyhouse.sources.warehouse import AUDIT_COLUMN
 
 # Parents before children. The tables of one generation are built side by side.
 GENERATIONS = (
@@ -112,7 +112,7 @@ def recruitment_database_build(
     """
     house = open_database(spark, data_dir, out_dir, LAYOUT)
     stamp = F.lit(parse_date(run_date or house.run_at.date()))
-    intake = read_table(spark, data_dir, "applications")
+    intake = house.read_input("applications")
     tables, refused = {}, []
     for generation in GENERATIONS:
         steps = {entity.table: partial(_link, entity, intake, tables) for entity in generation}

@@ -136,6 +136,6 @@ def customer_history_erasure(
 
     A rental that somebody else paid for stays and is 'blocked', so no payment is orphaned.
     Returns every record concerned. Earlier versions of the tables still hold the rows until the
-    warehouse's `unused_folders` are removed.
+    warehouse's `unused_paths` are removed.
     """
     return erase_histories(open_warehouse(spark, data_dir, out_dir))

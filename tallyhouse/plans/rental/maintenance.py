@@ -49,16 +49,16 @@ def rental_maintenance_run(
             run_stage(house)
             house.publish({}, marks={FINISHED_STAGES: finished})
         logger.info("rental maintenance: stage %s published", name)
-    return _row_balance(Warehouse(spark, data_dir), house)
+    return _row_balance(house)
 
 
-def _row_balance(given: Warehouse, house: Warehouse) -> DataFrame:
+def _row_balance(house: Warehouse) -> DataFrame:
     """Count the input, the stages' logs and the output apart, so that they check each other."""
 
     def logged(job: str) -> DataFrame:
         return Load(house, job).log()
 
-    films = given.read("films")
+    films = house.read_input("films")
     pair = ["film_id", "actor_id"]
     checkouts = logged("rental_checkout").where(outcome_is(loans.RENTED))
     deleted = house.read(customers.ERASED).where(outcome_is(customers.DELETED))
@@ -66,8 +66,7 @@ def _row_balance(given: Warehouse, house: Warehouse) -> DataFrame:
         "films": films,
         "film_actor": appearances(films, "film_id").select(*pair).distinct(),
         "film_category": films.select(each_category()),
-        **{name: given.read(name) for name in ("inventory", "patrons", "rentals", "payments")},
-    }
+    } | {name: house.read_input(name) for name in ("inventory", "patrons", "rentals", "payments")}
     measures = {
         "rows_before": before,
         "rows_inserted": {

@@ -18,9 +18,9 @@ AUDITED_TABLES = (*STORED, "applications")
 
 def _with_all_columns(house: Warehouse, name: str) -> DataFrame:
     """An extract is read as it is, since its declared schema would hide an audit column."""
-    if house.is_plain_input(name):
-        return house.spark.read.parquet(house.input_path(name))
-    return house.read(name)
+    if house.holds(name):
+        return house.read(name)
+    return house.spark.read.parquet(house.input_path(name))
 
 
 def add_audit_dates(house: Warehouse, tables: Sequence[str], run_date: date) -> None:

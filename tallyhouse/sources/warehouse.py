@@ -14,7 +14,8 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import cached_property, partial
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +56,9 @@ Changes = Mapping[str, Append | Replace]
 class Warehouse:
     """The tables in `folder` as of the moment it is opened, plus what this object publishes.
 
-    An input table that was never published here is read from `inputs`, which may be a plain
-    folder of `<name>.parquet` tables or another warehouse. A plain folder can itself be opened
-    as a warehouse, which is how every report reads both kinds.
+    An input table that was never published here is read from `inputs`, a plain folder of
+    `<name>.parquet` tables, which the warehouse remembers. A plain folder can itself be opened
+    as a warehouse without any commit, which is how every report reads both kinds.
     """
 
     def __init__(
@@ -79,14 +80,14 @@ class Warehouse:
         if inputs is not None and (source := files.qualified(spark, str(inputs))) != self.folder:
             self._manifest["inputs"] = source
 
-    @cached_property
-    def _upstream(self) -> "Warehouse | None":
-        inputs = self._manifest["inputs"]
-        return None if inputs == self.folder else Warehouse(self.spark, inputs)
-
     def reopened(self) -> "Warehouse":
         """The same warehouse with whatever anybody has published since, for a new run."""
-        return Warehouse(self.spark, self.folder, self._manifest["inputs"])
+        return Warehouse(self.spark, self.folder, self.inputs)
+
+    @property
+    def inputs(self) -> str:
+        """The folder of the input tables."""
+        return self._manifest["inputs"]
 
     @property
     def tables(self) -> list[str]:
@@ -97,40 +98,39 @@ class Warehouse:
         """Whether the table has been published here."""
         return name in self._manifest["tables"]
 
-    def mark(self, name: str, default=None):
+    def mark(self, name: str, default: Any = None) -> Any:
         """A progress value that a job published together with its tables."""
         return self._manifest["marks"].get(name, default)
 
-    def is_plain_input(self, name: str) -> bool:
-        """Whether the table is still read as it was delivered, and from no published copy."""
-        return not self._home_of(name).holds(name)
-
     def input_path(self, name: str) -> str:
         """Where an input table's files arrive, whether or not a copy was published since."""
-        if self._upstream:
-            return self._upstream.input_path(name)
-        return f"{self.folder}/{name}.parquet"
+        if name not in schemas.INPUTS:
+            raise KeyError(f"no table {name!r} in {self.folder}")
+        return f"{self.inputs}/{name}.parquet"
 
     def paths(self, name: str) -> list[str]:
         """The files or folders that currently make up a table."""
-        home = self._home_of(name)
-        if not home.holds(name):
+        if not self.holds(name):
             return [self.input_path(name)]
-        return [f"{home.folder}/{name}/{part}" for part in home._table(name)["folders"]]
+        return [f"{self.folder}/{name}/{part}" for part in self._table(name)["folders"]]
+
+    def read_input(self, name: str) -> DataFrame:
+        """An input table as it was delivered, with its declared schema."""
+        path = self.input_path(name)
+        return self.spark.read.schema(schemas.INPUTS[name]).parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared or published schema."""
-        home = self._home_of(name)
-        if not home.holds(name):
-            return self.spark.read.schema(schemas.INPUTS[name]).parquet(*home.paths(name))
-        table = home._table(name)
+        """A table as it is now: the published one if there is one, else the input."""
+        if not self.holds(name):
+            return self.read_input(name)
+        table = self._table(name)
         schema = StructType.fromJson(table["schema"])
         if not table["folders"]:
             return no_rows(self.spark, schema)
         if not table["partition_by"]:
-            return self.spark.read.schema(schema).parquet(*home.paths(name))
+            return self.spark.read.schema(schema).parquet(*self.paths(name))
         reader = self.spark.read.schema(StructType(list(schema)).add("run", "string"))
-        rows = reader.option("basePath", f"{home.folder}/{name}").parquet(*home.paths(name))
+        rows = reader.option("basePath", f"{self.folder}/{name}").parquet(*self.paths(name))
         return rows.select(*schema.names)
 
     def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
@@ -168,11 +168,13 @@ class Warehouse:
         finally:
             self._in_transaction = False
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed runs, for a retention job to remove."""
-        unused = []
+    def unused_paths(self) -> list[str]:
+        """What is left of earlier versions and failed runs, for a retention job to remove."""
+        commits = f"{self.folder}/_commits"
+        unused = [f"{commits}/{old}" for old in files.list_names(self.spark, commits)[:-1]]
+        newest = self.reopened()
         for name in files.list_names(self.spark, self.folder):
-            used = self._table(name)["folders"] if self.holds(name) else []
+            used = newest._table(name)["folders"] if newest.holds(name) else []
             for run in files.list_names(self.spark, f"{self.folder}/{name}"):
                 if not run.startswith("run="):
                     continue
@@ -181,14 +183,6 @@ class Warehouse:
                 unused += [f"{self.folder}/{name}/{part}" for part in folders if part not in used]
         return unused
 
-    def _home_of(self, name: str) -> "Warehouse":
-        """The warehouse, this one or one upstream, in whose folder the table lies."""
-        if self.holds(name):
-            return self
-        if name not in schemas.INPUTS:
-            raise KeyError(f"no table {name!r} in {self.folder}")
-        return self._upstream._home_of(name) if self._upstream else self
-
     def _table(self, name: str) -> dict:
         return self._manifest["tables"][name]
 
@@ -246,7 +240,11 @@ def open_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None) -> W
     if out_dir is None:
         out_dir = scratch_path(spark)
         logger.info("trial run: tables go to %s and last as long as the application", out_dir)
-    return Warehouse(spark, out_dir, inputs=data_dir)
+    house, source = Warehouse(spark, out_dir, inputs=data_dir), Warehouse(spark, data_dir)
+    if source.tables and source.folder != house.folder:
+        # Elsewhere the job would find that warehouse's tables without its logs, and book twice.
+        raise ValueError(f"{data_dir} is a warehouse; to change it, name it as out_dir")
+    return house
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -268,8 +266,8 @@ def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """
     house = Warehouse(spark, data_dir)
     for name in names:
-        if house.is_plain_input(name):
+        if house.holds(name):
+            house.read(name).createOrReplaceTempView(name)
+        else:
             path = house.input_path(name).replace("`", "``")
             spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")
-        else:
-            house.read(name).createOrReplaceTempView(name)

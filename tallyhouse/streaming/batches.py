@@ -48,7 +48,9 @@ def run_stream(
     After a stop Spark replays the last batch if it was not confirmed. If that batch had been
     published by then, its number is on record and it is skipped.
     """
-    mark = f"{job}.last_batch"
+    mark, checkpoint = f"{job}.last_batch", f"{house.folder}/_streams/{job}"
+    if house.mark(mark) is not None and not files.list_names(house.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone; starting over would count rows twice")
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
         current = house.reopened()
@@ -60,7 +62,7 @@ def run_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(merge_once)
-        .option("checkpointLocation", f"{house.folder}/_streams/{job}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -105,9 +105,21 @@ def test_a_table_gains_exactly_the_inserted_rows(spark, odd_dir, out_dir, job, t
     assert sorted(row[:1] for row in after - before) == sorted(rows(inserted, reported_id)) != []
 
 
-def test_stations_loaded_once_exist_for_the_next_warehouse(spark, odd_dir, out_dir):
-    fuel.station_load(spark, odd_dir, out_dir)
-    assert fuel.station_load(spark, out_dir).where("outcome = 'inserted'").isEmpty()
+def test_stations_asked_for_again_under_new_request_ids_exist(spark, odd, inputs, out_dir):
+    data_dir = inputs(outlets=odd["outlets"], app_requests=odd["app_requests"])
+    inserted = bag(fuel.station_load(spark, data_dir, out_dir).where("outcome = 'inserted'"))
+    again = [row | {"request_id": row["request_id"] + 2**40} for row in odd["app_requests"]]
+
+    outcomes = fuel.station_load(spark, inputs(app_requests=again), out_dir)
+
+    assert bag(outcomes.where("outcome = 'inserted'")) == inserted
+
+
+def test_a_warehouse_can_be_continued_but_not_loaded_into_another(spark, till_dir, out_dir):
+    first = bag(fuel.fuel_sale_ingest(spark, till_dir, out_dir))
+    assert bag(fuel.fuel_sale_ingest(spark, out_dir, out_dir)) == first
+    with pytest.raises(ValueError, match="name it as out_dir"):
+        fuel.fuel_sale_ingest(spark, out_dir)
 
 
 def test_stock_and_audit_on_a_warehouse_know_the_added_tanks(spark, inputs, out_dir):

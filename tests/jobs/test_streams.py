@@ -42,7 +42,7 @@ def test_shuffled_batches_and_stops_change_nothing(
     deliver(2)
 
     assert bag(job(spark, data_dir, out_dir)) == bag(expected(job, data_dir))
-    assert bag(job(spark, data_dir, out_dir)) == bag(expected(job, data_dir))
+    assert bag(job(spark, out_dir, out_dir)) == bag(expected(job, data_dir))
 
 
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
@@ -50,10 +50,11 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     assert streaming.daily_fuel_sales_stream(spark, tmp_path).isEmpty()
 
 
-def test_a_stream_on_a_warehouse_follows_that_warehouses_input(spark, odd_dir, out_dir):
-    job = streaming.current_fuel_price_stream
-    job(spark, odd_dir, out_dir)
-    assert bag(job(spark, out_dir)) == bag(expected(job, odd_dir))
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start_over(spark, odd_dir, out_dir):
+    job = streaming.daily_fuel_sales_stream
+    Warehouse(spark, out_dir).publish({}, marks={f"{job.__name__}.last_batch": 3})
+    with pytest.raises(FileNotFoundError):
+        job(spark, odd_dir, out_dir)
 
 
 def test_a_running_stream_takes_up_new_files(spark, odd, inputs, out_dir):

@@ -29,8 +29,9 @@ def test_appends_add_up_and_a_replace_starts_over(spark, out_dir):
     assert ids(earlier_reader) == [0, 1, 2]
     assert ids(read_table(spark, out_dir, "numbers")) == [7]
     assert Warehouse(spark, out_dir).mark("last") == 2
-    assert len(house.unused_folders()) == 2
-    assert not set(house.unused_folders()) & set(house.paths("numbers"))
+    kinds = [Path(path).parent.name for path in house.unused_paths()]
+    assert kinds == ["_commits", "_commits", "numbers", "numbers"]
+    assert not set(house.unused_paths()) & set(house.paths("numbers"))
 
 
 def test_one_failing_write_holds_back_all_tables_and_marks(spark, out_dir):
@@ -110,7 +111,7 @@ def test_replacing_some_partitions_keeps_the_files_of_the_others(spark, out_dir)
 
     assert by_key(house.read("split"), "id", "part") == {1: "a", 4: "b"}
     assert house.paths("split")[:1] == untouched
-    assert [path[-6:] for path in house.unused_folders()] == ["part=b", "part=c"]
+    assert [path[-6:] for path in house.unused_paths()[1:]] == ["part=b", "part=c"]
     with pytest.raises(ValueError, match="outside"):
         house.publish({"split": Replace(parts((5, "a")), "part", only=["b"])})
 
