@@ -17,6 +17,8 @@ DEFAULT_ROWS_PER_TASK = 500_000
 PREFERRED_SETTINGS = {
     # Split the hot partitions of a join even where the next step could reuse its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress so well that the default of 256 MB is a very long task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
