@@ -128,6 +128,7 @@ def quarterly_summary_refresh(
 
     The new sales are merged in `batches` steps of rising `sale_id`, each of which records how
     far it came. A late sale changes its own, earlier quarter; other quarters are not rewritten.
+    Sales are taken as they are when merged, so run their corrections first.
     """
     require_positive("batches", batches)
     house = open_warehouse(spark, data_dir, out_dir)

@@ -193,6 +193,32 @@ def test_price_results_are_the_same_when_hot_tanks_are_sliced(
     assert bag(job(spark, odd_dir)) == bag(expected(job, odd_dir))
 
 
+def test_a_hostile_correction_never_stops_the_job(spark, inputs):
+    # Values made up to break a careless parser.
+    outcomes = {
+        ("quantity_l", "1e999999999"): "malformed",
+        ("quantity_l", "1e-999999999"): "malformed",
+        ("quantity_l", "9" * 5000): "overflow",
+        ("quantity_l", "1." + "0" * 5000): "applied",
+        ("payment_method", "1e-999999999"): "rule_violation",
+        ("sale_timestamp", "2026-01-01 00:00:00+99"): "malformed",
+        ("sale_timestamp", "9999-12-31 23:59:59"): "applied",
+        ("quantity_l; --", "1"): "column_not_allowed",
+    }
+    fixes = [{"column_name": column, "new_value": value} for column, value in outcomes]
+    data_dir = inputs(
+        fuel_sales=[sale(1, utc("2026-02-01"))],
+        app_requests=[
+            {"request_id": number, "kind": "sale_fix", "sale_id": 1, "fix": fix}
+            for number, fix in enumerate(fixes)
+        ],
+    )
+    reviewed = fuel.fuel_sale_correction_review(spark, data_dir)
+
+    assert by_key(reviewed, "request_id", "outcome") == dict(enumerate(outcomes.values()))
+    assert rows(fuel.fuel_sale_correction_merge(spark, data_dir), "total_amount") == [(2,)]
+
+
 def test_the_mean_price_is_over_sales_and_not_over_litres(spark, inputs):
     april = utc("2026-04-02")
     sales = [
