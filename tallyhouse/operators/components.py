@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import Scratch, stage
 
 _JUMPS_PER_PASS = 3
 
@@ -18,17 +18,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each into one node. Every second pass at least halves the nodes that still have an edge, and
     a tree is flattened in logarithmic time, so neither long chains nor huge stars take long.
     """
-    edges = stage(_between_distinct_nodes(edges.toDF("high", "low")))
-    layers = []
-    while not edges.isEmpty():
-        hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
-        layers.append(_flatten(stage(hooks)))
-        merged = _follow(_follow(edges, "high", layers[-1]), "low", layers[-1])
-        edges = stage(_between_distinct_nodes(merged))
-    roots = layers.pop() if layers else edges.toDF("node", "root")
-    for layer in reversed(layers):
-        roots = stage(_follow(layer, "root", roots).unionByName(roots))
-    return roots
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.stage(_between_distinct_nodes(edges.toDF("high", "low")))
+        layers = []
+        while not edges.isEmpty():
+            hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
+            layers.append(_flatten(scratch.stage(hooks), scratch))
+            merged = _follow(_follow(edges, "high", layers[-1]), "low", layers[-1])
+            spent, edges = edges, scratch.stage(_between_distinct_nodes(merged))
+            scratch.free(spent)
+        roots = layers.pop() if layers else edges.toDF("node", "root")
+        while layers:
+            roots = _follow(layers.pop(), "root", roots).unionByName(roots)
+            roots = scratch.stage(roots) if layers else roots
+        return stage(roots)
 
 
 def _between_distinct_nodes(edges: DataFrame) -> DataFrame:
@@ -43,11 +46,12 @@ def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     return followed.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
-def _flatten(pointers: DataFrame) -> DataFrame:
+def _flatten(pointers: DataFrame, scratch: Scratch) -> DataFrame:
     """Make every node of a forest point straight at its root."""
     while not lookup(pointers, pointers.select("node"), {"node": "root"}, "semi").isEmpty():
         jumped = pointers
         for _ in range(_JUMPS_PER_PASS):
             jumped = _follow(jumped, "root", pointers)
-        pointers = stage(jumped)
+        spent, pointers = pointers, scratch.stage(jumped)
+        scratch.free(spent)
     return pointers

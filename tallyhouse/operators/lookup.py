@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.session import broadcast_bytes
 from tallyhouse.sources.literals import literal_rows
 
 Match = str | Sequence[str] | Mapping[str, ColumnOrName]
 Keys = Sequence[ColumnOrName]
 
 _TINY_ROWS = 1000
+_ROW_OVERHEAD_BYTES = 48
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Match, how: str = "left") -> DataFrame:
@@ -43,6 +45,17 @@ def relevant_to(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return lookup(table, rows.select(*on).distinct(), on, "semi")
 
 
+def broadcast_if_small(table: DataFrame, varying_bytes: Column | int = 0) -> DataFrame:
+    """Measure a staged table, and mark it for broadcast if it is within the session's limit.
+
+    This spares the other side of a join its shuffle; a larger table is joined by shuffle.
+    `varying_bytes` is what a row holds beyond fixed-width fields, such as strings and arrays.
+    """
+    row_bytes = F.lit(varying_bytes) + _ROW_OVERHEAD_BYTES + 8 * len(table.columns)
+    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if measured <= broadcast_bytes(table.sparkSession) else table
+
+
 def inlined_if_tiny(table: DataFrame) -> DataFrame:
     """The table as a constant if it proves to have few rows, else as it is.
 

@@ -1,7 +1,8 @@
 """Spark session settings that the jobs rely on."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ T = TypeVar("T")
 
 ROWS_PER_TASK = "spark.tallyhouse.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
+BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 << 20
 
 PREFERRED_SETTINGS = {
     # Split the hot partitions of a join even where the next step could reuse its partitioning.
@@ -50,6 +53,24 @@ def prefer_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for the length of a block, where the session's owner has made no choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """How large a table may measure and still be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key a single task may take before the key is split."""
     rows = int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))

@@ -45,12 +45,39 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Staged results that are needed only for a while, such as the passes of an iteration.
+
+    Whatever it has staged and not yet freed is removed when its `with` block ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._staged: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.free(*(rows for rows, _ in self._staged))
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like `stage`, into a folder that this object will remove."""
+        path = scratch_path(self._spark)
+        self._staged.append((staged := stage(rows, path), path))
+        return staged
+
+    def free(self, *results: DataFrame) -> None:
+        """Remove the files behind results of `self.stage`. Any other DataFrame is left alone."""
+        for rows, path in list(self._staged):
+            if any(rows is result for result in results):
+                file_system, location = files.locate(self._spark, path)
+                file_system.delete(location, True)
+                self._staged = [entry for entry in self._staged if entry[1] != path]
+
+
 @contextmanager
 def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `stage` for the length of a block, so that an endless stream piles up no files."""
-    path = scratch_path(rows.sparkSession)
-    try:
-        yield stage(rows, path)
-    finally:
-        file_system, location = files.locate(rows.sparkSession, path)
-        file_system.delete(location, True)
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.stage(rows)
