@@ -4,9 +4,9 @@ Each module holds one operator with its own general interface, and `queries` app
 stored tables. Nothing else in the library imports this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import tallyhouse
+
 # Tasks carry the code that they run, so that executors need only the third-party packages.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(tallyhouse)

@@ -11,6 +11,8 @@ from tallyhouse.session import default_settings
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import Scratch
 
+DOC_KEY = "doc_key struct<doc_id: bigint, text_hash: bigint>"
+
 _STEPWISE_SETTINGS = {
     # Every step ends in a written table, so its shuffle files will never be read again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
