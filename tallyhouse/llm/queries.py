@@ -1,10 +1,23 @@
 """Each corpus operator applied to a whole stored table, as a function of a session and a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontamination, quality, sharding
+from tallyhouse.llm import (
+    decontamination,
+    language_id,
+    main_text,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    repeated_spans,
+    sharding,
+    warc,
+)
 from tallyhouse.llm.corpus import read_corpus_table
+from tallyhouse.llm.pii_spans import BASE_KINDS
+from tallyhouse.sources.scratch import scratch_path
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +57,78 @@ def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> D
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies among sequences of 1024 tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, capacity=1024, end_id=2, with_ids=False)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a filter learned without the quarter that is `held_out`."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    model = language_id.fit_language_filter(docs.where(~held_out))
+    predictions = language_id.predict_language(docs, model)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive every page, make the archives seekable, and report what is read back from them.
+
+    The files go to `out_dir`, or else to scratch space.
+    """
+    folder = out_dir or scratch_path(spark)
+    solid = warc.write_archives(read_corpus_table(spark, data_dir, "pages"), f"{folder}/solid")
+    if damaged := warc.normalise_archives(solid, f"{folder}/indexed").dropna().first():
+        raise OSError(f"{damaged.source}: {damaged.damage}")
+    records = warc.read_records(warc.read_index(spark, f"{folder}/indexed"), with_payload=False)
+    return warc.resolve_revisits(records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links of 80 % shared four-word shingles, and who is kept."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    similarity = near_duplicates.Similarity(shingle_words=4, min_percent=80)
+    return near_duplicates.find_near_duplicates(docs, similarity).drop("doc_key")
+
+
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return repeated_spans.remove_repeated_spans(docs, window=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text, with its length."""
+    extracted = main_text.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the base rules' spans, and all spans."""
+    found = pii.find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    def spelled(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(spelled(base), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
