@@ -1,3 +1,10 @@
-"""Reports, loads and audits on Spark for fuel, film rental, recruitment and sales tables."""
+"""Reports, loads and audits on Spark for business tables, and operators for text corpora."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they run, so that executors need only the third-party packages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
