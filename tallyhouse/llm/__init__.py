@@ -1,12 +1,5 @@
 """Operators that turn crawled pages and raw documents into training data for language models.
 
-Each module holds one operator with its own general interface, and `queries` applies them to the
-stored tables. Nothing else in the library imports this package.
+Each operator has a module with its own general interface, and `queries` applies them to the stored
+tables. Nothing else in the library imports this package.
 """
-
-from pyspark import cloudpickle
-
-import tallyhouse
-
-# Tasks carry the code that they run, so that executors need only the third-party packages.
-cloudpickle.register_pickle_by_value(tallyhouse)

@@ -53,7 +53,7 @@ def read_header(stream: BinaryIO) -> Header | None:
             raise DamagedArchive("a header does not end")
         text = line.decode(errors="replace")
         if text[0] in " \t" and name:
-            fields[name] += f" {text.strip()}"
+            fields[name] = f"{fields[name]} {text.strip()}".strip()
         else:
             name, _, value = text.partition(":")
             fields[name := name.lower()] = value.strip()
