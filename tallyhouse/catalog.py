@@ -7,11 +7,11 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from tallyhouse import streaming
-from tallyhouse.plans import access, fuel, quality, recruitment, rental, sales, storage
+from tallyhouse.plans import access, finance, fuel, quality, recruitment, rental, sales, storage
 
 Job = Callable[..., DataFrame]
 
-SUBJECTS = (fuel, rental, recruitment, sales, quality, access, storage, streaming)
+SUBJECTS = (fuel, rental, recruitment, finance, sales, quality, access, storage, streaming)
 JOBS: dict[str, Job] = {job.__name__: job for subject in SUBJECTS for job in subject.JOBS}
 
 

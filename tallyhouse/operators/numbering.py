@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.lookup import inlined_if_tiny, lookup
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import Scratch, stage
 
 # monotonically_increasing_id() keeps the partition above this bit and the row's place below it.
 _PARTITION_BIT = 33
@@ -24,6 +24,7 @@ def assign_ids(
     after: Mapping[str, Column | int],
     order: Sequence[ColumnOrName],
     where: Column | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add id columns that count on, in `order`, from the values given in `after`.
 
@@ -31,10 +32,11 @@ def assign_ids(
 
     The rows are sorted into ranges and written once with their place in the range. An id is that
     place plus the sizes of the ranges before it, so only one count per range is collected, and
-    the ids cannot change when a task is run again. The result can be read many times cheaply.
+    the ids cannot change when a task is run again. The result can be read many times cheaply,
+    for as long as `scratch` lasts if one is given.
     """
     wanted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    placed = stage(
+    placed = (scratch.stage if scratch else stage)(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(wanted.desc(), *order)
         .withColumn("_place", F.when(wanted, F.monotonically_increasing_id()))

@@ -15,11 +15,6 @@ def rows_per_reader(rows: DataFrame, grants: DataFrame, owner: str) -> DataFrame
     return lookup(rows, grants, owner, "inner")
 
 
-def own_rows(rows: DataFrame, grants: DataFrame, owner: str) -> DataFrame:
-    """The rows that any of the grants opens, each once."""
-    return lookup(rows, grants.select(owner), owner, "semi")
-
-
 def allowed_columns(
     rows: DataFrame, allowed: Sequence[str], wanted: Sequence[str] | None = None
 ) -> DataFrame:

@@ -1,19 +1,30 @@
 """Customer logins, named client_<first>_<last>, and the rows that each may see."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lowered
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.visibility import own_rows, rows_per_reader
+from tallyhouse.operators.visibility import rows_per_reader
 from tallyhouse.plans.loading import requests_of
 from tallyhouse.plans.rental.links import activity
-from tallyhouse.sources.literals import literal_rows
+from tallyhouse.sources.views import keep_view, sql_text, table_sql
 from tallyhouse.sources.warehouse import Warehouse, read_tables
 
 LOGIN_PREFIX = "client"
 
+_OWN_ROWS_VIEW = """
+SELECT * FROM {rows}
+WHERE customer_id = (
+    SELECT min(customer_id) FROM {patrons}
+    WHERE lower(first_name) = lower(split_part({login}, '_', 2))
+      AND lower(last_name) = lower(split_part({login}, '_', 3))
+)
+"""
+
 
 def client_role_proposals(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Propose login names for the most active customers who have both rentals and payments."""
@@ -103,9 +114,12 @@ def row_visibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_customer_views(
     spark: SparkSession, data_dir: str, principal_name: str, prefix: str = "my_"
 ) -> None:
-    """Offer `my_rentals` and `my_payments` as temporary views of one login's own rows."""
+    """Offer `my_rentals` and `my_payments` as live views of one login's own rows."""
+
+    def query(house: Warehouse, table: str) -> str:
+        rows, patrons = table_sql(house, table), table_sql(house, "patrons")
+        return _OWN_ROWS_VIEW.format(rows=rows, patrons=patrons, login=sql_text(principal_name))
+
     house = Warehouse(spark, data_dir)
-    principal = literal_rows(spark, [(principal_name,)], "principal_name string")
-    grant = resolve_owners(principal, house.read("patrons"))
     for table in ("rentals", "payments"):
-        own_rows(house.read(table), grant, "customer_id").createOrReplaceTempView(prefix + table)
+        keep_view(house, prefix + table, partial(query, table=table))

@@ -2,14 +2,14 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.loading import QUARANTINE
 from tallyhouse.sources.literals import literal_rows
-from tallyhouse.sources.warehouse import AUDIT_COLUMN, Replace, Warehouse, open_warehouse
+from tallyhouse.sources.warehouse import AUDIT_COLUMN, Replace, Warehouse
 
 # Per child table, the parent table of each foreign key. A parent's id is its first column.
 ForeignKeys = Mapping[str, Mapping[str, str]]
@@ -53,18 +53,14 @@ def integrity_report(tables: Mapping[str, DataFrame], foreign_keys: ForeignKeys)
     return union_all(parts).groupBy("table_name").agg(*totals)
 
 
-def open_database(
-    spark: SparkSession, data_dir: str, out_dir: str | None, tables: Collection[str]
-) -> Warehouse:
-    """The warehouse for a build, which must have it to itself.
+def require_own_folder(house: Warehouse, tables: Collection[str]) -> None:
+    """Refuse to build into a warehouse that is in use for anything but this database.
 
     Some built tables share their name with an input, and would hide it from other jobs.
     """
-    house = open_warehouse(spark, data_dir, out_dir)
-    is_shared = house.tables and set(house.tables) != {*tables, QUARANTINE}
+    is_shared = house.tables and not set(tables) <= set(house.tables)
     if is_shared or house.inputs == house.folder:
-        raise ValueError(f"{out_dir} holds other tables; a database build needs its own folder")
-    return house
+        raise ValueError(f"{house.folder} holds other tables; a build needs its own folder")
 
 
 def publish_database(
@@ -74,9 +70,14 @@ def publish_database(
     foreign_keys: ForeignKeys,
     refused: Sequence[DataFrame],
 ) -> DataFrame:
-    """Replace all `tables` and the quarantine at once, and return their `integrity_report`."""
+    """Replace all `tables` and the quarantine at once, and return their `integrity_report`.
+
+    What loads had done to an earlier build is gone, so their logs are emptied: they do it again.
+    """
     quarantine = union_all(refused).select(F.lit(job).alias("job"), "*")
-    changes = {name: Replace(rows) for name, rows in {**tables, QUARANTINE: quarantine}.items()}
+    logs = {name: house.read(name).limit(0) for name in house.tables if name.endswith("_log")}
+    content = {**tables, **logs, QUARANTINE: quarantine}
+    changes = {name: Replace(rows, standalone=True) for name, rows in content.items()}
     with house.all_or_nothing():
         house.publish(changes)
         report = integrity_report({name: house.read(name) for name in tables}, foreign_keys)

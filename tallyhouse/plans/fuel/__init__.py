@@ -21,6 +21,7 @@ from tallyhouse.plans.fuel.prices import (
     fuel_price_periods,
     sale_price_audit,
 )
+from tallyhouse.plans.fuel.run import fuel_network_run
 from tallyhouse.plans.fuel.stations import station_load, station_tank_load
 from tallyhouse.plans.fuel.stock import (
     fuel_margin_by_month,
@@ -30,6 +31,7 @@ from tallyhouse.plans.fuel.stock import (
 
 JOBS = (
     fuel_network_build,
+    fuel_network_run,
     station_load,
     station_tank_load,
     employee_load,

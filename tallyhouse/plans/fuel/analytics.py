@@ -1,41 +1,48 @@
 """Summaries of fuel sales by quarter, region, station and fuel."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.arguments import require_positive
 from tallyhouse.functions.amounts import LITRES, MONEY, sum_litres, sum_money
 from tallyhouse.functions.dates import quarter_label, quarter_start
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.plans.fuel.network import sale_total
-from tallyhouse.plans.summaries import merged_totals
-from tallyhouse.sources.warehouse import Warehouse, open_warehouse, read_tables
+from tallyhouse.plans.fuel.network import is_built_database, sale_total
+from tallyhouse.plans.summaries import Versions, merged_totals
+from tallyhouse.sources.schemas import STORED
+from tallyhouse.sources.views import keep_view, table_sql
+from tallyhouse.sources.warehouse import Replace, Warehouse, open_warehouse, read_tables
 
 SUMMARY = "quarterly_summary"
 SUMMARY_KEY = ["quarter_start", "station_id", "fuel_type_name"]
 MERGED_UP_TO = "quarterly_summary.last_sale_id"
+INCLUDED_FILES = "quarterly_summary.included_files"
 
 # 2**14 registers give a standard error of 0.8%; a quantile is off by at most 1/2000 of the rows.
 _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 
 # SQL text and not a DataFrame: only a view defined by text looks its tables up anew at each use.
+_QUARTER_OF = "trunc(date_from_unix_date(int(floor(unix_seconds({}) / 86400))), 'quarter')"
+_LATEST_QUARTER_BEGINS = (
+    f"SELECT timestamp_seconds(unix_date({_QUARTER_OF.format('max(sale_timestamp)')}) * 86400L)"
+    " FROM {sales}"
+)
 # Sales are summed per station before they meet the outlets, so a busy station is one join row.
 # Ratios are summed at 20 decimals; rounding their mean to 16 first undoes what that cut off.
-LATEST_QUARTER_REPORT = """
-WITH latest AS (
-    SELECT trunc(date_from_unix_date(int(floor(unix_seconds(max(sale_timestamp)) / 86400))),
-                 'quarter') AS first_day
-    FROM {sales}
-),
-in_quarter AS (
-    SELECT station_id, fuel_type_name, quantity_l, payment_method,
+_QUARTER_REPORT = """
+WITH wanted AS (
+    SELECT {quarter} AS quarter_start, station_id, {fuel}, quantity_l, payment_method,
            CAST(quantity_l * price_per_litre AS decimal(10,2)) AS total
     FROM {sales}
-    WHERE sale_timestamp >= (SELECT timestamp_seconds(unix_date(first_day) * 86400L) FROM latest)
+    WHERE {condition}
 ),
 per_station AS (
-    SELECT station_id, fuel_type_name,
+    SELECT quarter_start, station_id, {fuel},
            count(*) AS sales, sum(quantity_l) AS litres, sum(total) AS revenue,
            sum(try_divide(CAST(total AS decimal(19,11)), quantity_l)) AS prices,
            count_if(quantity_l <> 0) AS priced,
@@ -43,37 +50,68 @@ per_station AS (
            count_if(payment_method = 'Card') AS card,
            count_if(payment_method = 'Mobile') AS mobile,
            count_if(payment_method = 'Loyalty') AS loyalty
-    FROM in_quarter
-    GROUP BY station_id, fuel_type_name
-),
-per_name AS (
-    SELECT region_name, station_name, city, fuel_type_name,
-           sum(sales) AS sale_count,
-           CAST(sum(litres) AS decimal(18,2)) AS total_litres_sold,
-           CAST(sum(revenue) AS decimal(18,2)) AS total_revenue,
-           CAST(round(try_divide(sum(prices), sum(priced)), 16) AS decimal(10,3))
-               AS avg_price_per_litre,
-           sum(cash) AS cash_sales, sum(card) AS card_sales,
-           sum(mobile) AS mobile_sales, sum(loyalty) AS loyalty_sales
-    FROM per_station JOIN {outlets} ON station_id = outlet_id
-    GROUP BY region_name, station_name, city, fuel_type_name
+    FROM wanted
+    GROUP BY quarter_start, station_id, {fuel}
 )
-SELECT (SELECT first_day FROM latest) AS quarter_start,
-       (SELECT last_day(add_months(first_day, 2)) FROM latest) AS quarter_end,
-       *
-FROM per_name
-ORDER BY total_revenue DESC, station_name NULLS LAST, fuel_type_name
+SELECT quarter_start, last_day(add_months(quarter_start, 2)) AS quarter_end,
+       region_name, station_name, city, fuel_type_name,
+       sum(sales) AS sale_count,
+       CAST(sum(litres) AS decimal(18,2)) AS total_litres_sold,
+       CAST(sum(revenue) AS decimal(18,2)) AS total_revenue,
+       CAST(round(try_divide(sum(prices), sum(priced)), 16) AS decimal(10,3))
+           AS avg_price_per_litre,
+       sum(cash) AS cash_sales, sum(card) AS card_sales,
+       sum(mobile) AS mobile_sales, sum(loyalty) AS loyalty_sales
+FROM per_station {names}
+GROUP BY quarter_start, region_name, station_name, city, fuel_type_name
+ORDER BY quarter_start, total_revenue DESC, station_name NULLS LAST, fuel_type_name
 """
 
 
+def _report_sql(table: Callable[[str], str], built: bool, condition: str | None = None) -> str:
+    """The report over extracts or a `built` database, by default for the latest quarter.
+
+    `table` gives the SQL that stands for a table.
+    """
+    sales = table("fuel_sales")
+    parents = {"stations": "station_id", "regions": "region_id", "fuel_types": "fuel_type_id"}
+    if built:
+        names = " ".join(f"JOIN {table(name)} USING ({key})" for name, key in parents.items())
+    else:
+        names = f"JOIN {table('outlets')} ON station_id = outlet_id"
+    return _QUARTER_REPORT.format(
+        sales=sales,
+        names=names,
+        fuel="fuel_type_id" if built else "fuel_type_name",
+        quarter=_QUARTER_OF.format("sale_timestamp"),
+        condition=condition or f"sale_timestamp >= ({_LATEST_QUARTER_BEGINS.format(sales=sales)})",
+    )
+
+
+def quarter_report(house: Warehouse, first_quarter: date | None = None) -> DataFrame:
+    """Sales per quarter, region, station and fuel; files before `first_quarter` can be skipped."""
+    tables = {}
+
+    def placeholder(name: str) -> str:
+        tables[name] = house.read(name)
+        return f"{{{name}}}"
+
+    since = f"sale_timestamp >= TIMESTAMP_LTZ '{first_quarter} 00:00:00Z'"
+    report = _report_sql(placeholder, is_built_database(house), since if first_quarter else "true")
+    return house.spark.sql(report, **tables)
+
+
 def latest_quarter_fuel_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of the latest quarter on record per region, station and fuel.
 
-    Gives counts, litres, revenue, the mean price over the sales and a count per payment method.
-    `create_latest_quarter_view` offers the same report as a view.
+    Gives counts, litres, revenue, the mean price over the sales and a count per payment method,
+    from extracts, a warehouse or a built database. `create_latest_quarter_view` offers the same
+    report as a view.
     """
-    sales, outlets = read_tables(spark, data_dir, "fuel_sales", "outlets")
-    return spark.sql(LATEST_QUARTER_REPORT, sales=sales, outlets=outlets)
+    house = Warehouse(spark, data_dir)
+    # Fetched first, because only a constant bound reaches the Parquet reader.
+    latest = house.read("fuel_sales").agg(quarter_start(F.max("sale_timestamp"))).first()[0]
+    return quarter_report(house, latest or date.max)
 
 
 def create_latest_quarter_view(
@@ -86,10 +124,15 @@ def create_latest_quarter_view(
 
     `sales` and `outlets` name catalog tables or views, such as those of `register_tables`.
     """
-    report = LATEST_QUARTER_REPORT.format(sales=sales, outlets=outlets)
+    report = _report_sql({"fuel_sales": sales, "outlets": outlets}.get, built=False)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {report}")
 
 
+def keep_latest_quarter_view(house: Warehouse, name: str) -> None:
+    """Offer the latest-quarter report of a warehouse or built database as a live view."""
+    keep_view(house, name, lambda now: _report_sql(partial(table_sql, now), is_built_database(now)))
+
+
 def merge_into_summary(house: Warehouse, sales: DataFrame, up_to: int) -> None:
     """Merge the sales with ids up to `up_to` into the stored summary, unless they are in it."""
     merged_up_to = house.mark(MERGED_UP_TO)
@@ -98,14 +141,32 @@ def merge_into_summary(house: Warehouse, sales: DataFrame, up_to: int) -> None:
             return
         sales = sales.where(F.col("sale_id") > merged_up_to)
     batch = _summarize(sales.where(F.col("sale_id") <= up_to))
-    combine = {
+    change = merged_totals(house, SUMMARY, batch, SUMMARY_KEY, _combine(), period="quarter_start")
+    house.publish({SUMMARY: change}, marks={MERGED_UP_TO: up_to})
+
+
+def _restate_summary(house: Warehouse, versions: Versions) -> None:
+    """Total afresh the quarters whose sales changed within the ids already merged."""
+    changes = {}
+    if not versions.are_equal and (merged_up_to := house.mark(MERGED_UP_TO)) is not None:
+        is_merged, quarters = F.col("sale_id") <= merged_up_to, None
+        singles = _summarize(versions.now("fuel_sales").where(is_merged))
+        if not versions.is_first:
+            changed = _summarize(versions.changed("fuel_sales").where(is_merged))
+            quarters = [row[0] for row in changed.select("quarter_start").distinct().collect()]
+            singles = singles.where(F.col("quarter_start").isin(quarters))
+        totals = (total.alias(name) for name, total in _combine().items())
+        changes[SUMMARY] = Replace(singles.groupBy(SUMMARY_KEY).agg(*totals), only=quarters)
+    house.publish(changes, marks=versions.marks)
+
+
+def _combine() -> dict[str, Column]:
+    return {
         "sale_count": F.sum("sale_count"),
         "total_litres": sum_litres("total_litres"),
         "total_revenue": sum_money("total_revenue"),
         "last_sale_at": F.max("last_sale_at"),
     }
-    change = merged_totals(house, SUMMARY, batch, SUMMARY_KEY, combine, period="quarter_start")
-    house.publish({SUMMARY: change}, marks={MERGED_UP_TO: up_to})
 
 
 def _summarize(sales: DataFrame) -> DataFrame:
@@ -128,11 +189,13 @@ def quarterly_summary_refresh(
 
     The new sales are merged in `batches` steps of rising `sale_id`, each of which records how
     far it came. A late sale changes its own, earlier quarter; other quarters are not rewritten.
-    Sales are taken as they are when merged, so run their corrections first.
+    Quarters whose merged sales have been corrected or removed since are totalled afresh.
     """
     require_positive("batches", batches)
     house = open_warehouse(spark, data_dir, out_dir)
-    sales = house.read("fuel_sales")
+    versions = Versions(house, INCLUDED_FILES, {"fuel_sales": STORED["fuel_sales"]})
+    _restate_summary(house, versions)
+    sales = versions.now("fuel_sales")
     if (merged_up_to := house.mark(MERGED_UP_TO)) is not None:
         sales = sales.where(F.col("sale_id") > merged_up_to)
     shares = [(batch + 1) / batches for batch in range(batches)]

@@ -1,31 +1,73 @@
-"""Booking fuel sales that name their station, fuel, employee and customer."""
+"""Booking fuel sales that name their station, fuel, employee and customer.
+
+Every way of booking writes to the one table `fuel_sales`, under ids that continue from its largest.
+A request is judged by whichever of them meets it first, and the others leave it alone.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lowered
 from tallyhouse.operators.changes import apply_generated
-from tallyhouse.operators.lookup import named_but_unknown, resolve
-from tallyhouse.operators.numbering import assign_ids, highest_id
+from tallyhouse.operators.lookup import lookup, named_but_unknown, resolve
+from tallyhouse.operators.numbering import assign_ids
 from tallyhouse.operators.outcomes import ACCEPTED, first_outcome, only_if, outcome_is
 from tallyhouse.operators.rules import passes
 from tallyhouse.plans.fuel import rules
-from tallyhouse.plans.fuel.network import sale_total, unknown_names, with_fuel, with_station
+from tallyhouse.plans.fuel.network import (
+    fuel_catalogue,
+    fuel_key,
+    is_built_database,
+    sale_total,
+    unknown_names,
+    with_station,
+)
 from tallyhouse.plans.loading import Load, refusals, requests_of
-from tallyhouse.sources.warehouse import Append, open_warehouse
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.warehouse import Append, Warehouse, open_warehouse
 
+INGEST, BULK_LOAD, STREAM = "fuel_sale_ingest", "fuel_sale_bulk_load", "fuel_sale_ingest_stream"
 # The text with which a booked sale is confirmed to the till.
 CONFIRMATION = (
     'SUCCESS: sale_id = %s | station = "%s" | fuel = "%s" | '
     'litres = %s | total = %s GEL | method = "%s".'
 )
 BOOKED_COLUMNS = ["station_id", "employee_id", "customer_id", "total_amount"]
-
-
-def _with_seller(requests: DataFrame, outlets: DataFrame, staff: DataFrame) -> DataFrame:
-    """Resolve station and fuel, and the employee among that station's staff."""
+LAST_SALE_ID = "fuel_sales.last_sale_id"
+
+
+class Masters(NamedTuple):
+    """The tables in which a sale's names are looked up."""
+
+    outlets: DataFrame
+    fuels: DataFrame
+    staff: DataFrame
+    patrons: DataFrame
+
+    @classmethod
+    def of(cls, house: Warehouse) -> "Masters":
+        """The extracts, or the tables of a built database under the extracts' column names."""
+        if not is_built_database(house):
+            outlets, staff, patrons = map(house.read, ("outlets", "staff", "patrons"))
+            return cls(outlets, fuel_catalogue(outlets), staff, patrons)
+        names = {"station_id": "outlet_id", "employee_id": "staff_id"}
+        spelling = F.col("fuel_type_name").alias("catalogue_name")
+        return cls(
+            house.read("stations").withColumnsRenamed(names),
+            house.read("fuel_types").select(fuel_key(), spelling, "fuel_type_id"),
+            house.read("employees").withColumnsRenamed(names),
+            house.read("customers"),
+        )
+
+
+def _with_seller(requests: DataFrame, masters: Masters, staff: DataFrame) -> DataFrame:
+    """Resolve station and fuel, and the employee among that station's `staff`."""
+    placed = with_station(requests, masters.outlets).select("*", fuel_key())
     return resolve(
-        with_fuel(with_station(requests, outlets), outlets),
+        lookup(placed, masters.fuels, "fuel"),
         staff,
         "staff_id",
         keys=["station_id", *lowered("employee_first", "employee_last")],
@@ -45,22 +87,18 @@ def _judge(resolved: DataFrame, customer_field: str, customer_refusal: str) -> D
     return apply_generated(resolved, total_amount=sale_total()).withColumn("outcome", outcome)
 
 
-def judge_till_sales(
-    requests: DataFrame, outlets: DataFrame, staff: DataFrame, patrons: DataFrame
-) -> DataFrame:
+def judge_till_sales(requests: DataFrame, masters: Masters) -> DataFrame:
     """Judge sales as a till sends them: by an active employee, to a loyalty card or a walk-in."""
-    sold = _with_seller(requests, outlets, staff.where("is_active"))
-    resolved = resolve(sold, patrons, "customer_id", ["loyalty_card_number"])
+    sold = _with_seller(requests, masters, masters.staff.where("is_active"))
+    resolved = resolve(sold, masters.patrons, "customer_id", ["loyalty_card_number"])
     return _judge(resolved, "loyalty_card_number", "unknown_card")
 
 
-def judge_past_sales(
-    requests: DataFrame, outlets: DataFrame, staff: DataFrame, patrons: DataFrame
-) -> DataFrame:
+def judge_past_sales(requests: DataFrame, masters: Masters) -> DataFrame:
     """Judge sales from old records: the employee may have left, and customers come by name."""
     resolved = resolve(
-        _with_seller(requests, outlets, staff),
-        patrons,
+        _with_seller(requests, masters, masters.staff),
+        masters.patrons,
         "customer_id",
         keys=lowered("customer_first", "customer_last"),
         table_keys=lowered("first_name", "last_name"),
@@ -68,20 +106,70 @@ def judge_past_sales(
     return _judge(resolved, "customer_first", "unknown_customer")
 
 
-def accepted_sales(judged: DataFrame, id_column: str) -> DataFrame:
-    """The accepted requests as rows of a sales table, with the catalogue's spelling of the fuel."""
-    return judged.where(outcome_is(ACCEPTED)).select(
-        id_column,
-        "station_id",
-        F.col("catalogue_name").alias("fuel_type_name"),
-        "employee_id", "customer_id", "sale_timestamp", "quantity_l", "price_per_litre",
-        "payment_method", "total_amount",
+def _last_sale_id(house: Warehouse) -> dict:
+    """The largest `id` ever stored, and the labels of the `inputs` that have been searched for it.
+
+    So a booking reads only new input files, and the id of a deleted sale is not given out again.
+    """
+    delivered, known = house.input_table("fuel_sales").files, house.mark(LAST_SALE_ID)
+    if known is None:
+        known, unsearched = {"id": 0}, house.files("fuel_sales")
+    else:
+        searched = set(known["inputs"])
+        unsearched = [path for path, label in delivered.items() if label not in searched]
+    found = house.read("fuel_sales", unsearched).agg(F.max("sale_id")).first()[0]
+    return {"id": max(known["id"], found or 0), "inputs": sorted(delivered.values())}
+
+
+def _book(
+    load: Load,
+    app_requests: DataFrame,
+    judge: Callable[[DataFrame, Masters], DataFrame],
+    as_logged: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Judge the sale requests that no booking has met, book the accepted ones, and give the log."""
+    house, accepted = load.house, outcome_is(ACCEPTED)
+    rivals = [Load(house, job) for job in (INGEST, BULK_LOAD, STREAM) if job != load.job]
+    requests = load.pending(requests_of(app_requests, "sale", "sale.*"), rivals=rivals)
+    judged, last = judge(requests, Masters.of(house)), _last_sale_id(house)
+    with Scratch(house.spark) as scratch, house.all_or_nothing():
+        judged = assign_ids(judged, {"sale_id": last["id"]}, ["request_id"], accepted, scratch)
+        sales = judged.where(accepted).withColumn("fuel_type_name", F.col("catalogue_name"))
+        stored = [name for name in house.schema("fuel_sales").names if name in sales.columns]
+        load.publish(
+            {"fuel_sales": Append(sales.select(stored))},
+            log=as_logged(judged),
+            refused=[refusals(judged.where(~accepted), "fuel_sales", "request_id", rules.SALE)],
+        )
+        house.publish({}, marks={LAST_SALE_ID: last | {"id": last["id"] + sales.count()}})
+    return load.log()
+
+
+def book_till_sales(house: Warehouse, app_requests: DataFrame, job: str = INGEST) -> DataFrame:
+    """`fuel_sale_ingest` for some requests on an open warehouse, logged under the name `job`."""
+    message = F.format_string(
+        CONFIRMATION,
+        "sale_id", "station_name", "fuel_type_name", "quantity_l", "total_amount",
+        "payment_method",
     )
 
+    def confirmed(judged: DataFrame) -> DataFrame:
+        booked = only_if(ACCEPTED, "sale_id", *BOOKED_COLUMNS, "message")
+        return judged.withColumn("message", message).select("request_id", "outcome", *booked)
+
+    return _book(Load(house, job), app_requests, judge_till_sales, confirmed)
+
+
+def book_past_sales(house: Warehouse, app_requests: DataFrame) -> DataFrame:
+    """`fuel_sale_bulk_load` for some requests on an open warehouse; gives the whole log."""
 
-def refused_sales(judged: DataFrame, target_table: str) -> DataFrame:
-    """Quarantine entries for the requests that were not accepted."""
-    return refusals(judged.where(~outcome_is(ACCEPTED)), target_table, "request_id", rules.SALE)
+    def summarised(judged: DataFrame) -> DataFrame:
+        return judged.select(
+            "request_id", "station_id", "fuel", "employee_id", "customer_id", "sale_timestamp",
+            "total_amount", "payment_method", "outcome", "sale_id",
+        )
+
+    return _book(Load(house, BULK_LOAD), app_requests, judge_past_sales, summarised)
 
 
 def fuel_sale_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,52 +179,17 @@ def fuel_sale_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     or the reason for its refusal.
     """
     house = open_warehouse(spark, data_dir, out_dir)
-    load = Load(house, "fuel_sale_ingest")
-    requests = load.pending(requests_of(house.read("app_requests"), "sale", "sale.*"))
-    judged = assign_ids(
-        judge_till_sales(requests, *map(house.read, ("outlets", "staff", "patrons"))),
-        {"sale_id": highest_id(house.read("fuel_sales"), "sale_id")},
-        ["request_id"],
-        where=outcome_is(ACCEPTED),
-    )
-    message = F.format_string(
-        CONFIRMATION,
-        "sale_id", "station_name", "fuel_type_name", "quantity_l", "total_amount",
-        "payment_method",
-    )
-    booked = only_if(ACCEPTED, "sale_id", *BOOKED_COLUMNS, "message")
-    load.publish(
-        {"fuel_sales": Append(accepted_sales(judged, "sale_id").drop("total_amount"))},
-        log=judged.withColumn("message", message).select("request_id", "outcome", *booked),
-        refused=[refused_sales(judged, "fuel_sales")],
-    )
-    return load.log()
+    return book_till_sales(house, house.read("app_requests"))
 
 
 def fuel_sale_bulk_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load past sales given by names into `loaded_sales`, and return the loaded ones.
+    """Load past sales given by names into `fuel_sales`, and return the loaded ones.
 
     Walk-in sales are kept; a sale whose named customer is unknown is skipped. Two equal sales
     under different request ids both load, since a pump can really sell the same twice.
     """
     house = open_warehouse(spark, data_dir, out_dir)
-    load = Load(house, "fuel_sale_bulk_load")
-    requests = load.pending(requests_of(house.read("app_requests"), "sale", "sale.*"))
-    judged = assign_ids(
-        judge_past_sales(requests, *map(house.read, ("outlets", "staff", "patrons"))),
-        {"sale_id": highest_id(house.read_or_empty("loaded_sales", "sale_id bigint"), "sale_id")},
-        ["request_id"],
-        where=outcome_is(ACCEPTED),
-    )
-    log = judged.select(
-        "request_id", "station_id", "fuel", "employee_id", "customer_id", "sale_timestamp",
-        "total_amount", "payment_method", "outcome", "sale_id",
-    )
-    load.publish(
-        {"loaded_sales": Append(accepted_sales(judged, "sale_id"))},
-        log=log,
-        refused=[refused_sales(judged, "loaded_sales")],
-    )
-    return load.log().where(outcome_is(ACCEPTED)).drop("outcome", "sale_id")
+    log = book_past_sales(house, house.read("app_requests"))
+    return log.where(outcome_is(ACCEPTED)).drop("outcome", "sale_id")

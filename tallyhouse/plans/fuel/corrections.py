@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import is_number, read_decimal, read_moment
 from tallyhouse.operators.changes import apply_defaults, apply_generated, update_from
-from tallyhouse.operators.dedupe import drop_copies
-from tallyhouse.operators.lookup import flag_parent, lookup, relevant_to
+from tallyhouse.operators.lookup import flag_parent, relevant_to
 from tallyhouse.operators.outcomes import first_outcome, outcome_is
 from tallyhouse.operators.rules import fits, passes
 from tallyhouse.plans.fuel import rules
 from tallyhouse.plans.fuel.network import sale_total
-from tallyhouse.plans.loading import Load, last_sent, refusals, requests_of
+from tallyhouse.plans.loading import Load, edited, last_sent, refusals, requests_of
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import Replace, Warehouse, open_warehouse
+from tallyhouse.sources.warehouse import Warehouse, open_warehouse
 
 APPLIED = "applied"
 # The columns that may be corrected, the types of the numeric ones, and the confirmation text.
@@ -82,28 +81,38 @@ def fuel_sale_correction_review(
     return load.log()
 
 
+def merge_corrections(house: Warehouse, known_sales: DataFrame | None = None) -> DataFrame:
+    """Apply the corrections not judged yet, to `known_sales` only if given; gives the whole log."""
+    load = Load(house, "fuel_sale_correction_merge")
+    known = house.read("fuel_sales") if known_sales is None else known_sales
+    judged = stage(judge_corrections(load.pending(_requests(house)), known))
+    log = judged.select("request_id", "sale_id", "outcome", *CORRECTABLE)
+    applied = log.where(outcome_is(APPLIED))
+    # Earlier fixes compete again, since a request may come after one with a larger id.
+    history = load.with_history(applied, "sale_id").where(outcome_is(APPLIED))
+    patches = history.groupBy("sale_id").agg(*last_sent(CORRECTABLE))
+
+    def correct(sales: DataFrame) -> DataFrame:
+        corrected = update_from(sales, patches, "sale_id").table
+        stores_total = "total_amount" in house.schema("fuel_sales").names
+        return corrected.withColumn("total_amount", sale_total()) if stores_total else corrected
+
+    touched = applied.select("sale_id")
+    load.publish(edited(house, "fuel_sales", touched, correct), log, [_refused(judged)])
+    return load.log()
+
+
 def fuel_sale_correction_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the valid corrections into `fuel_sales`; per sale and column the last request wins.
 
-    `sale_corrections` records what was set on which sale. Returns every sale with its final
-    values, its recomputed total and the number of its valid corrections.
+    Each correction is judged once, and only the files that hold a corrected sale are rewritten.
+    Returns every sale with its final values, its total and the number of its valid corrections.
     """
     house = open_warehouse(spark, data_dir, out_dir)
-    sales = house.read("fuel_sales")
-    judged = stage(judge_corrections(drop_copies(_requests(house), "request_id"), sales))
-    corrections = (
-        judged.where(outcome_is(APPLIED))
-        .groupBy("sale_id")
-        .agg(*last_sent(CORRECTABLE), F.count("*").alias("fix_count"))
-    )
-    corrected = update_from(sales, corrections.drop("fix_count"), "sale_id").table
-    Load(house, "fuel_sale_correction_merge").publish(
-        {"fuel_sales": Replace(corrected), "sale_corrections": Replace(corrections)},
-        refused=[_refused(judged)],
-    )
+    applied = merge_corrections(house).where(outcome_is(APPLIED))
+    counts = applied.groupBy("sale_id").agg(F.count("*").alias("fix_count"))
     final = house.read("fuel_sales").select("sale_id", *CORRECTABLE)
-    counts = house.read("sale_corrections").select("sale_id", "fix_count")
     totalled = apply_generated(final, total_amount=sale_total())
-    return apply_defaults(lookup(totalled, counts, "sale_id"), fix_count=0)
+    return apply_defaults(totalled.join(counts, "sale_id", "left"), fix_count=0)

@@ -15,8 +15,9 @@ from tallyhouse.operators.lookup import flag_parent, lookup
 from tallyhouse.operators.numbering import assign_ids
 from tallyhouse.operators.outcomes import INSERTED, first_outcome, outcome_is, refuse_repeats
 from tallyhouse.operators.rules import passes, required
-from tallyhouse.plans.databases import open_database, publish_database
+from tallyhouse.plans.databases import publish_database, require_own_folder
 from tallyhouse.plans.fuel import rules
+from tallyhouse.plans.fuel.booking import LAST_SALE_ID
 from tallyhouse.plans.fuel.deliveries import SUPPLIERS, judge_lines, judge_notes
 from tallyhouse.plans.fuel.network import (
     TANK_KEY,
@@ -29,8 +30,9 @@ from tallyhouse.plans.fuel.prices import MOMENT, judge_notices
 from tallyhouse.plans.loading import refusals
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, open_warehouse
 
+SOURCES = ("outlets", "staff", "patrons", "fuel_prices", "deliveries", "fuel_sales")
 # Each table's columns, parents before children. A parent's id comes first, and then its name.
 LAYOUT = {
     "regions": "region_id region_name",
@@ -166,13 +168,9 @@ def _with_name_ids(table: str, rows: DataFrame, named: dict[str, DataFrame]) ->
     return rows
 
 
-def fuel_network_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the twelve tables afresh and publish all of them or none.
-
-    Rows that break a rule or whose parent was not built go to the quarantine. Returns each table's
-    row count and its count of references without a parent, which must be 0.
-    """
-    house = open_database(spark, data_dir, out_dir, LAYOUT)
+def build_network(house: Warehouse) -> DataFrame:
+    """`fuel_network_build` on an open warehouse."""
+    require_own_folder(house, LAYOUT)
     judged = _judge_inputs(house)
     kept = {table: _kept(rows) for table, rows in judged.items()}
     named = _name_tables(kept["stations"], kept["employees"], house.read_input("deliveries"))
@@ -183,5 +181,16 @@ def fuel_network_build(spark: SparkSession, data_dir: str, out_dir: str | None =
         for table, rows in judged.items()
     ]
     built = {table: tables[table].select(*_columns(table)) for table in LAYOUT}
-    report = publish_database(house, "fuel_network_build", built, FOREIGN_KEYS, refused)
+    with house.all_or_nothing():
+        report = publish_database(house, "fuel_network_build", built, FOREIGN_KEYS, refused)
+        house.publish({}, marks={LAST_SALE_ID: None})
     return report.drop("missing_record_ts")
+
+
+def fuel_network_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the twelve tables afresh and publish all of them or none.
+
+    Rows that break a rule or whose parent was not built go to the quarantine. Returns each table's
+    row count and its count of references without a parent, which must be 0.
+    """
+    return build_network(open_warehouse(spark, data_dir, out_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lowered
-from tallyhouse.operators.changes import apply_defaults
+from tallyhouse.operators.changes import apply_defaults, insert_if_absent
 from tallyhouse.operators.dedupe import first_per_key, usual_spellings
 from tallyhouse.operators.lookup import inlined_if_tiny, lookup, resolve
 from tallyhouse.operators.reshape import unnest
@@ -13,6 +13,11 @@ from tallyhouse.sources.warehouse import Warehouse
 TANK_KEY = ["station_id", "fuel"]
 
 
+def is_built_database(house: Warehouse) -> bool:
+    """Whether the warehouse holds the normalised network, where sales name their fuel by id."""
+    return house.holds("fuel_types")
+
+
 def fuel_key() -> Column:
     """`fuel`: the lower-cased `fuel_type_name`."""
     return F.lower("fuel_type_name").alias("fuel")
@@ -64,10 +69,12 @@ def tanks_of(outlets: DataFrame) -> DataFrame:
 
 
 def current_tanks(house: Warehouse) -> DataFrame:
-    """The outlets' tanks, or the tank table once a load has published that with more of them."""
-    if house.holds("station_tanks"):
-        return house.read("station_tanks")
-    return tanks_of(house.read("outlets"))
+    """The tanks in the outlets' lists, together with those that a load has added."""
+    listed = tanks_of(house.read("outlets"))
+    if not house.holds("station_tanks"):
+        return listed
+    stored = house.read("station_tanks").select(listed.columns)
+    return stored.union(insert_if_absent(stored, listed, TANK_KEY))
 
 
 def delivered_lines(notes: DataFrame, outlets: DataFrame) -> DataFrame:

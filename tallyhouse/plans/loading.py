@@ -1,6 +1,6 @@
 """What all loads share: picking requests, logging verdicts and quarantining refusals."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from tallyhouse.operators.dedupe import drop_copies
 from tallyhouse.operators.lookup import relevant_to
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.rules import Rule, broken
-from tallyhouse.sources.warehouse import Append, Changes, Warehouse
+from tallyhouse.sources.files import from_uri
+from tallyhouse.sources.warehouse import FILE_COLUMN, Append, Changes, Rewrite, Warehouse
 
 QUARANTINE = "quarantine"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -52,6 +53,20 @@ def refusals(
     )
 
 
+def edited(
+    house: Warehouse, table: str, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]
+) -> Changes:
+    """The change that passes through `edit` just those files of a table that hold any of `keys`.
+
+    There is none if no file does. `edit` gets whole files with all their columns.
+    """
+    if keys.isEmpty():
+        return {}
+    holders = relevant_to(keys, house.read_with_file(table), keys.columns).select(FILE_COLUMN)
+    touched = [from_uri(row[0]) for row in holders.distinct().collect()]
+    return {table: Rewrite(touched, edit(house.read_whole(table, touched)))} if touched else {}
+
+
 class Load:
     """One job's memory in a warehouse: its log table and its entries in the quarantine.
 
@@ -63,17 +78,31 @@ class Load:
         self.house = house
         self.job = job
         self.log_table = f"{job}_log"
+        self._id_column: str | None = None
 
     def log(self) -> DataFrame:
         """Everything that the job has logged in this warehouse, in any run."""
         return self.house.read(self.log_table)
 
-    def pending(self, feed: DataFrame, id_column: str = "request_id") -> DataFrame:
-        """The records of a feed that the job has not logged yet, each once."""
-        records = drop_copies(feed, id_column)
-        if not self.house.holds(self.log_table):
-            return records
-        return insert_if_absent(relevant_to(feed, self.log(), [id_column]), records, [id_column])
+    def pending(
+        self, feed: DataFrame, id_column: str = "request_id", rivals: Sequence["Load"] = ()
+    ) -> DataFrame:
+        """The records of a feed that neither the job nor its `rivals` have logged, each once.
+
+        Only those files of a log are opened whose range of ids the feed touches.
+        """
+        self._id_column, records = id_column, drop_copies(feed, id_column)
+        for table in (load.log_table for load in (self, *rivals)):
+            if self.house.holds(table):
+                near = self.house.read(table, self.house.files_near(table, feed.select(id_column)))
+                logged = relevant_to(feed, near, [id_column])
+                records = insert_if_absent(logged, records, [id_column])
+        return records
+
+    def with_history(self, judged: DataFrame, key: str) -> DataFrame:
+        """Newly judged requests, together with the logged ones that concern the same `key`."""
+        logged = self.house.read_or_empty(self.log_table, judged.schema)
+        return judged.unionByName(relevant_to(judged, logged, [key]))
 
     def publish(
         self, changes: Changes, log: DataFrame | None = None, refused: Sequence[DataFrame] = ()
@@ -81,10 +110,11 @@ class Load:
         """Publish the changes, the new `log` rows and the `refusals` as one."""
         changes = dict(changes)
         if log is not None:
-            changes[self.log_table] = Append(log)
+            changes[self.log_table] = Append(log, key=self._id_column)
         if refused:
             entries = union_all(refused).select(F.lit(self.job).alias("job"), "*")
-            if self.house.holds(QUARANTINE):
+            # Records that were pending cannot have been refused before.
+            if self.house.holds(QUARANTINE) and self._id_column is None:
                 earlier = self.house.read(QUARANTINE).where(F.col("job") == self.job)
                 key = ["target_table", "record_id"]
                 entries = insert_if_absent(relevant_to(entries, earlier, key), entries, key)

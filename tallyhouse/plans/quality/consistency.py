@@ -8,7 +8,7 @@ from tallyhouse.functions.text import blank_to_null
 from tallyhouse.operators.changes import apply_defaults
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.ordered import highest_before, look_around, lowest_before
+from tallyhouse.operators.ordered import highest_before, look_around
 from tallyhouse.operators.reshape import stack, unnest
 from tallyhouse.operators.rules import duplicate_keys
 from tallyhouse.plans.fuel.network import (
@@ -61,9 +61,16 @@ def unstocked_fuel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_sale_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that repeat an earlier booking in all but the id, and the revenue they add."""
     sales = read_table(spark, data_dir, "fuel_sales").select("sale_id", *SALE_FACTS)
+    facts = F.struct(*SALE_FACTS)
+    repeated = (
+        sales.groupBy(*SALE_FACTS)
+        .agg(F.min("sale_id").alias("original_sale_id"), F.count("*").alias("bookings"))
+        .where(F.col("bookings") > 1)
+        .select(facts.alias("facts"), "original_sale_id")
+    )
     return (
-        look_around(sales, SALE_FACTS, ["sale_id"], original_sale_id=lowest_before("sale_id"))
-        .dropna(subset="original_sale_id")
+        lookup(sales, repeated, {"facts": facts}, "inner")
+        .where(F.col("sale_id") > F.col("original_sale_id"))
         .select("sale_id", "original_sale_id", "station_id", sale_total().alias("excess_amount"))
     )
 

@@ -1,5 +1,6 @@
 """The recruitment agency: candidates, vacancies, applications and placements."""
 
+from tallyhouse.plans.recruitment.billing import agency_billing_run
 from tallyhouse.plans.recruitment.database import recruitment_database_build
 from tallyhouse.plans.recruitment.likelihood import placement_likelihood
 from tallyhouse.plans.recruitment.loads import (
@@ -23,6 +24,7 @@ from tallyhouse.plans.recruitment.reports import (
 
 JOBS = (
     recruitment_database_build,
+    agency_billing_run,
     recruitment_city_load,
     candidate_load,
     job_posting_load,

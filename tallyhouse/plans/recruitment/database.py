@@ -12,14 +12,14 @@ from tallyhouse.operators.changes import add_column
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import assign_ids
 from tallyhouse.operators.rules import Rule, passes, required, split
-from tallyhouse.plans.databases import open_database, publish_database
+from tallyhouse.plans.databases import publish_database, require_own_folder
 from tallyhouse.plans.entities import Entity
 from tallyhouse.plans.loading import refusals
 from tallyhouse.plans.recruitment import forms
 from tallyhouse.plans.recruitment.loads import mark_current_status
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import AUDIT_COLUMN
+from tallyhouse.sources.warehouse import AUDIT_COLUMN, Warehouse, open_warehouse
 
 # Parents before children. The tables of one generation are built side by side.
 GENERATIONS = (
@@ -98,25 +98,15 @@ def _with_cities(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def recruitment_database_build(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_date: date | str | None = None,
-) -> DataFrame:
-    """Normalise the intake forms into the fifteen tables and publish all of them or none.
-
-    Invalid entries, and rows whose parent was not built, go to the quarantine. Ids follow the
-    order of intake, so a rebuild ends in the same tables; every row gets `run_date`, by default
-    today. Returns each table's rows, and its orphans and undated rows, of which there must be none.
-    """
-    house = open_database(spark, data_dir, out_dir, LAYOUT)
+def build_recruitment(house: Warehouse, run_date: date | str | None = None) -> DataFrame:
+    """`recruitment_database_build` on an open warehouse."""
+    require_own_folder(house, LAYOUT)
     stamp = F.lit(parse_date(run_date or house.run_at.date()))
     intake = house.read_input("applications")
     tables, refused = {}, []
     for generation in GENERATIONS:
         steps = {entity.table: partial(_link, entity, intake, tables) for entity in generation}
-        linked = concurrently(spark, steps)
+        linked = concurrently(house.spark, steps)
         for entity in generation:
             needs = _has_parents(entity)
             tables[entity.table], parentless = split(linked[entity.table], needs)
@@ -132,3 +122,18 @@ def recruitment_database_build(
         for name, columns in LAYOUT.items()
     }
     return publish_database(house, "recruitment_database_build", dated, FOREIGN_KEYS, refused)
+
+
+def recruitment_database_build(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date | str | None = None,
+) -> DataFrame:
+    """Normalise the intake forms into the fifteen tables and publish all of them or none.
+
+    Invalid entries, and rows whose parent was not built, go to the quarantine. Ids follow the
+    order of intake, so a rebuild ends in the same tables; every row gets `run_date`, by default
+    today. Returns each table's rows, and its orphans and undated rows, of which there must be none.
+    """
+    return build_recruitment(open_warehouse(spark, data_dir, out_dir), run_date)

@@ -165,7 +165,7 @@ def new_film_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     with house.all_or_nothing():
         if "tokens" not in films.columns:
-            house.publish({"films": Replace(with_tokens(films))})
+            house.publish({"films": Replace(with_tokens(house.read_whole("films")))})
         new_films = completed.where(accepted).select(*fields, "description")
         load.publish(
             {**film_additions(house, new_films), "languages": Append(languages)},

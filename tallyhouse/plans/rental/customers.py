@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import add_column, delete_by_key, update_from
-from tallyhouse.operators.dedupe import drop_copies
-from tallyhouse.operators.lookup import flag_known, flag_parent
+from tallyhouse.operators.changes import add_column, delete_by_key, insert_if_absent, update_from
+from tallyhouse.operators.lookup import flag_known, flag_parent, relevant_to
 from tallyhouse.operators.outcomes import ACCEPTED, first_outcome, outcome_is
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.databases import IntegrityError
-from tallyhouse.plans.loading import Load, last_sent, refusals, requests_of
+from tallyhouse.plans.loading import Load, edited, last_sent, refusals, requests_of
 from tallyhouse.plans.rental.links import activity
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, open_warehouse, read_tables
+from tallyhouse.sources.warehouse import Append, Changes, Warehouse, open_warehouse, read_tables
 
 PROFILE = ["first_name", "last_name", "email", "phone", "address"]
-PROFILE_UPDATES = "profile_updates"
+PROFILE_JOB = "customer_profile_update"
 ERASED = "erased_records"
 DELETED = "deleted"
 
+_ERASED_SCHEMA = "source_table string, record_id bigint, customer_id bigint, outcome string"
+
 
 def active_customer_candidates(
     spark: SparkSession, data_dir: str, min_rentals: int = 43, min_payments: int = 43
@@ -46,31 +47,43 @@ def _unknown_customers(judged: DataFrame) -> DataFrame:
     return refusals(judged.where(~outcome_is(ACCEPTED)), "patrons", "request_id")
 
 
-def update_profiles(house: Warehouse) -> DataFrame:
-    """`customer_profile_update` on an open warehouse."""
-    patrons = add_column(house.read("patrons"), "last_update", F.lit(None).cast("timestamp"))
-    sent = ["customer_id", "received_at", *(f"person.{name}" for name in PROFILE)]
-    requests = requests_of(house.read("app_requests"), "profile", *sent)
-    judged = stage(_judge_by_customer(drop_copies(requests, "request_id"), patrons))
-    patches = (
-        judged.where(outcome_is(ACCEPTED))
+def _patches(requests: DataFrame) -> DataFrame:
+    """Per customer, what the accepted profile requests come to."""
+    return (
+        requests.where(outcome_is(ACCEPTED))
         .groupBy("customer_id")
         .agg(
             *last_sent(PROFILE),
             F.lit(True).alias("is_active"),
             F.max_by("received_at", "request_id").alias("last_update"),
-            F.count("*").alias("request_count"),
         )
     )
-    updated = update_from(patrons.withColumn("request_count", F.lit(0)), patches, "customer_id")
-    Load(house, "customer_profile_update").publish(
-        {
-            "patrons": Replace(updated.table.drop("request_count")),
-            PROFILE_UPDATES: Replace(updated.affected.select(*patches.columns)),
-        },
-        refused=[_unknown_customers(judged)],
-    )
-    return house.read(PROFILE_UPDATES)
+
+
+def update_profiles(house: Warehouse) -> None:
+    """`customer_profile_update` on an open warehouse."""
+    load = Load(house, PROFILE_JOB)
+    sent = ["customer_id", "received_at", *(f"person.{name}" for name in PROFILE)]
+    requests = load.pending(requests_of(house.read("app_requests"), "profile", *sent))
+    judged = stage(_judge_by_customer(requests, house.read("patrons")))
+    # Earlier requests compete again, since one may come after another with a larger id.
+    patches = _patches(load.with_history(judged, "customer_id"))
+
+    def update(patrons: DataFrame) -> DataFrame:
+        stamped = add_column(patrons, "last_update", F.lit(None).cast("timestamp"))
+        return update_from(stamped, patches, "customer_id").table
+
+    touched = judged.where(outcome_is(ACCEPTED)).select("customer_id")
+    load.publish(edited(house, "patrons", touched, update), judged, [_unknown_customers(judged)])
+
+
+def updated_profiles(house: Warehouse) -> DataFrame:
+    """The customers with a profile request as they are stored, and their number of requests."""
+    accepted = Load(house, PROFILE_JOB).log().where(outcome_is(ACCEPTED))
+    counts = accepted.groupBy("customer_id").agg(F.count("*").alias("request_count"))
+    patrons = add_column(house.read("patrons"), "last_update", F.lit(None).cast("timestamp"))
+    profiles = patrons.select("customer_id", *PROFILE, "is_active", "last_update")
+    return profiles.join(counts, "customer_id")
 
 
 def customer_profile_update(
@@ -80,7 +93,9 @@ def customer_profile_update(
 
     Each field takes the value of the latest request that sent it. Returns the updated customers.
     """
-    return update_profiles(open_warehouse(spark, data_dir, out_dir))
+    house = open_warehouse(spark, data_dir, out_dir)
+    update_profiles(house)
+    return updated_profiles(house)
 
 
 def customer_erasure_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,35 +113,55 @@ def customer_erasure_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.unpivot("customer_id", ["payment", "rental"], "source_table", "records_to_delete")
 
 
+def erased_records(house: Warehouse) -> DataFrame:
+    """Every record that an erasure concerned, once, with its latest outcome."""
+    records = house.read_or_empty(ERASED, _ERASED_SCHEMA)
+    deleted, blocked = records.where(outcome_is(DELETED)), records.where(~outcome_is(DELETED))
+    key = ["source_table", "record_id"]
+    return deleted.union(insert_if_absent(relevant_to(blocked, deleted, key), blocked, key))
+
+
 def erase_histories(house: Warehouse) -> DataFrame:
     """`customer_history_erasure` on an open warehouse."""
     load = Load(house, "customer_history_erasure")
     requests = load.pending(requests_of(house.read("app_requests"), "erase", "customer_id"))
     judged = stage(_judge_by_customer(requests, house.read("patrons")))
-    customers = judged.where(outcome_is(ACCEPTED))
-    rentals = house.read("rentals")
+    customers = judged.where(outcome_is(ACCEPTED)).select("customer_id")
 
     payments = delete_by_key(house.read("payments"), customers, "customer_id")
-    own_rentals = delete_by_key(rentals, customers, "customer_id").affected
-    own_rentals = flag_known(own_rentals, payments.table, "is_still_paid", ["rental_id"])
-    fate = first_outcome(DELETED, blocked=F.col("is_still_paid")).alias("outcome")
-    own_rentals = stage(own_rentals.select("rental_id", "customer_id", fate))
-    own_payments = payments.affected.select("payment_id", "customer_id", F.lit(DELETED))
+    rental = ["rental_id", "customer_id"]
+    blocked = erased_records(house).where(~outcome_is(DELETED)).select("record_id", "customer_id")
+    own_rentals = delete_by_key(house.read("rentals"), customers, "customer_id").affected
+    due = own_rentals.select(rental).union(blocked).distinct()
+    still_paid = relevant_to(due, payments.table, ["rental_id"])
+    fate = first_outcome(DELETED, blocked=F.col("is_paid")).alias("outcome")
+    fates = stage(flag_known(due, still_paid, "is_paid", ["rental_id"]).select(*rental, fate))
+    gone = fates.where(outcome_is(DELETED))
+    newly_blocked = insert_if_absent(
+        blocked.toDF(*rental), fates.where(~outcome_is(DELETED)), rental
+    )
     record = ("record_id", "customer_id", "outcome")
-    erased = {"payment": own_payments.toDF(*record), "rental": own_rentals.toDF(*record)}
-    gone = own_rentals.where(outcome_is(DELETED))
+    own_payments = payments.affected.select("payment_id", "customer_id", F.lit(DELETED))
+    erased = {
+        "payment": own_payments.toDF(*record),
+        "rental": gone.union(newly_blocked).toDF(*record),
+    }
+
+    def deletion(table: str, doomed: DataFrame, key: str) -> Changes:
+        return edited(
+            house, table, doomed.select(key), lambda rows: delete_by_key(rows, doomed, key).table
+        )
 
     with house.all_or_nothing():
         changes = {
-            "payments": Replace(payments.table),
-            "rentals": Replace(delete_by_key(rentals, gone, "rental_id").table),
+            **deletion("payments", customers, "customer_id"),
+            **deletion("rentals", gone, "rental_id"),
             ERASED: Append(stack("source_table", erased)),
         }
         load.publish(changes, log=judged, refused=[_unknown_customers(judged)])
-        still_paid = house.read("payments").select("rental_id").distinct()
-        if not still_paid.join(gone, "rental_id", "semi").isEmpty():
+        if not relevant_to(gone, house.read("payments"), ["rental_id"]).isEmpty():
             raise IntegrityError("the erasure would leave payments without their rental")
-    return house.read(ERASED)
+    return erased_records(house)
 
 
 def customer_history_erasure(
@@ -134,8 +169,8 @@ def customer_history_erasure(
 ) -> DataFrame:
     """Delete the requested customers' payments and rentals, from both tables or from neither.
 
-    A rental that somebody else paid for stays and is 'blocked', so no payment is orphaned.
-    Returns every record concerned. Earlier versions of the tables still hold the rows until the
-    warehouse's `unused_paths` are removed.
+    A rental that somebody else paid for stays and is 'blocked', so no payment is orphaned; it goes
+    in the first run after its last payment has gone. Returns every record concerned. The input
+    files still hold the rows, and so do the warehouse's `unused_paths` until they are removed.
     """
     return erase_histories(open_warehouse(spark, data_dir, out_dir))

@@ -140,7 +140,9 @@ def films_in_stock_by_title(
     films, inventory, rentals, patrons = read_tables(
         spark, data_dir, "films", "inventory", "rentals", "patrons"
     )
-    hits = (F.when(F.like(F.upper("title"), F.upper(F.lit(text))), text) for text in patterns)
+    # Only % and _ are special, so a backslash must not act as LIKE's escape character.
+    escaped = {text: F.upper(F.lit(text.replace("\\", "\\\\"))) for text in patterns}
+    hits = (F.when(F.like(F.upper("title"), escaped[text]), text) for text in patterns)
     matching = films.select(
         "film_id",
         F.col("title").alias("film_title"),

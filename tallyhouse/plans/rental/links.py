@@ -39,21 +39,26 @@ def appearances(films: DataFrame, *film_columns: str) -> DataFrame:
 
 
 def films_with_categories(house: Warehouse) -> DataFrame:
-    """`films`, with the categories of the link table once a load has published that."""
+    """`films`, whose lists of categories are extended by those that a load has linked."""
     films = house.read("films")
     if not house.holds("film_category"):
         return films
     linked = house.read("film_category").groupBy("film_id").agg(F.collect_set("category"))
-    return films.drop("categories").join(linked.toDF("film_id", "categories"), "film_id", "left")
+    both = F.flatten(F.array_compact(F.array("categories", "_linked")))
+    lowered = F.array_distinct(F.transform(both, lambda name: F.lower(name)))
+    joined = films.join(linked.toDF("film_id", "_linked"), "film_id", "left")
+    return joined.withColumn("categories", lowered).drop("_linked")
 
 
 def film_cast(house: Warehouse, *film_columns: str) -> DataFrame:
-    """The films' `appearances`, from the link table once a load has published that."""
+    """The films' `appearances`, from the link table for those films that a load has put there."""
     films = house.read("films")
     if not house.holds("film_actor"):
         return appearances(films, *film_columns)
-    named = lookup(house.read("film_actor"), house.read("actors"), "actor_id", "inner")
-    return lookup(named, films, "film_id", "inner").select(*film_columns, *ACTOR)
+    links = house.read("film_actor")
+    named = lookup(links, house.read("actors"), "actor_id", "inner")
+    linked = lookup(named, films, "film_id", "inner").select(*film_columns, *ACTOR)
+    return linked.unionByName(appearances(films.join(links, "film_id", "anti"), *film_columns))
 
 
 def activity(rentals: DataFrame, payments: DataFrame) -> DataFrame:

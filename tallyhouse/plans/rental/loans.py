@@ -8,10 +8,10 @@ from tallyhouse.operators.lookup import flag_known, flag_parent, lookup, relevan
 from tallyhouse.operators.numbering import assign_ids, highest_id
 from tallyhouse.operators.outcomes import first_outcome, only_if, outcome_is, refuse_repeats
 from tallyhouse.operators.rules import passes, required
-from tallyhouse.plans.loading import Load, refusals, requests_of
+from tallyhouse.plans.loading import Load, edited, refusals, requests_of
 from tallyhouse.plans.rental.customers import ERASED
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, open_warehouse
+from tallyhouse.sources.warehouse import Append, Warehouse, open_warehouse
 
 RENTED = "rented"
 CLOSED = "closed"
@@ -35,10 +35,13 @@ def judge_checkouts(requests: DataFrame, house: Warehouse) -> DataFrame:
     A checkout exists if its customer rented any copy of the title at that store and moment.
     Asking only about the chosen copy would let a repeated request book the next one.
     """
+    requests = requests.withColumn("title_key", F.lower("film_title"))
     titles = house.read("films").select(
         "film_id", F.lower("title").alias("title_key"), "rental_rate"
     )
-    copies = lookup(house.read("inventory"), titles, "film_id", "inner")
+    titles = relevant_to(requests, titles, ["title_key"])
+    stocked = relevant_to(requests, house.read("inventory"), ["store_id"])
+    copies = lookup(stocked, titles, "film_id", "inner")
     first_copies = copies.groupBy(*_SHELF).agg(
         F.min("inventory_id").alias("inventory_id"),
         F.min_by("rental_rate", "inventory_id").cast("decimal(5,2)").alias("amount"),
@@ -46,7 +49,7 @@ def judge_checkouts(requests: DataFrame, house: Warehouse) -> DataFrame:
     visits = relevant_to(requests, house.read("rentals"), _VISIT)
     booked = lookup(visits, copies.select("inventory_id", *_SHELF), "inventory_id", "inner")
 
-    judged = lookup(requests.withColumn("title_key", F.lower("film_title")), first_copies, _SHELF)
+    judged = lookup(requests, first_copies, _SHELF)
     judged = flag_parent(judged, house.read("patrons"), "_is_patron", "customer_id")
     judged = resolve(judged, house.read("staff"), "staff_id", ["store_id"], ["outlet_id"])
     judged = flag_known(judged, booked, "_is_booked", [*_VISIT, *_SHELF])
@@ -65,7 +68,7 @@ def check_out(house: Warehouse) -> DataFrame:
     """`rental_checkout` on an open warehouse."""
     load = Load(house, "rental_checkout")
     sent = ["customer_id", "store_id", "loan.film_title", "loan.rental_date"]
-    requests = load.pending(requests_of(house.read("app_requests"), "checkout", *sent))
+    requests = stage(load.pending(requests_of(house.read("app_requests"), "checkout", *sent)))
     rentals, payments = house.read("rentals"), house.read("payments")
     # An id that was erased, or that a stray payment still names, must not be given out again.
     erased = highest_id(house.read_or_empty(ERASED, "record_id bigint"), "record_id")
@@ -103,7 +106,7 @@ def rental_checkout(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def judge_returns(requests: DataFrame, rentals: DataFrame) -> DataFrame:
-    """Add each return's `outcome`, and its rental's `final_return` once all are applied."""
+    """Add each return's `outcome`."""
     loans = relevant_to(requests, rentals, ["rental_id"]).select(
         "rental_id", "rental_date", F.col("return_date").alias("_returned")
     )
@@ -114,12 +117,7 @@ def judge_returns(requests: DataFrame, rentals: DataFrame) -> DataFrame:
         already_returned=F.isnotnull("_returned"),
     )
     judged = lookup(requests, loans, "rental_id").withColumn("outcome", outcome)
-    judged = stage(
-        refuse_repeats(judged, ["rental_id"], ["request_id"], "already_returned", CLOSED)
-    )
-    closing = judged.where(outcome_is(CLOSED))
-    closed = resolve(judged, closing, "return_date", ["rental_id"], into="_closed")
-    return closed.withColumn("final_return", F.coalesce("_returned", "_closed"))
+    return refuse_repeats(judged, ["rental_id"], ["request_id"], "already_returned", CLOSED)
 
 
 def rental_return_update(
@@ -127,20 +125,22 @@ def rental_return_update(
 ) -> DataFrame:
     """Close open rentals with the first possible return date that comes in for them.
 
-    Returns every request with its outcome and the return date that its rental ended up with.
+    Returns every request so far with its outcome and the return date that its rental has now.
     """
     house = open_warehouse(spark, data_dir, out_dir)
     load = Load(house, "rental_return_update")
-    rentals = house.read("rentals")
     requests = requests_of(house.read("app_requests"), "return", "rental_id", "loan.return_date")
-    judged = judge_returns(load.pending(requests), rentals)
-    closed = outcome_is(CLOSED)
-    patches = judged.where(closed).select("rental_id", "return_date")
-    updated = update_from(rentals, apply_defaults(patches, last_update=house.run_at), "rental_id")
-    final_return = F.col("final_return").alias("return_date")
+    judged = stage(judge_returns(load.pending(requests), house.read("rentals")))
+    closed = judged.where(outcome_is(CLOSED))
+    patches = apply_defaults(closed.select("rental_id", "return_date"), last_update=house.run_at)
+
+    def close(rentals: DataFrame) -> DataFrame:
+        return update_from(rentals, patches, "rental_id").table
+
     load.publish(
-        {"rentals": Replace(updated.table)},
-        log=judged.select("request_id", "rental_id", "outcome", final_return),
-        refused=[refusals(judged.where(~closed), "rentals", "request_id")],
+        edited(house, "rentals", closed.select("rental_id"), close),
+        log=judged.select("request_id", "rental_id", "outcome"),
+        refused=[refusals(judged.where(~outcome_is(CLOSED)), "rentals", "request_id")],
     )
-    return load.log()
+    returned = relevant_to(load.log(), house.read("rentals"), ["rental_id"])
+    return lookup(load.log(), returned.select("rental_id", "return_date"), "rental_id")

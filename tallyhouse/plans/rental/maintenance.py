@@ -1,7 +1,5 @@
 """The whole upkeep of the rental tables in one resumable run."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +8,14 @@ from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.loading import Load
 from tallyhouse.plans.rental import catalogue, customers, loans, tagging
 from tallyhouse.plans.rental.links import appearances, each_category
+from tallyhouse.plans.stages import run_stages
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.warehouse import Warehouse, open_warehouse
 
-logger = logging.getLogger(__name__)
-
 STAGES = {
     "films": catalogue.load_films,
-    "cast": tagging.load_cast,
+    "actors": tagging.load_actors,
+    "cast": tagging.link_cast,
     "categories": tagging.load_categories,
     "inventory": catalogue.load_inventory,
     "profiles": customers.update_profiles,
@@ -30,7 +28,7 @@ FINISHED_STAGES = "rental_maintenance_run.finished_stages"
 def rental_maintenance_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Add films, cast, categories and copies; update and erase customers; book checkouts.
+    """Add films, actors, cast, categories and copies; update and erase customers; book checkouts.
 
     Each stage works on what the earlier ones left and publishes all its changes or none,
     together with a note that it is finished. After a stop the run resumes at the first
@@ -38,17 +36,7 @@ def rental_maintenance_run(
     come since. Returns per table the rows given, inserted, updated, deleted and now stored.
     """
     house = open_warehouse(spark, data_dir, out_dir)
-    finished = house.mark(FINISHED_STAGES, [])
-    if finished == list(STAGES):
-        finished = []
-    for name, run_stage in STAGES.items():
-        if name in finished:
-            continue
-        finished = [*finished, name]
-        with house.all_or_nothing():
-            run_stage(house)
-            house.publish({}, marks={FINISHED_STAGES: finished})
-        logger.info("rental maintenance: stage %s published", name)
+    run_stages(house, FINISHED_STAGES, STAGES)
     return _row_balance(house)
 
 
@@ -77,7 +65,7 @@ def _row_balance(house: Warehouse) -> DataFrame:
             "rentals": checkouts,
             "payments": checkouts,
         },
-        "rows_updated": {"patrons": house.read(customers.PROFILE_UPDATES)},
+        "rows_updated": {"patrons": customers.updated_profiles(house)},
         "rows_deleted": {
             "rentals": deleted.where(F.col("source_table") == "rental"),
             "payments": deleted.where(F.col("source_table") == "payment"),

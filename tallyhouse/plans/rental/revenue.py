@@ -18,8 +18,24 @@ from tallyhouse.functions.text import blank_to_null
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.rental.links import each_category, films_with_categories, with_rented_copy
 from tallyhouse.sources.literals import literal_rows
+from tallyhouse.sources.views import keep_view, table_sql
 from tallyhouse.sources.warehouse import Warehouse, read_tables
 
+_QUARTER_VIEW = """
+WITH per_film AS (
+    SELECT film_id, sum(amount) AS amount
+    FROM {payments} JOIN {rentals} USING (rental_id) JOIN {inventory} USING (inventory_id)
+    WHERE payment_date >= timestamp_seconds(unix_date({first_day}) * 86400L)
+      AND payment_date < timestamp_seconds(unix_date(add_months({first_day}, 3)) * 86400L)
+    GROUP BY film_id
+),
+links AS (SELECT DISTINCT film_id, lower(name) AS category FROM ({links}) WHERE name IS NOT NULL)
+SELECT category, CAST(coalesce(sum(amount), 0) AS decimal(18,2)) AS total_sales_revenue
+FROM per_film JOIN links USING (film_id)
+GROUP BY category
+ORDER BY total_sales_revenue DESC, category
+"""
+
 
 def store_revenue_since(
     spark: SparkSession, data_dir: str, since: date | str = "2017-04-01"
@@ -120,8 +136,21 @@ def create_current_quarter_view(
     name: str = "category_revenue_this_quarter",
     today: date | str | None = None,
 ) -> None:
-    """Offer the running quarter's revenue as a temporary view, which moves on with the clock."""
-    current_quarter_category_revenue(spark, data_dir, today).createOrReplaceTempView(name)
+    """Offer the running quarter's revenue as a live view, which moves on with the clock."""
+    if today is None:
+        day = "date_from_unix_date(int(unix_seconds(current_timestamp()) div 86400))"
+    else:
+        day = f"DATE '{parse_date(today)}'"
+
+    def query(house: Warehouse) -> str:
+        tables = {name: table_sql(house, name) for name in ("payments", "rentals", "inventory")}
+        links = [f"SELECT film_id, explode(categories) AS name FROM {table_sql(house, 'films')}"]
+        if house.holds("film_category"):
+            links.append(f"SELECT film_id, category FROM {table_sql(house, 'film_category')}")
+        first_day = f"trunc({day}, 'quarter')"
+        return _QUARTER_VIEW.format(**tables, links=" UNION ALL ".join(links), first_day=first_day)
+
+    keep_view(Warehouse(spark, data_dir), name, query)
 
 
 def category_revenue_for_dates(

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import search_words, words
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import inlined_if_tiny, lookup
 from tallyhouse.operators.stemming import with_stems
 from tallyhouse.sources.literals import literal_rows
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Append, Changes, Replace, Warehouse, open_warehouse
 
 FULLTEXT = "film_fulltext"
@@ -37,7 +38,7 @@ def with_tokens(films: DataFrame) -> DataFrame:
 def film_search_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each film's search words in `films`: distinct, lower-cased, sorted and unstemmed."""
     house = open_warehouse(spark, data_dir, out_dir)
-    house.publish({"films": Replace(with_tokens(house.read("films")))})
+    house.publish({"films": Replace(with_tokens(house.read_whole("films")))})
     return house.read("films").select("film_id", "tokens", F.size("tokens").alias("token_count"))
 
 
@@ -45,6 +46,22 @@ def _fingerprinted(films: DataFrame) -> DataFrame:
     return films.select("film_id", F.xxhash64(_text()).alias("text_hash"), _text().alias("text"))
 
 
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """Per text and `word` its `positions`, from 1. A text without any gets a null word.
+
+    Stop words, the hottest keys there are, are dropped before they leave their row.
+    """
+    placed = F.transform(
+        words("text"), lambda word, place: F.struct(word.alias("word"), (place + 1).alias("place"))
+    )
+    kept = F.filter(placed, lambda entry: ~entry.word.isin(ENGLISH_STOP_WORDS))
+    return (
+        texts.select("film_id", "text_hash", F.inline_outer(kept))
+        .groupBy("film_id", "text_hash", "word")
+        .agg(F.collect_list("place").alias("positions"))
+    )
+
+
 def _lexemes(occurrences: DataFrame) -> DataFrame:
     """Each distinct `word` that is no stop word, with its `lexeme`."""
     vocabulary = occurrences.select("word").where(~F.col("word").isin(ENGLISH_STOP_WORDS))
@@ -52,24 +69,44 @@ def _lexemes(occurrences: DataFrame) -> DataFrame:
 
 
 def _index(texts: DataFrame) -> DataFrame:
-    """The sorted `lexemes` of each text with their positions, counted from 1.
+    """The sorted `lexemes` of each text with their positions.
 
     Each distinct word is stemmed once, however many films use it.
     """
-    occurrences = texts.select(
-        "film_id", "text_hash", F.posexplode_outer(words("text")).alias("place", "word")
-    )
-    stemmed = lookup(occurrences, _lexemes(occurrences), "word")
+    occurrences = _occurrences(texts)
+    vocabulary = texts.select(F.explode(F.array_distinct(words("text"))).alias("word"))
     entry = F.when(F.isnotnull("lexeme"), F.struct("lexeme", "positions"))
     return (
-        stemmed.repartition("film_id")
+        lookup(occurrences, _lexemes(vocabulary), "word")
+        .repartition("film_id")
         .groupBy("film_id", "text_hash", "lexeme")
-        .agg(F.sort_array(F.collect_list(F.col("place") + 1)).alias("positions"))
+        .agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions"))
         .groupBy("film_id", "text_hash")
         .agg(F.sort_array(F.collect_list(entry)).alias("lexemes"))
     )
 
 
+def _hits_in_texts(texts: DataFrame, wanted: list[str]) -> DataFrame:
+    """film_id and hits of the texts that hold every wanted lexeme. A stem keeps its initial."""
+    initials = sorted({lexeme[0] for lexeme in wanted})
+    likely = F.filter(words("text"), lambda word: F.left(word, F.lit(1)).isin(initials))
+    found = texts.select("film_id", F.explode(likely).alias("word"))
+    forms = inlined_if_tiny(stage(_lexemes(found)).where(F.col("lexeme").isin(wanted)))
+    return (
+        lookup(found, forms, "word", "inner")
+        .groupBy("film_id")
+        .agg(F.count("*").cast("int").alias("hits"), F.collect_set("lexeme").alias("found"))
+        .where(F.size("found") == len(wanted))
+        .drop("found")
+    )
+
+
+def _hits_in_index(index: DataFrame, wanted: list[str]) -> DataFrame:
+    found = F.filter("lexemes", lambda entry: entry.lexeme.isin(wanted))
+    hits = F.size(F.flatten(found["positions"])).alias("hits")
+    return index.where(F.size(found) == len(wanted)).select("film_id", "text_hash", hits)
+
+
 def film_fulltext_lexemes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -103,7 +140,7 @@ def film_text_search(
     """The films whose title or description has every word of `query`, in any of its forms.
 
     Stop words are ignored, and the films with the most `hits` come first. A warehouse's stored
-    full-text field is used if there is one.
+    full-text field is used where it is current; new and reworded films are searched in their text.
     """
     house = Warehouse(spark, data_dir)
     films = house.read("films")
@@ -111,14 +148,15 @@ def film_text_search(
     wanted = sorted({row.lexeme for row in _lexemes(asked.toDF("word")).collect()})
     if not wanted:
         raise ValueError(f"query {query!r} holds no word to search for")
-    index = house.read(FULLTEXT) if house.holds(FULLTEXT) else _index(_fingerprinted(films))
-    return (
-        index.withColumn("found", F.filter("lexemes", lambda entry: entry.lexeme.isin(wanted)))
-        .where(F.size("found") == len(wanted))
-        .join(films, "film_id")
-        .select("film_id", "title", F.size(F.flatten("found.positions")).alias("hits"))
-        .orderBy(F.desc("hits"), "film_id")
-    )
+    texts, unchanged = _fingerprinted(films), ["film_id", "text_hash"]
+    if house.holds(FULLTEXT):
+        index = house.read(FULLTEXT)
+        indexed = _hits_in_index(index, wanted).join(texts, unchanged, "semi").drop("text_hash")
+        outdated = stage(texts.select(unchanged).join(index, unchanged, "anti"))
+        hits = indexed.union(_hits_in_texts(texts.join(outdated, unchanged, "semi"), wanted))
+    else:
+        hits = _hits_in_texts(texts, wanted)
+    return films.select("film_id", "title").join(hits, "film_id").orderBy(F.desc("hits"), "film_id")
 
 
 def film_additions(house: Warehouse, new_films: DataFrame) -> Changes:

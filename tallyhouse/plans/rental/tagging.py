@@ -50,9 +50,13 @@ def _publish_links(
     load.publish({table: Append(added.distinct())}, log=new, refused=refused)
 
 
-def _add_actors(house: Warehouse, wishes: DataFrame) -> None:
+def _wished_actors(house: Warehouse) -> DataFrame:
+    return _wishes(house, F.inline("film.actors")).dropna(subset=NAME)
+
+
+def load_actors(house: Warehouse) -> None:
     """Extend `actors` by those in the films' lists and, with fresh ids, by the unknown names."""
-    listed = appearances(house.read("films"))
+    listed, wishes = appearances(house.read("films")), _wished_actors(house)
     stored = house.read_or_empty("actors", listed.schema)
     name_keys = dict(zip(("first_key", "last_key"), lowered(*NAME)))
     known = listed.unionByName(stored).withColumns(name_keys)
@@ -65,21 +69,20 @@ def _add_actors(house: Warehouse, wishes: DataFrame) -> None:
     house.publish({"actors": Append(carried_over.unionByName(new.select(*ACTOR)))})
 
 
-def load_cast(house: Warehouse) -> DataFrame:
-    """`film_cast_load` on an open warehouse."""
+def link_cast(house: Warehouse) -> DataFrame:
+    """Link the requested actors, whom `load_actors` has published, and give all new links."""
     load, films = Load(house, "film_cast_load"), house.read("films")
-    wishes = _wishes(house, F.inline("film.actors")).dropna(subset=NAME)
-    _add_actors(house, wishes)
-
-    name = lowered(*NAME)
+    wishes, name = _wished_actors(house), lowered(*NAME)
     wished = _per_film(wishes.withColumns(dict(zip(NAME, name))), films)
     wished = resolve(wished, appearances(films), "actor_id", name, into="existing_actor_id")
     wished = resolve(wished, house.read("actors"), "actor_id", name)
+    # A request that came after the actors were loaded has no id yet, and waits for the next run.
+    wished = wished.withColumn("actor_id", F.coalesce("existing_actor_id", "actor_id"))
     _publish_links(
         load,
         "film_actor",
         listed=appearances(films, "film_id").select("film_id", "actor_id"),
-        wished=wished.withColumn("actor_id", F.coalesce("existing_actor_id", "actor_id")),
+        wished=wished.dropna(subset="actor_id"),
         refused=[_unknown("title", wishes, _titles(films), "film_actor")],
     )
     return load.log().select("film_id", *NAME, "existing_actor_id")
@@ -91,7 +94,9 @@ def film_cast_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The actors are published first and stay if linking fails. Returns the new links;
     `existing_actor_id` is null for an actor whom no film listed before.
     """
-    return load_cast(open_warehouse(spark, data_dir, out_dir))
+    house = open_warehouse(spark, data_dir, out_dir)
+    load_actors(house)
+    return link_cast(house)
 
 
 def load_categories(house: Warehouse) -> DataFrame:

@@ -2,38 +2,54 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.arguments import distinct_values
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.operators.changes import add_column
 from tallyhouse.operators.reshape import stack
+from tallyhouse.session import concurrently
+from tallyhouse.sources.files import from_uri
 from tallyhouse.sources.schemas import STORED
-from tallyhouse.sources.warehouse import AUDIT_COLUMN, Replace, Warehouse, open_warehouse
+from tallyhouse.sources.warehouse import (
+    AUDIT_COLUMN,
+    FILE_COLUMN,
+    Replace,
+    Rewrite,
+    Warehouse,
+    open_warehouse,
+)
 
 AUDITED_TABLES = (*STORED, "applications")
 
 
-def _with_all_columns(house: Warehouse, name: str) -> DataFrame:
-    """An extract is read as it is, since its declared schema would hide an audit column."""
-    if house.holds(name):
-        return house.read(name)
-    return house.spark.read.parquet(house.input_path(name))
+def _dated(house: Warehouse, name: str, run_date: date) -> Replace | Rewrite | None:
+    """The change that dates the rows of those files of a table which came without audit dates."""
+    whole = house.read_whole(name)
+    if AUDIT_COLUMN not in whole.columns:
+        return Replace(whole.withColumn(AUDIT_COLUMN, F.lit(run_date)))
+    per_file = house.read_with_file(name, whole.schema).groupBy(FILE_COLUMN)
+    dates = per_file.agg(F.count(AUDIT_COLUMN).alias("dates"))
+    undated = [from_uri(row[0]) for row in dates.where(F.col("dates") == 0).collect()]
+    if not undated and AUDIT_COLUMN in house.schema(name).names:
+        return None
+    return Rewrite(
+        undated, house.read_whole(name, undated).withColumn(AUDIT_COLUMN, F.lit(run_date))
+    )
 
 
 def add_audit_dates(house: Warehouse, tables: Sequence[str], run_date: date) -> None:
-    """Publish each table with the audit column, unless it is published with one already.
+    """Give `run_date` to the rows that were delivered without the audit column; others keep theirs.
 
-    From then on the warehouse dates the rows that any job appends with that job's run date.
+    From then on the warehouse dates the rows that any job appends with that job's run date, and
+    files that land later get the date of the next run of this step.
     """
-    changes = {}
-    for name in tables:
-        rows = _with_all_columns(house, name)
-        if not (house.holds(name) and AUDIT_COLUMN in rows.columns):
-            changes[name] = Replace(add_column(rows, AUDIT_COLUMN, F.lit(run_date)))
-    house.publish(changes)
+    planned = concurrently(
+        house.spark, {name: partial(_dated, house, name, run_date) for name in tables}
+    )
+    house.publish({name: change for name, change in planned.items() if change})
 
 
 def audit_column_backfill(

@@ -36,8 +36,8 @@ def compact(
 ) -> None:
     """Rewrite a table without its `doomed` rows, into files that are even ranges of `order`.
 
-    The new table replaces the old one only after its rows have been counted back. Files and
-    bytes before and after are added to the table `compaction_log`.
+    The new table replaces the old one only after its rows and columns, undeclared ones too, have
+    been read back. Files and bytes before and after are added to the table `compaction_log`.
     """
     require_positive("target_file_bytes", target_file_bytes)
 
@@ -50,13 +50,15 @@ def compact(
     before = measure()
     remaining = before.rows - before.doomed
     files = files_needed(before.length * remaining / max(before.rows, 1), target_file_bytes)
-    kept = delete_where(house.read(table), doomed).table
+    kept = delete_where(house.read_whole(table), doomed).table
     packed = kept.repartitionByRange(files, *order).sortWithinPartitions(*order)
     with house.all_or_nothing():
         house.publish({table: Replace(packed)})
         after = measure()
         if after.rows != remaining:
             raise IntegrityError(f"compacted {table} has {after.rows} rows and not {remaining}")
+        if house.read(table).dtypes != kept.dtypes:
+            raise IntegrityError(f"compacted {table} does not have the columns {kept.dtypes}")
         entry = {
             "table_name": table,
             "compacted_at": house.run_at,
@@ -83,7 +85,7 @@ def table_compaction(
     packing from time to time. Returns files and bytes before and after.
     """
     house = open_warehouse(spark, data_dir, out_dir)
-    columns = house.read(table).columns
+    columns = house.schema(table).names
     order = order or [name for name in columns if name.endswith("_id")] or columns
     compact(house, table, F.lit(False), order, target_file_bytes)
     log = Load(house, "compaction").log()

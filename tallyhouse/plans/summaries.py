@@ -1,13 +1,61 @@
-"""Stored totals that absorb batches of new rows."""
+"""Stored totals that absorb batches of new rows, and follow changes to old ones."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import files
+from tallyhouse.sources.literals import no_rows
 from tallyhouse.sources.warehouse import Replace, Warehouse
 
 
+class Versions:
+    """Some tables as they were when a total last included them, and as they are now.
+
+    `columns` gives for each table the schema of what the total depends on. If nothing is on record
+    under `mark`, or a file of then has been removed since, the earlier version counts as empty and
+    `is_first` tells the total to start over.
+    """
+
+    def __init__(self, house: Warehouse, mark: str, columns: Mapping[str, str]):
+        self._house, self._columns = house, columns
+        self._now = {table: house.files(table) for table in columns}
+        recorded = house.mark(mark)
+        self.are_equal = recorded == self._now
+        self.is_first = recorded is None or not all(
+            files.exists(house.spark, path)
+            for table in columns
+            for path in set(recorded[table]) - set(self._now[table])
+        )
+        self._then = dict.fromkeys(columns, ()) if self.is_first else recorded
+        self.marks = {mark: self._now}
+
+    def now(self, table: str) -> DataFrame:
+        """The table today."""
+        return self._read(table, self._now[table])
+
+    def then(self, table: str) -> DataFrame:
+        """The table as the total knows it."""
+        return self._read(table, self._then[table])
+
+    def exchanged_rows(self, table: str) -> DataFrame:
+        """The rows of files added since, with `sign` 1, and of files retired, with `sign` -1."""
+        now, then = set(self._now[table]), set(self._then[table])
+        added = self._read(table, now - then).withColumn("sign", F.lit(1))
+        return added.union(self._read(table, then - now).withColumn("sign", F.lit(-1)))
+
+    def changed(self, table: str) -> DataFrame:
+        """The rows that are in only one of the versions; those merely moved cancel out."""
+        rows = self.exchanged_rows(table)
+        net = rows.groupBy(rows.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+        return net.where(F.col("sign") != 0).drop("sign")
+
+    def _read(self, table: str, paths: Collection[str]) -> DataFrame:
+        empty = no_rows(self._house.spark, self._columns[table])
+        return self._house.read(table, paths).select(empty.columns) if paths else empty
+
+
 def merged_totals(
     house: Warehouse,
     table: str,

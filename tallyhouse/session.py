@@ -43,7 +43,9 @@ def build_session(
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    prefer_settings(spark)
+    return spark
 
 
 def prefer_settings(spark: SparkSession) -> None:

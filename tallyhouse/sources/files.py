@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def from_uri(uri: str) -> str:
+    """A file name as Spark reports it, spelled as `qualified` does."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path by name that matches a pattern. The others never leave the JVM."""
+    file_system, location = locate(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file and not a folder."""
     file_system, location = locate(spark, path)
@@ -68,5 +87,17 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 def file_sizes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per data file under `paths`, with its `length` in bytes. No content is read."""
+    return _listing(spark, paths).select("length")
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The length of each data file at or under a qualified `path`; none if it is missing."""
+    file_system, location = locate(spark, path)
+    if file_system.isFile(location):
+        return {path: file_system.getFileStatus(location).getLen()}
+    return dict(sorted(_listing(spark, [path]).collect())) if file_system.exists(location) else {}
+
+
+def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return reader.load(list(paths)).select("length")
+    return reader.load(list(paths)).select("path", "length")

@@ -2,40 +2,55 @@
 
 Parquet cannot update rows or commit several tables at once. So every write goes to a new
 folder, `<table>/run=<id>`, and a small manifest, `_commits/<version>.json`, is written last to
-name the folders that make up each table. Readers follow the newest manifest and never see a
-half-finished change. Nothing is overwritten or deleted, and one writer works at a time.
+name the parts that make up each table. Readers follow the newest manifest and never see a
+half-finished change. Nothing published is overwritten or deleted, and one writer works at a time.
+
+An input table is never copied. It consists of its input files, including those that land later,
+less the ones that a rewrite has absorbed, plus the parts written here.
 """
 
 import copy
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import concurrently, prefer_settings
+from tallyhouse.session import concurrently
 from tallyhouse.sources import files, schemas
+from tallyhouse.sources.inputs import InputConflict, InputTable
 from tallyhouse.sources.literals import no_rows
 from tallyhouse.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
 AUDIT_COLUMN = "record_ts"
+FILE_COLUMN = "_file"
+
+_ID_BLOCK_BITS = 16
+
+# Called with the warehouse after each commit that this process makes.
+commit_listeners: list[Callable[["Warehouse"], None]] = []
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. Columns they lack stay null; an audit column gets the run date."""
+    """Add rows to a table. Columns they lack stay null; an audit column gets the run date.
+
+    A new table may name an id column as its `key`, for `Warehouse.files_near` to go by.
+    """
 
     rows: DataFrame
+    key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -43,22 +58,33 @@ class Replace:
     """Give a table new content. A new table may get one folder per value of `partition_by`.
 
     With `only`, just those partitions are replaced and the files of the others stay untouched.
+    A `standalone` table merely shares its name with an input, and takes up none of its files.
     """
 
     rows: DataFrame
     partition_by: str | None = None
     only: Collection[object] | None = None
+    standalone: bool = False
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """Put `rows` in the place of some of a table's `files`, and leave the others untouched."""
+
+    files: Collection[str]
+    rows: DataFrame
 
 
-Changes = Mapping[str, Append | Replace]
+Change = Append | Replace | Rewrite
+Changes = Mapping[str, Change]
 
 
 class Warehouse:
     """The tables in `folder` as of the moment it is opened, plus what this object publishes.
 
-    An input table that was never published here is read from `inputs`, a plain folder of
-    `<name>.parquet` tables, which the warehouse remembers. A plain folder can itself be opened
-    as a warehouse without any commit, which is how every report reads both kinds.
+    The input tables lie in `inputs`, a plain folder of `<name>.parquet` tables, which the
+    warehouse remembers. A plain folder can itself be opened as a warehouse without any commit,
+    which is how every report reads both kinds.
     """
 
     def __init__(
@@ -67,22 +93,24 @@ class Warehouse:
         folder: str,
         inputs: str | None = None,
         run_at: datetime | None = None,
+        known_version: int = 0,
     ):
-        prefer_settings(spark)
         self.spark = spark
         self.folder = files.qualified(spark, str(folder))
         self.run_at = (run_at or datetime.now()).astimezone(timezone.utc)
         self._in_transaction = False
+        self._input_tables: dict[str, InputTable] = {}
+        self._without_clashes: set[str] = set()
         self._manifest = {"version": 0, "inputs": self.folder, "tables": {}, "marks": {}}
-        if commits := files.list_names(spark, f"{self.folder}/_commits"):
-            newest = f"{self.folder}/_commits/{commits[-1]}"
+        if newest := self._newest_commit(known_version):
             self._manifest = json.loads(files.read_text(spark, newest))
         if inputs is not None and (source := files.qualified(spark, str(inputs))) != self.folder:
             self._manifest["inputs"] = source
 
     def reopened(self) -> "Warehouse":
-        """The same warehouse with whatever anybody has published since, for a new run."""
-        return Warehouse(self.spark, self.folder, self.inputs)
+        """The same warehouse with whatever has been published or delivered since, for a new run."""
+        version = self._manifest["version"]
+        return Warehouse(self.spark, self.folder, self.inputs, known_version=version)
 
     @property
     def inputs(self) -> str:
@@ -102,36 +130,79 @@ class Warehouse:
         """A progress value that a job published together with its tables."""
         return self._manifest["marks"].get(name, default)
 
-    def input_path(self, name: str) -> str:
-        """Where an input table's files arrive, whether or not a copy was published since."""
+    def input_table(self, name: str) -> InputTable:
+        """An input table as it was delivered, whatever has been published under its name since."""
         if name not in schemas.INPUTS:
             raise KeyError(f"no table {name!r} in {self.folder}")
-        return f"{self.inputs}/{name}.parquet"
+        return self._input_tables.setdefault(name, InputTable(self.spark, self.inputs, name))
+
+    def schema(self, name: str) -> StructType:
+        """The columns of a table: those published, else those declared."""
+        if self.holds(name):
+            return StructType.fromJson(self._table(name)["schema"])
+        return self.input_table(name).schema
+
+    def absorbed_inputs(self, name: str) -> list[str] | None:
+        """The input files that no longer count; None if the table follows no input."""
+        if (absorbed := self._table(name).get("absorbed")) is None:
+            return None
+        source = self.input_table(name)
+        return sorted(source.files.keys() - source.other_than(absorbed)) if absorbed else []
+
+    def published_paths(self, name: str) -> list[str]:
+        """The files or folders of a table that were written here."""
+        return [f"{self.folder}/{name}/{part}" for part in self._table(name)["folders"]]
 
     def paths(self, name: str) -> list[str]:
         """The files or folders that currently make up a table."""
         if not self.holds(name):
-            return [self.input_path(name)]
-        return [f"{self.folder}/{name}/{part}" for part in self._table(name)["folders"]]
+            return [self.input_table(name).path]
+        return self.published_paths(name) + self._live_inputs(name)
+
+    def files(self, name: str) -> list[str]:
+        """The single files that currently make up a table; none for an unknown one."""
+        parts = self.published_paths(name)
+        written = self.read(name, parts).inputFiles() if parts else []
+        return sorted(map(files.from_uri, written)) + self._live_inputs(name)
+
+    def files_near(self, name: str, ids: DataFrame) -> list[str]:
+        """The files that may hold any of the ids in a one-column DataFrame, going by the key.
+
+        The ids are coarsened to a bounded number of blocks, and no file is opened.
+        """
+        if not (ranges := self._table(name).get("ranges")):
+            return self.files(name)
+        first, last = (pick(end for ends in ranges.values() for end in ends) for pick in (min, max))
+        shift = max((last - first).bit_length() - _ID_BLOCK_BITS, 0)
+        inside = ids.toDF("id").where(F.col("id").between(first, last))
+        blocks = sorted(
+            row[0] for row in inside.select(F.shiftright("id", shift)).distinct().collect()
+        )
+
+        def is_hit(low: int, high: int) -> bool:
+            return bisect_left(blocks, low >> shift) < bisect_right(blocks, high >> shift)
+
+        return [f"{self.folder}/{name}/{part}" for part, ends in ranges.items() if is_hit(*ends)]
 
     def read_input(self, name: str) -> DataFrame:
         """An input table as it was delivered, with its declared schema."""
-        path = self.input_path(name)
-        return self.spark.read.schema(schemas.INPUTS[name]).parquet(path)
+        return self.input_table(name).read()
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now: the published one if there is one, else the input."""
-        if not self.holds(name):
+    def read(self, name: str, paths: Collection[str] | None = None) -> DataFrame:
+        """A table as it is now, or the rows in some `paths` that are or were part of it."""
+        if paths is None and not self.holds(name):
             return self.read_input(name)
-        table = self._table(name)
-        schema = StructType.fromJson(table["schema"])
-        if not table["folders"]:
-            return no_rows(self.spark, schema)
-        if not table["partition_by"]:
-            return self.spark.read.schema(schema).parquet(*self.paths(name))
-        reader = self.spark.read.schema(StructType(list(schema)).add("run", "string"))
-        rows = reader.option("basePath", f"{self.folder}/{name}").parquet(*self.paths(name))
-        return rows.select(*schema.names)
+        return self._scan(name, self.paths(name) if paths is None else paths, self.schema(name))
+
+    def read_whole(self, name: str, paths: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, with undeclared columns too. Whoever rewrites rows must read them so."""
+        schema = self._whole_schema(name)
+        return self._scan(name, self.files(name) if paths is None else paths, schema)
+
+    def read_with_file(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table, or the given columns of it, and in `FILE_COLUMN` each row's file as a URI."""
+        parts = self.published_paths(name) + self._live_inputs(name)
+        return self._scan(name, parts, schema or self.schema(name), with_file=True)
 
     def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """A table that a job keeps here, or no rows with `schema` before the job's first run."""
@@ -158,15 +229,18 @@ class Warehouse:
         self._in_transaction = True
         try:
             yield
-            if self._manifest != before:
-                self._manifest["version"] += 1
-                path = f"{self.folder}/_commits/{self._manifest['version']:012}.json"
-                files.create_text(self.spark, path, json.dumps(self._manifest))
+            if self._manifest == before:
+                return
+            self._manifest["version"] += 1
+            commit = self._commit_path(self._manifest["version"])
+            files.create_text(self.spark, commit, json.dumps(self._manifest))
         except BaseException:
             self._manifest = before
             raise
         finally:
             self._in_transaction = False
+        for listener in commit_listeners:
+            listener(self)
 
     def unused_paths(self) -> list[str]:
         """What is left of earlier versions and failed runs, for a retention job to remove."""
@@ -174,63 +248,151 @@ class Warehouse:
         unused = [f"{commits}/{old}" for old in files.list_names(self.spark, commits)[:-1]]
         newest = self.reopened()
         for name in files.list_names(self.spark, self.folder):
-            used = newest._table(name)["folders"] if newest.holds(name) else []
+            used = newest._table(name)["folders"]
             for run in files.list_names(self.spark, f"{self.folder}/{name}"):
                 if not run.startswith("run="):
                     continue
                 in_part_used = any(folder.startswith(f"{run}/") for folder in used)
-                folders = self._partition_folders(name, run) if in_part_used else [run]
-                unused += [f"{self.folder}/{name}/{part}" for part in folders if part not in used]
+                folders = self._parts_of(name, run) if in_part_used else [run]
+                needed = {*used, *(part.rpartition("/")[0] for part in used)}
+                unused += [f"{self.folder}/{name}/{part}" for part in folders if part not in needed]
         return unused
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version:012}.json"
+
+    def _newest_commit(self, version: int) -> str | None:
+        """Step on from a known commit, so that a long-running stream never lists them all."""
+        if not (version and files.exists(self.spark, self._commit_path(version))):
+            return files.last_match(self.spark, f"{self.folder}/_commits/[0-9]*.json")
+        while files.exists(self.spark, self._commit_path(version + 1)):
+            version += 1
+        return self._commit_path(version)
+
     def _table(self, name: str) -> dict:
-        return self._manifest["tables"][name]
+        """A table's entry. `seen` and `absorbed` label input files, if the table follows any."""
+        if self.holds(name):
+            return self._manifest["tables"][name]
+        following = {"seen": [], "absorbed": []} if name in schemas.INPUTS else {}
+        return {"partition_by": None, "folders": []} | following
 
-    def _apply(self, name: str, change: Append | Replace) -> dict:
+    def _whole_schema(self, name: str) -> StructType:
+        schema, delivered = self.schema(name), self._live_inputs(name)
+        return self.input_table(name).widened(schema, delivered) if delivered else schema
+
+    def _live_inputs(self, name: str) -> list[str]:
+        """The input files that are part of a table. Late ones must not reuse any of its ids."""
+        table = self._table(name)
+        if "absorbed" not in table:
+            return []
+        source = self.input_table(name)
+        live, seen = source.other_than(table["absorbed"]), set(table["seen"])
+        late = {path for path in live if source.files[path] not in seen}
+        if late and self.holds(name) and name in schemas.STORED.keys() - self._without_clashes:
+            key = schemas.id_column(name)
+            earlier = self.read(name, [*self.published_paths(name), *(set(live) - late)])
+            if clash := self.read(name, late).select(key).join(earlier, key, "semi").first():
+                raise InputConflict(f"a new file in {source.path} brings {key} {clash[0]} again")
+            self._without_clashes.add(name)
+        return live
+
+    def _scan(
+        self, name: str, paths: Collection[str], schema: StructType, with_file: bool = False
+    ) -> DataFrame:
+        home, scans = f"{self.folder}/{name}", []
+        if written := [path for path in paths if path.startswith(f"{home}/")]:
+            reader = self.spark.read.schema(schema)
+            if self._table(name)["partition_by"]:
+                with_run = StructType(list(schema)).add("run", "string")
+                reader = reader.schema(with_run).option("basePath", home)
+            scans.append(reader.parquet(*written))
+        if delivered := [path for path in paths if not path.startswith(f"{home}/")]:
+            scans.append(self.input_table(name).scan(delivered, schema))
+        file = F.col("_metadata.file_path") if scans else F.lit("")
+        columns = [
+            *(f"`{column}`" for column in schema.names), *[file.alias(FILE_COLUMN)] * with_file
+        ]
+        parts = (scan.select(columns) for scan in scans or [no_rows(self.spark, schema)])
+        return reduce(lambda one, other: one.union(other), parts)
+
+    def _apply(self, name: str, change: Change) -> dict:
         if isinstance(change, Replace):
             return self._replace(name, change)
+        if isinstance(change, Rewrite):
+            return self._exchange(name, change.rows, set(change.files))
         if self.holds(name) or name in schemas.STORED:
-            return self._append(name, change.rows)
-        return self._write(name, change.rows)
+            return self._exchange(name, self._fitted(name, change.rows), set())
+        return self._write(name, change.rows, {"partition_by": None, "key": change.key})
 
     def _replace(self, name: str, change: Replace) -> dict:
-        table = self._write(name, change.rows, change.partition_by)
+        old = self._table(name)
+        partition_by = old["partition_by"] if self.holds(name) else change.partition_by
+        table = self._write(
+            name, change.rows, {"partition_by": partition_by, "key": old.get("key")}
+        )
+        if "absorbed" in old and not change.standalone:
+            labels = sorted({*old["absorbed"], *self.input_table(name).files.values()})
+            table |= {"seen": [], "absorbed": labels}
         if change.only is None:
             return table
-        replaced = tuple(f"/{table['partition_by']}={value}" for value in change.only)
+        replaced = tuple(f"/{partition_by}={value}" for value in change.only)
         if strays := [part for part in table["folders"] if not part.endswith(replaced)]:
             raise ValueError(f"rows of {name} lie outside the partitions to replace: {strays}")
-        stored = self._table(name)["folders"] if self.holds(name) else []
-        kept = [part for part in stored if not part.endswith(replaced)]
+        kept = [part for part in old["folders"] if not part.endswith(replaced)]
         return table | {"folders": kept + table["folders"]}
 
-    def _append(self, name: str, rows: DataFrame) -> dict:
-        stored = self.read(name)
-        if unknown := sorted(set(rows.columns) - set(stored.columns)):
+    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
+        schema = self.schema(name)
+        if unknown := sorted(set(rows.columns) - set(schema.names)):
             raise ValueError(f"{name} has no columns {unknown}")
-        if AUDIT_COLUMN in stored.columns and AUDIT_COLUMN not in rows.columns:
+        if AUDIT_COLUMN in schema.names and AUDIT_COLUMN not in rows.columns:
             rows = rows.withColumn(AUDIT_COLUMN, F.lit(self.run_at.date()))
-        lacking = [field for field in stored.schema if field.name not in rows.columns]
+        lacking = [field for field in schema if field.name not in rows.columns]
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
-        rows = rows.withColumns(nulls).to(stored.schema)
-        if not self.holds(name):
-            # The input is copied in once, so a later extract cannot alter what was published.
-            return self._write(name, stored.unionByName(rows))
-        table = self._write(name, rows)
-        return table | {"folders": self._table(name)["folders"] + table["folders"]}
-
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> dict:
-        if self.holds(name):
-            partition_by = self._table(name)["partition_by"]
+        return rows.withColumns(nulls).to(schema)
+
+    def _exchange(self, name: str, rows: DataFrame, retired: set[str]) -> dict:
+        """The table's entry after adding `rows` and dropping the `retired` files."""
+        old, home = self._table(name), f"{self.folder}/{name}/"
+        table = self._write(name, rows, old, keep_empty=False)
+        if not (table["folders"] or retired) and self.holds(name):
+            return old
+        kept = old["folders"]
+        if any(path.startswith(home) for path in retired):
+            written = (path for path in self.files(name) if path.startswith(home))
+            kept = [path.removeprefix(home) for path in written if path not in retired]
+        table["folders"] = kept + table["folders"]
+        if "ranges" in old:
+            table["ranges"] |= {
+                p: ends for p, ends in old["ranges"].items() if home + p not in retired
+            }
+        if "absorbed" in old:
+            labels, live = self.input_table(name).files, self._live_inputs(name)
+            table["seen"] = [labels[path] for path in live if path not in retired]
+            table["absorbed"] = old["absorbed"] + [labels[path] for path in live if path in retired]
+        return table
+
+    def _write(self, name: str, rows: DataFrame, table: dict, keep_empty: bool = True) -> dict:
+        """Write a new run, and give `table` with that run as its only content."""
         run = f"run={uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{name}/{run}", partitionBy=partition_by)
-        return {
-            "schema": rows.schema.toNullable().jsonValue(),
-            "partition_by": partition_by,
-            "folders": self._partition_folders(name, run) if partition_by else [run],
-        }
-
-    def _partition_folders(self, name: str, run: str) -> list[str]:
+        path = f"{self.folder}/{name}/{run}"
+        rows.write.parquet(path, partitionBy=table["partition_by"])
+        table = table | {"schema": rows.schema.toNullable().jsonValue(), "folders": [run]}
+        if table["partition_by"]:
+            return table | {"folders": self._parts_of(name, run)}
+        if keep_empty and not table.get("key"):
+            return table
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        if key := table.get("key"):
+            ends = written.groupBy("_metadata.file_name").agg(F.min(key), F.max(key)).dropna()
+            table["ranges"] = {f"{run}/{file}": [low, high] for file, low, high in ends.collect()}
+        if not (keep_empty or table.get("ranges")) and written.isEmpty():
+            file_system, location = files.locate(self.spark, path)
+            file_system.delete(location, True)
+            table["folders"] = []
+        return table
+
+    def _parts_of(self, name: str, run: str) -> list[str]:
         parts = files.list_names(self.spark, f"{self.folder}/{name}/{run}")
         return [f"{run}/{part}" for part in parts]
 
@@ -256,18 +418,3 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     """Several tables of an input folder or a warehouse, all of the same version."""
     house = Warehouse(spark, data_dir)
     return [house.read(name) for name in names]
-
-
-def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Offer tables to SQL as temporary views of the same names.
-
-    The view of a plain input finds new files at every query. That of a published table shows
-    the current version until it is registered again.
-    """
-    house = Warehouse(spark, data_dir)
-    for name in names:
-        if house.holds(name):
-            house.read(name).createOrReplaceTempView(name)
-        else:
-            path = house.input_path(name).replace("`", "``")
-            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")

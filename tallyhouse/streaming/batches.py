@@ -19,7 +19,7 @@ DEFAULT_FILES_PER_BATCH = 10_000
 
 def read_stream(house: Warehouse, name: str) -> DataFrame:
     """An input table as a stream of the files that land in its folder."""
-    spark, path = house.spark, house.input_path(name)
+    spark, path = house.spark, house.input_table(name).path
     if files.is_file(spark, path):
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern.
         folder, _, file_name = path.rpartition("/")

@@ -1,46 +1,39 @@
 """Streams of sale requests, price notices and booked sales."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import sum_litres, sum_money
 from tallyhouse.functions.dates import month_start, utc_date
-from tallyhouse.operators.outcomes import ACCEPTED, only_if
 from tallyhouse.plans.fuel import booking
 from tallyhouse.plans.fuel.network import sale_total
 from tallyhouse.plans.fuel.prices import latest_prices, valid_notices
-from tallyhouse.plans.loading import Load, requests_of
+from tallyhouse.plans.loading import Load
 from tallyhouse.plans.summaries import merged_totals
-from tallyhouse.sources.scratch import staged_briefly
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, open_warehouse
+from tallyhouse.sources.warehouse import Replace, Warehouse, open_warehouse
 from tallyhouse.streaming.batches import read_stream, run_stream
 
-_INGEST = "fuel_sale_ingest_stream"
-
 
-def book_sales(house: Warehouse, app_requests: DataFrame) -> None:
-    """Judge a batch's sale requests that were not seen before, and store the accepted ones."""
-    load = Load(house, _INGEST)
-    requests = load.pending(requests_of(app_requests, "sale", "sale.*"))
-    masters = map(house.read, ("outlets", "staff", "patrons"))
-    with staged_briefly(booking.judge_till_sales(requests, *masters)) as judged:
-        load.publish(
-            {"streamed_sales": Append(booking.accepted_sales(judged, "request_id"))},
-            log=judged.select("request_id", "outcome", *only_if(ACCEPTED, *booking.BOOKED_COLUMNS)),
-            refused=[booking.refused_sales(judged, "streamed_sales")],
-        )
+def book_streamed_sales(house: Warehouse, stream: DataFrame, every: str | None = None) -> Warehouse:
+    """Book the sales in a stream of requests, and give the warehouse as it is when that stops."""
+    book = partial(booking.book_till_sales, job=booking.STREAM)
+    return run_stream(stream, house, booking.STREAM, book, every)
 
 
 def fuel_sale_ingest_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Validate sale requests as they come and book each into `streamed_sales` exactly once.
+    """Validate sale requests as they come and book each into `fuel_sales` exactly once.
 
     Returns every request so far with its outcome.
     """
     house = open_warehouse(spark, data_dir, out_dir)
-    stream = read_stream(house, "app_requests")
-    return Load(run_stream(stream, house, _INGEST, book_sales, every), _INGEST).log()
+    house = book_streamed_sales(house, read_stream(house, "app_requests"), every)
+    return Load(house, booking.STREAM).log().select(
+        "request_id", "outcome", *booking.BOOKED_COLUMNS
+    )
 
 
 def update_prices(house: Warehouse, notices: DataFrame) -> None:

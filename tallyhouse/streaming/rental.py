@@ -10,7 +10,7 @@ from tallyhouse.plans.rental.loans import payment_due
 from tallyhouse.plans.rental.revenue import category_revenue_by_quarter
 from tallyhouse.plans.summaries import merged_totals
 from tallyhouse.sources.scratch import staged_briefly
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, open_warehouse
+from tallyhouse.sources.warehouse import Append, Rewrite, Warehouse, open_warehouse
 from tallyhouse.streaming.batches import read_stream, run_stream
 
 _RENTAL = ["rental_id", "customer_id", "rental_date"]
@@ -39,23 +39,32 @@ def category_revenue_stream(
 
 
 def match_payments(house: Warehouse, events: DataFrame) -> None:
-    """Pair a batch's payments, and those still waiting, with all rentals seen so far.
+    """Pair a batch's payments with the rentals seen so far, and its rentals with waiting payments.
 
     A payment waits until its rental comes, however long that takes, and is then settled once.
+    Of both stores a batch opens only the files whose range of rental ids it touches.
     """
+
+    def near(table: str, arrivals: DataFrame) -> list[str]:
+        return house.files_near(table, arrivals.select("rental_id"))
+
+    def with_stored(arrivals: DataFrame, table: str, paths: list[str]) -> DataFrame:
+        return arrivals.unionByName(house.read(table, paths)) if paths else arrivals
+
     new_rentals = events.where(F.isnull("payment_id")).select(*_RENTAL)
     new_payments = events.where(F.isnotnull("payment_id")).select(*_PAYMENT)
-    rentals = new_rentals.unionByName(house.read_or_empty("seen_rentals", new_rentals.schema))
-    waiting = house.read_or_empty("waiting_payments", new_payments.schema)
-    payments = new_payments.unionByName(waiting)
+    woken = near("waiting_payments", new_rentals)
+    payments = with_stored(new_payments, "waiting_payments", woken)
+    rentals = with_stored(new_rentals, "seen_rentals", near("seen_rentals", new_payments))
     wanted = relevant_to(payments, rentals, ["rental_id"])
     with staged_briefly(lookup(payments, wanted, "rental_id")) as paired:
         in_time = paired.where(F.col("payment_date").between(F.col("rental_date"), payment_due()))
         confirmed = in_time.select("payment_id", *_RENTAL, "payment_date", "amount")
+        waiting = paired.where(F.isnull("rental_date")).select(*_PAYMENT)
         changes = {
             "paid_checkouts": Append(confirmed),
-            "seen_rentals": Append(new_rentals),
-            "waiting_payments": Replace(paired.where(F.isnull("rental_date")).select(*_PAYMENT)),
+            "seen_rentals": Append(new_rentals, key="rental_id"),
+            "waiting_payments": Rewrite(woken, waiting) if woken else Append(waiting, "rental_id"),
         }
         house.publish(changes)
 

@@ -13,7 +13,8 @@ from tallyhouse.plans.databases import IntegrityError, publish_database
 from tallyhouse.plans.fuel import analytics, database
 from tallyhouse.plans.loading import refusals
 from tallyhouse.session import ROWS_PER_TASK
-from tallyhouse.sources.warehouse import Warehouse, read_table, register_tables
+from tallyhouse.sources.views import register_tables
+from tallyhouse.sources.warehouse import Warehouse, read_table
 from tests.support import Stopped, bag, by_key, expected, query, replay, rows, snapshot, utc
 
 STATION = {

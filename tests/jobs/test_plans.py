@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyhouse.plans import rental, sales
+from tallyhouse.plans import fuel, rental, sales
 from tests.support import final_plan
 
 
@@ -30,6 +30,7 @@ def scans(plan, table):
 @pytest.mark.parametrize(
     "job, table, pushed, unread",
     [
+        (fuel.latest_quarter_fuel_analytics, "fuel_sales", "GreaterThanOrEqual(sale_t", "sale_id"),
         (rental.store_revenue_since, "payments", "GreaterThanOrEqual(payment_date", "staff_id"),
         (rental.current_quarter_category_revenue, "payments", "LessThan(payment_date", "staff_id"),
         (rental.most_popular_film_by_country, "patrons", "In(country", "email"),

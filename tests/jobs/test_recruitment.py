@@ -6,7 +6,8 @@ import pytest
 
 from tallyhouse.plans import recruitment
 from tallyhouse.plans.recruitment import database, likelihood
-from tallyhouse.sources.warehouse import Warehouse, read_table, register_tables
+from tallyhouse.sources.views import register_tables
+from tallyhouse.sources.warehouse import Warehouse, read_table
 from tests.support import Stopped, bag, by_key, rows, snapshot, utc
 
 

@@ -162,13 +162,14 @@ def test_a_stopped_maintenance_run_resumes_and_ends_the_same(
     report = bag(rental.rental_maintenance_run(spark, odd_dir, unbroken))
     stages = list(maintenance.STAGES)
 
-    for commit, after, finished in [(2, False, 1), (4, True, 5), (2, False, 6)]:
+    for commit, after, finished in [(2, False, 1), (2, False, 2), (4, True, 6), (2, False, 7)]:
         stop_at_commit(commit, after)
         with pytest.raises(Stopped):
             rental.rental_maintenance_run(spark, odd_dir, broken)
         house = Warehouse(spark, broken)
         assert house.mark(maintenance.FINISHED_STAGES) == stages[:finished]
         assert house.holds("actors") == (finished > 1)
+        assert house.holds("film_actor") == (finished > 2)
 
     assert bag(rental.rental_maintenance_run(spark, odd_dir, broken)) == report
     assert bag(rental.rental_maintenance_run(spark, odd_dir, unbroken)) == report

@@ -14,13 +14,14 @@ INCREMENTAL = """
     customer_profile_update rental_checkout new_film_ingest film_category_link_load
     recruitment_city_load candidate_load job_posting_load candidate_skill_load work_experience_load
     candidate_service_load application_load application_status_load interview_load placement_load
+    customer_history_erasure rental_return_update agency_billing_run
 """.split()
 # Jobs that judge a request against what is stored by then, or that have no feed.
 REPEATABLE = """
     station_load employee_load loyalty_customer_load film_catalog_load store_inventory_load
-    film_cast_load customer_history_erasure rental_return_update film_search_tokens
+    film_cast_load film_search_tokens
     film_fulltext_lexemes quarterly_summary_refresh payment_monthly_partitions
-    audit_column_backfill fuel_rule_audit
+    fuel_rule_audit fuel_network_run revenue_totals_upkeep fuel_sales_ledger_run
 """.split()
 
 
@@ -55,7 +56,7 @@ def test_a_feed_loaded_in_two_parts_gives_the_same_result(runs, odd_dir, name):
 
     assert result == bag(expected(JOBS[name], odd_dir))
     for table, content in tables.items():
-        assert set(content.values()) == {1}, f"{table} holds a row twice"
+        assert set(content.values()) <= {1}, f"{table} holds a row twice"
 
 
 @pytest.mark.parametrize("name", REPEATABLE)

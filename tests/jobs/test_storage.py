@@ -99,4 +99,4 @@ def test_an_extract_keeps_its_own_audit_dates_and_undeclared_columns(spark, inpu
 
     latest = by_key(report, "table_name", "max_record_ts")
     assert latest == {"films": date(2020, 2, 2), "staff": date(2026, 10, 7)}
-    assert bag(Warehouse(spark, out_dir).read("films")) == bag(dated)
+    assert bag(Warehouse(spark, out_dir).read("films"), *dated.columns) == bag(dated)

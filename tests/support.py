@@ -3,6 +3,7 @@
 import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from operator import itemgetter
 from pathlib import Path
@@ -67,14 +68,20 @@ def by_key(frame, key, *columns):
     return keyed
 
 
-def query(data_dir, sql):
-    """Run DuckDB SQL over the input tables of a folder."""
+@contextmanager
+def database(data_dir):
+    """A DuckDB connection in which the tables of a folder are views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in INPUTS:
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(source)).create_view(path.stem)
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(source)).create_view(path.stem)
+        yield connection
+
+
+def query(data_dir, sql):
+    """Run DuckDB SQL over the tables of a folder."""
+    with database(data_dir) as connection:
         return connection.sql(sql).to_arrow_table()
 
 
@@ -96,9 +103,16 @@ def file_states(folder):
 
 
 def final_plan(frame):
-    """The physical plan as it was really run, after adaptive execution."""
+    """The physical plan as it was really run, without the first drafts of it and its subqueries."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    kept, draft_depth = [], None
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if draft_depth is not None and depth >= draft_depth:
+            continue
+        draft_depth = depth if "== Initial Plan ==" in line else None
+        kept.append(line)
+    return "\n".join(kept)
 
 
 def replay(opening, ceiling, amounts):
