@@ -112,7 +112,9 @@ class _Search:
                 if self.steps <= 0:
                     return
 
-    def _extended(self, filled: list[int], total: int, count: int, most: int) -> Iterator[list[int]]:
+    def _extended(
+        self, filled: list[int], total: int, count: int, most: int
+    ) -> Iterator[list[int]]:
         """`filled` with `count` more items that sum to `total`, none larger than `most`."""
         self.steps -= 1
         if count == 0:

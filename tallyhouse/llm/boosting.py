@@ -73,7 +73,7 @@ def _best_question(
 
 
 def fit_calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept that turn held-out scores into honest log-odds, by damped Newton steps."""
+    """Slope and intercept that turn held-out scores into honest log-odds, by Newton steps."""
     positives, negatives = labels.sum(), (1 - labels).sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design, line = np.stack([scores, np.ones(len(scores))], axis=1), np.zeros(2)

@@ -34,7 +34,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space for an operator that works in steps and holds on to as little disk as it can."""
+    """Scratch space for an operator that works in steps and frees its disk as it goes."""
     with default_settings(spark, _STEPWISE_SETTINGS), Scratch(spark) as scratch:
         yield scratch
 

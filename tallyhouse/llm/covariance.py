@@ -93,7 +93,9 @@ def _starts(points: DataFrame, features: Sequence[str]) -> DataFrame:
         diagonal = F.transform(
             spread, lambda s, row: F.array_append(F.array_repeat(F.lit(0.0), row), F.hypot(s, 1.0))
         )
-        return F.struct(F.lit(start).alias("start"), center.alias("center"), diagonal.alias("factor"))
+        return F.struct(
+            F.lit(start).alias("start"), center.alias("center"), diagonal.alias("factor")
+        )
 
     medians = F.transform("q", lambda q: q[1])
     quartile_spread = F.transform("q", lambda q: (q[2] - q[0]) / 1.349)
@@ -130,12 +132,13 @@ def _concentrate(
     )
     # The inner part of a normal cloud is narrower than the whole by this factor.
     consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
+    center = [F.col(f"m_{i}") for i in range(size)]
     covariance = {
-        (i, j): consistency * (F.col(f"m_{i}_{j}") - F.col(f"m_{i}") * F.col(f"m_{j}")) + int(i == j)
+        (i, j): consistency * (F.col(f"m_{i}_{j}") - center[i] * center[j]) + int(i == j)
         for i, j in pairs
     }
-    center = F.array(*(f"m_{i}" for i in range(size))).alias("center")
-    return _factorised(means, covariance, size).select("cohort", "start", center, "factor", "log_det")
+    fitted = _factorised(means, covariance, size).withColumn("center", F.array(center))
+    return fitted.select("cohort", "start", "center", "factor", "log_det")
 
 
 def _factorised(rows: DataFrame, matrix: dict[tuple[int, int], Column], size: int) -> DataFrame:

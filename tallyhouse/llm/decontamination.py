@@ -29,12 +29,12 @@ def contamination(index: PositionalIndex, benchmark: DataFrame, window: int = 10
     """
     require_positive("window", window)
     with workspace(benchmark.sparkSession) as scratch:
-        quoted = benchmark.select(
-            F.col("item_id").cast("string"),
-            F.explode(let(terms(text_or_empty()), lambda words: _runs(words, window))).alias("terms"),
-        ).distinct()
+        runs = F.explode(let(terms(text_or_empty()), lambda words: _runs(words, window)))
+        quoted = benchmark.select(F.col("item_id").cast("string"), runs.alias("terms")).distinct()
         phrases = scratch.stage(
-            quoted.select("terms").distinct().withColumn("query_id", F.monotonically_increasing_id())
+            quoted.select("terms").distinct().withColumn(
+                "query_id", F.monotonically_increasing_id()
+            )
         )
         matches = index.phrase_matches(phrases)
         covered = F.sequence("start", F.col("start") + F.col("length") - 1)

@@ -20,7 +20,9 @@ _LAYOUT_TAGS = frozenset(
 _BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _LAYOUT_TAGS
 _RAW_TAGS = "script style textarea".split()
 _UNSEEN_TAGS = "audio button canvas iframe noscript object select svg template title video".split()
-_CLOSED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th tr", "th": "td th tr", "tr": "tr"}
+_CLOSED_BY = {
+    "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th tr", "th": "td th tr", "tr": "tr"
+}
 
 # Words by which ids, classes and ARIA roles commonly name the parts around an article.
 _FURNITURE_WORDS = frozenset(

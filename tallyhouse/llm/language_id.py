@@ -107,8 +107,12 @@ def fit_language_filter(docs: DataFrame, design: FilterDesign = FilterDesign())
         profiles = counts.join(F.broadcast(totals), "lang").where(
             F.col("n") >= design.min_share * F.col("total")
         )
-        slices = dict(profiles.groupBy("lang").applyInArrow(bit_slice, "lang string, bits binary").collect())
-    return _interleaved(design, {row.lang: slices[row.lang] for row in ranked if row.lang in slices})
+        slices = dict(
+            profiles.groupBy("lang").applyInArrow(bit_slice, "lang string, bits binary").collect()
+        )
+    return _interleaved(
+        design, {row.lang: slices[row.lang] for row in ranked if row.lang in slices}
+    )
 
 
 def predict_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:

@@ -49,10 +49,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             )
             yield host, branch, generalise(shapes).to_json()
 
-    partial = map_rows(pages.select(_host(), text_or_empty("html").alias("html")), by_shape, _PARTIAL)
+    partial = map_rows(
+        pages.select(_host(), text_or_empty("html").alias("html")), by_shape, _PARTIAL
+    )
     for branches in _BRANCHES_PER_HOST:
-        dealt = partial.withColumn("branch", F.col("shape") % branches).repartition("host", "branch")
-        partial = map_rows(dealt.sortWithinPartitions("host", "branch", "shape"), by_branch, _PARTIAL)
+        branched = partial.withColumn("branch", F.col("shape") % branches)
+        dealt = branched.repartition("host", "branch")
+        in_order = dealt.sortWithinPartitions("host", "branch", "shape")
+        partial = map_rows(in_order, by_branch, _PARTIAL)
     return stage(partial.drop("shape"))
 
 
@@ -78,7 +82,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     narrow = pages.select(
-        F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_or_empty("html").alias("html")
+        F.col("page_id").cast("bigint"),
+        F.col("url").cast("string"),
+        text_or_empty("html").alias("html"),
     )
     known = broadcast_if_small(wrappers, F.length("host") + F.length("wrapper"))
     schema = "page_id bigint, url string, text string"
@@ -104,7 +110,9 @@ def _is_flow(node: Node) -> bool:
 
 def _parts(node: Node) -> list[Node]:
     """The children that are not furniture."""
-    return [child for child in node.children if child.label[0] != FURNITURE or _wraps_article(child)]
+    return [
+        child for child in node.children if child.label[0] != FURNITURE or _wraps_article(child)
+    ]
 
 
 def _wraps_article(node: Node) -> bool:
@@ -167,7 +175,9 @@ def _is_comment_list(node: Node) -> bool:
         has_heading = any(tag_of(inner.label) in ("h1", "h2", "h3") for inner in part.walk())
         return len(sizes) > 1 and sizes[0] < min(40, sizes[-1] / 2) and not has_heading
 
-    listed = [part for part in node.children if part.repeated and tag_of(part.label) in ("div", "article")]
+    listed = [
+        part for part in node.children if part.repeated and tag_of(part.label) in ("div", "article")
+    ]
     return 2 * sum(_mass(part, True) for part in filter(is_record, listed)) > _mass(node, True)
 
 
@@ -177,7 +187,9 @@ def _blocks(node: Node, in_prose: bool) -> Iterator[tuple[int, str]]:
         if part.texts:
             known = part.evidence
             running = in_prose or known.blocks > known.pages
-            yield from (item for item in part.texts.items() if not known.is_template(item[1], running))
+            yield from (
+                item for item in part.texts.items() if not known.is_template(item[1], running)
+            )
         elif _is_flow(part) and tag_of(part.label) not in ("ul", "ol"):
             yield from _blocks(part, in_prose or part.label in PROSE_TAGS)
         elif any(slot.label == TEXT for slot in part.walk()) or tag_of(part.label) in ("td", "th"):

@@ -131,7 +131,8 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """
     band, width = F.col("band"), similarity.band_width
     content = F.xxhash64(band, F.substring("sketch", band * width + 1, width))
-    bucket = F.shiftrightunsigned(content, 1 + similarity.bands.bit_length()) * similarity.bands + band
+    shortened = F.shiftrightunsigned(content, 1 + similarity.bands.bit_length())
+    bucket = shortened * similarity.bands + band
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     placed = banded.select("node", bucket.alias("bucket"))
     heads = placed.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size"))
@@ -229,7 +230,9 @@ def _dealt_into_tiles(
     )
     lot = F.xxhash64("node")
     block = F.when(loose, F.pmod(lot, n_loose)).otherwise(n_loose + F.pmod(lot, n_main))
-    met = F.sequence(F.lit(0).cast("bigint"), F.when(loose, n_loose + n_main).otherwise(n_loose) - 1)
+    met = F.sequence(
+        F.lit(0).cast("bigint"), F.when(loose, n_loose + n_main).otherwise(n_loose) - 1
+    )
     tile = F.array("bucket", F.least(block, "met"), F.greatest(block, "met"))
     dealt = lookup(described, counts, "bucket", "inner").withColumn("met", F.explode(met))
     return dealt.withColumns({"tile": tile, "second": block > F.col("met")})
@@ -237,7 +240,9 @@ def _dealt_into_tiles(
 
 def _tiles(rows: Rows, similarity: Similarity) -> Iterator[tuple[list[tuple], np.ndarray]]:
     """Each tile's rows, with the matrix of its pairs that sketches and set sizes leave open."""
-    needed = least_agreement(similarity.coordinates, similarity.min_percent / 100, _SCREEN_MISS_RATE)
+    needed = least_agreement(
+        similarity.coordinates, similarity.min_percent / 100, _SCREEN_MISS_RATE
+    )
     for (bucket, first_block, second_block), group in groupby(rows, itemgetter(0)):
         tile = list(group)
         second, roots, sizes = (np.array([row[field] for row in tile]) for field in (1, 3, 4))

@@ -54,7 +54,8 @@ def pack_documents(
             for piece, end in enumerate(range(first_end, len(ids) + 1, capacity)):
                 start = max(end - capacity, 0)
                 data = ids[start:end].tobytes()
-                yield doc_id, piece, start, end - start, zlib.crc32(data), data if with_ids else None
+                kept = data if with_ids else None
+                yield doc_id, piece, start, end - start, zlib.crc32(data), kept
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     numbered = map_rows(texts, cut, _PIECES).withColumn("piece_no", F.monotonically_increasing_id())
@@ -71,12 +72,13 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """The training rows of packed pieces: sequence_id, its ids, and where each piece starts."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(ordered)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.offset").alias("offsets"),
             F.col("pieces.doc_id").alias("doc_ids"),
         )

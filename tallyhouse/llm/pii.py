@@ -124,7 +124,9 @@ def redact_personal_data(docs: DataFrame, detector: Detector | None = None) -> D
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         plain = (text.as_py() for text in texts)
-        return pa.array((text and detector.redact(text) for text in plain), pa.string(), size=len(texts))
+        return pa.array(
+            (text and detector.redact(text) for text in plain), pa.string(), size=len(texts)
+        )
 
     return docs.withColumn("text", redacted(F.col("text").cast("string")))
 

@@ -31,7 +31,9 @@ _TELLING = {
         "0N# #### ####",
     ],
     "national_id": ["N##-##-####"],
-    "iban": ["DE00 #### #### #### #### ##", "GB00^^^^##############", "ES00 #### #### #### #### ####"],
+    "iban": [
+        "DE00 #### #### #### #### ##", "GB00^^^^##############", "ES00 #### #### #### #### ####"
+    ],
     "secret": ["AKIA" + "^" * 15 + "#", "ghp_" + "*" * 35 + "#", "sk-" + "*" * 31 + "#"],
 }
 # These count only after a word that announces them.
@@ -76,7 +78,8 @@ def generated_examples(count: int, seed: int = 0) -> Iterator[Example]:
             text += lead
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
-            text += value + trail + draw.choice([" ", " ", " ", ". ", ", ", "\n"]) + _words(draw, 0, 7)
+            text += value + trail + draw.choice([" ", " ", " ", ". ", ", ", "\n"])
+            text += _words(draw, 0, 7)
         yield text, spans
 
 
@@ -93,8 +96,11 @@ def _mention(draw: random.Random) -> tuple[str, str | None, str, str]:
     if not announced and (personal or draw.random() < 0.6):
         return "", kind if personal else None, value, ""
     cue = draw.choice(CUES[kind if personal else "harmless"].split())
-    link, trail = draw.choice([(" ", ""), (": ", ""), ("=", ""), (' = "', '"'), (" number is ", "")])
-    return draw.choice([cue, cue.title(), cue.upper()]) + link, kind if personal else None, value, trail
+    link, trail = draw.choice(
+        [(" ", ""), (": ", ""), ("=", ""), (' = "', '"'), (" number is ", "")]
+    )
+    lead = draw.choice([cue, cue.title(), cue.upper()]) + link
+    return lead, kind if personal else None, value, trail
 
 
 def _word(draw: random.Random) -> str:
@@ -106,7 +112,9 @@ def _words(draw: random.Random, fewest: int, most: int) -> str:
 
 
 def _filled(form: str, draw: random.Random) -> str:
-    return "".join(_word(draw) if mark == "~" else draw.choice(_ALPHABETS.get(mark, mark)) for mark in form)
+    return "".join(
+        _word(draw) if mark == "~" else draw.choice(_ALPHABETS.get(mark, mark)) for mark in form
+    )
 
 
 def _with_check_digits(kind: str, value: str) -> str:

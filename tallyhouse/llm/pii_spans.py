@@ -28,7 +28,12 @@ _BASE_PATTERNS = {
 _AT = r"(?: ?@ ?| ?[\[({](?i:at)[\])}] ?)"
 _DOT = r"(?:\.| ?[\[({](?i:dot)[\])}] ?| dot )"
 _GENERATORS = (
-    ("email", re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,5}}")),
+    (
+        "email",
+        re.compile(
+            rf"(?<![\w.%+-])[\w.%+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,5}}"
+        ),
+    ),
     ("ip", re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])")),
     ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")),
     ("birth_date", re.compile(r"\b[0-9]{1,4}[-./][0-9]{1,2}[-./][0-9]{2,4}\b")),
@@ -82,7 +87,7 @@ def suspect_lines(text: str) -> Iterator[tuple[int, int]]:
 
 
 def base_spans(text: str, start: int, end: int) -> Iterator[Span]:
-    """Per kind the leftmost matches in a line that do not overlap, less those that fail its check."""
+    """Per kind the leftmost disjoint matches in a line, less those that fail its check."""
     for kind, pattern in _BASE_PATTERNS.items():
         if kind != "email" or text.find("@", start, end) >= 0:
             for found in pattern.finditer(text, start, end):
@@ -127,7 +132,8 @@ def features(text: str, span: Span) -> list[float]:
 def _format_features(kind: str, value: str) -> list[float]:
     runs, symbols = _DIGIT_RUN.findall(value), Counter(value)
     digits, lengths = "".join(runs), [len(run) for run in runs] or [0]
-    checks_out = passes_luhn(digits) if kind == "card" else kind == "iban" and iban_remainder(value) == 1
+    is_valid_iban = kind == "iban" and iban_remainder(value) == 1
+    checks_out = is_valid_iban or (kind == "card" and passes_luhn(digits))
     shares = [count / len(value) for count in symbols.values()]
     return [
         *(kind == other for other in KINDS),

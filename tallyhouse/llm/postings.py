@@ -20,7 +20,7 @@ TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def terms(text: Column) -> Column:
-    """The runs of ASCII letters, digits and non-ASCII characters, with only A-Z put in lower case."""
+    """The runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
     is_ascii = F.octet_length(text) == F.length(text)
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     folded = F.when(is_ascii, F.lower(text)).otherwise(translated)
@@ -46,7 +46,9 @@ def index_entries(docs: DataFrame) -> DataFrame:
         F.posexplode(F.concat(no_term, "terms")).alias("position", "term"),
     )
     is_heading = F.col("position") == 0
-    return entries.withColumns({name: F.when(is_heading, F.col(name)) for name in ("doc_key", "n_words")})
+    return entries.withColumns(
+        {name: F.when(is_heading, F.col(name)) for name in ("doc_key", "n_words")}
+    )
 
 
 @dataclass(frozen=True)
@@ -146,7 +148,8 @@ class PositionalIndex:
         """The postings of the given terms in the candidate documents."""
         documents = broadcast_if_small(candidates.select("doc_no").distinct())
         vocabulary = _if_small(query_terms.select("term").distinct())
-        return lookup(lookup(self.postings, vocabulary, "term", "semi"), documents, "doc_no", "semi")
+        of_terms = lookup(self.postings, vocabulary, "term", "semi")
+        return lookup(of_terms, documents, "doc_no", "semi")
 
 
 def _if_small(query_terms: DataFrame) -> DataFrame:
@@ -165,7 +168,9 @@ def _shortest_stretches(nearby: DataFrame) -> DataFrame:
     tails = F.transform(words, lambda _, place: F.slice(words, place + 1, F.size(words)))
     tail = F.col("tail")
     seen = F.array_distinct(tail["term"])
-    end = F.element_at(tail["position"], F.array_position(tail["term"], F.element_at(seen, -1)).cast("int"))
+    end = F.element_at(
+        tail["position"], F.array_position(tail["term"], F.element_at(seen, -1)).cast("int")
+    )
     start = tail[0]["position"]
     return (
         nearby.withColumn("tail", F.explode(tails))

@@ -59,7 +59,7 @@ def _dictionary_ranks(dictionary: list[bytes], lengths: np.ndarray) -> np.ndarra
 
 
 def _suffix_ranks(keys: np.ndarray, remaining: np.ndarray, depth: int) -> np.ndarray:
-    """The inverse suffix array, from 1, by prefix doubling from keys of the first `depth` symbols."""
+    """The inverse suffix array, from 1, by prefix doubling from keys of `depth` symbols."""
     classes = 0
     while True:
         distinct, ranks = np.unique(keys, return_inverse=True)

@@ -60,7 +60,9 @@ def judge_quality(
             F.explode(cohorts).alias("cohort"), *features
         )
         sizes = members.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
-        large = broadcast_if_small(scratch.stage(sizes.where(F.col("cohort_size") >= min_cohort)), 64)
+        large = broadcast_if_small(
+            scratch.stage(sizes.where(F.col("cohort_size") >= min_cohort)), 64
+        )
         fitted = lookup(members, large, "cohort", "semi")
         models = fit_mcd(fitted, list(features), support, max_steps, scratch)
 

@@ -115,7 +115,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's personal data: counts and a digest of the base rules' spans, and all spans."""
+    """Every document's personal data: counts and a digest of the base spans, and all spans."""
     found = pii.find_personal_data(read_corpus_table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda span: span["base"])
 

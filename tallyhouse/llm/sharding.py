@@ -6,6 +6,7 @@ are, and quotas per pair of shards decide how many may go. Only Spark's own func
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,9 +30,13 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
 
     A group of copies thus forms a star and not all its pairs. Null texts and ids link nothing.
     """
-    digests = docs.select("doc_id", F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest"))
+    digests = docs.select(
+        "doc_id", F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest")
+    )
     digests = stage(digests).dropna()
-    hubs = digests.groupBy("digest").agg(F.min("doc_id").alias("neighbour_id"), F.count("*").alias("n"))
+    hubs = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("neighbour_id"), F.count("*").alias("n")
+    )
     linked = lookup(digests, hubs.where(F.col("n") > 1), "digest", "inner")
     return linked.where(F.col("doc_id") != F.col("neighbour_id")).select("doc_id", "neighbour_id")
 
@@ -66,22 +71,21 @@ def assign_shards(
         return stage(slotted.select(*rows.columns, "shard", "slot"))
 
 
+@dataclass(frozen=True)
 class _Layout:
     """The steps that place rows in `n_shards` shards of `capacity` bytes each."""
 
-    def __init__(self, n_shards: int, capacity: float, slices: int, scratch: Scratch):
-        self.n_shards, self.capacity, self.slices, self.scratch = n_shards, capacity, slices, scratch
+    n_shards: int
+    capacity: float
+    slices: int
+    scratch: Scratch
 
     def propagate(self, rows: DataFrame, links: DataFrame, max_passes: int) -> DataFrame:
         """doc_id and shard of the linked documents, after the pass that cut the fewest links."""
         one_way = links.toDF("doc_id", "voter").where(F.col("doc_id") != F.col("voter"))
-        both_ways = F.array(
-            *(
-                F.struct(F.col(a).cast("bigint").alias("doc_id"), F.col(b).cast("bigint").alias("voter"))
-                for a, b in (("doc_id", "voter"), ("voter", "doc_id"))
-            )
-        )
-        edges = self.scratch.stage(one_way.select(F.inline(both_ways)).distinct())
+        backwards = F.struct(F.col("voter").alias("doc_id"), F.col("doc_id").alias("voter"))
+        both_ways = F.inline(F.array(F.struct("doc_id", "voter"), backwards))
+        edges = self.scratch.stage(one_way.select(both_ways).distinct())
         linked = lookup(rows, edges.select("doc_id").distinct(), "doc_id", "semi")
         labels = self.scratch.stage(
             linked.groupBy("doc_id")
@@ -118,7 +122,9 @@ class _Layout:
         quotas = (
             flows.join(opposite, ["shard", "target"], "left")
             .join(loads, "target", "left")
-            .select("shard", "target", (swapped + surplus * F.least(granted, F.lit(1))).alias("quota"))
+            .select(
+                "shard", "target", (swapped + surplus * F.least(granted, F.lit(1))).alias("quota")
+            )
         )
         queued = self.with_total_before(
             movers, ["shard", "target"], F.col("size"), priority=-F.least("gain", F.lit(_TOP_GAIN))
@@ -170,7 +176,8 @@ class _Layout:
         sliced = rows.withColumn("slice", lot if priority is None else priority * self.slices + lot)
         sliced = sliced.withColumn("line", F.struct(F.lit(0), *group))
         totals = sliced.groupBy("line", "slice").agg(F.sum(weight).alias("total"))
-        slices_before = F.sum("total").over(Window.partitionBy("line").orderBy("slice")) - F.col("total")
+        in_line = Window.partitionBy("line").orderBy("slice")
+        slices_before = F.sum("total").over(in_line) - F.col("total")
         offsets = totals.select("line", "slice", slices_before.alias("offset"))
         in_slice = Window.partitionBy("line", "slice").orderBy(*identity)
         through = F.sum(weight).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
@@ -195,7 +202,9 @@ def _wishes(labels: DataFrame, edges: DataFrame, leaders_wait: bool) -> DataFram
     tallies = (
         own.unionByName(heard, allowMissingColumns=True)
         .groupBy("doc_id", "shard")
-        .agg(F.count("*").alias("votes"), F.min("voter").alias("voter"), F.max("size").alias("size"))
+        .agg(
+            F.count("*").alias("votes"), F.min("voter").alias("voter"), F.max("size").alias("size")
+        )
     )
     is_home = F.col("size").isNotNull()
     polls = tallies.groupBy("doc_id").agg(

@@ -6,7 +6,8 @@ WITH payloads AS (
 ),
 linked AS (
     SELECT *, if(payload_bytes >= 100,
-                 nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+                 nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id),
+                 NULL) AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,

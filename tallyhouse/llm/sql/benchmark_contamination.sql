@@ -30,7 +30,9 @@ runs AS (
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
-    FROM (SELECT *, unnest(range(start, start + width)) AS place FROM runs JOIN quotes USING (phrase))
+    FROM (
+        SELECT *, unnest(range(start, start + width)) AS place FROM runs JOIN quotes USING (phrase)
+    )
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,

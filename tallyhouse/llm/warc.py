@@ -37,13 +37,16 @@ from tallyhouse.sources import files
 from tallyhouse.sources.scratch import stage
 
 INDEX_SUFFIX = ".idx.jsonl"
-INDEX = "file string, offset bigint, length bigint, record_id string, record_type string, url string"
+INDEX = """
+    file string, offset bigint, length bigint, record_id string, record_type string, url string"""
 RECORDS = """
     record_id string, record_type string, page_id bigint, url string, refers_to_record string,
     payload_bytes bigint, payload_digest string, payload binary"""
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _GZIP_FRAMING = 31
 _BUFFER_BYTES = 1 << 20
 
@@ -85,7 +88,9 @@ def write_archives(
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` of every .warc.gz file under a folder."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter="*.warc.gz"
+    )
     return reader.load(folder).select("path")
 
 
@@ -126,10 +131,11 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
     def fetch(rows: Rows) -> Rows:
         for path, entries in groupby(rows, itemgetter(0)):
             file_system, name = resolve(path)
-            with file_system.open_input_file(name) as raw, io.BufferedReader(raw, _BUFFER_BYTES) as file:
+            with io.BufferedReader(file_system.open_input_file(name), _BUFFER_BYTES) as file:
                 for _, offset, length in entries:
                     file.seek(offset)
-                    *described, payload = _described(zlib.decompress(file.read(length), _GZIP_FRAMING))
+                    record = zlib.decompress(file.read(length), _GZIP_FRAMING)
+                    *described, payload = _described(record)
                     yield *described, payload if with_payload else None
 
     return map_rows(index.select("path", "offset", "length"), fetch, RECORDS)
@@ -191,7 +197,12 @@ def _record_id(page_id: int | None, digest: str) -> str:
 
 
 def _page_record(
-    page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None, date: str
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    original: int | None,
+    date: str,
 ) -> bytes:
     fields = {
         "WARC-Type": "response" if original is None else "revisit",

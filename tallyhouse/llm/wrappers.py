@@ -221,7 +221,7 @@ def _aligned(known: list[Node], new: list[Node]) -> Iterator[tuple[Node | None,
 
 
 def _folded(parts: list[Node]) -> list[Node]:
-    """Turn each square, a short run of parts directly followed by its like, into a repeated part."""
+    """Turn each square, a short run of parts followed by its like, into a repeated part."""
     done = parts[:1]
     for part in parts[1:]:
         if _alike(done[-1], part):

@@ -61,7 +61,9 @@ def expression(html):
 
 
 @pytest.mark.parametrize("pages_per_site, broadcast_bytes", [(3, 1 << 20), (12, -1)])
-def test_articles_are_found_on_every_kind_of_site(spark, configure, pages_per_site, broadcast_bytes):
+def test_articles_are_found_on_every_kind_of_site(
+    spark, configure, pages_per_site, broadcast_bytes
+):
     configure({BROADCAST_BYTES: broadcast_bytes})
     made = {f"https://{s}.example/{n}": page(s, n) for s in SITES for n in range(pages_per_site)}
     pages = table(spark, [(0, url, html) for url, (html, _) in made.items()], PAGES)
@@ -94,7 +96,10 @@ def test_wrappers_do_not_depend_on_partitioning(spark):
     "html, text",
     [
         ("<p>a&amp;b &lt;i&gt; &#233;\n\t c<b>d</b> <a href=x>e</a></p>", "a&b <i> é cd e"),
-        ("<p>one<br>two<p>three<!-- <p>no --><ul><li>four<li>five</ul>", "one\ntwo\nthree\nfour\nfive"),
+        (
+            "<p>one<br>two<p>three<!-- <p>no --><ul><li>four<li>five</ul>",
+            "one\ntwo\nthree\nfour\nfive",
+        ),
         ('<script>"</p>no"</script><style>p{}</style><P title="a>b">1 < 2</P>', "1 < 2"),
         ("<p>kept</p><p hidden>no</p><button>no</button></div><script>never closed", "kept"),
         ("<p>same</p><p>same</p>", "same\nsame"),

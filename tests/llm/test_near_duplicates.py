@@ -24,7 +24,9 @@ def compared(rows, width):
         if one and 100 * len(one & other) >= 80 * (len(one) + len(other) - len(one & other)):
             group = [group[a] if label == group[b] else label for label in group]
     for row, elements, label in zip(rows, sets, group):
-        ids = [other[0] for other, same in zip(rows, group) if same == label and other[0] is not None]
+        ids = [
+            other[0] for other, same in zip(rows, group) if same == label and other[0] is not None
+        ]
         yield row[0], len(elements), min(ids, default=None), row[0] == min(ids, default=None)
 
 

@@ -20,7 +20,9 @@ def fewest_bins(sizes, capacity):
     best = [(1, 0)]
     for subset in range(1, 1 << len(sizes)):
         before = [(*best[subset ^ 1 << n], size) for n, size in enumerate(sizes) if subset >> n & 1]
-        best.append(min((n, used + s) if used + s <= capacity else (n + 1, s) for n, used, s in before))
+        best.append(
+            min((n, used + s) if used + s <= capacity else (n + 1, s) for n, used, s in before)
+        )
     return best[-1][0]
 
 

@@ -27,7 +27,9 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
 
     for name, step in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stage(step(spark, docs, data_dir))
-        removed[name] = sorted(row[0] for row in (bag(before, "doc_id") - bag(docs, "doc_id")).elements())
+        removed[name] = sorted(
+            row[0] for row in (bag(before, "doc_id") - bag(docs, "doc_id")).elements()
+        )
     pieces = corpus_pipeline.pack(spark, docs, data_dir)
 
     assert removed == {
@@ -40,7 +42,8 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert docs.where("n_chars != length(text)").isEmpty()
     assert bag(pieces.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
     ids = np.frombuffer(pieces.where("doc_id = 54").first().ids, "<u4")[:-1].tolist()
-    assert Tokenizer.from_file(default_tokenizer_path()).decode(ids) == f"{prose(54)} Mail [EMAIL] now."
+    decoded = Tokenizer.from_file(default_tokenizer_path()).decode(ids)
+    assert decoded == f"{prose(54)} Mail [EMAIL] now."
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):

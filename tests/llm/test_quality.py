@@ -20,7 +20,9 @@ def counts(text):
     words, lines = word.findall(text), list(filter(word.search, text.split("\n")))
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)})
+    repeats = len(
+        {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
+    )
     return (
         len(words),
         sum(map(len, words)),
@@ -43,7 +45,9 @@ def test_counts_are_exact_for_every_row_however_odd(spark):
 
     verdicts = judge_quality(documents(spark, rows))
 
-    assert bag(verdicts, "doc_id", *COUNTS) == Counter((row[0], *counts(row[1] or "")) for row in rows)
+    assert bag(verdicts, "doc_id", *COUNTS) == Counter(
+        (row[0], *counts(row[1] or "")) for row in rows
+    )
     assert set(bag(verdicts, "base_failed", "kept", "distance")) == {
         (True, False, None),
         (False, True, None),
@@ -56,7 +60,9 @@ def test_each_source_is_judged_by_its_own_kind_despite_a_quarter_of_junk(spark):
 
     groups = {
         ("web", True): [prose(n) for n in range(60)],
-        ("web", False): [*map(shouted, range(10)), *(prose(n).replace(" ", " | ") for n in range(10))],
+        ("web", False): [
+            *map(shouted, range(10)), *(prose(n).replace(" ", " | ") for n in range(10))
+        ],
         ("telegrams", True): list(map(shouted, range(40))),
         ("telegrams", False): [prose(0)],
         ("copies", True): [prose(1)] * 40 + [prose(2)],
@@ -82,7 +88,9 @@ def test_the_estimate_finds_a_correlated_cloud_beside_a_cluster_of_outliers(spar
     with Scratch(spark) as scratch:
         models = covariance.fit_mcd(points, ["x", "y"], 0.7, 10, scratch)
         fitted = {row.cohort: row for row in models.collect()}
-        scored = covariance.with_distance(points.where("cohort = 'dirty'"), models, ["x", "y"]).collect()
+        scored = covariance.with_distance(
+            points.where("cohort = 'dirty'"), models, ["x", "y"]
+        ).collect()
 
     for model in fitted.values():
         factor = np.array([[model.factor[0][0], 0], model.factor[1]])

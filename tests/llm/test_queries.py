@@ -15,13 +15,14 @@ COLUMNS = {
         items_sha256 string, contaminated boolean""",
     queries.packed_sequences: """doc_id bigint, piece int, start bigint, length bigint,
         ids_crc32 bigint, sequence_id bigint, offset bigint""",
-    queries.balanced_shards: """doc_id bigint, size bigint, text_crc32 bigint, law string, shard int,
-        slot bigint, grown_shard int""",
+    queries.balanced_shards: """doc_id bigint, size bigint, text_crc32 bigint, law string,
+        shard int, slot bigint, grown_shard int""",
     queries.page_main_text: "page_id bigint, url string, text string, n_chars bigint",
     queries.language_predictions: "doc_id bigint, held_out boolean, lang_pred string, score double",
     queries.archived_pages: """page_id bigint, payload_bytes bigint, payload_digest string,
         record_type string, refers_to bigint""",
-    queries.near_duplicate_groups: "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
+    queries.near_duplicate_groups: """doc_id bigint, n_shingles bigint, component_id bigint,
+        kept boolean""",
     queries.personal_data_spans: """doc_id bigint, n_email bigint, n_ip bigint, n_card bigint,
         n_phone bigint, base_sha256 string, spans string""",
     queries.repeated_span_removal: """doc_id bigint, n_bytes bigint, n_removed bigint,
@@ -33,7 +34,9 @@ COLUMNS = {
 def runs(spark, sample_dir, tmp_path_factory, request):
     schemas = {"documents": DOCUMENTS, "pages": PAGES, "benchmark": BENCHMARK}
     empty = {name: table(spark, [], schema) for name, schema in schemas.items()}
-    folders = {"sample": sample_dir, "empty": stored(spark, tmp_path_factory.mktemp("none"), **empty)}
+    folders = {
+        "sample": sample_dir, "empty": stored(spark, tmp_path_factory.mktemp("none"), **empty)
+    }
 
     def run(job, tables):
         result = job(spark, folders[tables])

@@ -16,7 +16,9 @@ from tests.support import bag
 
 def remembered(rows, window):
     seen, answers = set(), {}
-    for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is not None, row[0])):
+    for doc_id, text in sorted(
+        {row[:2] for row in rows}, key=lambda row: (row[0] is not None, row[0])
+    ):
         data = (text or "").encode()
         doomed = bytearray(len(data))
         for start in range(len(data) - window + 1):
@@ -33,7 +35,9 @@ def remembered(rows, window):
 def test_dictionary_and_parse_give_the_order_of_all_suffixes(trigger_bytes, modulus):
     draw = random.Random(9)
     blocks = [bytes(draw.choices(b"\0ab\xff", k=draw.randint(1, 30))) for _ in range(6)]
-    texts = [b"a", b"\0" * 90, b"ab" * 70, *(b"".join(draw.choices(blocks, k=n)) for n in range(1, 40))]
+    texts = [
+        b"a", b"\0" * 90, b"ab" * 70, *(b"".join(draw.choices(blocks, k=n)) for n in range(1, 40))
+    ]
     for text in texts:
         order = suffix_order(parse_text(text, trigger_bytes, modulus), np.arange(len(text)))
         assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
@@ -44,7 +48,9 @@ def test_repetitive_text_has_a_small_dictionary():
     assert sum(map(len, parse_text(text).dictionary)) < len(text) / 50
 
 
-@pytest.mark.parametrize("window, crowd, broadcast_bytes", [(100, 1000, 1 << 20), (100, 2, -1), (7, 3, 0)])
+@pytest.mark.parametrize(
+    "window, crowd, broadcast_bytes", [(100, 1000, 1 << 20), (100, 2, -1), (7, 3, 0)]
+)
 def test_removal_equals_remembering_every_window(spark, configure, window, crowd, broadcast_bytes):
     configure({BROADCAST_BYTES: broadcast_bytes})
     passage = prose("passage", 60, "ru")
