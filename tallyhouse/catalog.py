@@ -20,6 +20,7 @@ def expected_sql(job: Job) -> str | None:
 
     It lies in the `sql` folder of the job's package and reads the input tables by their names.
     """
-    package = sys.modules[job.__module__].__package__
+    if not (package := sys.modules[job.__module__].__package__):
+        return None
     source = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None

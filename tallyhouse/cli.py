@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tallyhouse.catalog import JOBS, Job
 from tallyhouse.session import build_session
@@ -34,19 +34,19 @@ def _add_job(commands: argparse.Action, name: str, job: Job) -> None:
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's arguments."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a report, load or audit.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the command line names."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, save, show = JOBS[arguments.pop("job")], arguments.pop("save"), arguments.pop("show")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, save, show = jobs[arguments.pop("job")], arguments.pop("save"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
