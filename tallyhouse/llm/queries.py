@@ -132,3 +132,17 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(spelled(base), 256).alias("base_sha256"),
         spelled(F.col("spans")).alias("spans"),
     )
+
+
+JOBS = (
+    page_main_text,
+    archived_pages,
+    language_predictions,
+    quality_outliers,
+    near_duplicate_groups,
+    repeated_span_removal,
+    benchmark_contamination,
+    personal_data_spans,
+    packed_sequences,
+    balanced_shards,
+)
