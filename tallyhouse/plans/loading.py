@@ -23,11 +23,10 @@ def requests_of(app_requests: DataFrame, kind: str, *columns: ColumnOrName) -> D
     return app_requests.where(F.col("kind") == kind).select("request_id", *columns)
 
 
-def last_sent(fields: Sequence[str]) -> list[Column]:
+def last_sent(fields: Sequence[str], id_column: str = "request_id") -> list[Column]:
     """Aggregates that give each field's value from the latest request that sent it."""
     return [
-        F.max_by(name, F.when(F.isnotnull(name), F.col("request_id"))).alias(name)
-        for name in fields
+        F.max_by(name, F.when(F.isnotnull(name), F.col(id_column))).alias(name) for name in fields
     ]
 
 

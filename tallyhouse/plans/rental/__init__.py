@@ -16,6 +16,7 @@ from tallyhouse.plans.rental.customers import (
     customer_history_erasure,
     customer_profile_update,
 )
+from tallyhouse.plans.rental.edits import film_edit_merge
 from tallyhouse.plans.rental.films import (
     films_in_category,
     films_in_stock_by_title,
@@ -71,6 +72,7 @@ JOBS = (
     rental_checkout,
     rental_return_update,
     new_film_ingest,
+    film_edit_merge,
     film_search_tokens,
     film_fulltext_lexemes,
     film_text_search,

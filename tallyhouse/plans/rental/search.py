@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import search_words, words
+from tallyhouse.operators.changes import update_from
 from tallyhouse.operators.lookup import inlined_if_tiny, lookup
 from tallyhouse.operators.stemming import with_stems
+from tallyhouse.plans.loading import edited
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Append, Changes, Replace, Warehouse, open_warehouse
@@ -166,3 +168,18 @@ def film_additions(house: Warehouse, new_films: DataFrame) -> Changes:
     if house.holds(FULLTEXT):
         changes[FULLTEXT] = Append(_index(_fingerprinted(new_films)))
     return changes
+
+
+def film_rewordings(house: Warehouse, reworded: DataFrame) -> Changes:
+    """The changes that give films a new title and description, and keep the search data fresh."""
+
+    def reword(films: DataFrame) -> DataFrame:
+        updated = update_from(films, reworded, "film_id").table
+        return with_tokens(updated) if "tokens" in films.columns else updated
+
+    def reindex(index: DataFrame) -> DataFrame:
+        return update_from(index, _index(_fingerprinted(reworded)), "film_id").table
+
+    ids = reworded.select("film_id")
+    reindexed = edited(house, FULLTEXT, ids, reindex) if house.holds(FULLTEXT) else {}
+    return {**edited(house, "films", ids, reword), **reindexed}

@@ -95,6 +95,8 @@ FEEDS = {
         placement struct<
             start_date: date, end_date: date, salary_agreed: decimal(12,2),
             placement_fee: decimal(12,2)>""",
+    "film_edits": """
+        edit_id bigint, received_at timestamp, film_id bigint, title string, description string""",
 }
 
 # The columns of the order star schema that the sales reports use.

@@ -284,6 +284,18 @@ def test_a_search_finds_films_that_are_not_indexed_yet(spark, shop, inputs, out_
     assert rows(found) == [(2, "Harbors", 2), (1, "Harbor", 1)]
 
 
+def test_an_edit_reaches_the_search_data_in_the_same_commit(spark, shop, inputs, out_dir):
+    rental.film_search_tokens(spark, shop, out_dir)
+    rental.film_fulltext_lexemes(spark, shop, out_dir)
+
+    inputs(film_edits=[{"edit_id": 1, "film_id": 1, "description": "The ferries"}])
+    rental.film_edit_merge(spark, shop, out_dir)
+
+    house = Warehouse(spark, out_dir)
+    assert rows(house.read("films"), "tokens") == [(("ferries", "harbor"),)]
+    assert rows(house.read("film_fulltext"), "lexemes") == [((("ferri", (3,)), ("harbor", (1,))),)]
+
+
 def test_a_stream_batch_opens_only_the_state_that_its_ids_touch(spark, shop, inputs, out_dir):
     jobs = streaming.fuel_sale_ingest_stream, streaming.checkout_payment_match_stream
     stores = "fuel_sale_ingest_stream_log", "seen_rentals", "waiting_payments", "quarantine"

@@ -14,7 +14,7 @@ INCREMENTAL = """
     customer_profile_update rental_checkout new_film_ingest film_category_link_load
     recruitment_city_load candidate_load job_posting_load candidate_skill_load work_experience_load
     candidate_service_load application_load application_status_load interview_load placement_load
-    customer_history_erasure rental_return_update agency_billing_run
+    customer_history_erasure rental_return_update agency_billing_run film_edit_merge
 """.split()
 # Jobs that judge a request against what is stored by then, or that have no feed.
 REPEATABLE = """

@@ -36,6 +36,7 @@ SIZES = {
     "region": 3,
     "orders": 500,
     "lineitem": 1500,
+    "film_edits": 300,
 }
 NEVER_NULL = {
     "outlets": "kind address city",
