@@ -43,6 +43,8 @@ _MARKUP = re.compile(
 )
 _END_OF = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _RAW_TAGS + _UNSEEN_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]{3,}$")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -55,7 +57,7 @@ def tokenize(page: str) -> Iterator[tuple[str, str]]:
     stack, pieces, linked, in_link, too_deep = [], [], 0, False, 0
     for text, closes, tag, attributes in _visible(page):
         if text:
-            pieces.append(html.unescape(text))
+            pieces.append(_unescaped(text))
             linked += len(pieces[-1].strip()) * in_link
         if tag == "a":
             in_link = not closes and "href" in attributes.lower()
@@ -87,6 +89,11 @@ def tag_of(label: str) -> str:
     return label.lstrip(FURNITURE).partition(".")[0]
 
 
+def _unescaped(text: str) -> str:
+    """Python refuses to read a number of thousands of digits, which names no character anyway."""
+    return html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _visible(page: str) -> Iterator[tuple[str, bool, str | None, str]]:
     """Each tag with the text before it, less comments and unseen content; at last no tag."""
     position, unclosed = 0, set()
@@ -106,7 +113,7 @@ def _visible(page: str) -> Iterator[tuple[str, bool, str | None, str]]:
 
 
 def _label(tag: str, attributes: str, in_article: bool) -> str:
-    """The tag and its first class or id without digits, which tend to differ from page to page."""
+    """The tag and its first class or id without a serial number such as that of a post."""
     if not attributes and tag not in _FURNITURE_TAGS:
         return tag
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
@@ -117,5 +124,5 @@ def _label(tag: str, attributes: str, in_article: bool) -> str:
     if in_article:
         hints.discard("header")
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    name = "".join(_WORD.findall(names[0])) if names else ""
+    name = _SERIAL_NUMBER.sub("", names[0]) if names else ""
     return f"{FURNITURE if hints or hidden else ''}{tag}{'.' if name else ''}{name}"

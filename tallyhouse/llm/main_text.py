@@ -4,7 +4,6 @@ A host may hold a third of all pages, so its pages never meet. Each task sums up
 shape, and the shapes are generalised in a tree of shuffles that ends in one wrapper per host.
 """
 
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
@@ -12,18 +11,17 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.article import article_text
 from tallyhouse.llm.batches import Rows, map_rows
 from tallyhouse.llm.corpus import text_or_empty
-from tallyhouse.llm.html_tokens import FURNITURE, LINKS, PROSE_TAGS, TEXT, tag_of, tokenize
-from tallyhouse.llm.wrappers import GROUP, Node, annotate, digest, generalise, page_expression
+from tallyhouse.llm.html_tokens import tokenize
+from tallyhouse.llm.wrappers import Node, annotate, digest, generalise, page_expression
 from tallyhouse.operators.lookup import broadcast_if_small, lookup
 from tallyhouse.sources.scratch import stage
 
 _PARTIAL = "host string, shape bigint, wrapper string"
 _BRANCHES_PER_HOST = (4096, 64, 1)
 _SHAPES_IN_MEMORY = 2000
-_ARTICLE_TAGS = ("article", "main")
-_ARTICLE_BONUS = 4
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -91,107 +89,6 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return map_rows(lookup(narrow, known, {"host": _host()}), extract, schema)
 
 
-def article_text(page: Node) -> str:
-    """The blocks of a page's article, in page order."""
-    path = max(_containers([page]), key=_score)
-    blocks = dict(_blocks(_widened(path), in_prose=False))
-    return "\n".join(blocks[place] for place in sorted(blocks))
-
-
 def _host() -> Column:
     authority = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
     return F.lower(F.regexp_extract(text_or_empty("url"), authority, 1)).alias("host")
-
-
-def _is_flow(node: Node) -> bool:
-    """Whether a part is running text of its parent, as opposed to a container of its own."""
-    return node.label in (TEXT, LINKS, GROUP) or tag_of(node.label) in PROSE_TAGS
-
-
-def _parts(node: Node) -> list[Node]:
-    """The children that are not furniture."""
-    return [
-        child for child in node.children if child.label[0] != FURNITURE or _wraps_article(child)
-    ]
-
-
-def _wraps_article(node: Node) -> bool:
-    """Some sites put the whole page into a form, or into an element named after its sidebar."""
-    below = node.walk()
-    tags = {tag_of(part.label) for part in below}
-    has_paragraphs = any(part.repeated and part.label == "p" for part in below)
-    is_titled = "h1" in tags and ("article" in tags or has_paragraphs)
-    return "main" in tags or (is_titled and tag_of(node.label) in ("article", "div", "form"))
-
-
-def _containers(path: list[Node]) -> Iterator[list[Node]]:
-    """The path from the page to each element that could be the article."""
-    if not _is_flow(path[-1]):
-        yield path
-    for part in _parts(path[-1]):
-        yield from _containers([*path, part])
-
-
-def _mass(node: Node, nested: bool = False) -> float:
-    """The varying characters in a part's running text, and if `nested` in its containers too."""
-    if node.label == TEXT:
-        varies = not all(node.evidence.is_template(text, False) for text in node.texts.values())
-        return node.evidence.chars * varies
-    return sum(_mass(part, nested) for part in _parts(node) if nested or _is_flow(part))
-
-
-def _score(path: list[Node]) -> float:
-    """Text per occurrence, so that a long list of short comments does not outweigh the article."""
-    declared = any(tag_of(node.label) in _ARTICLE_TAGS and not node.repeated for node in path)
-    return _mass(path[-1]) / path[-1].occurrences * (_ARTICLE_BONUS if declared else 1)
-
-
-def _widened(path: list[Node]) -> Node:
-    """From the container of the best text to the whole article, with its sections and its title."""
-    declared = [node for node in path if tag_of(node.label) == "article"]
-    if declared:
-        return declared[-1]
-    *above, article = path
-    while above and (article.repeated or above[-1].label == GROUP):
-        article = above.pop()
-    if any(tag_of(node.label) == "h1" for node in article.walk()):
-        return article
-    for parent in reversed(above):
-        for part in _parts(parent):
-            if any(part is node for node in path):
-                break
-            titles = [node for node in part.walk() if tag_of(node.label) == "h1" and _mass(node)]
-            if titles or (tag_of(part.label) == "h2" and parent is above[-1]):
-                return Node(GROUP, [*(titles or [part]), article])
-    return article
-
-
-def _is_comment_list(node: Node) -> bool:
-    """Whether a container mostly holds like records that each pair a short byline with a text."""
-
-    def is_record(part: Node) -> bool:
-        slots = [slot for slot in part.walk() if slot.evidence]
-        sizes = sorted(slot.evidence.chars / slot.evidence.blocks for slot in slots)
-        has_heading = any(tag_of(inner.label) in ("h1", "h2", "h3") for inner in part.walk())
-        return len(sizes) > 1 and sizes[0] < min(40, sizes[-1] / 2) and not has_heading
-
-    listed = [
-        part for part in node.children if part.repeated and tag_of(part.label) in ("div", "article")
-    ]
-    return 2 * sum(_mass(part, True) for part in filter(is_record, listed)) > _mass(node, True)
-
-
-def _blocks(node: Node, in_prose: bool) -> Iterator[tuple[int, str]]:
-    """The place and text of the blocks under a part of the article."""
-    for part in _parts(node):
-        if part.texts:
-            known = part.evidence
-            running = in_prose or known.blocks > known.pages
-            yield from (
-                item for item in part.texts.items() if not known.is_template(item[1], running)
-            )
-        elif _is_flow(part) and tag_of(part.label) not in ("ul", "ol"):
-            yield from _blocks(part, in_prose or part.label in PROSE_TAGS)
-        elif any(slot.label == TEXT for slot in part.walk()) or tag_of(part.label) in ("td", "th"):
-            if not (_mass(node) and _is_comment_list(part)):
-                yield from _blocks(part, in_prose)

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 import xxhash
 
-from tallyhouse.llm.html_tokens import CLOSE, LINKS, OPEN, TEXT
+from tallyhouse.llm.html_tokens import CLOSE, LINKS, OPEN, PROSE_TAGS, TEXT, tag_of
 
 GROUP = "()"
 
@@ -224,7 +224,7 @@ def _folded(parts: list[Node]) -> list[Node]:
     """Turn each square, a short run of parts followed by its like, into a repeated part."""
     done = parts[:1]
     for part in parts[1:]:
-        if _alike(done[-1], part):
+        if _alike(done[-1], part) and _has_title(done[-1]) == _has_title(part):
             _absorb(done[-1], part)
             done[-1].repeated = True
         else:
@@ -234,6 +234,11 @@ def _folded(parts: list[Node]) -> list[Node]:
     return done
 
 
+def _has_title(node: Node) -> bool:
+    """A container with a main heading is no repetition of its neighbour without one."""
+    return node.label not in PROSE_TAGS and any(tag_of(part.label) == "h1" for part in node.walk())
+
+
 def _fold_last_square(parts: list[Node]) -> None:
     for width in range(2, min(_LONGEST_SQUARE + 1, len(parts))):
         last, before = Node(GROUP, parts[-width:], repeated=True), parts[-width - 1]

@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
+from tallyhouse.llm.article import article_text
 from tallyhouse.llm.html_tokens import tokenize
-from tallyhouse.llm.main_text import article_text, extract_main_text, infer_wrappers
+from tallyhouse.llm.main_text import extract_main_text, infer_wrappers
 from tallyhouse.llm.wrappers import Node, generalise, page_expression
 from tallyhouse.session import BROADCAST_BYTES
 from tests.llm.samples import PAGES, prose, table
@@ -31,6 +32,15 @@ SITES = {
         </table></form>""",
     "sections": """<div>{menu}</div><div class="story"><h1>{title}</h1>{sections}</div>
         <div class="base"><p>{notice}</p></div>""",
+    "divs": """<div class="aa">{other} {other} {other} {other}</div><div class="bb"><h2>{title}</h2>
+        {divs}</div><div class="cc">{comments}</div>""",
+    "talkative": """<div class="k1"><h1>A site</h1>{menu}</div><div class="k2"><h1>{title}</h1>
+        {paragraphs}</div><div class="k3"><h3>Readers say</h3>{remarks}</div>""",
+    "rows": """<div class="row"><p>{other}</p></div><div class="row"><h1>{title}</h1>{paragraphs}
+        </div><div class="row"><p>{other}</p><p>{notice}</p></div>""",
+    "nested": """<div id="all"><div id="top">{menu}</div><div id="middle"><div class="t"><h1>
+        <a href="/">{title}</a></h1></div><div class="b">{paragraphs}</div><div class="c">{comments}
+        </div></div><div id="right"><h3>More</h3><p>{other}</p></div></div>""",
 }
 
 
@@ -51,6 +61,8 @@ def page(site, number):
         other=line(("other", number), 10),
         paragraphs="".join(f"<p>{block}</p>" for block in blocks),
         sections="".join(f"<section><p>{block}</section>" for block in blocks),
+        divs="".join(f"<div>{block}</div>" for block in blocks),
+        remarks="".join(f"<p>{line((n, number), 30)}</p>" for n in range(5)),
         comments="".join(comment.format(n, line((number, n), 20)) for n in range(number % 4 * 3)),
     )
     return html, "\n".join([title, *blocks])
@@ -104,9 +116,10 @@ def test_wrappers_do_not_depend_on_partitioning(spark):
         ("<p>kept</p><p hidden>no</p><button>no</button></div><script>never closed", "kept"),
         ("<p>same</p><p>same</p>", "same\nsame"),
         ("<div>" * 5000 + "deep", "deep"),
-        ("no markup", "no markup"),
+        ("no markup &#" + "9" * 5000, "no markup \ufffd"),
         ("<nav>only furniture</nav>", ""),
     ],
+    ids=lambda value: value[:20],
 )
 def test_markup_is_turned_into_lines(html, text):
     assert article_text(expression(html)) == text
