@@ -44,6 +44,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def decodable(column: str = "text") -> Column:
+    """`text_or_empty` for Python to read: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(column)).alias(column)
+
+
 def doc_key() -> Column:
     """What identifies a document: its id and a hash of its text.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Rows, map_rows, rolling_hashes
-from tallyhouse.llm.corpus import text_or_empty, workspace
+from tallyhouse.llm.corpus import decodable, workspace
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -92,7 +92,7 @@ def fit_language_filter(docs: DataFrame, design: FilterDesign = FilterDesign())
             bits[slots] = True
         return pa.table({"lang": profile["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
 
-    labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), decodable()).dropna()
     partial = map_rows(labelled, count_grams, "lang string, gram array<bigint>, n array<bigint>")
     with workspace(docs.sparkSession) as scratch:
         counts = scratch.stage(
@@ -143,7 +143,7 @@ def predict_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
             scores = (popcounts / total - chance) / (1 - chance)
             yield doc_id, languages[scores.argmax()], min(max(float(scores.max()), 0.0), 1.0)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), decodable())
     return map_rows(texts, predict, "doc_id bigint, lang_pred string, score double")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.article import article_text
 from tallyhouse.llm.batches import Rows, map_rows
-from tallyhouse.llm.corpus import text_or_empty
+from tallyhouse.llm.corpus import decodable, text_or_empty
 from tallyhouse.llm.html_tokens import tokenize
 from tallyhouse.llm.wrappers import Node, annotate, digest, generalise, page_expression
 from tallyhouse.operators.lookup import broadcast_if_small, lookup
@@ -48,7 +48,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             yield host, branch, generalise(shapes).to_json()
 
     partial = map_rows(
-        pages.select(_host(), text_or_empty("html").alias("html")), by_shape, _PARTIAL
+        pages.select(_host(), decodable("html")), by_shape, _PARTIAL
     )
     for branches in _BRANCHES_PER_HOST:
         branched = partial.withColumn("branch", F.col("shape") % branches)
@@ -82,7 +82,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     narrow = pages.select(
         F.col("page_id").cast("bigint"),
         F.col("url").cast("string"),
-        text_or_empty("html").alias("html"),
+        decodable("html"),
     )
     known = broadcast_if_small(wrappers, F.length("host") + F.length("wrapper"))
     schema = "page_id bigint, url string, text string"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.arguments import require_positive
 from tallyhouse.llm.batches import Rows, map_rows
 from tallyhouse.llm.bin_completion import pack
-from tallyhouse.llm.corpus import text_or_empty
+from tallyhouse.llm.corpus import decodable
 from tallyhouse.llm.tokens import default_tokenizer_path, load_encoder
 from tallyhouse.sources.scratch import stage
 
@@ -57,7 +57,7 @@ def pack_documents(
                 kept = data if with_ids else None
                 yield doc_id, piece, start, end - start, zlib.crc32(data), kept
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), decodable())
     numbered = map_rows(texts, cut, _PIECES).withColumn("piece_no", F.monotonically_increasing_id())
     pieces = stage(numbered if with_ids else numbered.drop("ids"))
     partial = pieces.where(F.col("length") < capacity)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Rows, map_rows
 from tallyhouse.llm.boosting import BoostedTrees, fit_calibration, fit_trees, sigmoid
-from tallyhouse.llm.corpus import text_or_empty
+from tallyhouse.llm.corpus import decodable
 from tallyhouse.llm.pii_examples import Example, generated_examples
 from tallyhouse.llm.pii_spans import KINDS, Span, base_spans, candidates, features, suspect_lines
 
@@ -113,7 +113,7 @@ def find_personal_data(docs: DataFrame, detector: Detector | None = None) -> Dat
     def find(rows: Rows) -> Rows:
         return ((doc_id, detector.find(text)) for doc_id, text in rows)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), decodable())
     return map_rows(texts, find, f"doc_id bigint, spans {SPANS}")
 
 
@@ -128,7 +128,7 @@ def redact_personal_data(docs: DataFrame, detector: Detector | None = None) -> D
             (text and detector.redact(text) for text in plain), pa.string(), size=len(texts)
         )
 
-    return docs.withColumn("text", redacted(F.col("text").cast("string")))
+    return docs.withColumn("text", redacted(F.make_valid_utf8(F.col("text").cast("string"))))
 
 
 def _without_overlaps(best_first: list[Span], base: list[Span]) -> list[Span]:
