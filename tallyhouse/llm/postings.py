@@ -39,10 +39,11 @@ def index_entries(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("doc_no"),
         terms(text_or_empty()).alias("terms"),
     )
-    entries = numbered.select(
+    # Counted beforehand, or every posting would carry all terms of its document up to here.
+    entries = numbered.withColumn("n_words", F.size("terms").cast("bigint")).select(
         "doc_key",
         "doc_no",
-        F.size("terms").cast("bigint").alias("n_words"),
+        "n_words",
         F.posexplode(F.concat(no_term, "terms")).alias("position", "term"),
     )
     is_heading = F.col("position") == 0
