@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import broadcast_if_small, lookup
 from tallyhouse.sources.scratch import Scratch, stage
 
 _JUMPS_PER_PASS = 3
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not edges.isEmpty():
             hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
             layers.append(_flatten(scratch.stage(hooks), scratch))
-            merged = _follow(_follow(edges, "high", layers[-1]), "low", layers[-1])
+            table = broadcast_if_small(layers[-1])
+            merged = _follow(_follow(edges, "high", table), "low", table)
             spent, edges = edges, scratch.stage(_between_distinct_nodes(merged))
             scratch.free(spent)
         roots = layers.pop() if layers else edges.toDF("node", "root")
@@ -47,11 +48,13 @@ def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
 
 
 def _flatten(pointers: DataFrame, scratch: Scratch) -> DataFrame:
-    """Make every node of a forest point straight at its root."""
-    while not lookup(pointers, pointers.select("node"), {"node": "root"}, "semi").isEmpty():
+    """Make every node of a staged forest point straight at its root."""
+    while True:
+        table = broadcast_if_small(pointers)
+        if lookup(pointers, table.select("node"), {"node": "root"}, "semi").count() == 0:
+            return pointers
         jumped = pointers
         for _ in range(_JUMPS_PER_PASS):
-            jumped = _follow(jumped, "root", pointers)
+            jumped = _follow(jumped, "root", table)
         spent, pointers = pointers, scratch.stage(jumped)
         scratch.free(spent)
-    return pointers
