@@ -172,7 +172,7 @@ class Warehouse:
         """
         if not (ranges := self._table(name).get("ranges")):
             return self.files(name)
-        first, last = (pick(end for ends in ranges.values() for end in ends) for pick in (min, max))
+        first, last = min(map(min, ranges.values())), max(map(max, ranges.values()))
         shift = max((last - first).bit_length() - _ID_BLOCK_BITS, 0)
         inside = ids.toDF("id").where(F.col("id").between(first, last))
         blocks = sorted(
@@ -254,8 +254,7 @@ class Warehouse:
                     continue
                 in_part_used = any(folder.startswith(f"{run}/") for folder in used)
                 folders = self._parts_of(name, run) if in_part_used else [run]
-                needed = {*used, *(part.rpartition("/")[0] for part in used)}
-                unused += [f"{self.folder}/{name}/{part}" for part in folders if part not in needed]
+                unused += [f"{self.folder}/{name}/{part}" for part in folders if part not in used]
         return unused
 
     def _commit_path(self, version: int) -> str:
@@ -308,10 +307,10 @@ class Warehouse:
             scans.append(reader.parquet(*written))
         if delivered := [path for path in paths if not path.startswith(f"{home}/")]:
             scans.append(self.input_table(name).scan(delivered, schema))
-        file = F.col("_metadata.file_path") if scans else F.lit("")
-        columns = [
-            *(f"`{column}`" for column in schema.names), *[file.alias(FILE_COLUMN)] * with_file
-        ]
+        columns = [F.col(f"`{column}`") for column in schema.names]
+        if with_file:
+            file = F.col("_metadata.file_path") if scans else F.lit("")
+            columns.append(file.alias(FILE_COLUMN))
         parts = (scan.select(columns) for scan in scans or [no_rows(self.spark, schema)])
         return reduce(lambda one, other: one.union(other), parts)
 
