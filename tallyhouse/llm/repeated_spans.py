@@ -11,10 +11,12 @@ windows that can be equal. So the corpus is first cut into parts that are sorted
 4. Each part, which is highly repetitive text, is put in suffix order by prefix-free parsing. In
    every run of equal windows, compared byte by byte, the earliest one is the original.
 
-Hashes only route the text, so a collision costs time and never changes the result.
+Whole copies need no sorting: those of a text are known by their SHA-256, and those of a segment
+that is alone with its anchor by their bytes. Rolling hashes only route the text, so a collision
+costs time and never changes the result.
 """
 
-from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -54,20 +56,35 @@ def remove_repeated_spans(docs: DataFrame, window: int = 100, crowd: int = 1000)
     texts = docs.select(doc_key(), text_or_empty().cast("binary").alias("text"))
     widths = [max(1, round(window * share)) for share in _ANCHOR_SHARES]
     with workspace(docs.sparkSession) as scratch:
-        suspects = _suspect_segments(texts, window, widths[0], scratch)
+        copies = scratch.stage(_later_copies(texts, window, scratch))
+        others = lookup(texts, broadcast_if_small(copies.select("doc_key")), "doc_key", "anti")
+        suspects = _suspect_segments(others, window, widths[0], scratch)
         parts = _uncrowded(_cut_out(texts, suspects, window), window, widths[1:], crowd, scratch)
         originals = map_rows(
             parts.repartition("anchor").sortWithinPartitions("anchor"),
-            lambda rows: (run for part in _parts(rows) for run in _original_runs(part, window)),
+            partial(_originals, window=window),
             f"{DOC_KEY}, start int, windows int",
         )
-        spans = stage(_removed_spans(suspects, originals, window))
+        spans = stage(_removed_spans(suspects, originals, window).union(copies))
     cut = lookup(texts, broadcast_if_small(spans, 32 * F.size("removed")), "doc_key")
     cut = cut.withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))
     n_bytes = F.length("text").cast("bigint").alias("n_bytes")
     return cut.select("doc_key.doc_id", n_bytes, "removed", _between_spans().alias("kept"))
 
 
+def _later_copies(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """doc_key and `removed` of the texts that equal an earlier one, and so go as a whole."""
+    digests = scratch.stage(
+        texts.where(F.length("text") >= window).select(
+            "doc_key", F.unhex(F.sha2("text", 256)).alias("digest"), F.length("text").alias("end")
+        )
+    )
+    groups = digests.groupBy("digest").agg(F.min("doc_key").alias("first"), F.count("*").alias("n"))
+    copied = lookup(digests, groups.where(F.col("n") > 1), "digest", "inner")
+    whole = F.array(F.struct(F.lit(0).alias("start"), "end")).alias("removed")
+    return copied.where(F.col("doc_key") != F.col("first")).select("doc_key", whole).distinct()
+
+
 def _segments(text: bytes, window: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, start and number of windows of each segment of a text of at least one window."""
     data, found = np.frombuffer(text, np.uint8), []
@@ -149,26 +166,31 @@ def _uncrowded(
     return settled.unionByName(_uncrowded(finer, window, longer_widths[1:], crowd, scratch))
 
 
-def _parts(rows: Rows) -> Iterator[list[tuple]]:
-    """Segments that come sorted by anchor, in batches that keep each anchor whole."""
+def _originals(rows: Rows, window: int) -> Rows:
+    """The original windows of segments that come sorted by anchor, in parts of whole anchors."""
     part, size = [], 0
     for _, group in groupby(rows, itemgetter(0)):
-        for row in group:
-            part.append(row)
-            size += len(row[1])
+        (_, text, key, start), *rivals = segments = list(group)
+        windows = len(text) - window + 1
+        # If two windows of a segment are equal, the bytes that all its windows share recur in it.
+        if not rivals and text.find(text[windows - 1 : window], windows) < 0:
+            yield key, start, windows
+            continue
+        part += segments
+        size += sum(len(segment[1]) for segment in segments)
         if size >= _PART_BYTES:
-            yield part
+            yield from _original_runs(part, window)
             part, size = [], 0
     if part:
-        yield part
+        yield from _original_runs(part, window)
 
 
 def _original_runs(part: list[tuple], window: int) -> Rows:
     """doc_key, start and length of each run of windows that occur nowhere earlier."""
     _, pieces, doc_keys, starts = zip(*part)
     keys = [(key["doc_id"] is not None, key["doc_id"], key["text_hash"]) for key in doc_keys]
-    documents = sorted(set(keys))
-    rank = {key: place for place, key in enumerate(documents)}
+    rank = {key: place for place, key in enumerate(sorted(set(keys)))}
+    documents = {rank[key]: document for key, document in zip(keys, doc_keys)}
     text, lengths = b"".join(pieces), np.array([len(piece) for piece in pieces])
     offsets = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     positions = np.flatnonzero(offsets <= np.repeat(lengths - window, lengths))
@@ -182,7 +204,7 @@ def _original_runs(part: list[tuple], window: int) -> Rows:
     begins = np.flatnonzero(np.append(True, np.diff(earliest) > 1))
     counts = np.diff(begins, append=len(earliest))
     for place, count in zip(earliest[begins].tolist(), counts.tolist()):
-        yield documents[place >> 32][1:], place & 0xFFFFFFFF, count
+        yield documents[place >> 32], place & 0xFFFFFFFF, count
 
 
 def _removed_spans(suspects: DataFrame, originals: DataFrame, window: int) -> DataFrame:
