@@ -89,24 +89,34 @@ def _segments(text: bytes, window: int, width: int) -> tuple[np.ndarray, np.ndar
     """Anchor, start and number of windows of each segment of a text of at least one window."""
     data, found = np.frombuffer(text, np.uint8), []
     for offset in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
-        anchors = rolling_hashes(data[offset : offset + _WINDOWS_AT_ONCE + window - 1], width)
-        covered = width
+        hashes = rolling_hashes(data[offset : offset + _WINDOWS_AT_ONCE + window - 1], width)
+        anchors, covered = hashes, width
         while covered < window:
             step = min(covered - width + 1, window - covered)
             anchors = np.minimum(anchors[:-step], anchors[step:])
             covered += step
-        begins = np.append(True, anchors[1:] != anchors[:-1])
-        starts = np.flatnonzero(begins)
-        lengths = np.diff(starts, append=len(anchors))
-        for long in np.flatnonzero(lengths > _SEGMENT_WINDOWS):
-            begins[starts[long] : starts[long] + lengths[long] : _SEGMENT_WINDOWS] = True
-        starts = np.flatnonzero(begins).astype(np.int32)
+        starts = _segment_starts(anchors, hashes).astype(np.int32)
         lengths = np.diff(starts, append=np.int32(len(anchors)))
         found.append((anchors[starts].view(np.int64), starts + offset, lengths))
     anchors, starts, lengths = map(np.concatenate, zip(*found))
     return anchors, starts, lengths
 
 
+def _segment_starts(anchors: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The windows at which the anchor changes, and some more in periodic text.
+
+    There a run of one anchor can be long, and it can hold equal windows. That needs the anchor to
+    leave a window and yet stay, and such a run is cut up so that its anchor counts as recurring.
+    """
+    begins = np.append(True, anchors[1:] != anchors[:-1])
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts[1:], len(anchors))
+    stays = np.flatnonzero(~begins[1:] & (hashes[: len(anchors) - 1] == anchors[:-1]))
+    for run in np.unique(np.searchsorted(starts, stays, side="right") - 1):
+        begins[starts[run] + 1 : ends[run] : _SEGMENT_WINDOWS] = True
+    return np.flatnonzero(begins)
+
+
 def _suspect_segments(texts: DataFrame, window: int, width: int, scratch: Scratch) -> DataFrame:
     """For each document with any, the `suspects`: its segments whose anchor occurs again."""
 
@@ -212,7 +222,7 @@ def _removed_spans(suspects: DataFrame, originals: DataFrame, window: int) -> Da
 
     def subtract(rows: Rows) -> Rows:
         for key, starts, counts, original_starts, original_counts in rows:
-            repeated = np.zeros(max(starts) + _SEGMENT_WINDOWS + window, bool)
+            repeated = np.zeros(max(starts) + max(counts) + window, bool)
             for start, count in zip(starts, counts):
                 repeated[start : start + count] = True
             for start, count in zip(original_starts or (), original_counts or ()):

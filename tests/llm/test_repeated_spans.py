@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.llm.prefix_free import parse_text, suffix_order
 from tallyhouse.llm.repeated_spans import remove_repeated_spans
 from tallyhouse.session import BROADCAST_BYTES
@@ -59,6 +60,8 @@ def test_removal_equals_remembering_every_window(spark, configure, window, crowd
         *(f"{prose(n, n)}{passage}{prose(-n, 5)}" for n in range(25)),
         *(edited(plain, 2, n) for n in range(10)),
         *(f"{mark}{prose('edge')[:length]}{mark}" for mark, length in zip("<|>", (101, 100, 99))),
+        *(f"{prose(n, 3)} {(f'only{n} ' * 60)[: 98 + 3 * n]}" for n in range(40)),
+        *(chr(ord("A") + n) * (99 + n) for n in range(4)),
         "abc" * 300,
         "abc" * 40 + "d" + "abc" * 50,
         prose("long", 30_000)[-300:],
@@ -70,3 +73,9 @@ def test_removal_equals_remembering_every_window(spark, configure, window, crowd
     found = remove_repeated_spans(documents(spark, rows), window, crowd)
 
     assert bag(found) == remembered(rows, window)
+
+
+def test_removal_from_the_sample_corpus_is_exact(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    given = list(bag(docs, "doc_id", "text").elements())
+    assert bag(remove_repeated_spans(docs)) == remembered(given, 100)
