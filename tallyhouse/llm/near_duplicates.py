@@ -5,7 +5,9 @@ A band bucket may hold a third of the corpus, so its pairs are never listed:
 1. Exact copies become one node.
 2. Each node is verified against the heads of its buckets, which joins up the bulk of any family
    of near copies with a few comparisons per node.
-3. Buckets that still span several components are cut into tiles of bounded size. A tile compares
+3. A bucket that is still crowded is usually held together by a common passage. Its nodes' shingles
+   are counted, and a node that has too many of its own to reach the threshold with anyone leaves.
+4. Buckets that still span several components are cut into tiles of bounded size. A tile compares
    sketches, fetches texts only for nodes with a plausible partner, and emits a spanning forest.
    Pairs inside a bucket's largest component are skipped, as they could add nothing.
 """
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.arguments import require_positive
 from tallyhouse.llm.batches import Rows, map_rows
 from tallyhouse.llm.corpus import DOC_KEY, doc_key, text_or_empty, without_documents, workspace
-from tallyhouse.llm.similarity_sketch import least_agreement, shingles, sketch
+from tallyhouse.llm.similarity_sketch import hashed, least_agreement, shingles, sketch
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lookup import broadcast_if_small, lookup
 from tallyhouse.sources.scratch import Scratch, stage
@@ -32,6 +34,8 @@ from tallyhouse.sources.scratch import Scratch, stage
 _HEADS_PER_NODE = 2
 _BUCKETS_SHARED_WITH_HEAD = 3
 _SCREEN_MISS_RATE = 1e-8
+# From this many blocks on, copying a bucket into tiles costs more than counting its shingles.
+_CROWDED_BLOCKS = 10
 
 
 @dataclass(frozen=True)
@@ -88,9 +92,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         nodes = rows.where(F.col("sketch").isNotNull())
         members = scratch.stage(_shared_buckets(nodes, similarity))
         early = connected_components(_links_to_heads(members, nodes, texts, similarity, scratch))
-        late = connected_components(
-            _links_in_tiles(_rooted(members, early, "node"), nodes, texts, similarity, scratch)
-        )
+        members = scratch.stage(_rooted(members, early, "node"))
+        members = _without_loners(members, nodes, texts, similarity, scratch)
+        late = connected_components(_links_in_tiles(members, nodes, texts, similarity, scratch))
         grouped = scratch.stage(_rooted(_rooted(rows.drop("sketch"), early, "node"), late, "root"))
         smallest = grouped.groupBy("root").agg(F.min("doc_key.doc_id").alias("component_id"))
         kept = F.col("doc_key.doc_id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -141,7 +145,7 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _rooted(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
     """Set `root` to the component of the node in column `node`."""
-    found = lookup(rows, components.toDF("member", "found"), {"member": node})
+    found = lookup(rows, broadcast_if_small(components.toDF("member", "found")), {"member": node})
     return found.withColumn("root", F.coalesce("found", node)).drop("found")
 
 
@@ -174,6 +178,42 @@ def _links_to_heads(
     return map_rows(both.select("head", "head_text", "node", "text"), verify, "a bigint, b bigint")
 
 
+def _without_loners(
+    members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Take out of crowded buckets the nodes that provably link to nothing in them.
+
+    A shingle that no other node of these buckets has is in no intersection.
+    """
+    crowded = scratch.stage(
+        members.groupBy("bucket")
+        .agg(F.count_distinct("root").alias("crowd"))
+        .where(F.col("crowd") > _CROWDED_BLOCKS * similarity.block_nodes)
+    )
+    if crowded.isEmpty():
+        return members
+
+    def hash_shingles(rows: Rows) -> Rows:
+        for node, text in rows:
+            yield node, hashed(shingles(text, similarity.shingle_words)).view(np.int64)
+
+    marked = lookup(members, broadcast_if_small(crowded), "bucket")
+    fetched = _texts_of(marked.dropna(subset="crowd").select("node"), nodes, texts, scratch)
+    loners = scratch.stage(
+        map_rows(fetched, hash_shingles, "node bigint, shingles array<bigint>")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.when(F.min("node") == F.max("node"), F.min("node")).alias("node"))
+        .groupBy("node")
+        .count()
+        .join(nodes, "node")
+        .where(100 * F.col("count") > (100 - similarity.min_percent) * F.col("n_shingles"))
+        .select("node", F.lit(True).alias("is_loner"))
+    )
+    judged = lookup(marked, broadcast_if_small(loners), "node")
+    return judged.where(F.isnull("crowd") | F.isnull("is_loner")).select(members.columns)
+
+
 def _links_in_tiles(
     members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
@@ -192,7 +232,7 @@ def _links_in_tiles(
         for tile, plausible in _tiles(rows, similarity):
             yield from _spanning_links(tile, plausible, similarity)
 
-    tiled = _dealt_into_tiles(scratch.stage(members), nodes, similarity, scratch).select(columns)
+    tiled = _dealt_into_tiles(members, nodes, similarity, scratch).select(columns)
     suspects = scratch.stage(map_rows(by_tile(tiled), screen, tiled.schema.toNullable()))
     fetched = _texts_of(suspects.select("node"), nodes, texts, scratch)
     return map_rows(by_tile(lookup(suspects, fetched, "node")), verify, "a bigint, b bigint")

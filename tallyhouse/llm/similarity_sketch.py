@@ -19,6 +19,11 @@ def shingles(text: bytes, size: int) -> set[bytes]:
     return set(map(b" ".join, zip(*(words[offset:] for offset in range(width)))))
 
 
+def hashed(elements: Collection[bytes]) -> np.ndarray:
+    """A 64-bit hash of each element."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, elements), np.uint64, len(elements))
+
+
 def sketch(elements: Collection[bytes], size: int) -> bytes:
     """One byte for each of `size` coordinates of a non-empty set.
 
@@ -27,8 +32,7 @@ def sketch(elements: Collection[bytes], size: int) -> bytes:
     `size` each fill one bin outright, so none stays empty. Two sketches agree in a coordinate with
     the probability of their sets' Jaccard similarity, plus 1/256 of the rest by chance.
     """
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, elements), np.uint64, len(elements))
-    bins = np.full(size, _EMPTY)
+    hashes, bins = hashed(elements), np.full(size, _EMPTY)
     at_once = math.ceil(size * (math.log(size) + 1) / len(hashes))
     for first in range(0, 2 * size, at_once):
         rounds = np.arange(first, min(first + at_once, 2 * size), dtype=np.uint64)[:, None]

@@ -40,7 +40,7 @@ def corpus():
         *chain[::2],
         *chain[1::2],
         *[prose("copied")] * 20,
-        *(f"{prose(n, 25)} {prose('shared passage', 100)}" for n in range(30)),
+        *(f"{prose(n, n)} {prose('shared passage', 100)}" for n in range(70)),
         *(" ".join(words[:count]) for count in (103, 83, 66)),
         "Two Words",
         "two\twords",
@@ -53,7 +53,7 @@ def corpus():
 
 @pytest.mark.parametrize(
     "similarity, broadcast_bytes",
-    [(Similarity(shingle_words=4), 1 << 20), (Similarity(block_nodes=4), -1)],
+    [(Similarity(shingle_words=4), 1 << 20), (Similarity(block_nodes=2), -1)],
 )
 def test_groups_equal_those_from_all_pairs(spark, configure, similarity, broadcast_bytes):
     configure({BROADCAST_BYTES: broadcast_bytes})
