@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.llm.decontamination import drop_contaminated
-from tallyhouse.llm.near_duplicates import Similarity, drop_near_duplicates
+from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.pii import redact_personal_data
 from tallyhouse.llm.quality import drop_low_quality
+from tallyhouse.llm.similarity import Similarity
 from tallyhouse.sources.scratch import Scratch, stage
 
 

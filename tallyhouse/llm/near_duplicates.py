@@ -13,62 +13,34 @@ A band bucket may hold a third of the corpus, so its pairs are never listed:
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.arguments import require_positive
 from tallyhouse.llm.batches import Rows, map_rows
 from tallyhouse.llm.corpus import DOC_KEY, doc_key, text_or_empty, without_documents, workspace
-from tallyhouse.llm.similarity_sketch import hashed, least_agreement, shingles, sketch
+from tallyhouse.llm.similarity import (
+    Member,
+    Similarity,
+    screened_members,
+    spanning_links,
+    verified_pairs,
+)
+from tallyhouse.llm.similarity_sketch import hashed, sketch
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lookup import broadcast_if_small, lookup
 from tallyhouse.sources.scratch import Scratch, stage
 
+_LINKS = "one bigint, other bigint"
 _HEADS_PER_NODE = 2
 _BUCKETS_SHARED_WITH_HEAD = 3
-_SCREEN_MISS_RATE = 1e-8
 # From this many blocks on, copying a bucket into tiles costs more than counting its shingles.
 _CROWDED_BLOCKS = 10
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """What counts as a link, and how links are searched.
-
-    With the default bands, a pair at exactly 80 % shares no bucket five times in a million, and a
-    pair at 85 % less than once in a hundred million. The tile limits bound a task's memory and
-    never change the result.
-    """
-
-    shingle_words: int = 5
-    min_percent: int = 80
-    bands: int = 40
-    band_width: int = 6
-    block_nodes: int = 400
-    block_shingles: int = 400_000
-
-    def __post_init__(self) -> None:
-        for name, value in vars(self).items():
-            require_positive(name, value)
-
-    @property
-    def coordinates(self) -> int:
-        """The length of a sketch."""
-        return self.bands * self.band_width
-
-    def links(self, one: set[bytes], other: set[bytes]) -> bool:
-        """The exact test on two non-empty shingle sets."""
-        shared = len(one & other)
-        return 100 * shared >= self.min_percent * (len(one) + len(other) - shared)
-
-
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group `docs` (doc_id, text) into the components of their verified links.
 
@@ -89,12 +61,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
             .withColumn("sketch", F.when(F.col("node") == F.col("row_no"), F.col("sketch")))
             .drop("digest", "row_no")
         )
-        nodes = rows.where(F.col("sketch").isNotNull())
-        members = scratch.stage(_shared_buckets(nodes, similarity))
-        early = connected_components(_links_to_heads(members, nodes, texts, similarity, scratch))
-        members = scratch.stage(_rooted(members, early, "node"))
-        members = _without_loners(members, nodes, texts, similarity, scratch)
-        late = connected_components(_links_in_tiles(members, nodes, texts, similarity, scratch))
+        search = _Search(rows.where(F.col("sketch").isNotNull()), texts, similarity, scratch)
+        members = scratch.stage(search.shared_buckets())
+        early = connected_components(search.links_to_heads(members))
+        members = search.without_loners(scratch.stage(_rooted(members, early, "node")))
+        late = connected_components(search.links_in_tiles(members))
         grouped = scratch.stage(_rooted(_rooted(rows.drop("sketch"), early, "node"), late, "root"))
         smallest = grouped.groupBy("root").agg(F.min("doc_key.doc_id").alias("component_id"))
         kept = F.col("doc_key.doc_id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -117,7 +88,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch_rows(rows: Rows) -> Rows:
         for key, text, digest in rows:
-            if elements := shingles(text, similarity.shingle_words):
+            if elements := similarity.shingles(text):
                 yield key, digest, len(elements), sketch(elements, similarity.coordinates)
             else:
                 yield key, None, 0, None
@@ -128,187 +99,135 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return sketches.withColumn("row_no", F.monotonically_increasing_id())
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """node, bucket and the bucket's smallest node, its head, for buckets of two nodes or more.
-
-    A bucket's number leaves its band as the remainder of division by the number of bands.
-    """
-    band, width = F.col("band"), similarity.band_width
-    content = F.xxhash64(band, F.substring("sketch", band * width + 1, width))
-    shortened = F.shiftrightunsigned(content, 1 + similarity.bands.bit_length())
-    bucket = shortened * similarity.bands + band
-    banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
-    placed = banded.select("node", bucket.alias("bucket"))
-    heads = placed.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size"))
-    return lookup(placed, heads.where(F.col("size") > 1).drop("size"), "bucket", "inner")
-
-
 def _rooted(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
     """Set `root` to the component of the node in column `node`."""
     found = lookup(rows, broadcast_if_small(components.toDF("member", "found")), {"member": node})
     return found.withColumn("root", F.coalesce("found", node)).drop("found")
 
 
-def _texts_of(wanted: DataFrame, nodes: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """node and text of the nodes in `wanted`, from one scan of the corpus."""
-    keys = scratch.stage(nodes.select("node", "doc_key").join(wanted.distinct(), "node", "semi"))
-    found = lookup(texts, broadcast_if_small(keys), "doc_key", "inner")
-    return scratch.stage(found.select("node", "text").dropDuplicates(["node"]))
-
-
-def _links_to_heads(
-    members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Verified links from each node to the heads with which it shares the most buckets."""
-    shared = members.where(F.col("node") != F.col("head")).groupBy("node", "head").count()
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "head"))
-    likely = shared.where(F.col("count") >= _BUCKETS_SHARED_WITH_HEAD).withColumn("rank", rank)
-    pairs = scratch.stage(likely.where(F.col("rank") <= _HEADS_PER_NODE).select("node", "head"))
-    ends = pairs.select(F.explode(F.array("node", "head")).alias("node"))
-    fetched = _texts_of(ends, nodes, texts, scratch)
-    both = lookup(pairs.join(fetched, "node"), fetched.toDF("head", "head_text"), "head", "inner")
-
-    def verify(rows: Rows) -> Rows:
-        for (head, head_text), followers in groupby(rows, itemgetter(0, 1)):
-            head_set = shingles(head_text, similarity.shingle_words)
-            for _, _, node, text in followers:
-                if similarity.links(head_set, shingles(text, similarity.shingle_words)):
-                    yield node, head
-
-    return map_rows(both.select("head", "head_text", "node", "text"), verify, "a bigint, b bigint")
-
-
-def _without_loners(
-    members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Take out of crowded buckets the nodes that provably link to nothing in them.
+@dataclass(frozen=True)
+class _Search:
+    """The steps that find links among `nodes`, the distinct texts with their sketches."""
+
+    nodes: DataFrame
+    texts: DataFrame
+    similarity: Similarity
+    scratch: Scratch
+
+    def shared_buckets(self) -> DataFrame:
+        """node, bucket and the bucket's smallest node, its head, for buckets of two nodes or more.
+
+        A bucket's number leaves its band as the remainder of division by the number of bands.
+        """
+        band, bands, width = F.col("band"), self.similarity.bands, self.similarity.band_width
+        content = F.xxhash64(band, F.substring("sketch", band * width + 1, width))
+        bucket = F.shiftrightunsigned(content, 1 + bands.bit_length()) * bands + band
+        banded = self.nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        placed = banded.select("node", bucket.alias("bucket"))
+        heads = placed.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n"))
+        return lookup(placed, heads.where(F.col("n") > 1).drop("n"), "bucket", "inner")
+
+    def links_to_heads(self, members: DataFrame) -> DataFrame:
+        """Verified links from each node to the heads with which it shares the most buckets."""
+        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "head"))
+        pairs = self.scratch.stage(
+            members.where(F.col("node") != F.col("head"))
+            .groupBy("node", "head")
+            .count()
+            .where(F.col("count") >= _BUCKETS_SHARED_WITH_HEAD)
+            .withColumn("rank", rank)
+            .where(F.col("rank") <= _HEADS_PER_NODE)
+            .select("node", "head")
+        )
+        fetched = self._texts_of(pairs.select(F.explode(F.array("node", "head")).alias("node")))
+        both = lookup(pairs.join(fetched, "node"), fetched.toDF("head", "model"), "head", "inner")
+        verify = partial(verified_pairs, similarity=self.similarity)
+        return map_rows(both.select("head", "model", "node", "text"), verify, _LINKS)
+
+    def without_loners(self, members: DataFrame) -> DataFrame:
+        """Take out of crowded buckets the nodes that provably link to nothing in them.
+
+        A shingle that no other node of these buckets has is in no intersection.
+        """
+        similarity = self.similarity
+        crowded = self.scratch.stage(
+            members.groupBy("bucket")
+            .agg(F.count_distinct("root").alias("crowd"))
+            .where(F.col("crowd") > _CROWDED_BLOCKS * similarity.block_nodes)
+        )
+        if crowded.count() == 0:
+            return members
+
+        def hash_shingles(rows: Rows) -> Rows:
+            return ((node, hashed(similarity.shingles(text)).view(np.int64)) for node, text in rows)
+
+        marked = lookup(members, broadcast_if_small(crowded), "bucket")
+        fetched = self._texts_of(marked.dropna(subset="crowd").select("node"))
+        loners = self.scratch.stage(
+            map_rows(fetched, hash_shingles, "node bigint, shingles array<bigint>")
+            .select("node", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.when(F.min("node") == F.max("node"), F.min("node")).alias("node"))
+            .groupBy("node")
+            .count()
+            .join(self.nodes, "node")
+            .where(100 * F.col("count") > (100 - similarity.min_percent) * F.col("n_shingles"))
+            .select("node", F.lit(True).alias("is_loner"))
+        )
+        judged = lookup(marked, broadcast_if_small(loners), "node")
+        return judged.where(F.isnull("crowd") | F.isnull("is_loner")).select(members.columns)
+
+    def links_in_tiles(self, members: DataFrame) -> DataFrame:
+        """Verified links between the roots of all nodes that share a bucket but not yet a root."""
+
+        def by_tile(rows: DataFrame) -> DataFrame:
+            return rows.repartition("tile").sortWithinPartitions("tile", "node")
+
+        tiled = self._dealt_into_tiles(members).select(*Member._fields[:-1])
+        screen = partial(screened_members, similarity=self.similarity)
+        suspects = self.scratch.stage(map_rows(by_tile(tiled), screen, tiled.schema.toNullable()))
+        with_texts = lookup(suspects, self._texts_of(suspects.select("node")), "node")
+        link = partial(spanning_links, similarity=self.similarity)
+        return map_rows(by_tile(with_texts), link, _LINKS)
+
+    def _dealt_into_tiles(self, members: DataFrame) -> DataFrame:
+        """Copy the members of unsettled buckets into tiles, each a pair of blocks of one bucket.
+
+        Loose members, outside the bucket's main component, fill the first blocks and meet all
+        blocks. The blocks of the main component do not meet each other.
+        """
+        unsettled = (
+            members.groupBy("bucket", "root")
+            .count()
+            .groupBy("bucket")
+            .agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
+            .where(F.col("roots") > 1)
+        )
+        described = self.scratch.stage(
+            lookup(members, unsettled, "bucket", "inner")
+            .select("bucket", "node", "root", (F.col("root") != F.col("main")).alias("loose"))
+            .join(self.nodes.drop("doc_key"), "node")
+        )
+        full = self.similarity.block_shingles
+        lightest = math.ceil(full / self.similarity.block_nodes)
+        load = F.least(F.greatest("n_shingles", F.lit(lightest)), F.lit(full))
+        loose, n_loose, n_main = F.col("loose"), F.col("n_loose"), F.col("n_main")
+        counts = described.groupBy("bucket").agg(
+            F.ceil(F.sum(F.when(loose, load)) / full).alias("n_loose"),
+            F.ceil(F.sum(F.when(~loose, load)) / full).alias("n_main"),
+        )
+        lot = F.xxhash64("node")
+        block = F.when(loose, F.pmod(lot, n_loose)).otherwise(n_loose + F.pmod(lot, n_main))
+        last_met = F.when(loose, n_loose + n_main).otherwise(n_loose) - 1
+        tile = F.array("bucket", F.least(block, "met"), F.greatest(block, "met"))
+        return (
+            lookup(described, counts, "bucket", "inner")
+            .withColumn("met", F.explode(F.sequence(F.lit(0).cast("bigint"), last_met)))
+            .withColumns({"tile": tile, "second": block > F.col("met")})
+        )
 
-    A shingle that no other node of these buckets has is in no intersection.
-    """
-    crowded = scratch.stage(
-        members.groupBy("bucket")
-        .agg(F.count_distinct("root").alias("crowd"))
-        .where(F.col("crowd") > _CROWDED_BLOCKS * similarity.block_nodes)
-    )
-    if crowded.isEmpty():
-        return members
-
-    def hash_shingles(rows: Rows) -> Rows:
-        for node, text in rows:
-            yield node, hashed(shingles(text, similarity.shingle_words)).view(np.int64)
-
-    marked = lookup(members, broadcast_if_small(crowded), "bucket")
-    fetched = _texts_of(marked.dropna(subset="crowd").select("node"), nodes, texts, scratch)
-    loners = scratch.stage(
-        map_rows(fetched, hash_shingles, "node bigint, shingles array<bigint>")
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.when(F.min("node") == F.max("node"), F.min("node")).alias("node"))
-        .groupBy("node")
-        .count()
-        .join(nodes, "node")
-        .where(100 * F.col("count") > (100 - similarity.min_percent) * F.col("n_shingles"))
-        .select("node", F.lit(True).alias("is_loner"))
-    )
-    judged = lookup(marked, broadcast_if_small(loners), "node")
-    return judged.where(F.isnull("crowd") | F.isnull("is_loner")).select(members.columns)
-
-
-def _links_in_tiles(
-    members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Verified links between the roots of all nodes that share a bucket but not yet a root."""
-    columns = ["tile", "second", "node", "root", "n_shingles", "sketch"]
-
-    def by_tile(rows: DataFrame) -> DataFrame:
-        return rows.repartition("tile").sortWithinPartitions("tile", "node")
-
-    def screen(rows: Rows) -> Rows:
-        for tile, plausible in _tiles(rows, similarity):
-            involved = plausible.any(axis=0) | plausible.any(axis=1)
-            yield from (tile[place] for place in np.flatnonzero(involved))
-
-    def verify(rows: Rows) -> Rows:
-        for tile, plausible in _tiles(rows, similarity):
-            yield from _spanning_links(tile, plausible, similarity)
-
-    tiled = _dealt_into_tiles(members, nodes, similarity, scratch).select(columns)
-    suspects = scratch.stage(map_rows(by_tile(tiled), screen, tiled.schema.toNullable()))
-    fetched = _texts_of(suspects.select("node"), nodes, texts, scratch)
-    return map_rows(by_tile(lookup(suspects, fetched, "node")), verify, "a bigint, b bigint")
-
-
-def _dealt_into_tiles(
-    members: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Copy the members of unsettled buckets into tiles, each a pair of blocks of one bucket.
-
-    Loose members, outside the bucket's main component, fill the first blocks and meet all blocks.
-    `second` tells that a member belongs to the later of a tile's two blocks.
-    """
-    shares = members.groupBy("bucket", "root").count()
-    unsettled = (
-        shares.groupBy("bucket")
-        .agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
-        .where(F.col("roots") > 1)
-    )
-    open_members = lookup(members, unsettled, "bucket", "inner").select(
-        "bucket", "node", "root", (F.col("root") != F.col("main")).alias("loose")
-    )
-    described = scratch.stage(open_members.join(nodes.drop("doc_key"), "node"))
-    load = F.greatest(
-        F.col("n_shingles"), F.lit(math.ceil(similarity.block_shingles / similarity.block_nodes))
-    )
-
-    def blocks(where: Column) -> Column:
-        whole = F.sum(F.when(where, F.least(load, F.lit(similarity.block_shingles))))
-        return F.ceil(whole / similarity.block_shingles)
-
-    loose, n_loose, n_main = F.col("loose"), F.col("n_loose"), F.col("n_main")
-    counts = described.groupBy("bucket").agg(
-        blocks(loose).alias("n_loose"), blocks(~loose).alias("n_main")
-    )
-    lot = F.xxhash64("node")
-    block = F.when(loose, F.pmod(lot, n_loose)).otherwise(n_loose + F.pmod(lot, n_main))
-    met = F.sequence(
-        F.lit(0).cast("bigint"), F.when(loose, n_loose + n_main).otherwise(n_loose) - 1
-    )
-    tile = F.array("bucket", F.least(block, "met"), F.greatest(block, "met"))
-    dealt = lookup(described, counts, "bucket", "inner").withColumn("met", F.explode(met))
-    return dealt.withColumns({"tile": tile, "second": block > F.col("met")})
-
-
-def _tiles(rows: Rows, similarity: Similarity) -> Iterator[tuple[list[tuple], np.ndarray]]:
-    """Each tile's rows, with the matrix of its pairs that sketches and set sizes leave open."""
-    needed = least_agreement(
-        similarity.coordinates, similarity.min_percent / 100, _SCREEN_MISS_RATE
-    )
-    for (bucket, first_block, second_block), group in groupby(rows, itemgetter(0)):
-        tile = list(group)
-        second, roots, sizes = (np.array([row[field] for row in tile]) for field in (1, 3, 4))
-        sketches = np.frombuffer(b"".join(row[5] for row in tile), np.uint8).reshape(len(tile), -1)
-        fits = 100 * sizes[:, None] >= similarity.min_percent * sizes
-        plausible = np.triu((roots[:, None] != roots) & fits & fits.T)
-        if first_block != second_block:
-            plausible &= second[:, None] != second
-        band = bucket % similarity.bands
-        for one in np.flatnonzero(plausible.any(axis=1)):
-            others = np.flatnonzero(plausible[one])
-            agree = sketches[others] == sketches[one]
-            close = np.count_nonzero(agree, axis=1) >= needed
-            # A pair belongs to the first band in which it shares a bucket.
-            by_band = agree[close].reshape(-1, similarity.bands, similarity.band_width)
-            close[close] = ~by_band[:, :band].all(axis=2).any(axis=1)
-            plausible[one, others] = close
-        yield tile, plausible
-
-
-def _spanning_links(tile: list[tuple], plausible: np.ndarray, similarity: Similarity) -> Rows:
-    """Test plausible pairs on their full sets, except those that earlier links have joined."""
-    set_of = cache(lambda place: shingles(tile[place][6], similarity.shingle_words))
-    groups = np.array([row[3] for row in tile])
-    for one in np.flatnonzero(plausible.any(axis=1)):
-        for other in np.flatnonzero(plausible[one] & (groups != groups[one])):
-            if groups[one] != groups[other] and similarity.links(set_of(one), set_of(other)):
-                yield tile[one][3], tile[other][3]
-                groups[groups == groups[other]] = groups[one]
+    def _texts_of(self, wanted: DataFrame) -> DataFrame:
+        """node and text of the nodes in `wanted`, from one scan of the corpus."""
+        keys = self.nodes.select("node", "doc_key").join(wanted.distinct(), "node", "semi")
+        found = lookup(self.texts, broadcast_if_small(self.scratch.stage(keys)), "doc_key", "inner")
+        return self.scratch.stage(found.select("node", "text").dropDuplicates(["node"]))

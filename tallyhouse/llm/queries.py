@@ -17,6 +17,7 @@ from tallyhouse.llm import (
 )
 from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.llm.pii_spans import BASE_KINDS
+from tallyhouse.llm.similarity import Similarity
 from tallyhouse.sources.scratch import scratch_path
 
 
@@ -92,7 +93,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group under links of 80 % shared four-word shingles, and who is kept."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    similarity = near_duplicates.Similarity(shingle_words=4, min_percent=80)
+    similarity = Similarity(shingle_words=4, min_percent=80)
     return near_duplicates.find_near_duplicates(docs, similarity).drop("doc_key")
 
 

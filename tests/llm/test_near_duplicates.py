@@ -6,7 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyhouse.llm.near_duplicates import Similarity, find_near_duplicates
+from tallyhouse.llm.near_duplicates import find_near_duplicates
+from tallyhouse.llm.similarity import Similarity
 from tallyhouse.llm.similarity_sketch import least_agreement, shingles, sketch
 from tallyhouse.session import BROADCAST_BYTES
 from tests.llm.samples import documents, edited, odd_documents, prose
