@@ -66,7 +66,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 100, crowd: int = 1000)
             f"{DOC_KEY}, start int, windows int",
         )
         spans = stage(_removed_spans(suspects, originals, window).union(copies))
-    cut = lookup(texts, broadcast_if_small(spans, 32 * F.size("removed")), "doc_key")
+    cut = lookup(texts, spans, "doc_key")
     cut = cut.withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))
     n_bytes = F.length("text").cast("bigint").alias("n_bytes")
     return cut.select("doc_key.doc_id", n_bytes, "removed", _between_spans().alias("kept"))
@@ -129,7 +129,7 @@ def _suspect_segments(texts: DataFrame, window: int, width: int, scratch: Scratc
     segments = scratch.stage(per_document.select("doc_key", F.inline(F.arrays_zip(*fields))))
     recurring = scratch.stage(_anchors_above(segments, 1))
     suspects = scratch.stage(
-        lookup(segments, broadcast_if_small(recurring), "anchor", "semi")
+        lookup(segments, recurring, "anchor", "semi")
         .groupBy("doc_key")
         .agg(F.collect_set(F.struct(*fields)).alias("suspects"))
     )
@@ -148,8 +148,7 @@ def _cut_out(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
         text = F.substring("text", segment["start"] + 1, segment["windows"] + (window - 1))
         return segment.dropFields("windows").withField("text", text)
 
-    marks = broadcast_if_small(suspects, 40 * F.size("suspects"))
-    marked = lookup(texts, marks, "doc_key", "inner")
+    marked = lookup(texts, suspects, "doc_key", "inner")
     return marked.select("doc_key", F.inline(F.transform("suspects", spelled)))
 
 
