@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.arguments import require_positive
 from tallyhouse.llm.corpus import text_or_empty, workspace
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import broadcast_if_small, lookup
 from tallyhouse.session import rows_per_task
 from tallyhouse.sources.scratch import Scratch, stage
 
 RECORD_OVERHEAD_BYTES = 8
 _MIN_SLICES = 256
 _TOP_GAIN = 8
+_LEAST_PROGRESS = 0.02
 # A document above this share of a shard is placed before the others, which then even things out.
 _BULKY_SHARE = 1 / 32
 
@@ -28,12 +29,10 @@ _BULKY_SHARE = 1 / 32
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """Link each document to the smallest doc_id with the same text: doc_id, neighbour_id.
 
-    A group of copies thus forms a star and not all its pairs. Null texts and ids link nothing.
+    A group of copies thus forms a star. A null text is empty, and a null id links nothing.
     """
-    digests = docs.select(
-        "doc_id", F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest")
-    )
-    digests = stage(digests).dropna()
+    digest = F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
+    digests = stage(docs.select("doc_id", digest)).dropna()
     hubs = digests.groupBy("digest").agg(
         F.min("doc_id").alias("neighbour_id"), F.count("*").alias("n")
     )
@@ -94,37 +93,36 @@ class _Layout:
         )
         best, fewest_cut = labels, math.inf
         for pass_no in range(max_passes + 1):
-            wishes = self.scratch.stage(_wishes(labels, edges, leaders_wait=pass_no % 2 == 0))
-            cut = wishes.agg(F.sum("cut")).first()[0] or 0
-            if cut >= fewest_cut:
-                break
-            spent, best, fewest_cut = best, wishes, cut
-            self.scratch.free(spent, labels)
-            if cut == 0 or pass_no == max_passes:
+            wishes = self.scratch.stage(_wishes(labels, edges, follow_leaders=pass_no % 2 == 0))
+            tally = wishes.groupBy("shard").sum("size", "cut").fillna(0).collect()
+            cut, earlier_cut = sum(row[2] for row in tally), fewest_cut
+            if cut < fewest_cut:
+                self.scratch.free(best, labels)
+                best, fewest_cut = wishes, cut
+            if not 0 < cut < (1 - _LEAST_PROGRESS) * earlier_cut or pass_no == max_passes:
                 break
-            labels = self.scratch.stage(self._moved(wishes))
+            labels = self.scratch.stage(self._moved(wishes, {row[0]: row[1] for row in tally}))
         return best.select("doc_id", "shard")
 
-    def _moved(self, wishes: DataFrame) -> DataFrame:
+    def _moved(self, wishes: DataFrame, loads: dict[int, int]) -> DataFrame:
         """Grant wishes, the greatest gain first, up to the quota of each pair of shards.
 
         Opposite wishes cancel out and are free. The rest share the room left in their target.
         """
         wants_to_move = F.col("target") != F.col("shard")
         movers = wishes.where(wants_to_move)
-        flows = wishes.groupBy("shard", "target").agg(F.sum("size").alias("wanted"))
-        opposite = flows.toDF("target", "shard", "returning")
-        loads = flows.groupBy(F.col("shard").alias("target")).agg(F.sum("wanted").alias("load"))
-        swapped = F.least("wanted", F.coalesce("returning", F.lit(0)))
-        surplus = F.col("wanted") - swapped
-        room = F.greatest(self.capacity - F.coalesce("load", F.lit(0)), F.lit(0))
-        granted = F.try_divide(room, F.sum(surplus).over(Window.partitionBy("target")))
+        pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
+        swapped = F.least("wanted", F.sum("wanted").over(pair) - F.col("wanted"))
+        surplus = F.col("wanted") - F.col("swapped")
+        rooms = [max(self.capacity - loads.get(shard, 0), 0.0) for shard in range(self.n_shards)]
+        asked = F.sum(surplus).over(Window.partitionBy("target"))
+        granted = F.least(F.try_divide(F.lit(rooms)[F.col("target")], asked), F.lit(1))
         quotas = (
-            flows.join(opposite, ["shard", "target"], "left")
-            .join(loads, "target", "left")
-            .select(
-                "shard", "target", (swapped + surplus * F.least(granted, F.lit(1))).alias("quota")
-            )
+            movers.groupBy("shard", "target")
+            .agg(F.sum("size").alias("wanted"))
+            .coalesce(math.ceil(self.n_shards**2 / rows_per_task(wishes.sparkSession)))
+            .withColumn("swapped", swapped)
+            .select("shard", "target", (F.col("swapped") + surplus * granted).alias("quota"))
         )
         queued = self.with_total_before(
             movers, ["shard", "target"], F.col("size"), priority=-F.least("gain", F.lit(_TOP_GAIN))
@@ -136,7 +134,7 @@ class _Layout:
 
     def settle(self, rows: DataFrame, labels: DataFrame) -> DataFrame:
         """Keep linked rows where their shard has room, and fill all shards up with the others."""
-        labelled = self.scratch.stage(lookup(rows, labels, "doc_id"))
+        labelled = self.scratch.stage(lookup(rows, broadcast_if_small(labels), "doc_id"))
         queued = self.with_total_before(labelled, ["shard"], F.col("size"))
         fitting = F.when(_midpoint() < self.capacity, F.col("shard"))
         placed = self.scratch.stage(queued.select(*rows.columns, fitting.alias("shard")))
@@ -190,14 +188,16 @@ def _midpoint() -> Column:
     return F.col("before") + F.col("size") / 2
 
 
-def _wishes(labels: DataFrame, edges: DataFrame, leaders_wait: bool) -> DataFrame:
+def _wishes(labels: DataFrame, edges: DataFrame, follow_leaders: bool) -> DataFrame:
     """Each document's shard, the `target` it asks for, its `gain` there, and its links now `cut`.
 
-    A document also votes for its own shard, and a tie goes to the smallest voter, so that two
-    neighbours agree on one shard and do not trade places. For the same reason documents without
-    a smaller neighbour, such as the hubs of stars, wait in every other pass.
+    A document also votes for its own shard, and ties go by the voters' ids, so that two
+    neighbours agree on one shard and do not trade places. With `follow_leaders` the smaller id
+    wins, and documents without a smaller neighbour, such as the hubs of stars, wait. Otherwise
+    the larger wins, which lets a hub leave a shard that has no room for its followers.
     """
-    heard = lookup(edges, labels.select("doc_id", "shard"), {"doc_id": "voter"}, "inner")
+    shards = broadcast_if_small(labels.select("doc_id", "shard"))
+    heard = lookup(edges, shards, {"doc_id": "voter"}, "inner")
     own = labels.withColumn("voter", F.col("doc_id"))
     tallies = (
         own.unionByName(heard, allowMissingColumns=True)
@@ -206,15 +206,16 @@ def _wishes(labels: DataFrame, edges: DataFrame, leaders_wait: bool) -> DataFram
             F.count("*").alias("votes"), F.min("voter").alias("voter"), F.max("size").alias("size")
         )
     )
+    precedence = F.col("voter") if follow_leaders else F.bitwise_not("voter")
     is_home = F.col("size").isNotNull()
     polls = tallies.groupBy("doc_id").agg(
         F.max("size").alias("size"),
         F.max(F.when(is_home, F.col("shard"))).alias("shard"),
-        F.min_by("shard", F.struct(-F.col("votes"), "voter")).alias("target"),
+        F.min_by("shard", F.struct(-F.col("votes"), precedence)).alias("target"),
         (F.max("votes") - F.max(F.when(is_home, F.col("votes") - 1))).alias("gain"),
         F.sum(F.when(~is_home, F.col("votes"))).alias("cut"),
         F.min("voter").alias("leader"),
     )
-    waits = F.lit(leaders_wait) & (F.col("leader") == F.col("doc_id"))
+    waits = F.lit(follow_leaders) & (F.col("leader") == F.col("doc_id"))
     target = F.when(waits, F.col("shard")).otherwise(F.col("target"))
     return polls.withColumn("target", target).drop("leader")

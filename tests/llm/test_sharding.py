@@ -31,7 +31,7 @@ def test_copies_share_a_shard_unless_they_would_overfill_it(spark):
     assert_even_and_gapless(placed, 6)
     shard = by_key(placed, "doc_id", "shard")
     assert max(Counter(shard[n] for n in range(200)).values()) > 80
-    assert sum(shard[n] == shard[n + 20] == shard[n + 40] for n in range(200, 220)) >= 15
+    assert sum(shard[n] == shard[n + 20] == shard[n + 40] for n in range(200, 220)) >= 18
     assert bag(assign_shards(docs.repartition(5), equal_text_links(docs), 6)) == bag(placed)
 
 
