@@ -17,6 +17,8 @@ from tallyhouse.operators.lookup import broadcast_if_small, lookup
 from tallyhouse.sources.scratch import Scratch
 
 _STEPS_FROM_EVERY_START = 2
+_BINS_PER_UNIT = 8
+_NORMAL_QUARTILE_RANGE = 1.349
 _SHELLS_PER_LOG_UNIT = 16
 _OUTERMOST_SHELL = 160
 _LOG_DET_TOLERANCE = 0.01
@@ -82,25 +84,31 @@ def with_distance(points: DataFrame, models: DataFrame, features: Sequence[str])
 
 
 def _starts(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Two first guesses without correlations: from the quartiles, and from mean and deviation."""
-    summary = points.groupBy("cohort").agg(
-        F.array(*(F.percentile_approx(x, [0.25, 0.5, 0.75], 1000) for x in features)).alias("q"),
-        F.array(*map(F.avg, features)).alias("mean"),
-        F.array(*map(F.stddev_pop, features)).alias("deviation"),
-    )
-
-    def guess(start: int, center: Column, spread: Column) -> Column:
-        diagonal = F.transform(
-            spread, lambda s, row: F.array_append(F.array_repeat(F.lit(0.0), row), F.hypot(s, 1.0))
-        )
-        return F.struct(
-            F.lit(start).alias("start"), center.alias("center"), diagonal.alias("factor")
-        )
+    """Two first guesses without correlations: from the quartiles, and from mean and deviation.
 
-    medians = F.transform("q", lambda q: q[1])
-    quartile_spread = F.transform("q", lambda q: (q[2] - q[0]) / 1.349)
-    guesses = guess(0, medians, quartile_spread), guess(1, F.col("mean"), F.col("deviation"))
-    return summary.select("cohort", F.inline(F.array(*guesses)))
+    They come from a coarse histogram per feature, which no partitioning can change.
+    """
+    value, count = F.col("value"), F.col("count")
+    coarse = F.array(*(F.rint(F.col(x) * _BINS_PER_UNIT) / _BINS_PER_UNIT for x in features))
+    mean = F.sum(value * count) / F.sum(count)
+    variance = F.sum(value * value * count) / F.sum(count) - mean * mean
+    low, median, high = (F.percentile(value, share, count) for share in (0.25, 0.5, 0.75))
+    guesses = [(median, F.pow((high - low) / _NORMAL_QUARTILE_RANGE, 2)), (mean, variance)]
+    axes = (F.struct("axis", at.alias("at"), F.sqrt(v + 1).alias("spread")) for at, v in guesses)
+    diagonal = F.transform(
+        "axes", lambda axis, row: F.array_append(F.array_repeat(F.lit(0.0), row), axis["spread"])
+    )
+    return (
+        points.select("cohort", F.posexplode(coarse).alias("axis", "value"))
+        .groupBy("cohort", "axis", "value")
+        .count()
+        .groupBy("cohort", "axis")
+        .agg(F.array(*axes).alias("guesses"))
+        .select("cohort", F.posexplode("guesses").alias("start", "guess"))
+        .groupBy("cohort", "start")
+        .agg(F.sort_array(F.collect_list("guess")).alias("axes"))
+        .select("cohort", "start", F.col("axes.at").alias("center"), diagonal.alias("factor"))
+    )
 
 
 def _concentrate(
