@@ -94,7 +94,7 @@ class _Layout:
         best, fewest_cut = labels, math.inf
         for pass_no in range(max_passes + 1):
             wishes = self.scratch.stage(_wishes(labels, edges, follow_leaders=pass_no % 2 == 0))
-            tally = wishes.groupBy("shard").sum("size", "cut").fillna(0).collect()
+            tally = wishes.groupBy("shard").sum("size", "cut").fillna(0).coalesce(1).collect()
             cut, earlier_cut = sum(row[2] for row in tally), fewest_cut
             if cut < fewest_cut:
                 self.scratch.free(best, labels)
@@ -117,10 +117,9 @@ class _Layout:
         rooms = [max(self.capacity - loads.get(shard, 0), 0.0) for shard in range(self.n_shards)]
         asked = F.sum(surplus).over(Window.partitionBy("target"))
         granted = F.least(F.try_divide(F.lit(rooms)[F.col("target")], asked), F.lit(1))
+        flows = movers.groupBy("shard", "target").agg(F.sum("size").alias("wanted"))
         quotas = (
-            movers.groupBy("shard", "target")
-            .agg(F.sum("size").alias("wanted"))
-            .coalesce(math.ceil(self.n_shards**2 / rows_per_task(wishes.sparkSession)))
+            _in_few_tasks(flows, most_rows=self.n_shards**2)
             .withColumn("swapped", swapped)
             .select("shard", "target", (F.col("swapped") + surplus * granted).alias("quota"))
         )
@@ -141,7 +140,7 @@ class _Layout:
         for smallest in (self.capacity * _BULKY_SHARE, 0):
             is_poured = F.col("shard").isNull() & (F.col("size") > smallest)
             tally = placed.groupBy(F.when(is_poured, -1).otherwise(F.col("shard"))).sum("size")
-            loads = dict(tally.collect())
+            loads = dict(tally.coalesce(1).collect())
             if -1 in loads:
                 poured = self._poured(placed.where(is_poured), loads.pop(-1), loads)
                 placed = self.scratch.stage(poured.unionByName(placed.where(~is_poured)))
@@ -174,6 +173,8 @@ class _Layout:
         sliced = rows.withColumn("slice", lot if priority is None else priority * self.slices + lot)
         sliced = sliced.withColumn("line", F.struct(F.lit(0), *group))
         totals = sliced.groupBy("line", "slice").agg(F.sum(weight).alias("total"))
+        lines = (self.n_shards + 1) ** len(group) * (1 if priority is None else _TOP_GAIN)
+        totals = _in_few_tasks(totals, most_rows=lines * self.slices)
         in_line = Window.partitionBy("line").orderBy("slice")
         slices_before = F.sum("total").over(in_line) - F.col("total")
         offsets = totals.select("line", "slice", slices_before.alias("offset"))
@@ -183,6 +184,11 @@ class _Layout:
         return joined.select(*rows.columns, (F.col(into) + F.col("offset")).alias(into))
 
 
+def _in_few_tasks(totals: DataFrame, most_rows: int) -> DataFrame:
+    """Finish an aggregate whose size has a known bound in no more tasks than that bound needs."""
+    return totals.coalesce(math.ceil(most_rows / rows_per_task(totals.sparkSession)))
+
+
 def _midpoint() -> Column:
     """Where a queued row's middle lies; a row that straddles a limit goes by it."""
     return F.col("before") + F.col("size") / 2
