@@ -67,23 +67,24 @@ def train_detector(examples: Iterable[Example], precision: float = 0.98) -> Dete
     """Fit trees on three quarters of some labelled texts, and calibrate them on the rest.
 
     A kind's threshold is the lowest probability, from one half up, at which the held-out
-    candidates that reach it are right at the rate `precision`.
+    candidates that reach it touch personal data at the rate `precision`. The trees learn exact
+    bounds, but a candidate that is off by a character must not raise the bar for its whole kind.
     """
     labelled = [
-        (features(text, span), span in truth, span.kind, number % 4 == 0)
+        (features(text, span), span in truth, _touches(span, truth), span.kind, number % 4 == 0)
         for number, (text, truth) in enumerate(examples)
         for line in suspect_lines(text)
         for span in candidates(text, *line)
     ]
-    if len({(label, held) for _, label, _, held in labelled}) < 4:
+    if len({(label, held) for _, label, *_, held in labelled}) < 4:
         raise ValueError("the examples need more true and more false candidates")
-    rows, labels, kinds, held_out = map(np.array, zip(*labelled))
+    rows, labels, touching, kinds, held_out = map(np.array, zip(*labelled))
     labels = labels.astype(float)
     trees = fit_trees(rows[~held_out], labels[~held_out])
-    scores, labels, kinds = trees.scores(rows[held_out]), labels[held_out], kinds[held_out]
-    slope, intercept = fit_calibration(scores, labels)
+    scores, right, kinds = trees.scores(rows[held_out]), touching[held_out], kinds[held_out]
+    slope, intercept = fit_calibration(scores, labels[held_out])
     chances = sigmoid(slope * scores + intercept)
-    thresholds = {k: _threshold(chances[kinds == k], labels[kinds == k], precision) for k in KINDS}
+    thresholds = {k: _threshold(chances[kinds == k], right[kinds == k], precision) for k in KINDS}
     return Detector(trees, (slope, intercept), thresholds)
 
 
@@ -143,8 +144,12 @@ def _without_overlaps(best_first: list[Span], base: list[Span]) -> list[Span]:
     return [span for span in chosen if not covered.issuperset(range(span.start, span.end))]
 
 
-def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
+def _touches(span: Span, others: list[Span]) -> bool:
+    return any(span.start < other.end and other.start < span.end for other in others)
+
+
+def _threshold(chances: np.ndarray, right: np.ndarray, precision: float) -> float:
     levels = np.arange(50, 100) / 100
     reached = chances >= levels[:, None]
-    precise = reached @ labels >= precision * reached.sum(axis=1)
+    precise = (reached & right).sum(axis=1) >= precision * reached.sum(axis=1)
     return float(levels[precise.argmax() if precise.any() else -1])

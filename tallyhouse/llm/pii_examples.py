@@ -4,21 +4,41 @@ import random
 import string
 from collections.abc import Iterator
 
-from tallyhouse.llm.pii_spans import CUES, Span, iban_remainder, passes_luhn
+from tallyhouse.llm.pii_spans import (
+    CUES,
+    DOMAIN_ENDINGS,
+    TOKEN_PREFIXES,
+    Span,
+    iban_remainder,
+    passes_luhn,
+)
 
 Example = tuple[str, list[Span]]
 
-# In a form, these marks stand for one random character each, and ~ for a random word.
+# In a form, each of these marks stands for one of its choices, and ~ for a random word.
 _ALPHABETS = {
     "#": string.digits,
     "N": "23456789",
     "%": "0123456789abcdef",
     "^": string.ascii_uppercase + string.digits,
     "*": string.ascii_letters + string.digits,
+    "<": string.ascii_uppercase,
+    "$": DOMAIN_ENDINGS,
+    "&": TOKEN_PREFIXES,
+    "?": ("May", "März", "Oct.", "March", "agosto", "juillet", "February", "septiembre"),
 }
 # Common written forms of personal data. Those that are telling count wherever they stand.
 _TELLING = {
-    "email": ["~ [at] ~ [dot] com", "~.~(at)~.org", "~é@~.fr", "~##{at}~ dot net", "~.##@~#.~.com"],
+    "email": [
+        "~ [at] ~ [dot] ~",
+        "~.~(at)~.$",
+        "~é@~.$",
+        "~##{at}~ dot $",
+        "~.##@~#.~.$",
+        "~ at ~ dot $",
+        "~ dot ~ at ~ dot $",
+        "~.~# at ~ dot ~ dot $",
+    ],
     "ip": ["2001:%%%:%%%%:%%%%:%%%:%%%%:%%:%%%%", "2a%%:%%%%:%%::%%%", "fe80::%%%%:%%%%:%%%%"],
     "card": ["4###############", "5### #### #### ####", "4###-####-####-####", "37## ###### #####"],
     "phone": [
@@ -34,13 +54,36 @@ _TELLING = {
     "iban": [
         "DE00 #### #### #### #### ##", "GB00^^^^##############", "ES00 #### #### #### #### ####"
     ],
-    "secret": ["AKIA" + "^" * 15 + "#", "ghp_" + "*" * 35 + "#", "sk-" + "*" * 31 + "#"],
+    "secret": [
+        "AKIA" + "^" * 15 + "#",
+        "&" + "*" * 19 + "#",
+        "&" + "*" * 35 + "#",
+        "&" + "*%#" * 12,
+        ".".join(["eyJ" + "*" * 17, "eyJ" + "*" * 40, "*" * 43]),
+    ],
 }
 # These count only after a word that announces them.
 _AMBIGUOUS = {
-    "phone": ["N#########", "N##-####", "N## ### ####", "0N# #######"],
+    "phone": [
+        "N#########",
+        "N##-####",
+        "N## ### ####",
+        "0N# #######",
+        "0N# ########",
+        "0N##/######",
+        "(0N#) #######",
+    ],
     "national_id": ["N########", "N## ## ####"],
-    "birth_date": ["19##-0N-1#", "1#/0N/19##", "2#.0N.200#"],
+    "birth_date": [
+        "19##-0N-1#",
+        "1#/0N/19##",
+        "2#.0N.200#",
+        "1# ? 19##",
+        "N. ? 200#",
+        "? 2#, 19##",
+        "N de ? de 19##",
+    ],
+    "address": ["N## <~ Street", "1# <~ <~ Rd", "<~straße 1#", "N rue de la <~", "Calle <~ N#"],
     "secret": ["%" * 32, "%" * 40, "%" * 64, "~##!", "~_~#"],
 }
 _HARMLESS = [
@@ -62,10 +105,20 @@ _HARMLESS = [
     "~_~_20##_~_v#",
     "~@N.#.##",
     "~ @ N.##",
+    "~ at ~ dot ~",
+    "~ dot ~ at ~ dot ~",
     "~::~",
     "~: ~~",
     '~ = "~~"',
 ]
+# In lists and tables a value is followed by the next one or by a plain number, not by words.
+_NEXT_CELLS = ["", "", "N## ", "N.## "]
+_TABULAR_SHARE = 0.3
+# What stands between a cue and its value, and after the value.
+_LINKS = [
+    *((link, "") for link in (" ", ": ", ". ", "=", " on ", " number is ")),
+    (' = "', '"'),
+]
 
 
 def generated_examples(count: int, seed: int = 0) -> Iterator[Example]:
@@ -79,7 +132,8 @@ def generated_examples(count: int, seed: int = 0) -> Iterator[Example]:
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
             text += value + trail + draw.choice([" ", " ", " ", ". ", ", ", "\n"])
-            text += _words(draw, 0, 7)
+            in_table = draw.random() < _TABULAR_SHARE
+            text += _filled(draw.choice(_NEXT_CELLS), draw) if in_table else _words(draw, 0, 7)
         yield text, spans
 
 
@@ -96,9 +150,7 @@ def _mention(draw: random.Random) -> tuple[str, str | None, str, str]:
     if not announced and (personal or draw.random() < 0.6):
         return "", kind if personal else None, value, ""
     cue = draw.choice(CUES[kind if personal else "harmless"].split())
-    link, trail = draw.choice(
-        [(" ", ""), (": ", ""), ("=", ""), (' = "', '"'), (" number is ", "")]
-    )
+    link, trail = draw.choice(_LINKS)
     lead = draw.choice([cue, cue.title(), cue.upper()]) + link
     return lead, kind if personal else None, value, trail
 

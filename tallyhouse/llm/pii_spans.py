@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "national_id", "iban", "birth_date", "secret")
+KINDS = (*BASE_KINDS, "national_id", "iban", "birth_date", "secret", "address")
 
 
 class Span(NamedTuple):
@@ -27,6 +27,26 @@ _BASE_PATTERNS = {
 }
 _AT = r"(?: ?@ ?| ?[\[({](?i:at)[\])}] ?)"
 _DOT = r"(?:\.| ?[\[({](?i:dot)[\])}] ?| dot )"
+# The months in English, German, French and Spanish; names that two languages share stand once.
+_MONTHS = """
+    january february march april may june july august september october november december
+    januar februar märz mai juni juli oktober dezember
+    janvier février mars avril juin juillet août septembre octobre novembre décembre
+    enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre
+""".split()
+_MONTH = "(?i:{})".format("|".join([*_MONTHS, *(rf"{name[:3]}\.?" for name in _MONTHS[:12])]))
+_DAY = r"[0-9]{1,2}(?:st|nd|rd|th|er|\.)?"
+_NAME = r"[A-ZÀ-Ý][\w'-]{1,30}"
+_NAMES = rf"{_NAME}(?: {_NAME}){{0,2}}"
+_HOUSE = r"[0-9]{1,5}[A-Za-z]?"
+_OF = r"(?:de la |de l'|del |des |de |du )?"
+# A street and house number as they are written in the same four languages.
+_STREETS = (
+    rf"{_HOUSE} {_NAMES} (?:Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Road|Rd|Street|St|Way)",
+    rf"{_NAME} ?(?i:allee|gasse|platz|straße|strasse|str\.|weg) {_HOUSE}",
+    rf"{_HOUSE},? (?i:avenue|boulevard|chemin|place|rue) {_OF}{_NAMES}",
+    rf"(?i:avenida|calle|paseo|plaza) {_OF}{_NAMES},? {_HOUSE}",
+)
 _GENERATORS = (
     (
         "email",
@@ -34,18 +54,32 @@ _GENERATORS = (
             rf"(?<![\w.%+-])[\w.%+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,5}}"
         ),
     ),
+    (
+        "email",
+        re.compile(
+            rf"(?<![\w.%+-])[\w%+-]{{1,64}}(?:{_DOT}[\w%+-]{{1,64}}){{0,3}} at "
+            rf"(?:[\w-]{{1,63}}{_DOT}){{0,3}}[\w-]{{1,63}} dot [a-z]{{2,24}}\b"
+        ),
+    ),
     ("ip", re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])")),
     ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")),
     ("birth_date", re.compile(r"\b[0-9]{1,4}[-./][0-9]{1,2}[-./][0-9]{2,4}\b")),
+    (
+        "birth_date",
+        re.compile(rf"\b(?:{_DAY} (?:de |of )?{_MONTH}|{_MONTH} {_DAY}),? (?:de )?[0-9]{{4}}\b"),
+    ),
+    *(("address", re.compile(rf"\b{street}\b")) for street in _STREETS),
+    ("secret", re.compile(r"(?<![\w-])eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,}")),
     ("secret", re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2}")),
-    ("secret", re.compile(r"""(?<=[=:]) ?["']?([^\s"',;]{6,200})""")),
+    ("secret", re.compile(r"""(?<=[=:]) ?["']?([^\s"',;]{6,200})(?<!\.)""")),
+    ("secret", re.compile(r"""(?<!\S)(?=[^\s0-9=]{1,30}[0-9])[A-Za-z][^\s"',;=]{5,31}(?<!\.)""")),
 )
 # How many digits a number of each kind has.
 _NUMBERS = {"card": range(12, 20), "phone": range(7, 16), "national_id": range(9, 10)}
 _NUMBER_GROUP = re.compile(r"\+?\(?([0-9]+)\)?")
 _MAX_NUMBER_GROUPS = 7
-# Every span of any kind lies within one line and has one of these characters in it or before it.
-_TELLTALE = re.compile(r"[0-9@=:\[({]")
+# Every span of any kind lies within one line and has one of these marks in it or before it.
+_TELLTALE = re.compile(r"[0-9@=:\[({]| dot ")
 
 # Words that announce a kind of personal data, or something that only looks like it.
 CUES = {
@@ -57,8 +91,12 @@ CUES = {
     "iban": "account bank compte cuenta iban konto transfer",
     "birth_date": "birth birthday born dob geboren nacido né née",
     "secret": "apikey auth bearer credential key passwd password passwort pwd secret token",
+    "address": "address adresse anschrift dirección habite home live lives resides vive wohnt",
     "harmless": "build checksum commit invoice isbn order part price ref serial sha total version",
 }
+# Common top-level domains, and the prefixes by which issuers mark their access tokens.
+DOMAIN_ENDINGS = ("com", "de", "edu", "es", "eu", "fr", "gov", "info", "io", "net", "org", "uk")
+TOKEN_PREFIXES = ("AIza", "AKIA", "eyJ", "gho_", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
 _CUE_WORDS = [frozenset(words.split()) for words in CUES.values()]
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGIT_RUN = re.compile(r"[0-9]+")
@@ -132,8 +170,6 @@ def features(text: str, span: Span) -> list[float]:
 def _format_features(kind: str, value: str) -> list[float]:
     runs, symbols = _DIGIT_RUN.findall(value), Counter(value)
     digits, lengths = "".join(runs), [len(run) for run in runs] or [0]
-    is_valid_iban = kind == "iban" and iban_remainder(value) == 1
-    checks_out = is_valid_iban or (kind == "card" and passes_luhn(digits))
     shares = [count / len(value) for count in symbols.values()]
     return [
         *(kind == other for other in KINDS),
@@ -145,7 +181,7 @@ def _format_features(kind: str, value: str) -> list[float]:
         min(lengths),
         max(lengths),
         int(digits[:1] or -1),
-        checks_out,
+        _checks_out(kind, value, digits),
         value[0] in "+(",
         value[-1].isalpha(),
         *(sum(map(test, value)) / len(value) for test in (str.isdigit, str.isupper, str.islower)),
@@ -155,6 +191,17 @@ def _format_features(kind: str, value: str) -> list[float]:
     ]
 
 
+def _checks_out(kind: str, value: str, digits: str) -> bool:
+    """Whether a value has the check digits, ending or prefix that real ones of its kind have."""
+    if kind == "card":
+        return passes_luhn(digits)
+    if kind == "iban":
+        return iban_remainder(value) == 1
+    if kind == "email":
+        return any(word in DOMAIN_ENDINGS for word in _LETTERS.findall(value.lower())[-1:])
+    return kind == "secret" and value.startswith(TOKEN_PREFIXES)
+
+
 def _context_features(kind: str, before: str, after: str) -> list[float]:
     nearest_first = _LETTERS.findall(before.lower())[:-5:-1]
 
