@@ -103,6 +103,11 @@ def category_revenue_by_quarter(house: Warehouse, payments: DataFrame) -> DataFr
         .groupBy("film_id", quarter_start("payment_date").alias("quarter_start"))
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
     )
+    return spread_over_categories(house, per_film)
+
+
+def spread_over_categories(house: Warehouse, per_film: DataFrame) -> DataFrame:
+    """Sum the `payments` and `amount` of each film and quarter into all the film's categories."""
     return (
         per_film.join(films_with_categories(house).select("film_id", each_category()), "film_id")
         .groupBy("quarter_start", "category")

@@ -159,11 +159,15 @@ class Warehouse:
             return [self.input_table(name).path]
         return self.published_paths(name) + self._live_inputs(name)
 
-    def files(self, name: str) -> list[str]:
-        """The single files that currently make up a table; none for an unknown one."""
+    def published_files(self, name: str) -> list[str]:
+        """The single files of a table that were written here."""
         parts = self.published_paths(name)
         written = self.read(name, parts).inputFiles() if parts else []
-        return sorted(map(files.from_uri, written)) + self._live_inputs(name)
+        return sorted(map(files.from_uri, written))
+
+    def files(self, name: str) -> list[str]:
+        """The single files that currently make up a table; none for an unknown one."""
+        return self.published_files(name) + self._live_inputs(name)
 
     def files_near(self, name: str, ids: DataFrame) -> list[str]:
         """The files that may hold any of the ids in a one-column DataFrame, going by the key.

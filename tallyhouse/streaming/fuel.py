@@ -11,9 +11,9 @@ from tallyhouse.plans.fuel import booking
 from tallyhouse.plans.fuel.network import sale_total
 from tallyhouse.plans.fuel.prices import latest_prices, valid_notices
 from tallyhouse.plans.loading import Load
-from tallyhouse.plans.summaries import merged_totals
 from tallyhouse.sources.warehouse import Replace, Warehouse, open_warehouse
 from tallyhouse.streaming.batches import read_stream, run_stream
+from tallyhouse.streaming.totals import JobWrites, RunningTotals
 
 
 def book_streamed_sales(house: Warehouse, stream: DataFrame, every: str | None = None) -> Warehouse:
@@ -53,17 +53,26 @@ def current_fuel_price_stream(
     return house.read("current_prices")
 
 
-def add_daily_sales(house: Warehouse, sales: DataFrame) -> None:
-    """Add a batch of sales to the daily totals, rewriting only the months that it touches."""
-    singles = sales.select(
+def _daily_contributions(house: Warehouse, writes: JobWrites, sales: DataFrame) -> DataFrame:
+    sign = F.col("sign")
+    return sales.select(
         month_start("sale_timestamp").alias("sale_month"),
         "station_id",
         utc_date("sale_timestamp").alias("sale_date"),
-        F.lit(1).alias("sale_count"),
-        F.isnull("customer_id").cast("int").alias("walk_in_count"),
-        F.col("quantity_l").alias("total_litres"),
-        sale_total().alias("total_revenue"),
+        sign.alias("sale_count"),
+        (sign * F.isnull("customer_id").cast("int")).alias("walk_in_count"),
+        (sign * F.col("quantity_l")).alias("total_litres"),
+        (sign * sale_total()).alias("total_revenue"),
     )
+
+
+def daily_fuel_sales_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep `daily_sales` per station running from booked sales. Late ones count for their day.
+
+    Sales that jobs book, correct or delete in the same warehouse are followed too.
+    """
     combine = {
         "sale_count": F.sum("sale_count"),
         "walk_in_count": F.sum("walk_in_count"),
@@ -71,15 +80,7 @@ def add_daily_sales(house: Warehouse, sales: DataFrame) -> None:
         "total_revenue": sum_money("total_revenue"),
     }
     keys = ["sale_month", "station_id", "sale_date"]
-    change = merged_totals(house, "daily_sales", singles, keys, combine, period="sale_month")
-    house.publish({"daily_sales": change})
-
-
-def daily_fuel_sales_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Keep `daily_sales` per station running from booked sales. Late ones count for their day."""
+    totals = RunningTotals("daily_sales", "fuel_sales", keys, combine, _daily_contributions)
     house = open_warehouse(spark, data_dir, out_dir)
-    stream = read_stream(house, "fuel_sales")
-    house = run_stream(stream, house, "daily_fuel_sales_stream", add_daily_sales, every)
+    house = totals.follow(house, "daily_fuel_sales_stream", every)
     return house.read("daily_sales").drop("sale_month")

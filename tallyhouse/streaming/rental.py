@@ -4,38 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import sum_money
+from tallyhouse.functions.dates import quarter_start
 from tallyhouse.operators.lookup import lookup, relevant_to
 from tallyhouse.operators.reshape import union_all
+from tallyhouse.plans.rental.links import with_rented_copy
 from tallyhouse.plans.rental.loans import payment_due
-from tallyhouse.plans.rental.revenue import category_revenue_by_quarter
-from tallyhouse.plans.summaries import merged_totals
+from tallyhouse.plans.rental.revenue import spread_over_categories
 from tallyhouse.sources.scratch import staged_briefly
-from tallyhouse.sources.warehouse import Append, Rewrite, Warehouse, open_warehouse
+from tallyhouse.sources.warehouse import Append, Replace, Rewrite, Warehouse, open_warehouse
 from tallyhouse.streaming.batches import read_stream, run_stream
+from tallyhouse.streaming.totals import JobWrites, RunningTotals
 
 _RENTAL = ["rental_id", "customer_id", "rental_date"]
 _PAYMENT = ["payment_id", "rental_id", "payment_date", "amount"]
 
 
-def add_category_revenue(house: Warehouse, payments: DataFrame) -> None:
-    """Add a batch of payments to the revenue per quarter and category."""
-    batch = category_revenue_by_quarter(house, payments)
-    combine = {
-        "payment_count": F.sum("payment_count"),
-        "total_sales_revenue": sum_money("total_sales_revenue"),
-    }
-    change = merged_totals(house, "category_revenue", batch, ["quarter_start", "category"], combine)
-    house.publish({"category_revenue": change})
+def _film_contributions(house: Warehouse, writes: JobWrites, payments: DataFrame) -> DataFrame:
+    rentals = house.read("rentals")
+    if house.holds("rentals"):
+        # An erased payment is taken back through its rental, which was erased with it.
+        links = writes.with_removed("rentals").select("rental_id", "inventory_id")
+        rentals = relevant_to(payments, links, ["rental_id"]).distinct()
+    return with_rented_copy(payments, rentals, house.read("inventory"), "film_id").select(
+        quarter_start("payment_date").alias("quarter_start"),
+        "film_id",
+        F.col("sign").alias("payments"),
+        (F.col("sign") * F.col("amount")).alias("amount"),
+    )
+
+
+def _publish_categories(house: Warehouse) -> None:
+    revenue = spread_over_categories(house, house.read("film_revenue"))
+    house.publish({"category_revenue": Replace(revenue)})
 
 
 def category_revenue_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep `category_revenue` per quarter live from payments. Late ones count for their quarter."""
+    """Keep `category_revenue` per quarter live from payments. Late ones count for their quarter.
+
+    Checkouts and erasures in the same warehouse are followed too. The running sums are kept per
+    film, so a category that is linked to a film later also gets its earlier payments.
+    """
+    totals = RunningTotals(
+        "film_revenue",
+        "payments",
+        ["quarter_start", "film_id"],
+        {"payments": F.sum("payments"), "amount": sum_money("amount")},
+        _film_contributions,
+        linked=["rentals", "film_category"],
+        derive=_publish_categories,
+    )
     house = open_warehouse(spark, data_dir, out_dir)
-    stream = read_stream(house, "payments")
-    house = run_stream(stream, house, "category_revenue_stream", add_category_revenue, every)
-    return house.read("category_revenue")
+    return totals.follow(house, "category_revenue_stream", every).read("category_revenue")
 
 
 def match_payments(house: Warehouse, events: DataFrame) -> None:

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import streaming
+from tallyhouse.plans import fuel, rental, storage
+from tallyhouse.plans.rental.links import films_with_categories
 from tallyhouse.sources.schemas import STORED
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import FILES_PER_BATCH
-from tests.support import bag, expected
+from tests.support import bag, expected, file_states, write_tables
 
 STREAMED_TABLES = {
     streaming.fuel_sale_ingest_stream: ["app_requests"],
@@ -45,6 +47,42 @@ def test_shuffled_batches_and_stops_change_nothing(
     assert bag(job(spark, out_dir, out_dir)) == bag(expected(job, data_dir))
 
 
+JOBS_BEHIND_TOTALS = {
+    streaming.daily_fuel_sales_stream: [
+        [fuel.fuel_sale_ingest],
+        [fuel.fuel_sale_correction_merge, storage.fuel_sales_compaction],
+    ],
+    streaming.category_revenue_stream: [
+        [rental.rental_checkout],
+        [rental.film_category_link_load, rental.customer_history_erasure],
+    ],
+}
+
+
+@pytest.mark.parametrize("keeps_old_files", [True, False])
+@pytest.mark.parametrize("stream", JOBS_BEHIND_TOTALS)
+def test_running_totals_follow_what_jobs_write(
+    spark, odd_dir, out_dir, tmp_path, stream, keeps_old_files
+):
+    results = [bag(expected(stream, odd_dir))]
+    for jobs in JOBS_BEHIND_TOTALS[stream]:
+        for job in jobs:
+            job(spark, odd_dir, out_dir)
+        for unused in [] if keeps_old_files else Warehouse(spark, out_dir).unused_paths():
+            path = Path(unused.removeprefix("file:"))
+            for file in [path] if path.is_file() else file_states(path):
+                file.unlink()
+        results.append(bag(stream(spark, odd_dir, out_dir)))
+
+    house = Warehouse(spark, out_dir)
+    tables = {name: house.read(name) for name in STORED} | {"films": films_with_categories(house)}
+    now = write_tables(tmp_path / "now", **{n: t.toArrow().to_pylist() for n, t in tables.items()})
+    assert results[0] != results[1] != results[2] == bag(expected(stream, now))
+    commits = file_states(f"{out_dir}/_commits")
+    assert bag(stream(spark, odd_dir, out_dir)) == results[2]
+    assert file_states(f"{out_dir}/_commits") == commits
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     Path(tmp_path, "fuel_sales.parquet").mkdir()
     assert streaming.daily_fuel_sales_stream(spark, tmp_path).isEmpty()
