@@ -56,6 +56,8 @@ def category_revenue_stream(
         derive=_publish_categories,
     )
     house = open_warehouse(spark, data_dir, out_dir)
+    if house.holds("category_revenue") and not house.holds(totals.table):
+        raise ValueError(f"{house.folder} lacks the sums per film behind its category_revenue")
     return totals.follow(house, "category_revenue_stream", every).read("category_revenue")
 
 

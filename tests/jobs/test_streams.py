@@ -11,7 +11,7 @@ from tallyhouse import streaming
 from tallyhouse.plans import fuel, rental, storage
 from tallyhouse.plans.rental.links import films_with_categories
 from tallyhouse.sources.schemas import STORED
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Replace, Warehouse
 from tallyhouse.streaming.batches import FILES_PER_BATCH
 from tests.support import bag, expected, file_states, write_tables
 
@@ -95,6 +95,12 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_start_over(spark, odd_dir,
         job(spark, odd_dir, out_dir)
 
 
+def test_category_totals_without_their_sums_per_film_are_not_overwritten(spark, odd_dir, out_dir):
+    Warehouse(spark, out_dir).publish({"category_revenue": Replace(spark.range(1))})
+    with pytest.raises(ValueError, match="sums per film"):
+        streaming.category_revenue_stream(spark, odd_dir, out_dir)
+
+
 def test_a_running_stream_takes_up_new_files(spark, odd, inputs, out_dir):
     job = streaming.daily_fuel_sales_stream
     data_dir = inputs(fuel_sales=odd["fuel_sales"][::2])
