@@ -4,7 +4,7 @@ A host may hold a third of all pages, so its pages never meet. Each task sums up
 shape, and the shapes are generalised in a tree of shuffles that ends in one wrapper per host.
 """
 
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,7 +15,7 @@ from tallyhouse.llm.article import article_text
 from tallyhouse.llm.batches import Rows, map_rows
 from tallyhouse.llm.corpus import decodable, text_or_empty
 from tallyhouse.llm.html_tokens import tokenize
-from tallyhouse.llm.wrappers import Node, annotate, digest, generalise, page_expression
+from tallyhouse.llm.wrappers import Node, annotate, digest, finished, generalise, page_expression
 from tallyhouse.operators.lookup import broadcast_if_small, lookup
 from tallyhouse.sources.scratch import stage
 
@@ -39,23 +39,22 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 yield from ((*key, shapes.pop(key).to_json()) for key in list(shapes))
         yield from ((*key, shape.to_json()) for key, shape in shapes.items())
 
-    def by_branch(rows: Rows) -> Rows:
+    def by_branch(rows: Rows, is_last: bool) -> Rows:
         for (host, branch), partials in groupby(rows, itemgetter(0, 3)):
             shapes = (
                 generalise(Node.from_json(row[2]) for row in same_shape)
                 for _, same_shape in groupby(partials, itemgetter(1))
             )
-            yield host, branch, generalise(shapes).to_json()
+            wrapper = generalise(shapes)
+            yield host, branch, (finished(wrapper) if is_last else wrapper).to_json()
 
-    partial = map_rows(
-        pages.select(_host(), decodable("html")), by_shape, _PARTIAL
-    )
+    merged = map_rows(pages.select(_host(), decodable("html")), by_shape, _PARTIAL)
     for branches in _BRANCHES_PER_HOST:
-        branched = partial.withColumn("branch", F.col("shape") % branches)
+        branched = merged.withColumn("branch", F.col("shape") % branches)
         dealt = branched.repartition("host", "branch")
         in_order = dealt.sortWithinPartitions("host", "branch", "shape")
-        partial = map_rows(in_order, by_branch, _PARTIAL)
-    return stage(partial.drop("shape"))
+        merged = map_rows(in_order, partial(by_branch, is_last=branches == 1), _PARTIAL)
+    return stage(merged.drop("shape"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ texts that differ make a slot vary, and tags that differ become a repeated or an
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -19,14 +20,17 @@ _LONGEST_SQUARE = 4
 _MAX_NODES = 4000
 _SAMPLED_TEXTS = 12
 _SAMPLED_PAGES = 8
-_MAX_FIXED_TEXTS = 32
 # Elements that say nothing of their role, so that their content has to tell them apart.
 _ANONYMOUS = frozenset(("div", "section", "table", "td", "tr", "ul"))
 
 
 @dataclass
 class Evidence:
-    """What the pages seen so far put into a slot. The samples are the smallest digests."""
+    """What the pages seen so far put into a slot.
+
+    `on_every_page` is exact, and no longer than the slot's shortest page. The samples are the
+    smallest digests, and serve only to count distinct texts and pages up to a threshold.
+    """
 
     pages: int
     blocks: int
@@ -39,15 +43,15 @@ class Evidence:
     def of(cls, texts: list[str], page_digest: int) -> "Evidence":
         """The evidence of one page."""
         digests = sorted(set(map(digest, texts)))
-        fixed, sample = digests[:_MAX_FIXED_TEXTS], digests[:_SAMPLED_TEXTS]
-        return cls(1, len(texts), sum(map(len, texts)), fixed, sample, [page_digest])
+        sample = digests[:_SAMPLED_TEXTS]
+        return cls(1, len(texts), sum(map(len, texts)), digests, sample, [page_digest])
 
     def __add__(self, other: "Evidence") -> "Evidence":
         return Evidence(
             self.pages + other.pages,
             self.blocks + other.blocks,
             self.chars + other.chars,
-            [text for text in self.on_every_page if text in other.on_every_page],
+            sorted(set(self.on_every_page).intersection(other.on_every_page)),
             sorted({*self.some_texts, *other.some_texts})[:_SAMPLED_TEXTS],
             sorted({*self.some_pages, *other.some_pages})[:_SAMPLED_PAGES],
         )
@@ -61,7 +65,11 @@ class Evidence:
         if len(self.some_pages) < 2 or (in_prose and not many_pages and len(self.some_texts) > 1):
             return False
         from_a_pool = many_pages and len(self.some_texts) < min(_SAMPLED_TEXTS, self.pages / 3)
-        return (from_a_pool and not in_prose) or digest(text) in self.on_every_page
+        return (from_a_pool and not in_prose) or self._is_on_every_page(digest(text))
+
+    def _is_on_every_page(self, text_digest: int) -> bool:
+        place = bisect_left(self.on_every_page, text_digest)
+        return self.on_every_page[place : place + 1] == [text_digest]
 
 
 @dataclass
@@ -145,6 +153,14 @@ def generalise(expressions: Iterable[Node]) -> Node:
     return wrapper
 
 
+def finished(wrapper: Node) -> Node:
+    """A wrapper that has seen all pages, less the digests of slots that only one page fills."""
+    for node in wrapper.walk():
+        if node.evidence and len(node.evidence.some_pages) < 2:
+            node.evidence.on_every_page = []
+    return wrapper
+
+
 def annotate(page: Node, wrapper: Node) -> None:
     """Give each part of a page what the wrapper knows of the part that matches it."""
     page.repeated |= wrapper.repeated

@@ -85,6 +85,17 @@ def test_articles_are_found_on_every_kind_of_site(
     assert texts == {url: article for url, (_, article) in made.items()}
 
 
+def test_a_fixed_paragraph_is_removed_however_long_the_articles_are(spark):
+    rows, articles = [], {}
+    for number, length in enumerate([3] * 11 + [3000]):
+        title, *blocks = (line((number, n), 12) for n in range(length + 1))
+        body = "".join(f"<p>{block}</p>" for block in [blocks[0], NOTICE, *blocks[1:]])
+        rows.append((number, "http://news.example/", f"<article><h1>{title}</h1>{body}</article>"))
+        articles[number] = "\n".join([title, *blocks])
+
+    assert by_key(extract_main_text(table(spark, rows, PAGES)), "page_id", "text") == articles
+
+
 def test_mismatches_become_optional_and_repeated_parts():
     samples = [
         "<h1>a</h1><dl><dt>k<dd>v</dl><p>one</p>",
