@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 from tallyhouse.llm.html_tokens import FURNITURE, PROSE_TAGS, TEXT, tag_of
-from tallyhouse.llm.wrappers import GROUP, Node
+from tallyhouse.llm.wrappers import GROUP, MIXTURE, Node
 
 # Text counts this many times in an element that is declared the article, or that has the title.
 _DECLARED_WEIGHT = 4
@@ -24,9 +24,15 @@ def _has(node: Node, *tags: str) -> bool:
     return any(tag_of(part.label) in tags for part in node.walk())
 
 
+def _children(node: Node) -> list[Node]:
+    """The children, with the members of a mixture in its place."""
+    runs = (part.children if part.label == MIXTURE else [part] for part in node.children)
+    return [part for run in runs for part in run]
+
+
 def _parts(node: Node) -> list[Node]:
     """The children that are not furniture."""
-    return [part for part in node.children if part.label[0] != FURNITURE or _wraps_article(part)]
+    return [part for part in _children(node) if part.label[0] != FURNITURE or _wraps_article(part)]
 
 
 def _wraps_article(node: Node) -> bool:
@@ -120,7 +126,7 @@ def _is_comments(node: Node) -> bool:
         sizes = sorted(slot.chars / slot.blocks for slot in slots)
         return sizes[0] < min(_BYLINE_CHARS, sizes[-1] / 2) and not _has(part, *_HEADINGS)
 
-    listed = sum(_mass(part, nested=True) for part in filter(is_record, node.children))
+    listed = sum(_mass(part, nested=True) for part in filter(is_record, _children(node)))
     return is_record(node) or 2 * listed > _mass(node, nested=True)
 
 

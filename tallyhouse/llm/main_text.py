@@ -1,7 +1,8 @@
 """The main text of web pages, by wrappers inferred from all pages of their host.
 
 A host may hold a third of all pages, so its pages never meet. Each task sums up its pages by their
-shape, and the shapes are generalised in a tree of shuffles that ends in one wrapper per host.
+shape, and the shapes are generalised in a tree of shuffles that ends in one wrapper per host and
+layout. Most hosts need only their common layout; see `layouts` for the others.
 """
 
 from functools import lru_cache, partial
@@ -13,54 +14,30 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.article import article_text
 from tallyhouse.llm.batches import Rows, map_rows
-from tallyhouse.llm.corpus import decodable, text_or_empty
+from tallyhouse.llm.corpus import decodable, text_or_empty, workspace
 from tallyhouse.llm.html_tokens import tokenize
-from tallyhouse.llm.wrappers import Node, annotate, digest, finished, generalise, page_expression
+from tallyhouse.llm.layouts import COMMON, DividedPage, named_labels
+from tallyhouse.llm.wrappers import Node, annotate, digest, finished, generalise
 from tallyhouse.operators.lookup import broadcast_if_small, lookup
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import Scratch, stage
 
-_PARTIAL = "host string, shape bigint, wrapper string"
+_PARTIAL = "host string, layout string, shape bigint, wrapper string"
 _BRANCHES_PER_HOST = (4096, 64, 1)
 _SHAPES_IN_MEMORY = 2000
+# A host's common wrapper takes this many names at most. Each other one gets a wrapper of its own.
+_COMMON_NAMES = 256
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """host and wrapper (as JSON) for `pages` (url, html), whatever their order and partitioning."""
-
-    def by_shape(rows: Rows) -> Rows:
-        shapes = {}
-        for host, html in rows:
-            page = page_expression(tokenize(html))
-            for node in page.walk():
-                node.texts = None
-            key = host, digest(str(page))
-            shapes[key] = generalise([shapes[key], page]) if key in shapes else page
-            if len(shapes) >= _SHAPES_IN_MEMORY:
-                yield from ((*key, shapes.pop(key).to_json()) for key in list(shapes))
-        yield from ((*key, shape.to_json()) for key, shape in shapes.items())
-
-    def by_branch(rows: Rows, is_last: bool) -> Rows:
-        for (host, branch), partials in groupby(rows, itemgetter(0, 3)):
-            shapes = (
-                generalise(Node.from_json(row[2]) for row in same_shape)
-                for _, same_shape in groupby(partials, itemgetter(1))
-            )
-            wrapper = generalise(shapes)
-            yield host, branch, (finished(wrapper) if is_last else wrapper).to_json()
-
-    merged = map_rows(pages.select(_host(), decodable("html")), by_shape, _PARTIAL)
-    for branches in _BRANCHES_PER_HOST:
-        branched = merged.withColumn("branch", F.col("shape") % branches)
-        dealt = branched.repartition("host", "branch")
-        in_order = dealt.sortWithinPartitions("host", "branch", "shape")
-        merged = map_rows(in_order, partial(by_branch, is_last=branches == 1), _PARTIAL)
-    return stage(merged.drop("shape"))
+    """host, layout and wrapper (as JSON) for `pages` (url, html), however they are partitioned."""
+    with workspace(pages.sparkSession) as scratch:
+        return _inferred(pages, scratch.stage(_labels(pages)), scratch)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """page_id, url and the article's text, a line per block, for each row of `pages`.
 
-    The page is matched to its host's wrapper. The article is the element whose slots hold the
+    The page is matched to its host's wrappers. The article is the element whose slots hold the
     most varying text across the host, less what is marked up as furniture, bare link lists, and
     texts that belong to the site's template. `wrappers` default to those of the pages themselves.
 
@@ -70,22 +47,117 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
 
     def extract(rows: Rows) -> Rows:
-        parsed = lru_cache(256)(Node.from_json)
-        for page_id, url, html, wrapper in rows:
-            page = page_expression(tokenize(html))
-            if wrapper:
-                annotate(page, parsed(wrapper))
-            yield page_id, url, article_text(page)
-
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+        parsed = lru_cache(256)(_with_labels)
+        for page_id, url, html, further, common in rows:
+            stored = {COMMON: common, **dict(further or ())} if common else {}
+            known = {layout: parsed(wrapper) for layout, wrapper in stored.items()}
+            tokens = list(tokenize(html))
+            own = named_labels(tokens) if known else set()
+            for _, labels in known.values():
+                own -= labels
+            page = DividedPage(tokens, own, known.keys() - {COMMON})
+            for layout in page.expressions.keys() & known.keys():
+                annotate(page.expressions[layout], known[layout][0])
+            yield page_id, url, article_text(page.rejoined())
+
+    with workspace(pages.sparkSession) as scratch:
+        labels = scratch.stage(_labels(pages))
+        wrappers = _inferred(pages, labels, scratch) if wrappers is None else wrappers
+        is_common = F.col("layout") == COMMON
+        of_label = {"host": "host", "layout": "label"}
+        by_layout = F.map_from_entries(F.collect_list(F.struct("label", "wrapper")))
+        further = stage(
+            lookup(labels, _measured(wrappers.where(~is_common)), of_label, "inner")
+            .groupBy("host", "page")
+            .agg(by_layout.alias("further"))
+        )
     narrow = pages.select(
         F.col("page_id").cast("bigint"),
         F.col("url").cast("string"),
         decodable("html"),
     )
-    known = broadcast_if_small(wrappers, F.length("host") + F.length("wrapper"))
+    matched = lookup(narrow, _measured(further), {"host": _host(), "page": _page()})
+    common = _measured(wrappers.where(is_common).select("host", "wrapper"))
     schema = "page_id bigint, url string, text string"
-    return map_rows(lookup(narrow, known, {"host": _host()}), extract, schema)
+    return map_rows(lookup(matched, common, {"host": _host()}), extract, schema)
+
+
+def _labels(pages: DataFrame) -> DataFrame:
+    """host, page and each label of it that has a name. Copies of a page count once."""
+
+    def listed(rows: Rows) -> Rows:
+        return ((host, page, list(named_labels(tokenize(html)))) for host, html, page in rows)
+
+    keyed = pages.select(_host(), decodable("html")).withColumn("page", _page())
+    found = map_rows(keyed, listed, "host string, page bigint, labels array<string>")
+    return found.select("host", "page", F.explode("labels").alias("label")).distinct()
+
+
+def _uncommon(labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """host, page, and the labels that the common wrapper leaves out: its `own` and the `rare`."""
+    n = F.col("n")
+    counts = scratch.stage(labels.groupBy("host", "label").agg(F.count("*").alias("n")))
+    shared = counts.where(n > 1).groupBy("host")
+    hosts = shared.agg(F.count("*").alias("names"), F.sum(n).alias("uses"))
+    crowded = scratch.stage(hosts.where(F.col("names") > _COMMON_NAMES))
+    weighed = lookup(counts, _measured(crowded), "host")
+    left_out = weighed.where((n == 1) | (n * _COMMON_NAMES < F.col("uses")))
+    return (
+        lookup(labels, _measured(left_out), ["host", "label"], "inner")
+        .groupBy("host", "page")
+        .agg(
+            F.collect_list(F.when(n == 1, F.col("label"))).alias("own"),
+            F.collect_list(F.when(n > 1, F.col("label"))).alias("rare"),
+        )
+    )
+
+
+def _inferred(pages: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    def by_shape(rows: Rows) -> Rows:
+        shapes = {}
+        for host, html, own, rare in rows:
+            page = DividedPage(tokenize(html), set(own or ()), set(rare or ()))
+            for layout, part in page.expressions.items():
+                for node in part.walk():
+                    node.texts = None
+                key = host, layout, digest(str(part))
+                shapes[key] = generalise([shapes[key], part]) if key in shapes else part
+            if len(shapes) >= _SHAPES_IN_MEMORY:
+                yield from ((*key, shapes.pop(key).to_json()) for key in list(shapes))
+        yield from ((*key, shape.to_json()) for key, shape in shapes.items())
+
+    def by_branch(rows: Rows, is_last: bool) -> Rows:
+        for key, partials in groupby(rows, itemgetter(0, 1, 4)):
+            wrapper = generalise(
+                generalise(Node.from_json(row[3]) for row in same_shape)
+                for _, same_shape in groupby(partials, itemgetter(2))
+            )
+            yield *key, (finished(wrapper) if is_last else wrapper).to_json()
+
+    uncommon = _measured(scratch.stage(_uncommon(labels, scratch)))
+    narrow = pages.select(_host(), decodable("html"))
+    marked = lookup(narrow, uncommon, {"host": "host", "page": _page()})
+    merged = map_rows(marked, by_shape, _PARTIAL)
+    for branches in _BRANCHES_PER_HOST:
+        branched = merged.withColumn("branch", F.col("shape") % branches)
+        dealt = branched.repartition("host", "layout", "branch")
+        in_order = dealt.sortWithinPartitions("host", "layout", "branch", "shape")
+        merged = map_rows(in_order, partial(by_branch, is_last=branches == 1), _PARTIAL)
+    return stage(merged.drop("shape"))
+
+
+def _with_labels(text: str) -> tuple[Node, set[str]]:
+    wrapper = Node.from_json(text)
+    return wrapper, {node.label for node in wrapper.walk()}
+
+
+def _measured(table: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for a table of strings and collections of them."""
+    return broadcast_if_small(table, F.octet_length(F.to_json(F.struct("*"))))
+
+
+def _page() -> Column:
+    return F.xxhash64("html")
 
 
 def _host() -> Column:

@@ -7,6 +7,7 @@ texts that differ make a slot vary, and tags that differ become a repeated or an
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -15,11 +16,17 @@ import xxhash
 from tallyhouse.llm.html_tokens import CLOSE, LINKS, OPEN, PROSE_TAGS, TEXT, tag_of
 
 GROUP = "()"
+# Parts that recur in no fixed order, as in (a? b? c?)+.
+MIXTURE = "{}"
+# Ends the label of an element whose name changes from page to page. No real name has a space.
+ANY_NAME = ". any"
 
 _LONGEST_SQUARE = 4
-_MAX_NODES = 4000
+_LONG_SEQUENCE = 12
+_CLOSING_PARTS = 2
 _SAMPLED_TEXTS = 12
 _SAMPLED_PAGES = 8
+_BRACKETS = frozenset((GROUP, MIXTURE))
 # Elements that say nothing of their role, so that their content has to tell them apart.
 _ANONYMOUS = frozenset(("div", "section", "table", "td", "tr", "ul"))
 
@@ -116,6 +123,9 @@ class Node:
         return build(json.loads(text))
 
 
+Pairs = Iterator[tuple[Node | None, Node | None]]
+
+
 def digest(text: str) -> int:
     """A short stand-in for a text."""
     return xxhash.xxh3_64_intdigest(text.encode()) >> 16
@@ -141,15 +151,11 @@ def page_expression(tokens: Iterable[tuple[str, str]]) -> Node:
 
 
 def generalise(expressions: Iterable[Node]) -> Node:
-    """One expression that matches whatever any of the given ones does. They are used up.
-
-    It stops growing at a fixed size. A part that it then lacks is judged by its own page alone.
-    """
+    """One expression that matches whatever any of the given ones does. They are used up."""
     remaining = iter(expressions)
     wrapper = next(remaining)
-    size = len(wrapper.walk())
     for sample in remaining:
-        size += _absorb(wrapper, sample, may_grow=size < _MAX_NODES)
+        _absorb(wrapper, sample)
     return wrapper
 
 
@@ -166,7 +172,7 @@ def annotate(page: Node, wrapper: Node) -> None:
     page.repeated |= wrapper.repeated
     page.occurrences, page.evidence = wrapper.occurrences, wrapper.evidence
     page.children = _regrouped(page.children, wrapper.children)
-    for known, own in _aligned(wrapper.children, page.children):
+    for known, own in _paired(page.label, wrapper.children, page.children):
         if known and own:
             annotate(own, known)
 
@@ -176,12 +182,13 @@ def _alike(one: Node, other: Node) -> bool:
         return False
     if one.label == GROUP:
         return _all_alike(one.children, other.children)
-    return one.label not in _ANONYMOUS or not _content(one).isdisjoint(_content(other))
+    is_anonymous = one.label in _ANONYMOUS or one.label.endswith(ANY_NAME)
+    return not is_anonymous or not _content(one).isdisjoint(_content(other))
 
 
 def _content(node: Node) -> set[str]:
     """The labels directly inside an element, whether or not they are grouped."""
-    members = (child.children if child.label == GROUP else [child] for child in node.children)
+    members = (child.children if child.label in _BRACKETS else [child] for child in node.children)
     return {member.label for group in members for member in group}
 
 
@@ -189,8 +196,8 @@ def _all_alike(some: list[Node], others: list[Node]) -> bool:
     return len(some) == len(others) and all(map(_alike, some, others))
 
 
-def _absorb(node: Node, sample: Node, may_grow: bool = True) -> int:
-    """Generalise `node` so that it matches the like `sample` too; gives the nodes added."""
+def _absorb(node: Node, sample: Node) -> None:
+    """Generalise `node` so that it matches the like `sample` too."""
     node.optional |= sample.optional
     node.repeated |= sample.repeated
     node.occurrences += sample.occurrences
@@ -199,34 +206,58 @@ def _absorb(node: Node, sample: Node, may_grow: bool = True) -> int:
     elif sample.texts:
         node.texts.update(sample.texts)
     if not node.children:
-        return 0
+        return
     known_parts = _regrouped(node.children, sample.children)
-    node.children, added = [], 0
-    for known, new in _aligned(known_parts, _regrouped(sample.children, known_parts)):
+    node.children = []
+    for known, new in _paired(node.label, known_parts, _regrouped(sample.children, known_parts)):
         if known and new:
-            added += _absorb(known, new, may_grow)
-        elif known or may_grow:
-            (known or new).optional = True
-            added += 0 if known else len(new.walk())
+            _absorb(known, new)
         else:
-            continue
+            (known or new).optional = True
         node.children.append(known or new)
-    return added
 
 
-def _aligned(known: list[Node], new: list[Node]) -> Iterator[tuple[Node | None, Node | None]]:
-    """Pair like parts in order. At a mismatch, the side that is sooner back in step skips ahead."""
+def _paired(label: str, known: list[Node], new: list[Node]) -> Pairs:
+    """Pair the children of two like parts: those of a mixture by kind, all others in order."""
+    if label != MIXTURE:
+        return _aligned(known, new)
+    ours, theirs = _by_kind(known), _by_kind(new)
+    return ((ours.get(kind), theirs.get(kind)) for kind in ours | theirs)
+
+
+def _kind(node: Node) -> tuple[str, frozenset[str]]:
+    """A part's label and all labels in it, which absorbing a part of its kind leaves the same."""
+    return node.label, frozenset(part.label for part in node.walk()) - _BRACKETS
+
+
+def _by_kind(parts: list[Node]) -> dict[tuple, Node]:
+    found, seen = {}, Counter()
+    for part in parts:
+        seen[kind := _kind(part)] += 1
+        found[kind, seen[kind]] = part
+    return found
+
+
+def _aligned(known: list[Node], new: list[Node]) -> Pairs:
+    """Pair like parts in order. At a mismatch, the side that is sooner back in step skips ahead.
+
+    A long sequence takes no new part while it has a place for all that remain, or it would grow
+    with every page that orders the same parts differently.
+    """
 
     def distance(part: Node, others: list[Node], start: int) -> int:
         ahead = (n for n in range(start, len(others)) if _alike(part, others[n]))
         return next(ahead, start + len(known) + len(new)) - start
 
+    last_places = _last_places(known, new) if len(known) > _LONG_SEQUENCE else {}
     left = right = 0
     while left < len(known) and right < len(new):
         if _alike(known[left], new[right]):
             yield known[left], new[right]
             left, right = left + 1, right + 1
-        elif distance(new[right], known, left) <= distance(known[left], new, right):
+        elif left < last_places.get(right, 0) or (
+            distance(new[right], known, left) <= distance(known[left], new, right)
+        ):
             yield known[left], None
             left += 1
         else:
@@ -236,6 +267,16 @@ def _aligned(known: list[Node], new: list[Node]) -> Iterator[tuple[Node | None,
     yield from ((None, part) for part in new[right:])
 
 
+def _last_places(known: list[Node], new: list[Node]) -> dict[int, int]:
+    """For each new part, the last known one from which on it and all after it have a match."""
+    places, right = {}, len(new) - 1
+    for left in reversed(range(len(known))):
+        if right >= 0 and _alike(known[left], new[right]):
+            places[right] = left
+            right -= 1
+    return places
+
+
 def _folded(parts: list[Node]) -> list[Node]:
     """Turn each square, a short run of parts followed by its like, into a repeated part."""
     done = parts[:1]
@@ -247,7 +288,32 @@ def _folded(parts: list[Node]) -> list[Node]:
             _fold_last_square(done)
             done.append(part)
     _fold_last_square(done)
-    return done
+    return _mixed(done) if len(parts) > _LONG_SEQUENCE else done
+
+
+def _mixed(parts: list[Node]) -> list[Node]:
+    """Fold what recurs without a pattern into one mixture, with all its texts.
+
+    The first part of each kind and the closing parts keep their places, as templates sit there.
+    """
+    members = [member for part in parts for member in _ungrouped(part)]
+    kinds = list(map(_kind, members[:-_CLOSING_PARTS]))
+    if len(members) <= _LONG_SEQUENCE or len(set(kinds)) == len(kinds):
+        return parts
+    first, recurring = {}, {}
+    for kind, part in zip(kinds, members):
+        if kind in recurring:
+            _absorb(recurring[kind], part)
+        else:
+            (recurring if kind in first else first)[kind] = part
+    mixture = Node(MIXTURE, list(recurring.values()), repeated=True)
+    return [*first.values(), mixture, *members[-_CLOSING_PARTS:]]
+
+
+def _ungrouped(part: Node) -> list[Node]:
+    if part.label != GROUP:
+        return [part]
+    return [member for child in part.children for member in _ungrouped(child)]
 
 
 def _has_title(node: Node) -> bool:
@@ -267,7 +333,12 @@ def _fold_last_square(parts: list[Node]) -> None:
 
 
 def _regrouped(parts: list[Node], others: list[Node]) -> list[Node]:
-    """`parts` with every single run grouped that the other side knows as a repeated group."""
+    """`parts` with every single run grouped that the other side knows as a repeated group.
+
+    Where groups abound they are squares by chance, and reading runs as such would only breed more.
+    """
+    if sum(part.label == GROUP for part in (*parts, *others)) > _LONG_SEQUENCE:
+        return parts
     for group in others:
         if group.label == GROUP:
             width, place, parts = len(group.children), 0, list(parts)

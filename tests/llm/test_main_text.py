@@ -1,5 +1,6 @@
 """Wrappers and extraction on made-up sites of different build."""
 
+import random
 import time
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 from tallyhouse.llm.article import article_text
 from tallyhouse.llm.html_tokens import tokenize
 from tallyhouse.llm.main_text import extract_main_text, infer_wrappers
-from tallyhouse.llm.wrappers import Node, generalise, page_expression
+from tallyhouse.llm.wrappers import Node, annotate, generalise, page_expression
 from tallyhouse.session import BROADCAST_BYTES
 from tests.llm.samples import PAGES, prose, table
 from tests.support import bag, by_key
@@ -96,6 +97,71 @@ def test_a_fixed_paragraph_is_removed_however_long_the_articles_are(spark):
     assert by_key(extract_main_text(table(spark, rows, PAGES)), "page_id", "text") == articles
 
 
+def crowded_host(layouts, pages_per_layout, pages_per_slug):
+    """Rows of a host whose headings have ids and whose layouts each have a notice; its articles."""
+    rows, articles = [], {}
+    for number in range(layouts * pages_per_layout):
+        layout, slug = number // pages_per_layout, number // pages_per_slug
+        title, *blocks = (line((number, n), 30) for n in range(17))
+        sections = enumerate(zip(blocks[::2], blocks[1::2]))
+        body = "".join(f'<h2 id="s{slug}x{n}">{h}</h2><p>{p}</p>' for n, (h, p) in sections)
+        end = f'<div class="e{layout}">{NOTICE} Desk {layout}.</div>'
+        html = f'<div class="k{layout}"><h1>{title}</h1>{body}{end}</div>'
+        rows.append((number, "http://big.example/", html))
+        articles[number] = "\n".join([title, *blocks])
+    return rows, articles
+
+
+@pytest.mark.parametrize(
+    "layouts, pages_per_layout, pages_per_slug, broadcast_bytes",
+    [(100, 4, 1, 1 << 20), (600, 2, 1, -1), (150, 4, 2, 1 << 24)],
+)
+def test_every_layout_of_a_host_with_many_names_is_learned_in_small_wrappers(
+    spark, configure, layouts, pages_per_layout, pages_per_slug, broadcast_bytes
+):
+    configure({BROADCAST_BYTES: broadcast_bytes})
+    rows, articles = crowded_host(layouts, pages_per_layout, pages_per_slug)
+    pages = table(spark, rows, PAGES)
+
+    wrappers = infer_wrappers(pages)
+    texts = by_key(extract_main_text(pages, wrappers), "page_id", "text")
+
+    assert [number for number in articles if texts[number] != articles[number]] == []
+    assert max(len(Node.from_json(row.wrapper).walk()) for row in wrappers.collect()) < 1500
+
+
+def test_a_template_is_found_in_a_container_that_is_named_after_its_page(spark):
+    rows, articles = [], {}
+    for n in range(4):
+        title, text = line(("title", n), 5), line(n, 30)
+        html = f'<div id="story{n}"><h1>{title}</h1><p>{text}</p><div>{NOTICE}</div></div>'
+        rows.append((n, "http://news.example/", html))
+        articles[n] = f"{title}\n{text}"
+    wrappers = infer_wrappers(table(spark, rows[:3], PAGES))
+
+    found = extract_main_text(table(spark, rows, PAGES), wrappers)
+
+    assert by_key(found, "page_id", "text") == articles
+
+
+def test_articles_in_free_order_stay_whole_and_keep_the_wrapper_small():
+    draw, made = random.Random(1), []
+    for number in range(600):
+        tags = draw.choices(["p", "p", "h2", "h3", "pre", "blockquote"], k=draw.randint(5, 60))
+        blocks = [line((number, n), 6) for n in range(len(tags))]
+        body = "".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks))
+        made.append((f'<article>{body}<div class="end">{NOTICE[:9]}</div>', "\n".join(blocks)))
+
+    wrapper = generalise(
+        generalise(expression(html) for html, _ in made[start::20]) for start in range(20)
+    )
+
+    assert len(wrapper.walk()) < 2000
+    for html, article in made:
+        annotate(matched := expression(html), wrapper)
+        assert article_text(matched) == article
+
+
 def test_mismatches_become_optional_and_repeated_parts():
     samples = [
         "<h1>a</h1><dl><dt>k<dd>v</dl><p>one</p>",
