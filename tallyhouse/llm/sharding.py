@@ -5,23 +5,25 @@ are, and quotas per pair of shards decide how many may go. Only Spark's own func
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.arguments import require_positive
 from tallyhouse.llm.corpus import text_or_empty, workspace
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lookup import broadcast_if_small, lookup
 from tallyhouse.session import rows_per_task
+from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.scratch import Scratch, stage
 
 RECORD_OVERHEAD_BYTES = 8
 _MIN_SLICES = 256
 _TOP_GAIN = 8
-_LEAST_PROGRESS = 0.02
 # A document above this share of a shard is placed before the others, which then even things out.
 _BULKY_SHARE = 1 / 32
 
@@ -47,7 +49,8 @@ def assign_shards(
 
     Returns doc_id, size (UTF-8 bytes plus a record's overhead), text_crc32, shard, and slot, a
     gapless number from 0 in shuffled order. A shard's bytes differ from the mean by about one
-    document at most; a group of linked documents that is larger than a shard is cut.
+    document at most; a group of linked documents that is larger than a shard is cut. Any other
+    stays whole, unless such groups themselves leave no shard room for it.
 
     A null text has no bytes. Every input row gives one row: rows that share an id share its
     links, and a null id has none. Links to unknown ids and other columns are ignored.
@@ -65,7 +68,9 @@ def assign_shards(
         count, total = rows.agg(F.count("*"), F.sum("size")).first()
         slices = max(_MIN_SLICES, math.ceil(count / rows_per_task(docs.sparkSession)))
         layout = _Layout(n_shards, (total or 0) / n_shards, slices, scratch)
-        placed = layout.settle(rows, layout.propagate(rows, links, max_passes))
+        edges = scratch.stage(_both_ways(links))
+        labels = layout.gather(layout.propagate(rows, edges, max_passes), edges)
+        placed = layout.settle(rows, labels)
         slotted = layout.with_total_before(placed, ["shard"], F.lit(1), into="slot")
         return stage(slotted.select(*rows.columns, "shard", "slot"))
 
@@ -79,30 +84,81 @@ class _Layout:
     slices: int
     scratch: Scratch
 
-    def propagate(self, rows: DataFrame, links: DataFrame, max_passes: int) -> DataFrame:
-        """doc_id and shard of the linked documents, after the pass that cut the fewest links."""
-        one_way = links.toDF("doc_id", "voter").where(F.col("doc_id") != F.col("voter"))
-        backwards = F.struct(F.col("voter").alias("doc_id"), F.col("doc_id").alias("voter"))
-        both_ways = F.inline(F.array(F.struct("doc_id", "voter"), backwards))
-        edges = self.scratch.stage(one_way.select(both_ways).distinct())
+    def propagate(self, rows: DataFrame, edges: DataFrame, max_passes: int) -> DataFrame:
+        """doc_id, size and shard of the linked documents, after the pass that cut the fewest links.
+
+        A hub's move pays only once its followers join it, so it takes two passes in vain to stop.
+        """
         linked = lookup(rows, edges.select("doc_id").distinct(), "doc_id", "semi")
         labels = self.scratch.stage(
             linked.groupBy("doc_id")
             .agg(F.sum("size").alias("size"))
             .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(self.n_shards)))
         )
-        best, fewest_cut = labels, math.inf
+        best, fewest_cut, best_pass = labels, math.inf, 0
         for pass_no in range(max_passes + 1):
             wishes = self.scratch.stage(_wishes(labels, edges, follow_leaders=pass_no % 2 == 0))
             tally = wishes.groupBy("shard").sum("size", "cut").fillna(0).coalesce(1).collect()
-            cut, earlier_cut = sum(row[2] for row in tally), fewest_cut
+            cut = sum(row[2] for row in tally)
             if cut < fewest_cut:
                 self.scratch.free(best, labels)
-                best, fewest_cut = wishes, cut
-            if not 0 < cut < (1 - _LEAST_PROGRESS) * earlier_cut or pass_no == max_passes:
+                best, fewest_cut, best_pass = wishes, cut, pass_no
+            if cut == 0 or pass_no in (best_pass + 2, max_passes):
                 break
             labels = self.scratch.stage(self._moved(wishes, {row[0]: row[1] for row in tally}))
-        return best.select("doc_id", "shard")
+        return best.select("doc_id", "size", "shard")
+
+    def gather(self, labels: DataFrame, edges: DataFrame) -> DataFrame:
+        """doc_id, shard and `whole`, true in the groups that fit a shard and now share one.
+
+        Moves of single documents cannot unite a group that has its majority in a full shard.
+        """
+        known = broadcast_if_small(labels.select("doc_id"))
+        links = edges.where(F.col("doc_id") < F.col("voter"))
+        for end in edges.columns:
+            links = lookup(links, known, {"doc_id": end}, "semi")
+        rooted = lookup(labels, broadcast_if_small(connected_components(links)), {"node": "doc_id"})
+        members = rooted.withColumn("root", F.coalesce("root", "doc_id"))
+        only_shard = F.when(F.min("shard") == F.max("shard"), F.min("shard"))
+        groups = self.scratch.stage(
+            members.groupBy(F.col("root").alias("doc_id"))
+            .agg(F.sum("size").alias("size"), only_shard.alias("shard"))
+            .where(F.col("size") <= self.capacity)
+        )
+        oversized = lookup(members, broadcast_if_small(groups), {"doc_id": "root"}, "anti")
+        homes = self._packed(groups, _loads(oversized)).select("doc_id", F.col("shard").alias("to"))
+        housed = lookup(members, broadcast_if_small(homes), {"doc_id": "root"})
+        shard, whole = F.coalesce("to", "shard").alias("shard"), F.isnotnull("to").alias("whole")
+        return self.scratch.stage(housed.select("doc_id", shard, whole))
+
+    def _packed(self, groups: DataFrame, oversized: Counter) -> DataFrame:
+        """Give each group one shard: the one it has, if it has one and fits there.
+
+        Room is taken from the bytes of `oversized` groups only if there is none elsewhere. The
+        bulky groups, of which there is a bounded number per shard, go first and by size.
+        """
+        margin = self.capacity * _BULKY_SHARE
+        is_bulky = F.col("size") > margin
+        loads, bulky, shards = Counter(), [], range(self.n_shards)
+        for root, size, shard in sorted(groups.where(is_bulky).collect(), key=_largest_first):
+            roomy = [s for s in shards if loads[s] + size <= self.capacity]
+            if not roomy:
+                shard = min(shards, key=lambda s: loads[s])
+            elif shard not in roomy:
+                shard = min(roomy, key=lambda s: loads[s] + oversized[s])
+            loads[shard] += size
+            bulky.append((root, size, shard))
+        room = F.get(F.lit([self.capacity - loads[shard] for shard in shards]), F.col("shard"))
+        stays = F.when(F.col("before") + F.col("size") <= room, F.col("shard"))
+        queued = self.with_total_before(groups.where(~is_bulky), ["shard"], F.col("size"))
+        small = self.scratch.stage(queued.select("doc_id", "size", stays.alias("shard")))
+        loads += _loads(small)
+        if volume := loads.pop(None, 0):
+            spare = sum(max(self.capacity - margin - loads[s] - oversized[s], 0) for s in shards)
+            held = loads + oversized if volume <= spare else loads
+            poured = self._poured(small.where(F.isnull("shard")), volume, held)
+            small = self.scratch.stage(poured.unionByName(small.dropna()))
+        return small.unionByName(literal_rows(groups.sparkSession, bulky, groups.schema))
 
     def _moved(self, wishes: DataFrame, loads: dict[int, int]) -> DataFrame:
         """Grant wishes, the greatest gain first, up to the quota of each pair of shards.
@@ -132,9 +188,13 @@ class _Layout:
         return decided.select(columns).unionByName(wishes.where(~wants_to_move).select(columns))
 
     def settle(self, rows: DataFrame, labels: DataFrame) -> DataFrame:
-        """Keep linked rows where their shard has room, and fill all shards up with the others."""
+        """Keep linked rows where their shard has room, and fill all shards up with the others.
+
+        Whole groups have the first claim to the room.
+        """
         labelled = self.scratch.stage(lookup(rows, broadcast_if_small(labels), "doc_id"))
-        queued = self.with_total_before(labelled, ["shard"], F.col("size"))
+        claim = F.when(F.col("whole"), 0).otherwise(1)
+        queued = self.with_total_before(labelled, ["shard"], F.col("size"), priority=claim)
         fitting = F.when(_midpoint() < self.capacity, F.col("shard"))
         placed = self.scratch.stage(queued.select(*rows.columns, fitting.alias("shard")))
         for smallest in (self.capacity * _BULKY_SHARE, 0):
@@ -184,6 +244,20 @@ class _Layout:
         return joined.select(*rows.columns, (F.col(into) + F.col("offset")).alias(into))
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    one_way = links.toDF("doc_id", "voter").where(F.col("doc_id") != F.col("voter"))
+    backwards = F.struct(F.col("voter").alias("doc_id"), F.col("doc_id").alias("voter"))
+    return one_way.select(F.inline(F.array(F.struct("doc_id", "voter"), backwards))).distinct()
+
+
+def _loads(rows: DataFrame) -> Counter:
+    return Counter(dict(rows.groupBy("shard").sum("size").coalesce(1).collect()))
+
+
+def _largest_first(group: Row) -> tuple[int, int]:
+    return -group.size, group.doc_id
+
+
 def _in_few_tasks(totals: DataFrame, most_rows: int) -> DataFrame:
     """Finish an aggregate whose size has a known bound in no more tasks than that bound needs."""
     return totals.coalesce(math.ceil(most_rows / rows_per_task(totals.sparkSession)))

@@ -35,6 +35,19 @@ def test_copies_share_a_shard_unless_they_would_overfill_it(spark):
     assert bag(assign_shards(docs.repartition(5), equal_text_links(docs), 6)) == bag(placed)
 
 
+def test_every_group_that_fits_stays_whole_beside_a_hot_one(spark):
+    copies = [3, 6] * 200 + [200, 150, 150, 120, 90]
+    groups = [f"group {n:04}" for n, count in enumerate(copies) for _ in range(count)]
+    texts = groups + ["a hot text"] * 2000 + [f"alone {n:04}" for n in range(1500)]
+    docs = documents(spark, enumerate(texts))
+
+    placed = assign_shards(docs, equal_text_links(docs), 24)
+
+    assert_even_and_gapless(placed, 24)
+    shard = by_key(placed, "doc_id", "shard")
+    assert len({(text, shard[n]) for n, text in enumerate(groups)}) == len(copies)
+
+
 def test_communities_gather_although_every_shard_is_full(spark):
     draw = random.Random(6)
     links = [(n, n // 10 * 10 + draw.randrange(10)) for n in range(400) for _ in range(4)]
