@@ -90,7 +90,9 @@ def _judge(resolved: DataFrame, customer_field: str, customer_refusal: str) -> D
 def judge_till_sales(requests: DataFrame, masters: Masters) -> DataFrame:
     """Judge sales as a till sends them: by an active employee, to a loyalty card or a walk-in."""
     sold = _with_seller(requests, masters, masters.staff.where("is_active"))
-    resolved = resolve(sold, masters.patrons, "customer_id", ["loyalty_card_number"])
+    resolved = resolve(
+        sold, masters.patrons, "customer_id", ["loyalty_card_number"], spread_by="request_id"
+    )
     return _judge(resolved, "loyalty_card_number", "unknown_card")
 
 
@@ -102,6 +104,7 @@ def judge_past_sales(requests: DataFrame, masters: Masters) -> DataFrame:
         "customer_id",
         keys=lowered("customer_first", "customer_last"),
         table_keys=lowered("first_name", "last_name"),
+        spread_by="request_id",
     )
     return _judge(resolved, "customer_first", "unknown_customer")
 

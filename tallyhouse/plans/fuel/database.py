@@ -104,7 +104,7 @@ def _judge_sales(
 ) -> DataFrame:
     found = flag_parent(with_fuel(sales, stations), stations, "_has_station", "station_id")
     found = flag_parent(found, employees, "_has_employee", "employee_id")
-    found = flag_parent(found, patrons, "_has_customer", "customer_id")
+    found = flag_parent(found, patrons, "_has_customer", "customer_id", spread_by="sale_id")
     return _judge(
         apply_generated(found, total_amount=sale_total()),
         "fuel_sales",

@@ -66,3 +66,14 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, conf
     joined = lookup(facts, facts.groupBy("key").count(), "key", how)
 
     assert "skew=true" in final_plan(joined.agg(F.max(F.hash(*joined.columns))))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_an_id_that_stands_in_for_a_missing_key_matches_nothing(
+    spark, configure, names, how, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    links = literal_rows(spark, [(9, None), (4, 9), (7, 5), (None, None)], "row bigint, id int")
+    spread = lookup(links, names, "id", how, spread_by="row")
+    assert bag(spread) == bag(lookup(links, names, "id", how))
