@@ -3,15 +3,16 @@
 The totals record which files they include. A refresh compares those with the files of now, adds
 what the changed rows contribute today and subtracts what they contributed then. So it does not
 matter which job wrote, whether it added, changed or removed rows, or how often it was replayed.
+Only where a write has replaced the files of most rows is it cheaper to total afresh.
 """
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import sum_money
+from tallyhouse.functions.amounts import MONEY, from_cents, sum_money
 from tallyhouse.functions.dates import quarter_start
 from tallyhouse.operators.lookup import lookup, relevant_to
 from tallyhouse.operators.reshape import stack, union_all
@@ -21,7 +22,7 @@ from tallyhouse.plans.fuel.network import sale_total
 from tallyhouse.plans.rental import customers, loans, tagging
 from tallyhouse.plans.rental.links import each_category
 from tallyhouse.plans.stages import run_stages
-from tallyhouse.plans.summaries import Versions, merged_totals
+from tallyhouse.plans.summaries import Versions, merged_totals, net_rows
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Replace, Warehouse, open_warehouse
 
@@ -52,69 +53,116 @@ JOBS = {
 }
 
 
-def _fuel_difference(versions: Versions, scratch: Scratch) -> DataFrame:
-    return versions.exchanged_rows("fuel_sales").select(
+def _signed_sums(amount: Column) -> list[Column]:
+    """The `count` and `cents` of rows that count `sign` times. Wide decimals add up far slower."""
+    cents = F.col("sign") * (amount * 100).cast("bigint")
+    return [F.sum("sign").alias("count"), F.sum(cents).alias("cents")]
+
+
+def _fuel_totals(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(
         quarter_start("sale_timestamp").alias("quarter_start"),
         F.col("station_id").alias("outlet_id"),
         F.lower("fuel_type_name").alias("product"),
-        F.col("sign").alias("count"),
-        (F.col("sign") * sale_total()).alias("revenue"),
-    )
+    ).agg(*_signed_sums(sale_total()))
 
 
-def _affected_rentals(versions: Versions) -> DataFrame:
-    """The rentals whose payments, copy, film or categories differ between the two versions."""
+def _fuel_afresh(versions: Versions) -> DataFrame:
+    return _fuel_totals(versions.now("fuel_sales").withColumn("sign", F.lit(1)))
 
-    def leading_to(table: str, changed: DataFrame, key: str) -> DataFrame:
-        through = relevant_to(changed, versions.now(table), changed.columns)
-        return versions.changed(table).select(key).union(through.select(key))
 
-    films = union_all(
-        versions.changed(name).select("film_id") for name in ("films", "film_category")
-    )
-    return leading_to("rentals", leading_to("inventory", films, "inventory_id"), "rental_id").union(
-        versions.changed("payments").select("rental_id")
-    )
+def _fuel_difference(versions: Versions, scratch: Scratch) -> DataFrame:
+    return _fuel_totals(versions.exchanged_rows("fuel_sales"))
+
+
+def _links(read: Callable[[str], DataFrame], sign: int = 1) -> DataFrame:
+    """Each film with each of its categories once, be it listed or linked."""
+    links = read("films").select("film_id", each_category()).union(read("film_category"))
+    return links.distinct().withColumn("sign", F.lit(sign))
 
 
-def _rental_totals(read: Callable[[str], DataFrame], rentals: DataFrame, sign: int) -> DataFrame:
-    """What the payments for some rentals contribute, summed per film before its categories."""
-    paid = lookup(read("payments"), rentals, "rental_id", "inner")
-    per_film = (
-        lookup(paid, read("inventory"), "inventory_id", "inner")
-        .groupBy(quarter_start("payment_date").alias("quarter_start"), "store_id", "film_id")
-        .agg((sign * F.count("*")).alias("count"), (sign * sum_money("amount")).alias("revenue"))
+def _follow(rows: DataFrame, read: Callable[[str], DataFrame], **path: str) -> DataFrame:
+    """Join the tables of `path` in turn, each by the key given for it."""
+    for table, key in path.items():
+        rows = lookup(rows, read(table), key, "inner")
+    return rows
+
+
+def _per_category(paid: DataFrame, links: DataFrame) -> DataFrame:
+    """What signed payments contribute through signed links, summed per film before its links."""
+    quarter = quarter_start("payment_date").alias("quarter_start")
+    per_film = paid.groupBy(quarter, "store_id", "film_id").agg(*_signed_sums(F.col("amount")))
+    return lookup(per_film, links, "film_id", "inner").select(
+        "quarter_start",
+        F.col("store_id").alias("outlet_id"),
+        F.col("category").alias("product"),
+        *((F.col("sign") * F.col(name)).alias(name) for name in ("count", "cents")),
     )
-    links = read("films").select("film_id", each_category()).union(read("film_category")).distinct()
-    totals = lookup(per_film, links, "film_id", "inner").drop("film_id")
-    return totals.withColumnsRenamed({"store_id": "outlet_id", "category": "product"})
+
+
+def _rental_totals(*parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("count", "cents"))
+    return union_all(parts).groupBy(KEY).agg(*sums)
+
+
+def _rental_afresh(versions: Versions) -> DataFrame:
+    payments = versions.now("payments").withColumn("sign", F.lit(1))
+    paid = _follow(payments, versions.now, rentals="rental_id", inventory="inventory_id")
+    return _rental_totals(_per_category(paid, _links(versions.now)))
 
 
 def _rental_difference(versions: Versions, scratch: Scratch) -> DataFrame:
-    if versions.is_first:
-        return _rental_totals(versions.now, versions.now("rentals"), +1)
-    affected = scratch.stage(_affected_rentals(versions).distinct())
-    return union_all(
-        _rental_totals(read, relevant_to(affected, read("rentals"), ["rental_id"]), sign)
-        for read, sign in ((versions.now, +1), (versions.then, -1))
+    """What the changes along the chain of payments, rentals, inventory and links come to.
+
+    The changed rows of each meet the tables before it as they were, and those after it as they
+    are, so these effects add up to the whole difference. A table without changes adds no work.
+    """
+    now, then = versions.now, versions.then
+
+    def changes(signed: DataFrame, *tables: str) -> DataFrame:
+        # Staged, so that Spark knows a small change for small and only scans the other tables.
+        return scratch.stage(net_rows(signed)) if versions.differ_in(*tables) else signed.limit(0)
+
+    payments, rentals, copies = (
+        changes(versions.exchanged_rows(table), table)
+        for table in ("payments", "rentals", "inventory")
+    )
+    links = changes(_links(now).union(_links(then, -1)), "films", "film_category")
+
+    rented = _follow(payments, now, rentals="rental_id").unionByName(
+        _follow(rentals, then, payments="rental_id")
     )
+    paid = _follow(rented, now, inventory="inventory_id").unionByName(
+        _follow(copies, then, rentals="inventory_id", payments="rental_id")
+    )
+    relinked = relevant_to(links, then("inventory"), ["film_id"]).withColumn("sign", F.lit(1))
+    paid_earlier = _follow(relinked, then, rentals="inventory_id", payments="rental_id")
+    return _rental_totals(_per_category(paid, _links(now)), _per_category(paid_earlier, links))
+
+
+def _in_money(totals: DataFrame) -> DataFrame:
+    """The totals that are not 0, with their cents as `revenue`."""
+    revenue = from_cents(F.coalesce("cents", F.lit(0))).alias("revenue")
+    matters = (F.col("count") != 0) | (F.col("cents") != 0)
+    return totals.where(matters).select(*KEY, "count", revenue)
 
 
 def refresh_totals(house: Warehouse) -> None:
     """Bring `fuel_revenue_totals` and `rental_revenue_totals` up to date, if they are not."""
     combine = {"count": F.sum("count"), "revenue": sum_money("revenue")}
-    sums = [total.alias(name) for name, total in combine.items()]
-    for business, difference in (("fuel", _fuel_difference), ("rental", _rental_difference)):
+    for business, afresh, difference in (
+        ("fuel", _fuel_afresh, _fuel_difference),
+        ("rental", _rental_afresh, _rental_difference),
+    ):
         table = f"{business}_revenue_totals"
         versions = Versions(house, f"{table}.included_files", SOURCES[business])
         if versions.are_equal:
             continue
         with Scratch(house.spark) as scratch:
-            summed = difference(versions, scratch).groupBy(KEY).agg(*sums)
-            delta = scratch.stage(summed.where((F.col("count") != 0) | (F.col("revenue") != 0)))
-            if versions.is_first:
-                change = Replace(delta, "quarter_start")
+            if versions.is_first or versions.are_mostly_rewritten():
+                change = Replace(_in_money(afresh(versions)), "quarter_start")
             else:
+                delta = scratch.stage(_in_money(difference(versions, scratch)))
                 merged = merged_totals(house, table, delta, KEY, combine, "quarter_start")
                 change = Replace(merged.rows.where(F.col("count") > 0), only=merged.only)
             house.publish({table: change}, marks=versions.marks)
@@ -154,9 +202,10 @@ def revenue_totals_upkeep(
         count, revenue = (
             F.when(F.col("side") == side, F.col(name)) for name in ("count", "revenue")
         )
+        # A side has one row per key, so its values need only be picked.
         return [
-            F.coalesce(F.sum(count), F.lit(0)).alias(f"count_{side}"),
-            sum_money(revenue).alias(f"revenue_{side}"),
+            F.coalesce(F.max(count), F.lit(0)).alias(f"count_{side}"),
+            F.coalesce(F.max(revenue), F.lit(0)).cast(MONEY).alias(f"revenue_{side}"),
         ]
 
     return sides.groupBy("business", *KEY).agg(*totals_on("before"), *totals_on("after"))

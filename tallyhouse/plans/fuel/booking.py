@@ -66,14 +66,16 @@ class Masters(NamedTuple):
 def _with_seller(requests: DataFrame, masters: Masters, staff: DataFrame) -> DataFrame:
     """Resolve station and fuel, and the employee among that station's `staff`."""
     placed = with_station(requests, masters.outlets).select("*", fuel_key())
+    # As columns, or the join's sort would lower both names anew at each comparison.
+    name = dict(zip(("_first_key", "_last_key"), lowered("employee_first", "employee_last")))
     return resolve(
-        lookup(placed, masters.fuels, "fuel"),
+        lookup(placed, masters.fuels, "fuel").withColumns(name),
         staff,
         "staff_id",
-        keys=["station_id", *lowered("employee_first", "employee_last")],
+        keys=["station_id", *name],
         table_keys=["outlet_id", *lowered("first_name", "last_name")],
         into="employee_id",
-    )
+    ).drop(*name)
 
 
 def _judge(resolved: DataFrame, customer_field: str, customer_refusal: str) -> DataFrame:

@@ -5,11 +5,18 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import no_rows
 from tallyhouse.sources.warehouse import Replace, Warehouse
 
 
+def net_rows(signed: DataFrame) -> DataFrame:
+    """Each distinct row with the sum of its `sign`, unless that is 0."""
+    net = signed.groupBy(signed.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+    return net.where(F.col("sign") != 0)
+
+
 class Versions:
     """Some tables as they were when a total last included them, and as they are now.
 
@@ -39,6 +46,16 @@ class Versions:
         """The table as the total knows it."""
         return self._read(table, self._then[table])
 
+    def differ_in(self, *tables: str) -> bool:
+        """Whether any of the tables has gained or lost a file."""
+        return any(set(self._now[table]) != set(self._then[table]) for table in tables)
+
+    def are_mostly_rewritten(self) -> bool:
+        """Whether more rows lay in retired files than in kept ones, so starting over reads less."""
+        retired = {name: set(self._then[name]) - set(now) for name, now in self._now.items()}
+        kept = {name: set(self._then[name]) & set(now) for name, now in self._now.items()}
+        return any(retired.values()) and self._count(retired) > self._count(kept)
+
     def exchanged_rows(self, table: str) -> DataFrame:
         """The rows of files added since, with `sign` 1, and of files retired, with `sign` -1."""
         now, then = set(self._now[table]), set(self._then[table])
@@ -47,9 +64,10 @@ class Versions:
 
     def changed(self, table: str) -> DataFrame:
         """The rows that are in only one of the versions; those merely moved cancel out."""
-        rows = self.exchanged_rows(table)
-        net = rows.groupBy(rows.drop("sign").columns).agg(F.sum("sign").alias("sign"))
-        return net.where(F.col("sign") != 0).drop("sign")
+        return net_rows(self.exchanged_rows(table)).drop("sign")
+
+    def _count(self, paths: Mapping[str, Collection[str]]) -> int:
+        return union_all(self._read(name, paths[name]).select(F.lit(1)) for name in paths).count()
 
     def _read(self, table: str, paths: Collection[str]) -> DataFrame:
         empty = no_rows(self._house.spark, self._columns[table])
